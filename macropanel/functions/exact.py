@@ -1,115 +1,82 @@
 """Decimal-exact arithmetic on figures that are stored as doubles.
 
 A sum of doubles depends on the order of its terms, and a mean that should end in 5 can land on either
-side of the tie. Published figures must not change with the partitioning, so they are summed as whole
-hundredths and rounded as decimals. A double stands for the shortest decimal that reads back as it.
+side of the tie. Published figures must not change with the partitioning, so the arithmetic is done on
+whole hundredths. Spark's ``round`` then reads a double as the shortest decimal that it stands for.
 
 The panel is loaded with at most two decimals, and everything here except ``mean_half_even``, which does
 that loading, relies on it. Totals must stay below 1e24.
 """
 
-from collections.abc import Callable
-from decimal import Decimal
-
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from macropanel.functions import ColumnOrName, as_column
 
-Formula = Callable[..., Column]
 
-# Narrow enough for Spark to keep 15 decimals in a quotient of two operands.
-_OPERAND_TYPE = "decimal(18,2)"
-_OPERAND_LIMIT = 1e16
+def hundredths(figure: ColumnOrName) -> Column:
+    """A figure as a whole number of hundredths, on which adding and subtracting doubles is exact."""
+    return F.rint(as_column(figure) * 100)
+
+
+def on_grid(figure: ColumnOrName, steps_per_unit: int) -> Column:
+    """Remove floating-point error from a result that is known to be a multiple of ``1 / steps_per_unit``."""
+    # Adding zero turns the -0.0 that rint can give into 0.0.
+    return F.rint(as_column(figure) * steps_per_unit) / steps_per_unit + 0.0
 
 
-def _hundredths(name: str) -> Column:
+def _sum_of_hundredths(name: str) -> str:
     # Below 3e13 scaling a double is exact, and several times cheaper than casting it to a decimal.
-    return F.expr(
-        f"IF(abs(`{name}`) < 3e13,"
-        f" CAST(CAST(rint(`{name}` * 100) AS BIGINT) AS DECIMAL(26)),"
-        f" CAST(CAST(`{name}` AS DECIMAL(26, 2)) * 100 AS DECIMAL(26)))"
+    return (
+        f"sum(IF(abs(`{name}`) < 3e13,"
+        f" CAST(CAST(rint(`{name}` * 100D) AS BIGINT) AS DECIMAL(26)),"
+        f" CAST(CAST(`{name}` AS DECIMAL(26, 2)) * 100 AS DECIMAL(26))))"
     )
 
 
-def _in_units(hundredths: Column) -> Column:
-    return (hundredths * Decimal("0.01")).cast("decimal(26,2)")
+def _sum(name: str) -> str:
+    # Narrow enough for Spark to keep 14 decimals when it is divided by a count.
+    return f"CAST({_sum_of_hundredths(name)} * 0.01 AS DECIMAL(26, 2))"
 
 
 def total(name: str, places: int = 2) -> Column:
     """Aggregate: the sum of a column, rounded with halves away from zero."""
-    return F.round(_in_units(F.sum(_hundredths(name))), places).cast("double")
+    return F.expr(f"double(round({_sum(name)}, {places}))")
 
 
-def decimal_mean(name: str, over: WindowSpec | None = None) -> Column:
+def decimal_mean(name: str) -> Column:
     """Aggregate: the mean of a column as a decimal, for arithmetic that is rounded later."""
-    hundredths, count = F.sum(_hundredths(name)), F.count(name)
-    if over is not None:
-        hundredths, count = hundredths.over(over), count.over(over)
-    return _in_units(hundredths) / count
+    return F.expr(f"{_sum(name)} / count(`{name}`)")
 
 
-def mean(name: str, places: int = 2, over: WindowSpec | None = None) -> Column:
+def mean(name: str, places: int = 2) -> Column:
     """Aggregate: the mean of a column, rounded with halves away from zero."""
-    return F.round(decimal_mean(name, over), places).cast("double")
+    return F.expr(f"double(round({_sum(name)} / count(`{name}`), {places}))")
 
 
 def unrounded_mean(name: str) -> Column:
     """Aggregate: the mean of a column from its exact sum, so that equal means are equal doubles."""
-    return F.sum(_hundredths(name)).cast("double") / (F.count(name) * 100)
-
-
-def mean_half_even(name: str, where: str = "true") -> Column:
-    """Aggregate: the mean of raw figures to two places, halves to even, over the rows matching ``where``.
-
-    Raw figures have up to 20 decimals and their sum up to 30 whole digits, too many for one decimal, so
-    whole parts and fractions are summed apart. A group holding a figure of 1e17 or more, where doubles
-    have no decimals left, gets the floating-point mean.
-    """
-    only = f"FILTER (WHERE {where})"
-    figure = f"try_cast(`{name}` AS DECIMAL(37, 20))"
-    whole = f"try_cast(CAST({figure} AS BIGINT) AS DECIMAL(17))"
-    fractions = f"sum({figure} - {whole}) {only}"
-    count = f"count(`{name}`) {only}"
-    # A sum can only tie on a whole thousandth, so anything between two of them may move to their middle.
-    bracket = f"CAST(floor({fractions}, 3) + ceil({fractions}, 3) AS DECIMAL(20, 3))"
-    hundredths = f"(sum(CAST({whole} AS DECIMAL(20))) {only} * 100 + {bracket} * 50)"
-    # Taking out an even quotient leaves a rest small enough to round as a double, with the same parity.
-    rest = f"({hundredths} % (2 * {count}))"
-    quotient = f"({hundredths} - {rest}) / {count} + CAST(rint(CAST({rest} AS DOUBLE) / {count}) AS INT)"
-    return F.expr(
-        f"IF(max(abs(`{name}`)) {only} < 1e17,"
-        f" CAST(({quotient}) / 100 AS DOUBLE), sum(`{name}`) {only} / {count})"
-    )
+    return F.expr(f"double({_sum_of_hundredths(name)}) / (count(`{name}`) * 100)")
 
 
-def _needs_decimals(estimate: Column, operands: list[Column]) -> Column:
-    """Whether ``estimate`` is so near a whole number that floating-point error could decide its side."""
-    near = F.abs(estimate - F.rint(estimate)) < F.abs(estimate) * 1e-14 + 1e-6
-    return near & (F.greatest(F.lit(0.0), *map(F.abs, operands)) < _OPERAND_LIMIT)
+def window_mean(name: str, few_rows: WindowSpec) -> Column:
+    """``mean`` over a window frame so short that its hundredths can be summed as doubles."""
+    amount, count = F.sum(hundredths(name)).over(few_rows), F.count(name).over(few_rows)
+    rest = amount % count
+    return ((amount - rest) / count + F.round(rest / count)) / 100
 
 
-def rounded(formula: Formula, *operands: ColumnOrName, places: int) -> Column:
-    """``formula(*operands)`` rounded as an exact decimal, halves away from zero.
+def mean_half_even(name: str) -> Column:
+    """Aggregate: the mean of raw figures, rounded to two places with halves to even.
 
-    The formula runs on doubles, and again on decimals only for the few rows that land next to a tie.
+    Raw figures have up to 20 decimals and their sum up to 28 whole digits, too many for one decimal, so
+    whole parts and fractions are summed apart. They are put together again once a whole number near the
+    mean has been taken out of each figure. A group holding a figure of 1e16 or more, where doubles have no
+    decimals left, gets the floating-point mean.
     """
-    columns = [as_column(operand) for operand in operands]
-    scaled = formula(*columns) * 10.0**places + 0.5
-    settled = F.round(formula(*(column.cast(_OPERAND_TYPE) for column in columns)), places)
-    # Adding zero turns the -0.0 that rint can give into 0.0.
-    quick = F.rint(scaled - 0.5) / 10.0**places + 0.0
-    return F.when(_needs_decimals(scaled, columns), settled.cast("double")).otherwise(quick)
-
-
-def floored(formula: Formula, *operands: ColumnOrName) -> Column:
-    """The floor of ``formula(*operands)`` as an exact decimal, found the same way as in ``rounded``."""
-    columns = [as_column(operand) for operand in operands]
-    estimate = formula(*columns)
-    settled = F.floor(formula(*(column.cast(_OPERAND_TYPE) for column in columns)))
-    return F.when(_needs_decimals(estimate, columns), settled.cast("long")).otherwise(F.floor(estimate))
-
-
-def on_quartile_grid(figure: ColumnOrName) -> Column:
-    """Remove floating-point error from a quartile or a 1.5-IQR fence, which is a multiple of 1/800."""
-    return F.rint(as_column(figure) * 800) / 800 + 0.0
+    figure, count = f"try_cast(`{name}` AS DECIMAL(36, 20))", f"CAST(count(`{name}`) AS DECIMAL(13))"
+    whole = f"CAST(CAST({figure} AS BIGINT) AS DECIMAL(16))"
+    wholes, fractions = f"sum(CAST({whole} AS DECIMAL(18)))", f"sum({figure} - {whole})"
+    base = f"CAST(CAST(double({wholes}) / {count} AS BIGINT) AS DECIMAL(17))"
+    rest = f"CAST(CAST({wholes} - {base} * {count} AS DECIMAL(14)) + CAST({fractions} AS DECIMAL(33, 20)) AS DECIMAL(34, 20))"
+    return F.expr(f"IF(max(abs(`{name}`)) < 1e16, double({base} + bround({rest} / {count}, 2)), avg(`{name}`))")

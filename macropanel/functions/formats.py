@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from macropanel.functions import ColumnOrName, as_column, exact
+from macropanel.functions import ColumnOrName, as_column
 
 THOUSAND = 10**3
 MILLION = 10**6
@@ -12,8 +12,8 @@ MISSING = "N/A"
 
 
 def scale_units(figure: ColumnOrName, unit: int, places: int) -> Column:
-    """The figure in thousands, millions or another unit, rounded as an exact decimal."""
-    return exact.rounded(lambda amount: amount / unit, figure, places=places)
+    """The figure in thousands, millions or another unit, rounded with halves away from zero."""
+    return F.round(as_column(figure) / unit, places)
 
 
 def _text(*parts: Column | str) -> Column:

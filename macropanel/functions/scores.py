@@ -3,26 +3,33 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from macropanel.functions import ColumnOrName, exact
+from macropanel.functions import ColumnOrName, as_column, exact
+
+# A cent divided by either score's dollars per point has at most eight decimals, and so has the score.
+_SCORE_GRID = 10**8
 
 
 def percent_change(value: Column, base: Column) -> Column:
     """The unrounded change from ``base`` to ``value`` in percent; null when ``base`` is 0."""
-    return F.try_divide(value - base, base) * 100
+    return F.try_divide((value - base) * 100, base)
 
 
 def growth_pct(value: ColumnOrName, base: ColumnOrName, places: int = 2) -> Column:
-    """``percent_change``, rounded as an exact decimal."""
-    return exact.rounded(percent_change, value, base, places=places)
+    """``percent_change``, rounded. On hundredths only the division is inexact, so a tie stays a tie."""
+    return F.round(percent_change(exact.hundredths(value), exact.hundredths(base)), places)
 
 
-def _wealth_points(per_capita: Column, dollars_per_point: int, cap: int) -> Column:
-    return F.least(per_capita / dollars_per_point, F.lit(cap))
+def _wealth_points(per_capita: ColumnOrName, dollars_per_point: int, cap: int) -> Column:
+    return F.least(as_column(per_capita) / dollars_per_point, F.lit(cap))
 
 
-def _points_left(budget: int, rate: Column) -> Column:
+def _points_left(budget: int, rate: ColumnOrName) -> Column:
     """What remains of ``budget`` after losing two points per percentage point of ``rate``."""
-    return F.greatest(budget - rate * 2, F.lit(0))
+    return F.greatest(budget - as_column(rate) * 2, F.lit(0))
+
+
+def _score(wealth: Column, prices: Column, jobs: Column) -> Column:
+    return F.round(exact.on_grid(wealth + prices + jobs, _SCORE_GRID), 1)
 
 
 def health_score(per_capita: ColumnOrName, inflation: ColumnOrName, unemployment: ColumnOrName) -> Column:
@@ -31,31 +38,20 @@ def health_score(per_capita: ColumnOrName, inflation: ColumnOrName, unemployment
     Unknown wealth earns all its points. Unknown inflation counts as 5% and unknown unemployment as 10%.
     The total is not clamped, so a negative unemployment figure shows up as a score above 100.
     """
+    return _score(
+        wealth=_wealth_points(per_capita, dollars_per_point=1600, cap=50),
+        prices=_points_left(25, F.abs(F.coalesce(inflation, F.lit(5)) - 2)),
+        jobs=_points_left(25, F.coalesce(unemployment, F.lit(10))),
+    )
 
-    def points(wealth: Column, prices: Column, jobless: Column) -> Column:
-        off_target = F.abs(F.coalesce(prices, F.lit(5)) - 2)
-        return (
-            _wealth_points(wealth, dollars_per_point=1600, cap=50)
-            + _points_left(25, off_target)
-            + _points_left(25, F.coalesce(jobless, F.lit(10)))
-        )
-
-    return exact.rounded(points, per_capita, inflation, unemployment, places=1)
 
-
-def health_score_linear(
-    per_capita: ColumnOrName, inflation: ColumnOrName, unemployment: ColumnOrName
-) -> Column:
+def health_score_linear(per_capita: ColumnOrName, inflation: ColumnOrName, unemployment: ColumnOrName) -> Column:
     """The analytics layer's score: 40 points for wealth and 30 each for low inflation and unemployment.
 
     Unknown wealth earns all its points and an unknown rate none. Deflation can lift the score past 100.
     """
-
-    def points(wealth: Column, prices: Column, jobless: Column) -> Column:
-        return (
-            _wealth_points(wealth, dollars_per_point=500, cap=40)
-            + _points_left(30, prices)
-            + _points_left(30, jobless)
-        )
-
-    return exact.rounded(points, per_capita, inflation, unemployment, places=1)
+    return _score(
+        wealth=_wealth_points(per_capita, dollars_per_point=500, cap=40),
+        prices=_points_left(30, inflation),
+        jobs=_points_left(30, unemployment),
+    )

@@ -31,7 +31,10 @@ def histogram(values: DataFrame, groups: Groups, bins: int = 30) -> DataFrame:
     ranged = with_moments(values, groups).withColumns(
         {"low": F.col("min_value") - padding, "high": F.col("max_value") + padding}
     )
-    place = exact.floored(lambda value, low, high: (value - low) * bins / (high - low), "value", "low", "high")
+    offset, span = (exact.hundredths(end) - exact.hundredths("low") for end in ("value", "high"))
+    # Integer division puts a value that lies on an edge in the right bin. Doubles take over where it overflows.
+    whole_bins = F.call_function("div", F.try_multiply(offset.try_cast("long"), F.lit(bins)), span.try_cast("long"))
+    place = F.coalesce(whole_bins, F.floor(offset / span * bins))
     outline = [*groups.keys, "low", "high"]
     filled = ranged.groupBy(*outline, F.least(place + 1, F.lit(bins)).cast("int").alias("bin")).count()
     counts = filled.groupBy(*outline).agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("n"))

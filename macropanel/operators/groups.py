@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macropanel.functions import ColumnOrName
+from macropanel.operators.sizes import input_bytes, shuffle_partitions
 from macropanel.sources.scratch import pin
 
 POSITION = "position"
@@ -29,6 +30,7 @@ DEFAULT_LARGE_GROUP_ROWS = 50_000
 # Bounds what LargeGroups broadcasts. A group outside the largest this many has under 0.01% of the rows.
 MAX_LARGE_GROUPS = 10_000
 
+_BYTES_PER_ROW = 100
 _PROBES_PER_LARGE_GROUP = 50
 _BLOCK_ROWS = 2_000
 
@@ -36,12 +38,6 @@ Order = Sequence[ColumnOrName]
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many ways the session splits work: its shuffle partitions, or its cores if there are more."""
-    spark = rows.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 @dataclass(frozen=True)
 class Groups(ABC):
     """The groups that ``keys`` form. Null is a key like any other, and no keys means one group."""
@@ -194,11 +190,13 @@ def in_overlapping_blocks(
 def large_group_filter(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> Column | None:
     """A condition on the keys that holds for groups of about ``min_rows`` or more; None if there are none.
 
-    Sizes are estimated from a thin sample of the key columns. The estimate only picks the plan for a
-    group, so an error in it can cost time but never changes a result.
+    Sizes are estimated from a thin sample of the key columns, unless the whole input is no bigger than one
+    such group. The estimate only picks a group's plan, so an error can cost time but never changes a result.
     """
     if min_rows is None:
         min_rows = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
+    if input_bytes(rows) < min_rows * _BYTES_PER_ROW:
+        return None
     probes = min(min_rows, _PROBES_PER_LARGE_GROUP)
     digest = F.xxhash64(*keys)
     sizes = rows.select(digest.alias("digest")).sample(probes / min_rows, seed=0).groupBy("digest").count()

@@ -2,16 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.operators.groups import large_group_filter
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+from macropanel.operators.sizes import fits_broadcast
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -36,6 +31,11 @@ def flag_members(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
     return marked.select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 
+def is_latest_period(rows: DataFrame, period: str = "year") -> Column:
+    """Whether a row belongs to the greatest period among all these rows."""
+    return F.col(period) == rows.agg(F.max(period)).scalar()
+
+
 def latest_period_slice(rows: DataFrame, period: str = "year") -> DataFrame:
     """The rows of the table's greatest period. An entity with no row in that period disappears."""
-    return rows.where(F.col(period) == rows.agg(F.max(period)).scalar())
+    return rows.where(is_latest_period(rows, period))

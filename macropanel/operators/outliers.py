@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions import exact
-from macropanel.operators.groups import Groups, LargeGroups, shuffle_partitions
+from macropanel.operators.groups import Groups, LargeGroups
 from macropanel.operators.moments import with_moments
+from macropanel.operators.sizes import shuffle_partitions
 
 FENCE_WIDTH = 1.5
 
+# Quartiles of two-decimal figures, and the fences built from them, are multiples of an eighth of a hundredth.
+FENCE_GRID = 800
+
 
 def with_zscores(rows: DataFrame, groups: LargeGroups, scores: Mapping[str, str], **totals: Column) -> DataFrame:
     """Add the named z-scores of columns within each group, and any further totals of the group.
@@ -26,12 +30,12 @@ def with_zscores(rows: DataFrame, groups: LargeGroups, scores: Mapping[str, str]
 
 
 def _add_fences(rows: DataFrame) -> DataFrame:
-    snapped = rows.withColumns({name: exact.on_quartile_grid(name) for name in ("q1", "median", "q3")})
+    snapped = rows.withColumns({name: exact.on_grid(name, FENCE_GRID) for name in ("q1", "median", "q3")})
     reach = (F.col("q3") - F.col("q1")) * FENCE_WIDTH
     return snapped.withColumns(
         {
-            "lower_fence": exact.on_quartile_grid(F.col("q1") - reach),
-            "upper_fence": exact.on_quartile_grid(F.col("q3") + reach),
+            "lower_fence": exact.on_grid(F.col("q1") - reach, FENCE_GRID),
+            "upper_fence": exact.on_grid(F.col("q3") + reach, FENCE_GRID),
         }
     )
 

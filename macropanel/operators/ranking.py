@@ -8,7 +8,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.operators.groups import ALL_ROWS, GROUP_SIZE, LargeGroups, Order, shuffle_partitions
+from macropanel.operators.groups import ALL_ROWS, GROUP_SIZE, LargeGroups, Order
+from macropanel.operators.sizes import shuffle_partitions
 
 _RANGES_PER_PARTITION = 4
 _MAX_RANGES = 20_000

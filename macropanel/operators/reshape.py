@@ -27,10 +27,15 @@ def unpivot_measures(
     return long if keep_nulls else long.where(F.col("value").isNotNull())
 
 
+def average_repeats(long: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One ``value`` per key and indicator: the mean to two places. Works on a stream as on a table."""
+    return long.groupBy(*keys, "indicator").agg(exact.mean_half_even("value").alias("value"))
+
+
 def pivot_indicators(long: DataFrame, keys: Sequence[str], indicators: Sequence[str]) -> DataFrame:
-    """The wide form, with repeated figures averaged to two places. Works on a stream as on a table."""
-    means = [exact.mean_half_even("value", where=f"indicator = '{name}'").alias(name) for name in indicators]
-    return long.groupBy(*keys).agg(*means)
+    """The wide form of ``average_repeats``. Every indicator gets a column, whether or not it has values."""
+    cells = [F.max(F.when(F.col("indicator") == name, F.col("value"))).alias(name) for name in indicators]
+    return long.groupBy(*keys).agg(*cells)
 
 
 def pair_up(wide: DataFrame, ids: Sequence[str], pairs: Iterable[tuple[str, str]]) -> DataFrame:

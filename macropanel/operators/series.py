@@ -37,7 +37,7 @@ def with_history(
 
     def step(part: DataFrame, series: WindowSpec) -> DataFrame:
         recent = series.rowsBetween(1 - span, 0)
-        means = {name: exact.mean(source, over=recent) for name, source in (rolling_means or {}).items()}
+        means = {name: exact.window_mean(source, recent) for name, source in (rolling_means or {}).items()}
         return _add_growth(part.withColumns(means), series, growth).select(*part.columns, *growth, *means)
 
     return per_group(rows, keys, lambda part, groups: groups.slide(part, order, step, before=max(span - 1, 1)))

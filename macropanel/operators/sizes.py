@@ -1,0 +1,21 @@
+"""What Spark knows about the size of the work before any of it has run."""
+
+from pyspark.sql import DataFrame
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many ways the session splits work: its shuffle partitions, or its cores if there are more."""
+    spark = rows.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of everything that the rows are computed from. A source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the optimizer's estimate of the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -83,7 +83,7 @@ def median_quadrants(panel: DataFrame) -> DataFrame:
     placed, sides = complete_cases(latest, [INFLATION, UNEMPLOYMENT]), []
     for label, rate in {"inflation": INFLATION, "unemployment": UNEMPLOYMENT}.items():
         name = f"median_{label}"
-        median = ALL_ROWS.quantiles(latest, rate, median=0.5).select(exact.on_quartile_grid("median").alias(name))
+        median = ALL_ROWS.quantiles(latest, rate, median=0.5).select(exact.on_grid("median", 200).alias(name))
         placed = ALL_ROWS.attach(placed, median)
         sides.append(F.when(F.col(rate) > F.col(name), f"High {label}").otherwise(f"Low {label}"))
     return placed.withColumn("quadrant", F.concat_ws(" / ", *sides))

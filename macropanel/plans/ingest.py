@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from macropanel.config import MEASURES, PANEL_COLUMNS, PANEL_KEYS, STUDY_YEARS, YearRange
 from macropanel.functions.labels import first_match
 from macropanel.functions.parsing import calendar_year, finite_number
-from macropanel.operators.groups import LargeGroups, shuffle_partitions
+from macropanel.operators.groups import LargeGroups
 from macropanel.operators.joins import flag_members, lookup
 from macropanel.operators.outliers import approximate_quartiles
-from macropanel.operators.reshape import complete_cases, pivot_indicators, union_batches
+from macropanel.operators.reshape import average_repeats, complete_cases, pivot_indicators, union_batches
+from macropanel.operators.sizes import shuffle_partitions
 
 KEPT = "kept"
 CLEAN_COLUMNS = ("record_id", "fetched_at", "country_code", "country_name", "year", "indicator", "value")
@@ -73,9 +74,9 @@ def named_figures(records: DataFrame, catalog: DataFrame, years: YearRange = STU
     return select_indicators(complete_cases(records, ["country_code", "country_name"]), catalog, years)
 
 
-def pivot_records(records: DataFrame, catalog: DataFrame, years: YearRange = STUDY_YEARS) -> DataFrame:
-    """Panel rows for all named countries, listed or not. Two spellings of a name give two rows."""
-    return pivot_indicators(named_figures(records, catalog, years), PANEL_KEYS, MEASURES)
+def mean_figures(records: DataFrame, catalog: DataFrame, years: YearRange = STUDY_YEARS) -> DataFrame:
+    """One figure per code, name, year and indicator, listed or not. Two spellings of a name stay apart."""
+    return average_repeats(named_figures(records, catalog, years), PANEL_KEYS)
 
 
 def keep_listed(aggregated: DataFrame, countries: DataFrame) -> DataFrame:
@@ -83,11 +84,16 @@ def keep_listed(aggregated: DataFrame, countries: DataFrame) -> DataFrame:
     return aggregated.join(countries.select("country_code"), "country_code", "left_semi")
 
 
+def panel_rows(figures: DataFrame, countries: DataFrame) -> DataFrame:
+    """The wide rows of the listed countries among ``mean_figures``."""
+    return keep_listed(pivot_indicators(figures, PANEL_KEYS, MEASURES), countries)
+
+
 def wide_panel(
     records: DataFrame, catalog: DataFrame, countries: DataFrame, years: YearRange = STUDY_YEARS
 ) -> DataFrame:
-    """The panel of the listed countries. Pivoting first leaves the join few rows, however often one is polled."""
-    return keep_listed(pivot_records(records, catalog, years), countries)
+    """The wide panel of the configured indicators, countries and years."""
+    return panel_rows(mean_figures(records, catalog, years), countries)
 
 
 def feed_profile(clean: DataFrame, rank_error: float = 0.002, count_error: float = 0.02) -> DataFrame:

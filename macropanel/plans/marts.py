@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.config import COHORT_REGION, GDP, INFLATION, PANEL_COLUMNS, POPULATION
 from macropanel.functions import exact, labels
 from macropanel.functions.scores import health_score
-from macropanel.operators.groups import LargeGroups
-from macropanel.operators.joins import flag_members, latest_period_slice
+from macropanel.operators.groups import Groups, LargeGroups, per_group
+from macropanel.operators.joins import flag_members, is_latest_period
 from macropanel.operators.ranking import RankBy, with_ranks
 from macropanel.operators.reshape import complete_cases
 from macropanel.operators.series import with_history, with_previous_year_max, with_yearly_growth
@@ -84,8 +84,8 @@ def country_metrics_v1(metrics: DataFrame) -> DataFrame:
     return metrics.drop("gdp_per_capita_growth_pct")
 
 
-def country_history(metrics: DataFrame) -> DataFrame:
-    """Per code and name: the years covered and the means over them."""
+def country_history(metrics: DataFrame, *extra: Column) -> DataFrame:
+    """Per code and name: the years covered, the means over them, and any extra aggregates."""
     rates = ("gdp_usd", "gdp_per_capita_usd", "inflation_pct", "unemployment_pct")
     return metrics.groupBy("country_code", "country_name", "is_latam").agg(
         F.count("*").alias("years_reported"),
@@ -95,20 +95,25 @@ def country_history(metrics: DataFrame) -> DataFrame:
         exact.mean("population", 0).alias("avg_population"),
         exact.mean("gdp_growth_pct").alias("avg_gdp_growth_pct"),
         exact.mean(SCORE, 1).alias("avg_health_score"),
+        *extra,
     )
 
 
-def attach_latest_snapshot(history: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Add the code's figures in the panel's latest year: nulls without a row, the greatest of several."""
+def country_standing(metrics: DataFrame) -> DataFrame:
+    """The country mart without its rank, for the analyses that have no use for one.
+
+    The latest figures are the code's, under any of its names, in the latest year of the whole panel. They
+    are null if it has no row there, and those of the greatest row if it has several.
+    """
     figures = [F.col(name).alias(f"latest_{name}") for name in (*STAGED_MEASURES, "gdp_growth_pct")]
-    row = F.struct(*figures, F.col(SCORE).alias("latest_health_score"))
-    latest = latest_period_slice(metrics).groupBy("country_code").agg(F.max(row).alias("latest"))
-    return history.join(latest.select("country_code", "latest.*"), "country_code", "left")
+    snapshot = F.when(is_latest_period(metrics), F.struct(*figures, F.col(SCORE).alias("latest_health_score")))
 
+    def with_latest_snapshot(rows: DataFrame, codes: Groups) -> DataFrame:
+        history = country_history(rows, F.max(snapshot).alias("under_this_name"))
+        shared = codes.with_totals(history, under_any_name=F.max("under_this_name"))
+        return shared.select(*history.columns[:-1], "under_any_name.*")
 
-def country_standing(metrics: DataFrame) -> DataFrame:
-    """The country mart without its rank, for the analyses that have no use for one."""
-    standing = attach_latest_snapshot(country_history(metrics), metrics)
+    standing = per_group(metrics, ["country_code"], with_latest_snapshot)
     return standing.withColumn("performance_tier", labels.performance_tier("latest_health_score"))
 
 

@@ -31,13 +31,16 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     marked = F.concat(F.lit("["), "body", F.lit(f',["{_END_MARK}"]]'))
     values = F.from_json(F.when(status == 200, marked), "array<array<string>>", _STRICT_JSON)
     is_whole = F.slice("values", 2, 2) == F.array(F.array(F.lit(_END_MARK)))
+    # A string that holds a list reads like the list itself. The rare body that could have one is looked at again.
+    may_be_quoted = F.col("body").contains('"[') | F.col("body").contains('"\\u005')
+    is_list = listing.startswith("[") & ~(may_be_quoted & F.get_json_object("body", "$[1][0]").isNull())
     outcome = first_match(
         [
             (status.isNull(), "timeout"),
             (status != 200, "error_status"),
             (F.coalesce(F.octet_length("body"), F.lit(0)) == 0, "empty_body"),
             (~is_whole.eqNullSafe(True), "not_a_json_array"),
-            (listing.isNull() | ~listing.startswith("["), "no_record_list"),
+            (~is_list.eqNullSafe(True), "no_record_list"),
             (records.isNull() | F.exists(records, F.isnull), "malformed_records"),
             (F.size(records) == 0, "empty_record_list"),
         ],

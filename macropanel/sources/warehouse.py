@@ -68,12 +68,19 @@ class Warehouse:
 
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in full and return what is read back."""
+        entry = f"{self.database}.{name}"
+        is_registered = self.database is not None and self.spark.catalog.tableExists(entry)
+        if is_registered and self.spark.table(entry).dtypes != rows.dtypes:
+            raise ValueError(f"{entry} is in the catalog with other columns; drop it to publish these.")
+
         versions = self._versions(name)
         number = max(versions.started(), default=0) + 1
         versions.write(number, rows)
         stored = self.published[name] = versions.read([number], rows.schema)
-        if self.database:
-            self._point_catalog_at(name, versions.path(number), stored)
+        if is_registered:
+            self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [entry, versions.path(number)])
+        elif self.database:
+            self.spark.catalog.createTable(entry, versions.path(number), "parquet", stored.schema)
         else:
             stored.createOrReplaceTempView(name)
         return stored
@@ -94,12 +101,3 @@ class Warehouse:
 
     def _versions(self, name: str) -> NumberedFolders:
         return NumberedFolders(self.spark, f"{self.location}/{name}", "version")
-
-    def _point_catalog_at(self, name: str, path: str, stored: DataFrame) -> None:
-        table = f"{self.database}.{name}"
-        if not self.spark.catalog.tableExists(table):
-            self.spark.catalog.createTable(table, path, "parquet", stored.schema)
-        elif self.spark.table(table).dtypes == stored.dtypes:
-            self.spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :path", {"table": table, "path": path})
-        else:
-            raise ValueError(f"{table} is in the catalog with other columns; drop it to publish these.")

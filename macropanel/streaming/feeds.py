@@ -15,7 +15,7 @@ from macropanel.config import PANEL_KEYS
 from macropanel.plans import ingest, monitoring
 from macropanel.sources import responses
 from macropanel.sources.scratch import new_folder
-from macropanel.sources.tables import Tables
+from macropanel.sources.tables import PANEL_SCHEMA, Tables
 from macropanel.streaming.sinks import KeyedTable, RecordLog, RunningTotals
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -46,32 +46,38 @@ def _run(stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], ob
         query.stop()
 
 
-def _upsert_listed(changed: DataFrame, tables: Tables, folder: str, key: tuple[str, ...], every: str | None) -> DataFrame:
-    """Countries are checked after the aggregation, where a much polled one is no longer a hot key."""
-    table = KeyedTable(tables.spark, folder, changed.schema, key)
-    countries = tables.countries
-    _run(changed, folder, lambda rows, batch_id: table.upsert(ingest.keep_listed(rows, countries), batch_id), every)
-    return table.read()
-
-
 def stream_ingest_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the wide panel current as responses land. Exact running sums make it equal to a full reload."""
-    tables = Tables(spark, data_dir)
+    tables, folder = Tables(spark, data_dir), _table_folder(spark, output_dir, "live_panel")
     records = responses.flatten_records(responses.parse_bodies(tables.stream("api_responses")))
-    panel = ingest.pivot_records(records, tables.catalog)
-    return _upsert_listed(panel, tables, _table_folder(spark, output_dir, "live_panel"), PANEL_KEYS, every)
+    panel = KeyedTable(spark, folder, StructType.fromDDL(PANEL_SCHEMA), PANEL_KEYS)
+
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        panel.upsert(ingest.panel_rows(changed, tables.countries), batch_id)
+
+    _run(ingest.mean_figures(records, tables.catalog), folder, on_batch, every)
+    return panel.read()
+
+
+def _incoming_figures(tables: Tables) -> DataFrame:
+    return ingest.select_indicators(ingest.observed_records([tables.stream("observations")]), tables.catalog)
 
 
 def stream_latest_revision(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the first and the newest figure of every country, indicator and year as revisions arrive."""
-    tables = Tables(spark, data_dir)
-    figures = ingest.select_indicators(ingest.observed_records([tables.stream("observations")]), tables.catalog)
-    folder = _table_folder(spark, output_dir, "latest_revision")
-    return _upsert_listed(monitoring.revision_span(figures), tables, folder, monitoring.FIGURE_KEY, every)
+    tables, folder = Tables(spark, data_dir), _table_folder(spark, output_dir, "latest_revision")
+    spans = monitoring.revision_span(_incoming_figures(tables))
+    revisions = KeyedTable(spark, folder, spans.schema, monitoring.FIGURE_KEY)
+
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        revisions.upsert(ingest.keep_listed(changed, tables.countries), batch_id)
+
+    _run(spans, folder, on_batch, every)
+    return revisions.read()
 
 
 def stream_daily_feed_health(
@@ -96,14 +102,12 @@ def stream_spec_breaches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append one alert for every incoming figure outside its limits, however often it is redelivered."""
-    tables = Tables(spark, data_dir)
-    figures = ingest.select_indicators(ingest.observed_records([tables.stream("observations")]), tables.catalog)
-    breaches, countries = monitoring.spec_breaches(figures, tables.spec_limits), tables.countries
-    folder = _table_folder(spark, output_dir, "spec_breaches")
+    tables, folder = Tables(spark, data_dir), _table_folder(spark, output_dir, "spec_breaches")
+    breaches = monitoring.spec_breaches(_incoming_figures(tables), tables.spec_limits)
     alerts = RecordLog(spark, folder, breaches.schema)
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        alerts.append_unseen(ingest.select_countries(rows, countries), batch_id)
+        alerts.append_unseen(ingest.select_countries(rows, tables.countries), batch_id)
 
     _run(breaches, folder, on_batch, every)
     return alerts.read()

@@ -78,7 +78,7 @@ class KeyedTable:
         self._superseded: list[str] = []
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert these rows, each replacing the stored row of its key if there is one."""
+        """Insert new keys and update known ones. A null leaves the stored value as it is."""
         self.changes.write(batch_id, rows)
         self._written.append(self.changes.path(batch_id))
         if len(self._pending(self.copies.complete()[-1:])) >= self.fold_every:
@@ -93,8 +93,8 @@ class KeyedTable:
             return layers[0] if layers else self.copies.read([], self.schema)
         stacked = union_batches(layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers))
         values = [name for name in self.schema.names if name not in self.key]
-        newest = stacked.groupBy(*self.key).agg(*(F.max_by(name, "_layer").alias(name) for name in values))
-        return newest.select(*self.schema.names)
+        newest = [F.max_by(name, F.when(F.isnotnull(name), F.col("_layer"))).alias(name) for name in values]
+        return stacked.groupBy(*self.key).agg(*newest).select(*self.schema.names)
 
     def _pending(self, base: list[int]) -> list[int]:
         return [number for number in self.changes.complete() if number > max(base, default=-1)]
