@@ -2,7 +2,7 @@
 
 A sum of doubles depends on the order of its terms, and a mean that should end in 5 can land on either
 side of the tie. Published figures must not change with the partitioning, so the arithmetic is done on
-whole hundredths. Spark's ``round`` then reads a double as the shortest decimal that it stands for.
+whole hundredths, and a double is read as the shortest decimal that it stands for.
 
 The panel is loaded with at most two decimals, and everything here except ``mean_half_even``, which does
 that loading, relies on it. Totals must stay below 1e24.
@@ -25,6 +25,15 @@ def on_grid(figure: ColumnOrName, steps_per_unit: int) -> Column:
     return F.rint(as_column(figure) * steps_per_unit) / steps_per_unit + 0.0
 
 
+def rounded(result: ColumnOrName, places: int) -> Column:
+    """Round a computed rate or score with halves away from zero. It may have up to 14 digits once rounded.
+
+    Spark's ``round`` gives the same but prints every double first, which for a quotient costs more than all
+    other work on its row. Here the scale is two bits too large, which carries a half just past the tie.
+    """
+    return F.rint(as_column(result) * (10.0**places * (1 + 2**-51))) / 10**places + 0.0
+
+
 def _sum_of_hundredths(name: str) -> str:
     # Below 3e13 scaling a double is exact, and several times cheaper than casting it to a decimal.
     return (
@@ -63,7 +72,7 @@ def window_mean(name: str, few_rows: WindowSpec) -> Column:
     """``mean`` over a window frame so short that its hundredths can be summed as doubles."""
     amount, count = F.sum(hundredths(name)).over(few_rows), F.count(name).over(few_rows)
     rest = amount % count
-    return ((amount - rest) / count + F.round(rest / count)) / 100
+    return ((amount - rest) / count + rounded(rest / count, 0)) / 100
 
 
 def mean_half_even(name: str) -> Column:
@@ -78,5 +87,5 @@ def mean_half_even(name: str) -> Column:
     whole = f"CAST(CAST({figure} AS BIGINT) AS DECIMAL(16))"
     wholes, fractions = f"sum(CAST({whole} AS DECIMAL(18)))", f"sum({figure} - {whole})"
     base = f"CAST(CAST(double({wholes}) / {count} AS BIGINT) AS DECIMAL(17))"
-    rest = f"CAST(CAST({wholes} - {base} * {count} AS DECIMAL(14)) + CAST({fractions} AS DECIMAL(33, 20)) AS DECIMAL(34, 20))"
+    rest = f"(CAST({wholes} - {base} * {count} AS DECIMAL(13)) + CAST({fractions} AS DECIMAL(33, 20)))"
     return F.expr(f"IF(max(abs(`{name}`)) < 1e16, double({base} + bround({rest} / {count}, 2)), avg(`{name}`))")

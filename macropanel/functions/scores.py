@@ -16,7 +16,7 @@ def percent_change(value: Column, base: Column) -> Column:
 
 def growth_pct(value: ColumnOrName, base: ColumnOrName, places: int = 2) -> Column:
     """``percent_change``, rounded. On hundredths only the division is inexact, so a tie stays a tie."""
-    return F.round(percent_change(exact.hundredths(value), exact.hundredths(base)), places)
+    return exact.rounded(percent_change(exact.hundredths(value), exact.hundredths(base)), places)
 
 
 def _wealth_points(per_capita: ColumnOrName, dollars_per_point: int, cap: int) -> Column:
@@ -29,7 +29,7 @@ def _points_left(budget: int, rate: ColumnOrName) -> Column:
 
 
 def _score(wealth: Column, prices: Column, jobs: Column) -> Column:
-    return F.round(exact.on_grid(wealth + prices + jobs, _SCORE_GRID), 1)
+    return exact.rounded(exact.on_grid(wealth + prices + jobs, _SCORE_GRID), 1)
 
 
 def health_score(per_capita: ColumnOrName, inflation: ColumnOrName, unemployment: ColumnOrName) -> Column:

@@ -14,7 +14,7 @@ from macropanel.plans import analytics, learning
 from macropanel.session import run_together
 from macropanel.sources import files
 from macropanel.sources.scratch import new_folder
-from macropanel.sources.tables import Tables, read_with_fallback, summary_table
+from macropanel.sources.tables import Tables, read_with_fallback, local_table
 
 log = logging.getLogger(__name__)
 
@@ -122,4 +122,4 @@ def analytics_batch_job(
     tasks = {name: partial(deliver, name, stage, result) for stage in stages for name, result in stages[stage].items()}
     tasks |= {name: partial(describe, name, "export", "parquet", stored) for name, stored in layers.items()}
     schema = "output_name string, stage string, format string, column_count int, row_count bigint, source_used string"
-    return summary_table(spark, run_together(spark, tasks).values(), schema)
+    return local_table(spark, run_together(spark, tasks).values(), schema)

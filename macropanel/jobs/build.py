@@ -15,11 +15,17 @@ from macropanel.operators.reshape import union_batches
 from macropanel.plans import marts, quality
 from macropanel.session import run_together
 from macropanel.sources.scratch import new_folder
-from macropanel.sources.tables import PANEL_TABLE, Tables, summary_table
+from macropanel.sources.tables import PANEL_TABLE, Tables, local_table
 from macropanel.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+MARTS = {
+    "country_summary": marts.country_summary,
+    "global_trend": marts.global_trend,
+    "cohort_comparison": marts.cohort_comparison,
+}
+
 # Each model's kind, and the column whose total lets a reader reconcile it with the others.
 MODELS = {
     PANEL_TABLE: ("source", GDP),
@@ -43,9 +49,9 @@ def publish_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     metrics = warehouse.read("country_metrics")
 
     def publish(name: str) -> DataFrame:
-        return warehouse.publish_table(name, marts.MARTS[name](metrics))
+        return warehouse.publish_table(name, MARTS[name](metrics))
 
-    return run_together(warehouse.spark, {name: partial(publish, name) for name in marts.MARTS})
+    return run_together(warehouse.spark, {name: partial(publish, name) for name in MARTS})
 
 
 def _sizes(models: Mapping[str, DataFrame]) -> list[dict[str, object]]:
@@ -79,7 +85,7 @@ def build_warehouse(panel: DataFrame, countries: DataFrame, warehouse: Warehouse
         "model string, kind string, row_count bigint, gdp_total double,"
         " checks int, failed_checks int, warned_checks int, run_status string"
     )
-    return summary_table(warehouse.spark, map(outcome, found["sizes"]), schema)
+    return local_table(warehouse.spark, map(outcome, found["sizes"]), schema)
 
 
 def warehouse_build_job(
@@ -117,4 +123,4 @@ def ingest_and_build_job(
             built = publish_marts(warehouse)
             _stage_ended("marts", _passes(built, quality.mart_suite(built)))
             return built["country_summary"]
-    return summary_table(spark, [], quality.COUNTRY_SUMMARY.schema)
+    return local_table(spark, [], quality.COUNTRY_SUMMARY.schema)

@@ -14,7 +14,7 @@ from macropanel.operators.reshape import union_batches
 from macropanel.plans import insights, marts, quality, snapshots
 from macropanel.session import run_together
 from macropanel.sources.scratch import new_folder
-from macropanel.sources.tables import Tables, summary_table
+from macropanel.sources.tables import Tables, local_table
 from macropanel.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -65,7 +65,7 @@ def schema_gate(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     verdicts = run_together(spark, {name: partial(judge, name) for name in candidates})
     schema = "model string, schema_errors int, null_rows bigint, duplicate_keys bigint, row_count bigint, published boolean"
-    return summary_table(spark, verdicts.values(), schema)
+    return local_table(spark, verdicts.values(), schema)
 
 
 def publish_core_layer(warehouse: Warehouse, panel: DataFrame, countries: DataFrame) -> None:
@@ -103,8 +103,7 @@ def publish_analytics_layer(warehouse: Warehouse) -> None:
 
 def publish_reporting_layer(warehouse: Warehouse) -> None:
     """Publish a report view over each mart that the analytics layer published."""
-    views = {"country_summary": insights.report_country_summary, "global_trend": insights.report_global_trend}
-    for mart, view in views.items():
+    for mart, view in insights.REPORT_VIEWS.items():
         if mart in warehouse.published:
             warehouse.publish_view(f"report_{mart}", view(warehouse.read(mart)))
 
@@ -153,7 +152,9 @@ def snapshot_refresh_job(
 
     def refresh(name: str) -> dict[str, object]:
         snapshot, key = definitions[name]
-        audit = gate(warehouse.publish_table, name, snapshot(panel), Declaration(key=key))
+        # Files sorted by the key let a dashboard's lookup skip most of them.
+        rows = snapshot(panel).sortWithinPartitions(*key) if key else snapshot(panel)
+        audit = gate(warehouse.publish_table, name, rows, Declaration(key=key))
         return {
             "snapshot": name,
             "computed_rows": audit.row_count,
@@ -164,4 +165,4 @@ def snapshot_refresh_job(
 
     outcomes = run_together(spark, {name: partial(refresh, name) for name in definitions})
     schema = "snapshot string, computed_rows bigint, duplicate_keys bigint, refreshed boolean, stored_rows bigint"
-    return summary_table(spark, outcomes.values(), schema)
+    return local_table(spark, outcomes.values(), schema)

@@ -18,38 +18,49 @@ _MAX_TASKS = 10_000
 Centres = list[list[float]]
 
 
-def _squared_distances(features: Sequence[str], centres: Centres) -> str:
-    to_centre = (
-        " + ".join(f"pow(`{name}` - {coordinate!r}D, 2)" for name, coordinate in zip(features, centre))
-        for centre in centres
+def _with_centres(points: DataFrame, **centres: Centres) -> DataFrame:
+    """Give every point these sets of centres as data. As constants they would be compiled into each iteration."""
+    fields = (
+        f"array({', '.join(f'{coordinate!r}D' for centre in group for coordinate in centre)}) AS {name}"
+        for name, group in centres.items()
     )
-    return f"array({', '.join(to_centre)})"
+    return points.selectExpr("*", f"inline(array(struct({', '.join(fields)})))")
 
 
-def _nearest(features: Sequence[str], centres: Centres) -> Column:
-    """The number of the nearest centre; ties go to the lowest."""
-    distances = _squared_distances(features, centres)
-    return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
+def _squared_distances(features: Sequence[str], centres: str, k: int) -> list[str]:
+    def to_centre(number: int) -> str:
+        gaps = (f"(`{name}` - {centres}[{index}])" for index, name in enumerate(features, number * len(features)))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    return [to_centre(number) for number in range(k)]
+
+
+def _nearest(features: Sequence[str], centres: str, k: int) -> Column:
+    """The number of the nearest centre in a column of ``_with_centres``; ties go to the lowest."""
+    distances = _squared_distances(features, centres, k)
+    candidates = (f"struct({distance} AS distance, {number} AS number)" for number, distance in enumerate(distances))
+    return F.expr(f"array_min(array({', '.join(candidates)})).number")
 
 
 def _vectors(features: Sequence[str]) -> Column:
     return array_to_vector(F.array(*features)).alias("features")
 
 
-def kmeans(points: DataFrame, features: Sequence[str], k: int, seed: int) -> DataFrame:
+def kmeans(points: DataFrame, key: str, features: Sequence[str], k: int, seed: int) -> DataFrame:
     """Add each point's ``cluster``, numbered from 0 by the centres' ascending first feature.
 
-    MLlib seeds each partition separately, so the points are first laid out by their content. The same
+    MLlib seeds each partition separately, so the points are first laid out by their unique key. The same
     points then give the same clusters, however they were stored. ``points`` is read more than once.
     """
     count = points.count()
     if count == 0:
         return points.withColumn("cluster", F.lit(0))
     tasks = min(count // _POINTS_PER_TASK + 2, _MAX_TASKS)
-    laid_out = points.repartition(tasks, *points.columns).sortWithinPartitions(*features)
+    laid_out = points.repartition(tasks, key).sortWithinPartitions(key)
     model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS).fit(laid_out.select(_vectors(features)))
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    return points.withColumn("cluster", _nearest(features, centres))
+    cluster = _nearest(features, "centres", len(centres))
+    return _with_centres(points, centres=centres).select(*points.columns, cluster.alias("cluster"))
 
 
 def evenly_spaced_points(points: DataFrame, features: Sequence[str], order: Order, k: int) -> Centres:
@@ -68,25 +79,27 @@ def kmeans_from(points: DataFrame, features: Sequence[str], start: Centres) -> D
     and including the first that moved no point. Each iteration is one aggregate that returns a row per
     cluster. A centre without points stays where it is.
     """
-    centres, assigned_by, iterations, moved = start, None, 0, True
+    k = len(start)
+    cluster, earlier_cluster = _nearest(features, "centres", k), _nearest(features, "earlier", k)
+    summary = [F.array(*map(F.avg, features)).alias("mean"), F.bool_or(F.col("cluster") != earlier_cluster).alias("grew")]
+    centres = earlier = start
     coordinates = points.select(*features).persist()
     try:
-        while moved and iterations < MAX_ITERATIONS:
-            cluster = _nearest(features, centres)
-            has_moved = cluster != _nearest(features, assigned_by) if assigned_by else F.lit(True)
-            means = F.array(*map(F.avg, features))
-            found = coordinates.groupBy(cluster).agg(means, F.bool_or(has_moved)).collect()
-            new_centres = {number: centre for number, centre, _ in found}
-            assigned_by, centres = centres, [new_centres.get(number, old) for number, old in enumerate(centres)]
-            moved = any(gained_points for *_, gained_points in found)
-            iterations += 1
+        for iteration in range(1, MAX_ITERATIONS + 1):
+            assigned = _with_centres(coordinates, centres=centres, earlier=earlier).withColumn("cluster", cluster)
+            found = {row.cluster: row for row in assigned.groupBy("cluster").agg(*summary).collect()}
+            earlier = centres
+            centres = [found[number].mean if number in found else centre for number, centre in enumerate(earlier)]
+            if iteration > 1 and not any(row.grew for row in found.values()):
+                break
     finally:
         coordinates.unpersist()
-    return points.withColumn("cluster", _nearest(features, assigned_by)).withColumns(
-        {
-            "squared_distance": F.expr(f"{_squared_distances(features, centres)}[cluster]"),
-            "iterations": F.lit(iterations),
-        }
+    to_own_centre = f"array({', '.join(_squared_distances(features, 'centres', k))})[cluster]"
+    return (
+        _with_centres(points, centres=centres, earlier=earlier)
+        .withColumn("cluster", earlier_cluster)
+        .withColumns({"squared_distance": F.expr(to_own_centre), "iterations": F.lit(iteration)})
+        .drop("centres", "earlier")
     )
 
 

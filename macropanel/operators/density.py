@@ -1,10 +1,11 @@
 """Histograms and Gaussian kernel densities, with Scott's rule for the bandwidth.
 
-A density is one aggregate with a running sum per grid point, so no row is copied for each point.
+A density is one aggregate with a running sum per grid point. Each row is repeated per strip of grid points
+rather than per point, and a strip is short enough for Spark to compile its sums into one loop.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from macropanel.operators.reshape import grid_point
 # Merging values this close moves no density by more than a fraction of a percent.
 _CELLS_PER_BANDWIDTH = 64
 
+_STRIP_POINTS = 10
+
 # Beyond this correlation the points lie on a line and have no density in the plane.
 MAX_CORRELATION = 0.9999
 
@@ -48,9 +51,11 @@ def histogram(values: DataFrame, groups: Groups, bins: int = 30) -> DataFrame:
     )
 
 
-def _sums(terms: Iterable[str]) -> Column:
-    """Aggregate: an array with the sum of each SQL term."""
-    return F.expr(f"array({', '.join(f'sum({term})' for term in terms)})").alias("sums")
+def _strip_sums(strips: DataFrame, keys: Sequence[str], constants: Sequence[str], terms: Iterable[str]) -> DataFrame:
+    """Per strip and SQL term: the term's ``offset`` in the strip, its ``total``, and the group's constants."""
+    sums = F.expr(f"array({', '.join(f'sum({term})' for term in terms)}) AS sums")
+    summed = strips.groupBy(*keys).agg(sums, *(F.first(name).alias(name) for name in constants))
+    return summed.select(*keys, *constants, F.posexplode("sums").alias("offset", "total"))
 
 
 def kernel_density(values: DataFrame, groups: Groups, points: int, merge_close: bool = False) -> DataFrame:
@@ -59,16 +64,19 @@ def kernel_density(values: DataFrame, groups: Groups, points: int, merge_close:
     With ``merge_close``, values within a small fraction of the bandwidth are first replaced by their
     weighted mean, so the kernel work stops growing with the number of rows.
     """
-    outline = [*groups.keys, "n", "min_value", "max_value", "bandwidth"]
+    outline = ["n", "min_value", "max_value", "bandwidth"]
     spread = with_moments(values, groups).where(varies()).withColumn("bandwidth", F.expr("sd * pow(n, -0.2D)"))
-    scaled = spread.selectExpr(*outline, "(value - min_value) / bandwidth AS place", "1D AS weight")
+    scaled = spread.selectExpr(*groups.keys, *outline, "(value - min_value) / bandwidth AS place", "1D AS weight")
     if merge_close:
-        cells = scaled.groupBy(*outline, F.floor(F.col("place") * _CELLS_PER_BANDWIDTH).alias("cell"))
+        cells = scaled.groupBy(*groups.keys, *outline, F.floor(F.col("place") * _CELLS_PER_BANDWIDTH).alias("cell"))
         scaled = cells.agg(F.avg("place").alias("place"), F.sum("weight").alias("weight"))
     stepped = scaled.withColumn("step", F.expr(f"(max_value - min_value) / {points - 1} / bandwidth"))
-    kernels = (f"weight * exp(-0.5D * pow({index} * step - place, 2))" for index in range(points))
-    sums = stepped.groupBy(*outline).agg(_sums(kernels))
-    return sums.select(*outline, F.posexplode("sums").alias("grid_index", "total")).select(
+    strips = stepped.withColumn("start", F.expr(f"explode(sequence(0, {points - 1}, {_STRIP_POINTS}))"))
+    distances = (f"((start + {offset}) * step - place)" for offset in range(_STRIP_POINTS))
+    kernels = (f"weight * exp(-0.5D * {distance} * {distance})" for distance in distances)
+    totals = _strip_sums(strips, [*groups.keys, "start"], outline, kernels)
+    on_grid = totals.withColumn("grid_index", F.expr("start + offset")).where(F.col("grid_index") < points)
+    return on_grid.select(
         *groups.keys,
         "grid_index",
         grid_point(F.col("min_value"), F.col("max_value"), F.col("grid_index"), points).alias("x"),
@@ -94,22 +102,15 @@ def kernel_density_2d(pairs: DataFrame, groups: Groups, points: int) -> DataFram
         .where(f"n >= 3 AND x_min < x_max AND y_min < y_max AND abs(rho) <= {MAX_CORRELATION}")
     )
 
-    outline = [*groups.keys, "n", "x_min", "x_max", "y_min", "y_max", *shape]
-    distances = [
-        f"({axis}_min - {axis} + {index} * ({axis}_max - {axis}_min) / {points - 1}) / {axis}_width AS d{axis}{index}"
-        for axis in "xy"
-        for index in range(points)
-    ]
-    scaled = usable.selectExpr(*outline, *distances, "1 / (1 - rho * rho) AS stretch")
-    kernels = (
-        f"exp(-0.5D * (dx{i} * dx{i} + stretch * pow(dy{j} - rho * dx{i}, 2)))"
-        for i in range(points)
-        for j in range(points)
-    )
-    sums = scaled.groupBy(*outline).agg(_sums(kernels))
-    cells = sums.select(*outline, F.posexplode("sums").alias("cell", "total")).withColumns(
-        {"x_index": F.expr(f"int(cell div {points})"), "y_index": F.col("cell") % points}
-    )
+    def distance(axis: str, index: int | str) -> str:
+        return f"({axis}_min - {axis} + {index} * ({axis}_max - {axis}_min) / {points - 1}) / {axis}_width"
+
+    strips = usable.withColumn("x_index", F.expr(f"explode(sequence(0, {points - 1}))"))
+    strips = strips.withColumn("along", F.expr(distance("x", "x_index")))
+    across_axis = (f"({distance('y', index)} - rho * along)" for index in range(points))
+    kernels = (f"exp(-0.5D * (along * along + {across} * {across} / (1 - rho * rho)))" for across in across_axis)
+    outline = ["n", "x_min", "x_max", "y_min", "y_max", *shape]
+    cells = _strip_sums(strips, [*groups.keys, "x_index"], outline, kernels).withColumnRenamed("offset", "y_index")
     coordinates = [
         grid_point(F.col(f"{axis}_min"), F.col(f"{axis}_max"), F.col(f"{axis}_index"), points).alias(axis)
         for axis in "xy"

@@ -25,13 +25,15 @@ POSITION = "position"
 GROUP_SIZE = "group_size"
 
 LARGE_GROUP_SETTING = "spark.macropanel.largeGroupRows"
-DEFAULT_LARGE_GROUP_ROWS = 50_000
+DEFAULT_LARGE_GROUP_ROWS = 20_000
 
 # Bounds what LargeGroups broadcasts. A group outside the largest this many has under 0.01% of the rows.
 MAX_LARGE_GROUPS = 10_000
 
 _BYTES_PER_ROW = 100
 _PROBES_PER_LARGE_GROUP = 50
+_MIN_SLICES = 8
+_INPUT_BYTES_PER_SLICE = 2**20
 _BLOCK_ROWS = 2_000
 
 Order = Sequence[ColumnOrName]
@@ -134,7 +136,10 @@ class LargeGroups(Groups):
 
     def numbered(self, rows: DataFrame, order: Order) -> DataFrame:
         """Sort across the cluster, count within each slice, and add the sizes of the slices before it."""
-        ordered = sort_rows(rows, [*self.keys, *order])
+        # The count is given because copies of a row compress so well that Spark would merge their slices again.
+        count = min(shuffle_partitions(rows), _MIN_SLICES + input_bytes(rows) // _INPUT_BYTES_PER_SLICE)
+        spread = _with_origin(rows).repartitionByRange(count, *self.keys, *order, "_origin").drop("_origin")
+        ordered = spread.sortWithinPartitions(*self.keys, *order)
         # Spark samples the cuts between slices anew on every run, so both readers need one stored copy.
         sliced = pin(
             ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
@@ -161,9 +166,14 @@ class LargeGroups(Groups):
 ALL_ROWS = LargeGroups()
 
 
+def _with_origin(rows: DataFrame) -> DataFrame:
+    """A tie-breaker that separates even identical rows and, unlike a random salt, is the same on a retry."""
+    return rows.withColumn("_origin", F.spark_partition_id())
+
+
 def sort_rows(rows: DataFrame, order: Order) -> DataFrame:
     """A global sort in which rows that tie do not all have to land in one task."""
-    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    return _with_origin(rows).orderBy(*order, "_origin").drop("_origin")
 
 
 def in_overlapping_blocks(
@@ -188,8 +198,9 @@ def in_overlapping_blocks(
 
 
 def large_group_filter(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> Column | None:
-    """A condition on the keys that holds for groups of about ``min_rows`` or more; None if there are none.
+    """A condition on the keys that holds for the oversized groups; None if there are none.
 
+    A group is oversized if it has ``min_rows`` and would fill a quarter of an average shuffle partition.
     Sizes are estimated from a thin sample of the key columns, unless the whole input is no bigger than one
     such group. The estimate only picks a group's plan, so an error can cost time but never changes a result.
     """
@@ -197,11 +208,12 @@ def large_group_filter(rows: DataFrame, keys: Sequence[str], min_rows: int | Non
         min_rows = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
     if input_bytes(rows) < min_rows * _BYTES_PER_ROW:
         return None
-    probes = min(min_rows, _PROBES_PER_LARGE_GROUP)
-    digest = F.xxhash64(*keys)
-    sizes = rows.select(digest.alias("digest")).sample(probes / min_rows, seed=0).groupBy("digest").count()
-    largest = sizes.where(F.col("count") >= probes).orderBy(F.desc("count")).take(MAX_LARGE_GROUPS)
-    return digest.isin([group.digest for group in largest]) if largest else None
+    probes, digest = min(min_rows, _PROBES_PER_LARGE_GROUP), F.xxhash64(*keys)
+    sizes = rows.select(digest.alias("digest")).sample(probes / min_rows, seed=0).rollup("digest").count()
+    largest = dict(sizes.where(F.col("count") >= probes).orderBy(F.desc("count")).take(MAX_LARGE_GROUPS + 1))
+    partition_size = largest.pop(None, 0) / shuffle_partitions(rows)
+    oversized = [group for group, size in largest.items() if size >= partition_size / 4]
+    return digest.isin(oversized) if oversized else None
 
 
 def by_group_size(

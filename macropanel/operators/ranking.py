@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.operators.groups import ALL_ROWS, GROUP_SIZE, LargeGroups, Order
-from macropanel.operators.sizes import shuffle_partitions
+from macropanel.operators.sizes import broadcast_limit, shuffle_partitions
 
 _RANGES_PER_PARTITION = 4
-_MAX_RANGES = 20_000
+_MAX_RANGES = 10_000
 _MIN_RANGE_ROWS = 1_000
+_BYTES_PER_OFFSET = 64
 
 
 @dataclass(frozen=True)
@@ -29,26 +30,38 @@ class RankBy:
         return F.coalesce((-value if self.descending else value) + 0.0, F.lit(math.nan))
 
 
-def _range_splits(keyed: DataFrame, sort_keys: Sequence[str]) -> list[list[float]]:
-    """For each sort key, splits into ranges of similar size. Every second range is one single value.
+def _isolating_splits(cuts: Sequence[float]) -> list[float]:
+    """Splits under which each cut is a range of its own, so that every odd range is one single value."""
+    splits = [-math.inf]
+    for cut in [cut for cut in cuts if math.isfinite(cut)] or [0.0]:
+        if cut > splits[-1]:
+            splits += [cut, math.nextafter(cut, math.inf)]
+    return [*splits, math.inf]
 
-    A value that many rows share is bound to be one of the quantiles, and so gets a range to itself.
+
+def _plan_ranges(keyed: DataFrame, within: Sequence[str], sort_keys: Sequence[str]) -> dict[str, list[float]]:
+    """Splits into ranges of similar size, for each sort key that has too many different values to broadcast.
+
+    The cuts are approximate quantiles. A value that many rows share is bound to be one of them.
     """
     partitions = shuffle_partitions(keyed)
     ranges = min(_RANGES_PER_PARTITION * partitions, _MAX_RANGES)
     levels = ", ".join(f"{index / ranges}D" for index in range(1, ranges))
-    sketches = [F.expr(f"percentile_approx({key}, array({levels}), {4 * ranges})") for key in sort_keys]
-    row_count, *quantiles = keyed.select(*sort_keys).coalesce(partitions).agg(F.count("*"), *sketches).first()
+    sketches = [
+        F.struct(
+            F.expr(f"percentile_approx({key}, array({levels}), {4 * ranges})").alias("cuts"),
+            F.approx_count_distinct(F.xxhash64(*within, key), 0.1).alias("different"),
+        )
+        for key in sort_keys
+    ]
+    row_count, *found = keyed.select(*within, *sort_keys).coalesce(partitions).agg(F.count("*"), *sketches).first()
+    few = min(broadcast_limit(keyed) / _BYTES_PER_OFFSET, row_count / 2)
     stride = min(ranges // 2, math.ceil(ranges * _MIN_RANGE_ROWS / max(row_count, 1)))
-
-    def splits(cuts: list[float] | None) -> list[float]:
-        found = [-math.inf]
-        for cut in [cut for cut in (cuts or [])[stride - 1 :: stride] if math.isfinite(cut)] or [0.0]:
-            if cut > found[-1]:
-                found += [cut, math.nextafter(cut, math.inf)]
-        return [*found, math.inf]
-
-    return [splits(cuts) for cuts in quantiles]
+    return {
+        key: _isolating_splits((sketch.cuts or [])[stride - 1 :: stride])
+        for key, sketch in zip(sort_keys, found)
+        if sketch.different > few
+    }
 
 
 def with_ranks(
@@ -56,39 +69,43 @@ def with_ranks(
 ) -> DataFrame:
     """Add the named ranks, from 1, over all rows or within a few large groups such as years.
 
-    Ties share a rank, and leave a gap behind them unless ``dense``. The values are cut into ranges; a rank
-    is the rank inside its range plus the number of places in the ranges ahead. Only those numbers, one
-    per group and range, are broadcast. ``rows`` is read three times, twice for the ranked columns alone.
+    Ties share a rank, and leave a gap behind them unless ``dense``. The values are cut into a bounded number
+    of ranges, and a rank is the rank inside its range plus the places in the ranges ahead, which are
+    broadcast. A column with few enough values to pass the broadcast size check gets a range per value and
+    needs no shuffle. ``rows`` is read three times, twice for the ranked columns alone.
     """
-    sort_keys = [f"_key_{name}" for name in ranks]
-    ranges = [f"_range_{name}" for name in ranks]
-    keyed = rows.withColumns({key: by.sort_key() for key, by in zip(sort_keys, ranks.values())})
-    cutter = Bucketizer(
-        splitsArray=_range_splits(keyed, sort_keys), inputCols=sort_keys, outputCols=ranges, handleInvalid="keep"
-    )
-    ranged = cutter.transform(keyed)
-
-    slots = LargeGroups([*within, "_rank", "_range"])
-    entries = [
-        F.struct(F.lit(index).alias("_rank"), F.col(in_range).alias("_range"), F.col(key).alias("_key"))
-        for index, (key, in_range) in enumerate(zip(sort_keys, ranges))
-    ]
+    sort_keys = {name: f"_key_{name}" for name in ranks}
+    keyed = rows.withColumns({sort_keys[name]: by.sort_key() for name, by in ranks.items()})
+    splits = _plan_ranges(keyed, within, list(sort_keys.values()))
+    range_of = {key: f"{key}_range" for key in splits}
+    if splits:
+        cutter = Bucketizer(splitsArray=list(splits.values()), inputCols=list(splits), handleInvalid="keep")
+        keyed = cutter.setOutputCols(list(range_of.values())).transform(keyed)
+
+    # All ranks share one table of offsets, and so one pass and one broadcast.
+    slots = {
+        key: F.struct(F.lit(index).alias("rank"), F.col(range_of.get(key, key)).alias("range"))
+        for index, key in enumerate(sort_keys.values())
+    }
+    entries = F.array(*(F.struct(slot.alias("_slot"), F.col(key).alias("_key")) for key, slot in slots.items()))
+    by_slot = LargeGroups([*within, "_slot"])
     places = F.count_distinct("_key") if dense else F.count("*")
-    sizes = slots.totals(ranged.select(*within, F.inline(F.array(*entries))), _places=places)
-    ahead = F.sum("_places").over(Window.partitionBy(*within, "_rank").orderBy("_range")) - F.col("_places")
-    # One number names both rank and range, so that every join below reuses the same broadcast.
-    offsets = sizes.select(
-        *within, (F.col("_range") * len(ranks) + F.col("_rank")).alias("_slot"), ahead.alias("_ahead")
+    up_to_slot = Window.partitionBy(*within, "_slot.rank").orderBy("_slot.range")
+    offsets = by_slot.totals(keyed.select(*within, F.inline(entries)), _places=places).select(
+        *by_slot.keys, (F.sum("_places").over(up_to_slot) - F.col("_places")).alias("_ahead")
     )
 
-    ranked = ranged.withColumn("_origin", F.spark_partition_id())
-    for index, (name, key, in_range) in enumerate(zip(ranks, sort_keys, map(F.col, ranges))):
+    def rank_inside_range(key: str) -> Column:
+        if key not in range_of:
+            return F.lit(1)
         # Rows in a single-value range all come first in it, so they need not meet in one task.
-        salt = F.when(in_range % 2 == 1, F.col("_origin"))
-        window = Window.partitionBy(*within, in_range, salt).orderBy(key)
-        inside = (F.dense_rank() if dense else F.rank()).over(window)
-        placed = ranked.withColumns({name: inside, "_slot": in_range * len(ranks) + index})
-        placed = LargeGroups([*within, "_slot"]).attach(placed, offsets)
+        salt = F.when(F.col(range_of[key]) % 2 == 1, F.col("_origin"))
+        return (F.dense_rank() if dense else F.rank()).over(Window.partitionBy(*within, range_of[key], salt).orderBy(key))
+
+    ranked = keyed.withColumn("_origin", F.spark_partition_id())
+    ranked = ranked.withColumns({name: rank_inside_range(key) for name, key in sort_keys.items()})
+    for name, key in sort_keys.items():
+        placed = by_slot.attach(ranked.withColumn("_slot", slots[key]), offsets)
         ranked = placed.withColumn(name, F.col(name) + F.col("_ahead")).drop("_slot", "_ahead")
     return ranked.select(*rows.columns, *ranks)
 

@@ -70,7 +70,9 @@ def yearly_means(
     """``(keys..., year, indicator, value)``: one point per year, the mean of that year's figures."""
     grain = [*keys, "year"]
     means = [exact.unrounded_mean(measure).alias(measure) for measure in measures]
-    return unpivot_measures(complete_cases(wide, grain).groupBy(*grain).agg(*means), grain, measures, keep_nulls)
+    points = complete_cases(wide, grain).groupBy(*grain).agg(*means)
+    # Gathering each entity's years while they are still wide spares later windows a shuffle of the long form.
+    return unpivot_measures(points.repartition(*keys) if keys else points, grain, measures, keep_nulls)
 
 
 def with_pct_change(points: DataFrame, keys: Sequence[str]) -> DataFrame:

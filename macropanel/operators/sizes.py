@@ -1,12 +1,16 @@
 """What Spark knows about the size of the work before any of it has run."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 
+def _sql_settings(rows: DataFrame) -> JavaObject:
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many ways the session splits work: its shuffle partitions, or its cores if there are more."""
-    spark = rows.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(_sql_settings(rows).numShufflePartitions(), rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -15,7 +19,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
+    return _sql_settings(rows).autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's estimate of the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether the optimizer's estimate of the table's size is within the ``broadcast_limit``."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= broadcast_limit(table)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from macropanel.sources.scratch import pin
-from macropanel.sources.tables import summary_table
+from macropanel.sources.tables import local_table
 
 # Squares are summed around a guess of the mean. A guess further off than this many deviations loses digits.
 _MAX_GUESS_ERROR = 100
@@ -74,6 +74,6 @@ def trimmed_limits(values: DataFrame, key: str, sigmas: float = 3, max_trims: in
         for sums in _kept_sums(counts, key, pending):
             groups[sums[key]].advance(sums, sigmas, max_trims)
     schema = f"{key} string, n bigint, kept bigint, trims int, mean double, sd double, converged boolean"
-    result = summary_table(values.sparkSession, ({key: name, **vars(trim)} for name, trim in groups.items()), schema)
+    result = local_table(values.sparkSession, ({key: name, **vars(trim)} for name, trim in groups.items()), schema)
     reach = F.col("sd") * sigmas
     return result.withColumns({"lcl": F.col("mean") - reach, "ucl": F.col("mean") + reach})

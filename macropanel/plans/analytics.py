@@ -137,7 +137,7 @@ def world_benchmark(staged: DataFrame) -> DataFrame:
         *("country", "year", "gdp_per_capita", "world_avg_gdp_pc"),
         growth_pct("gdp_per_capita", "world_avg_gdp_pc", places=1).alias("gdp_pc_vs_world_pct"),
         *("inflation", "world_avg_inflation"),
-        F.round(F.col("inflation") - F.col("world_avg_inflation"), 2).alias("inflation_delta_vs_world"),
+        exact.rounded(F.col("inflation") - F.col("world_avg_inflation"), 2).alias("inflation_delta_vs_world"),
         *("unemployment_rate", "world_avg_unemployment"),
     )
 
@@ -145,7 +145,7 @@ def world_benchmark(staged: DataFrame) -> DataFrame:
 def zscore_outliers_by_year(staged: DataFrame, column: str = "inflation", threshold: float = 2.0) -> DataFrame:
     """The rows whose rounded z-score within their own year is beyond the threshold."""
     score = f"{column}_zscore"
-    scored = with_zscores(staged, YEARS, {score: column}).withColumn(score, F.round(score, 2))
+    scored = with_zscores(staged, YEARS, {score: column}).withColumn(score, exact.rounded(score, 2))
     extreme = scored.where(F.abs(score) > threshold)
     return extreme.select("country", "year", column, score, F.lit(True).alias(f"is_{column}_outlier"))
 

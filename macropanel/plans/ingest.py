@@ -29,8 +29,12 @@ def observed_records(batches: Iterable[DataFrame]) -> DataFrame:
 
 def select_indicators(records: DataFrame, catalog: DataFrame, years: YearRange = STUDY_YEARS) -> DataFrame:
     """The records that have a figure for a catalogued indicator in these years, with ``year`` and ``indicator``."""
-    dated = records.withColumn("year", calendar_year("obs_date"))
-    usable = dated.where(F.col("year").between(*years) & F.col("value").isNotNull())
+    first, last = years
+    # Matching the text needs no parsing and reaches the Parquet scan.
+    dated = records.where(F.col("obs_date").isin([f"{year:04d}" for year in range(first, last + 1)]))
+    # Spark would copy the parsing of the value into the filter below, but it cannot push one past an explode.
+    typed = dated.withColumns({"year": F.col("obs_date").try_cast("int"), "value": F.explode(F.array("value"))})
+    usable = typed.where(F.col("value").isNotNull())
     # The catalog has one row per measure column of the panel.
     names = F.broadcast(catalog.select("indicator_code", F.col("indicator_name").alias("indicator")))
     return usable.join(names, "indicator_code")
@@ -96,7 +100,7 @@ def wide_panel(
     return panel_rows(mean_figures(records, catalog, years), countries)
 
 
-def feed_profile(clean: DataFrame, rank_error: float = 0.002, count_error: float = 0.02) -> DataFrame:
+def feed_profile(clean: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Per indicator and year: size, range, and sketched quartiles and country counts, all in one pass."""
     quartiles = approximate_quartiles("value", rank_error)
     return LargeGroups(["indicator", "year"]).totals(
@@ -105,7 +109,7 @@ def feed_profile(clean: DataFrame, rank_error: float = 0.002, count_error: float
         min_value=F.min("value"),
         **quartiles,
         max_value=F.max("value"),
-        approx_countries=F.approx_count_distinct("country_code", count_error),
+        approx_countries=F.hll_sketch_estimate(F.hll_sketch_agg("country_code")),
     )
 
 

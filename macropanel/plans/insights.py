@@ -48,6 +48,9 @@ def report_global_trend(trend: DataFrame) -> DataFrame:
     )
 
 
+REPORT_VIEWS = {"country_summary": report_country_summary, "global_trend": report_global_trend}
+
+
 def country_snapshot(summary: DataFrame) -> DataFrame:
     """Each country's latest figures beside its own averages. Unscored countries lead, to be noticed."""
     snapshot = summary.select(

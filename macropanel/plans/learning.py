@@ -43,7 +43,7 @@ def standardized_features(flagged: DataFrame) -> DataFrame:
 
 def cluster_countries(features: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
     """Add a k-means ``cluster`` to the standardized features, numbered from the poorest to the richest."""
-    return clustering.kmeans(pin(features), SCALED_PROFILE, k, seed)
+    return clustering.kmeans(pin(features), "country", SCALED_PROFILE, k, seed)
 
 
 def cluster_members(clustered: DataFrame) -> DataFrame:

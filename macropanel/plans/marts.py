@@ -151,10 +151,11 @@ def cohort_benchmark(flagged: DataFrame) -> DataFrame:
     return YEARS.totals(flagged.where(~F.col("is_latam")), **means)
 
 
-def benchmark_gaps(cohort: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Add each year's benchmarks and the row's signed distance from them."""
-    gaps = {each.gap: F.round(F.col(each.column) - F.col(each.benchmark), each.places) for each in COMPARED}
-    return YEARS.attach(cohort, benchmark).withColumns(gaps)
+def benchmark_gaps(flagged: DataFrame) -> DataFrame:
+    """The cohort's rows with each year's benchmarks and their signed distance from them."""
+    gaps = {each.gap: exact.rounded(F.col(each.column) - F.col(each.benchmark), each.places) for each in COMPARED}
+    cohort = flagged.where("is_latam").drop("is_latam")
+    return YEARS.attach(cohort, cohort_benchmark(flagged)).withColumns(gaps)
 
 
 def with_convergence_flag(gaps: DataFrame) -> DataFrame:
@@ -166,16 +167,12 @@ def with_convergence_flag(gaps: DataFrame) -> DataFrame:
 
 def cohort_comparison(metrics: DataFrame) -> DataFrame:
     """The cohort mart: each cohort row with its dense ranks in the year and its gaps to the benchmark."""
-    cohort = metrics.where("is_latam").drop("is_latam")
-    gaps = with_convergence_flag(benchmark_gaps(cohort, cohort_benchmark(metrics)))
+    gaps = with_convergence_flag(benchmark_gaps(metrics))
     ranks = {each.rank: RankBy(each.column, each.higher_is_better) for each in (WEALTH, HEALTH, PRICES, JOBS)}
     return with_ranks(gaps, ranks, within=["year"], dense=True).select(
-        *cohort.columns,
+        *metrics.drop("is_latam").columns,
         *ranks,
         *(measure.gap for measure in COMPARED),
         *(measure.benchmark for measure in COMPARED),
         "is_converging_to_benchmark",
     )
-
-
-MARTS = {"country_summary": country_summary, "global_trend": global_trend, "cohort_comparison": cohort_comparison}

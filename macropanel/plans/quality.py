@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.config import COHORT_REGION, GDP, PANEL_COLUMNS, STUDY_YEARS
+from macropanel.config import COHORT_REGION, GDP, PANEL_COLUMNS, PANEL_KEYS, STUDY_YEARS
 from macropanel.functions import labels
 from macropanel.operators.checks import (
     Check,
@@ -78,6 +78,10 @@ def _gdp_positive() -> Check:
     return between(GDP, low=0, strict=True)
 
 
+def _score_in_range() -> Check:
+    return between(SCORE, *SCORE_RANGE)
+
+
 def _source_checks() -> list[Check]:
     return [*_filled(*ROW_KEY), _year_in_study(), _gdp_positive()]
 
@@ -89,7 +93,7 @@ def upstream_suite() -> Suite:
         "staged_indicators": _filled(*ROW_KEY, "gdp_usd"),
         "country_metrics": [
             *_filled(*ROW_KEY),
-            between(SCORE, *SCORE_RANGE),
+            _score_in_range(),
             not_null("gdp_usd", where=F.col("is_latam"), name="cohort_not_null"),
         ],
     }
@@ -117,7 +121,7 @@ def publishing_suite(countries: DataFrame) -> Suite:
     return {
         PANEL_TABLE: _source_checks(),
         "staged_indicators": [*_filled(*ROW_KEY, "country_name"), listed_code],
-        "country_metrics": [*_filled(*ROW_KEY), listed_code, between(SCORE, *SCORE_RANGE)],
+        "country_metrics": [*_filled(*ROW_KEY), listed_code, _score_in_range()],
         "country_summary": [*_key("country_code"), between("last_year", *FRESH_YEARS), known_tier],
         "global_trend": _key("year"),
         "report_country_summary": [
@@ -147,6 +151,12 @@ def row_violations(panel: DataFrame, countries: DataFrame) -> DataFrame:
     return complete_cases(judged, ["rule_name"])
 
 
+def score_violations(scored: DataFrame) -> DataFrame:
+    """The rows behind a failed score-range check, with the three figures that their score is made of."""
+    inputs = ("gdp_per_capita_usd", "inflation_pct", "unemployment_pct")
+    return _score_in_range().violations(scored).select(*PANEL_KEYS, SCORE, *inputs)
+
+
 def duplicate_keys(panel: DataFrame) -> DataFrame:
     """The country-years stored more than once, and whether their rows disagree."""
     versions = complete_cases(panel, ROW_KEY).groupBy(*PANEL_COLUMNS).count()

@@ -100,7 +100,7 @@ def zscore_flags(panel: DataFrame, start_year: StartYear = None) -> DataFrame:
     scores = {f"z_{label}": measure for label, measure in measures.items()}
     scored = with_zscores(since_year(panel.select(*PANEL_COLUMNS), start_year), ALL_ROWS, scores)
     extreme = {f"flag_{label}": (F.abs(f"z_{label}") > OUTLIER_Z).eqNullSafe(True) for label in measures}
-    flagged = scored.withColumns({name: F.round(name, 4) for name in scores}).withColumns(
+    flagged = scored.withColumns({name: exact.rounded(name, 4) for name in scores}).withColumns(
         {
             **{name: F.when(is_extreme, "OUTLIER").otherwise("NORMAL") for name, is_extreme in extreme.items()},
             "total_outlier_flags": sum(is_extreme.cast("int") for is_extreme in extreme.values()),

@@ -3,15 +3,13 @@
 The models are published as they are returned: views in the session, marts as tables under ``output_dir``.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.operators import checks
 from macropanel.plans import insights, kpis, marts, quality
 from macropanel.session import run_together
-from macropanel.sources.scratch import new_folder
-from macropanel.sources.tables import PANEL_TABLE, Tables, summary_table
+from macropanel.sources.scratch import new_folder, pin
+from macropanel.sources.tables import PANEL_TABLE, Tables, local_table
 from macropanel.sources.warehouse import Warehouse
 
 
@@ -124,6 +122,11 @@ def health_score_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.health_score_outliers(_scored(spark, data_dir))
 
 
+def score_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country-years whose health score is outside 0 to 100, with the figures that put it there."""
+    return quality.score_violations(_scored(spark, data_dir))
+
+
 def _upstream_models(tables: Tables) -> dict[str, DataFrame]:
     staged = marts.stage_indicators(tables.panel)
     metrics = marts.country_metrics(staged, tables.countries)
@@ -133,13 +136,21 @@ def _upstream_models(tables: Tables) -> dict[str, DataFrame]:
 def _report(spark: SparkSession, models: dict[str, DataFrame], suite: quality.Suite) -> DataFrame:
     results = checks.run_checks(models, suite)
     checks.alert(results)
-    return summary_table(spark, (result.asDict() for result in results), checks.REPORT_SCHEMA)
+    return local_table(spark, (result.asDict() for result in results), checks.REPORT_SCHEMA)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse's 24 checks on the source and its models, without publishing. The verdict is logged."""
+    """The warehouse's 24 checks on the source and its models, with the overall verdict logged.
+
+    Nothing is published, so the marts are not ranked: no check reads a rank.
+    """
     models = _upstream_models(Tables(spark, data_dir))
-    models |= run_together(spark, {name: partial(mart, models["country_metrics"]) for name, mart in marts.MARTS.items()})
+    metrics = models["country_metrics"]
+    models |= {
+        "country_summary": pin(marts.country_standing(metrics)),
+        "global_trend": marts.global_trend(metrics),
+        "cohort_comparison": marts.benchmark_gaps(metrics),
+    }
     return _report(spark, models, quality.upstream_suite() | quality.mart_suite(models))
 
 
@@ -147,11 +158,13 @@ def published_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 27 checks of the three publishing layers, as they would turn out with no row quarantined."""
     tables = Tables(spark, data_dir)
     models = _upstream_models(tables)
-    summary, trend = marts.country_summary(models["country_metrics"]), marts.global_trend(models["country_metrics"])
-    models |= {
-        "country_summary": summary,
-        "global_trend": trend,
-        "report_country_summary": insights.report_country_summary(summary),
-        "report_global_trend": insights.report_global_trend(trend),
-    }
+    metrics = models["country_metrics"]
+    models |= run_together(
+        spark,
+        {
+            "country_summary": lambda: pin(marts.country_summary(metrics)),
+            "global_trend": lambda: pin(marts.global_trend(metrics)),
+        },
+    )
+    models |= {f"report_{mart}": view(models[mart]) for mart, view in insights.REPORT_VIEWS.items()}
     return _report(spark, models, quality.publishing_suite(tables.countries))

@@ -195,6 +195,10 @@ FROM (SELECT country_code, country_name, year, economic_health_score AS health_s
       FROM ({COUNTRY_METRICS}))
 WHERE abs(z) > 2"""
 
+SCORE_VIOLATIONS = f"""
+SELECT country_code, country_name, year, economic_health_score, gdp_per_capita_usd, inflation_pct, unemployment_pct
+FROM ({COUNTRY_METRICS}) WHERE economic_health_score NOT BETWEEN 0 AND 100"""
+
 
 def _check(model: str, column: str, name: str, failures: str, severity: str = "error") -> str:
     return (

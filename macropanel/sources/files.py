@@ -59,4 +59,4 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     # By default both would be null. Naming a null marker that no field holds keeps them apart.
     unused_marker = uuid.uuid4().hex
     reader = spark.read.schema(schema).options(**_CSV_DIALECT)
-    return reader.csv(folder, multiLine=True, mode="FAILFAST", nullValue=unused_marker)
+    return reader.csv(folder, multiLine=True, mode="FAILFAST", enforceSchema=False, nullValue=unused_marker)

@@ -100,7 +100,7 @@ def read_with_fallback(
     return rows, "primary"
 
 
-def summary_table(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
-    """A job's few lines of outcome as a DataFrame, built without starting Python workers."""
-    fields = StructType.fromDDL(schema)
+def local_table(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: StructType | str) -> DataFrame:
+    """A few rows, such as a job's outcome, as a DataFrame that is built without starting Python workers."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)

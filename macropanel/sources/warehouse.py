@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from macropanel.sources import files
+from macropanel.sources.tables import local_table
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,8 @@ class NumberedFolders:
 
     def read(self, numbers: list[int], schema: StructType | None = None) -> DataFrame:
         """The rows of these folders. With a schema, the list may be empty."""
+        if not numbers:
+            return local_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*map(self.path, numbers))
 

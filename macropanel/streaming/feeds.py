@@ -13,13 +13,20 @@ from pyspark.sql.types import StructType
 
 from macropanel.config import PANEL_KEYS
 from macropanel.plans import ingest, monitoring
+from macropanel.session import default_settings
 from macropanel.sources import responses
 from macropanel.sources.scratch import new_folder
 from macropanel.sources.tables import PANEL_SCHEMA, Tables
 from macropanel.streaming.sinks import KeyedTable, RecordLog, RunningTotals
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is never evicted, so it is kept off the heap and saved as a log of changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def _table_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -30,16 +37,8 @@ def _run(stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], ob
     """Hand each batch's new or changed rows to ``on_batch``, keeping progress and state beside the table."""
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # State is never evicted, so it is kept off the heap unless the session has chosen its own store.
-    settings = stream.sparkSession.conf
-    is_unset = settings.get(_STATE_STORE_SETTING, None) is None
-    if is_unset:
-        settings.set(_STATE_STORE_SETTING, _ON_DISK_STATE)
-    try:
+    with default_settings(stream.sparkSession, _STATE_SETTINGS):
         query = writer.foreachBatch(on_batch).start()
-    finally:
-        if is_unset:
-            settings.unset(_STATE_STORE_SETTING)
     try:
         query.awaitTermination()
     finally:

@@ -65,13 +65,13 @@ def test_clusters_are_a_good_resting_point_and_diagnostics_describe_them(spark,
 
 def test_clusters_do_not_depend_on_layout(spark):
     points = spark.range(300).selectExpr("id", "hash(id) / 1e9 AS x", "hash(id, 1) / 1e9 AS y")
-    first, second = (clustering.kmeans(rows, ["x", "y"], 3, seed=1) for rows in (points, points.repartition(5)))
+    first, second = (clustering.kmeans(rows, "id", ["x", "y"], 3, seed=1) for rows in (points, points.repartition(5)))
     assert_rows(first, tuples(second))
 
 
 @pytest.mark.parametrize(("figures", "used"), [([], 0), ([4, 4, 4], 1), ([0] * 50 + [0.001, 900], 3)])
 def test_as_many_clusters_as_the_points_allow(spark, figures, used):
-    clustered = clustering.kmeans(frame(spark, zip(figures), "x double"), ["x"], 3, seed=42)
+    clustered = clustering.kmeans(frame(spark, enumerate(figures), "id int, x double"), "id", ["x"], 3, seed=42)
     assert set(column(clustered, "cluster")) == set(range(used))
     assert (clustering.silhouette(clustered, ["x"]) is None) == (used < 2)
 
