@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from macropanel.functions import ColumnOrName, as_column
 
 THOUSAND = 10**3
-MILLION = 10**6
 TRILLION = 10**12
 MISSING = "N/A"
 

@@ -55,11 +55,16 @@ def publish_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def _sizes(models: Mapping[str, DataFrame]) -> list[dict[str, object]]:
-    lines = (
-        models[name].agg(F.lit(name).alias("model"), F.count("*").alias("row_count"), exact.total(gdp).alias("gdp_total"))
-        for name, (_, gdp) in MODELS.items()
+    lines = union_batches(
+        models[name].agg(
+            F.lit(name).alias("model"),
+            F.lit(kind).alias("kind"),
+            F.count("*").alias("row_count"),
+            exact.total(gdp).alias("gdp_total"),
+        )
+        for name, (kind, gdp) in MODELS.items()
     )
-    return [line.asDict() for line in union_batches(lines).collect()]
+    return [line.asDict() for line in lines.collect()]
 
 
 def build_warehouse(panel: DataFrame, countries: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -74,7 +79,6 @@ def build_warehouse(panel: DataFrame, countries: DataFrame, warehouse: Warehouse
     def outcome(size: dict[str, object]) -> dict[str, object]:
         statuses = [result.status for result in found["checks"] if result.model == size["model"]]
         return size | {
-            "kind": MODELS[size["model"]][0],
             "checks": len(statuses),
             "failed_checks": statuses.count(checks.FAIL),
             "warned_checks": statuses.count(checks.WARN),

@@ -21,6 +21,14 @@ log = logging.getLogger(__name__)
 
 Publish = Callable[[str, DataFrame], DataFrame]
 
+VERDICT_SCHEMA = (
+    "model string, schema_errors int, null_rows bigint, duplicate_keys bigint, row_count bigint, published boolean"
+)
+REFRESH_SCHEMA = "snapshot string, computed_rows bigint, duplicate_keys bigint, refreshed boolean, stored_rows bigint"
+
+# The staged rows with their quarantine flag, stored so that the metrics views need not look for repeats again.
+SCREENED_TABLE = "screened_indicators"
+
 # Each versioned model's layer, and the score column whose total lets a reader reconcile the layers.
 LAYERED_MODELS = {
     "quarantine": ("core", None),
@@ -64,23 +72,27 @@ def schema_gate(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         return {"model": name, **asdict(audit), "published": audit.complies}
 
     verdicts = run_together(spark, {name: partial(judge, name) for name in candidates})
-    schema = "model string, schema_errors int, null_rows bigint, duplicate_keys bigint, row_count bigint, published boolean"
-    return local_table(spark, verdicts.values(), schema)
+    return local_table(spark, verdicts.values(), VERDICT_SCHEMA)
+
 
+def publish_quarantine(warehouse: Warehouse, panel: DataFrame) -> None:
+    """Screen the staged rows, and set those that are unfit for the metrics aside in a table of their own."""
+    screened = warehouse.publish_table(SCREENED_TABLE, quality.with_quarantine_flag(marts.stage_indicators(panel)))
+    warehouse.publish_table("quarantine", screened.where("quarantined").drop("quarantined"))
 
-def publish_core_layer(warehouse: Warehouse, panel: DataFrame, countries: DataFrame) -> None:
-    """Set unfit rows aside, and publish both metrics versions over the rest. The newer is the default."""
-    screened = warehouse.publish_table("screened_indicators", quality.with_quarantine_flag(marts.stage_indicators(panel)))
-    metrics = marts.country_metrics(screened.where("NOT quarantined").drop("quarantined"), countries)
+
+def publish_core_layer(warehouse: Warehouse, countries: DataFrame) -> None:
+    """Publish both metrics versions over the rows that passed the screening. The newer is also the default."""
+    fit = warehouse.read(SCREENED_TABLE).where("NOT quarantined").drop("quarantined")
+    metrics = marts.country_metrics(fit, countries)
+    first_version = marts.country_metrics_v1(metrics)
 
     def publish_as_default(name: str, rows: DataFrame) -> DataFrame:
         return warehouse.publish_view("country_metrics", warehouse.publish_view(name, rows))
 
-    first_version = marts.country_metrics_v1(metrics)
     run_together(
         warehouse.spark,
         {
-            "quarantine": lambda: warehouse.publish_table("quarantine", screened.where("quarantined").drop("quarantined")),
             "v1": lambda: gate(warehouse.publish_view, "country_metrics_v1", first_version, quality.METRICS_V1),
             "v2": lambda: gate(publish_as_default, "country_metrics_v2", metrics, quality.METRICS),
         },
@@ -108,6 +120,14 @@ def publish_reporting_layer(warehouse: Warehouse) -> None:
             warehouse.publish_view(f"report_{mart}", view(warehouse.read(mart)))
 
 
+def restore_views(warehouse: Warehouse, countries: DataFrame) -> None:
+    """Make all three layers of an earlier ``versioned_publish_job`` readable in this session. Nothing is written."""
+    publish_core_layer(warehouse, countries)
+    for mart in insights.REPORT_VIEWS:
+        warehouse.publish_view(mart, warehouse.read(mart))
+    publish_reporting_layer(warehouse)
+
+
 def versioned_publish_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
@@ -117,7 +137,8 @@ def versioned_publish_job(
     """
     tables = Tables(spark, data_dir)
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"), database)
-    publish_core_layer(warehouse, tables.panel, tables.countries)
+    publish_quarantine(warehouse, tables.panel)
+    publish_core_layer(warehouse, tables.countries)
     publish_analytics_layer(warehouse)
     publish_reporting_layer(warehouse)
     return union_batches(
@@ -164,5 +185,4 @@ def snapshot_refresh_job(
         }
 
     outcomes = run_together(spark, {name: partial(refresh, name) for name in definitions})
-    schema = "snapshot string, computed_rows bigint, duplicate_keys bigint, refreshed boolean, stored_rows bigint"
-    return local_table(spark, outcomes.values(), schema)
+    return local_table(spark, outcomes.values(), REFRESH_SCHEMA)

@@ -81,16 +81,17 @@ def kmeans_from(points: DataFrame, features: Sequence[str], start: Centres) -> D
     """
     k = len(start)
     cluster, earlier_cluster = _nearest(features, "centres", k), _nearest(features, "earlier", k)
-    summary = [F.array(*map(F.avg, features)).alias("mean"), F.bool_or(F.col("cluster") != earlier_cluster).alias("grew")]
+    mean = F.array(*map(F.avg, features)).alias("mean")
+    has_newcomers = F.bool_or(F.col("cluster") != earlier_cluster).alias("has_newcomers")
     centres = earlier = start
     coordinates = points.select(*features).persist()
     try:
         for iteration in range(1, MAX_ITERATIONS + 1):
             assigned = _with_centres(coordinates, centres=centres, earlier=earlier).withColumn("cluster", cluster)
-            found = {row.cluster: row for row in assigned.groupBy("cluster").agg(*summary).collect()}
+            found = {row.cluster: row for row in assigned.groupBy("cluster").agg(mean, has_newcomers).collect()}
             earlier = centres
             centres = [found[number].mean if number in found else centre for number, centre in enumerate(earlier)]
-            if iteration > 1 and not any(row.grew for row in found.values()):
+            if iteration > 1 and not any(row.has_newcomers for row in found.values()):
                 break
     finally:
         coordinates.unpersist()

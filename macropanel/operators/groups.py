@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macropanel.functions import ColumnOrName
-from macropanel.operators.sizes import input_bytes, shuffle_partitions
+from macropanel.sizes import input_bytes, shuffle_partitions
 from macropanel.sources.scratch import pin
 
 POSITION = "position"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.operators.groups import large_group_filter
-from macropanel.operators.sizes import fits_broadcast
+from macropanel.sizes import fits_broadcast
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from macropanel.functions import exact
 from macropanel.operators.groups import Groups, LargeGroups
 from macropanel.operators.moments import with_moments
-from macropanel.operators.sizes import shuffle_partitions
+from macropanel.sizes import shuffle_partitions
 
 FENCE_WIDTH = 1.5
 

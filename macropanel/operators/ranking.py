@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.operators.groups import ALL_ROWS, GROUP_SIZE, LargeGroups, Order
-from macropanel.operators.sizes import broadcast_limit, shuffle_partitions
+from macropanel.sizes import broadcast_limit, shuffle_partitions
 
 _RANGES_PER_PARTITION = 4
 _MAX_RANGES = 10_000
@@ -72,7 +72,7 @@ def with_ranks(
     Ties share a rank, and leave a gap behind them unless ``dense``. The values are cut into a bounded number
     of ranges, and a rank is the rank inside its range plus the places in the ranges ahead, which are
     broadcast. A column with few enough values to pass the broadcast size check gets a range per value and
-    needs no shuffle. ``rows`` is read three times, twice for the ranked columns alone.
+    needs no shuffle. ``rows`` is read three times, twice for the ranked columns alone, and must not vary.
     """
     sort_keys = {name: f"_key_{name}" for name in ranks}
     keyed = rows.withColumns({sort_keys[name]: by.sort_key() for name, by in ranks.items()})
@@ -100,7 +100,8 @@ def with_ranks(
             return F.lit(1)
         # Rows in a single-value range all come first in it, so they need not meet in one task.
         salt = F.when(F.col(range_of[key]) % 2 == 1, F.col("_origin"))
-        return (F.dense_rank() if dense else F.rank()).over(Window.partitionBy(*within, range_of[key], salt).orderBy(key))
+        same_range = Window.partitionBy(*within, range_of[key], salt).orderBy(key)
+        return (F.dense_rank() if dense else F.rank()).over(same_range)
 
     ranked = keyed.withColumn("_origin", F.spark_partition_id())
     ranked = ranked.withColumns({name: rank_inside_range(key) for name, key in sort_keys.items()})

@@ -16,7 +16,7 @@ from macropanel.operators.groups import LargeGroups
 from macropanel.operators.joins import flag_members, lookup
 from macropanel.operators.outliers import approximate_quartiles
 from macropanel.operators.reshape import average_repeats, complete_cases, pivot_indicators, union_batches
-from macropanel.operators.sizes import shuffle_partitions
+from macropanel.sizes import shuffle_partitions
 
 KEPT = "kept"
 CLEAN_COLUMNS = ("record_id", "fetched_at", "country_code", "country_name", "year", "indicator", "value")

@@ -128,8 +128,8 @@ def process_capability(panel: DataFrame, limits: DataFrame) -> DataFrame:
 
 def capability_curve(panel: DataFrame, limits: DataFrame, points: int = 400, padding: float | None = 0.1) -> DataFrame:
     """Each indicator's fitted normal curve, marked where it leaves the specification."""
-    curve = zero_below(capability.capability_curve(_specified(panel, limits), points, padding), SMALLEST_DENSITY, "density")
-    return curve.select("indicator", "grid_index", "x", "density", "spec_zone")
+    curve = capability.capability_curve(_specified(panel, limits), points, padding)
+    return zero_below(curve, SMALLEST_DENSITY, "density").select("indicator", "grid_index", "x", "density", "spec_zone")
 
 
 def sigma_scorecard(panel: DataFrame, limits: DataFrame) -> DataFrame:

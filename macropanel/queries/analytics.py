@@ -74,7 +74,7 @@ def ranking_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four indicators ranked by how strongly they correlate with the health score."""
-    return learning.feature_importance(analytics.with_health_score(analytics.with_gdp_history(staged_panel(spark, data_dir))))
+    return learning.feature_importance(analytics.with_gdp_history(_scored(spark, data_dir)))
 
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,63 +1,63 @@
 """Landed API responses, whose bodies are JSON of the form ``[metadata, [record, ...]]``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.labels import first_match
 from macropanel.functions.parsing import finite_number
+from macropanel.sizes import input_bytes
 
 RECORDS_SCHEMA = "array<struct<country: struct<id: string, value: string>, date: string, value: string>>"
 HAS_RECORDS = "has_records"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of body"
+_SMALLEST_SPLIT_BYTES = 2 * 2**20
 
 
 def _use_all_cores(responses: DataFrame) -> DataFrame:
     """JSON compresses so well that one small file can hold far more parsing than one core should get."""
     cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.isStreaming or responses.rdd.getNumPartitions() >= cores:
+    if responses.isStreaming or input_bytes(responses) >= cores * _SMALLEST_SPLIT_BYTES:
         return responses
     return responses.repartition(cores, "response_id")
 
 
-def parse_bodies(responses: DataFrame) -> DataFrame:
-    """One row per response with its ``outcome`` and, if that is ``HAS_RECORDS``, its ``records``.
-
-    No body raises an error. The other outcomes say why a response gave nothing.
-    """
-    status, listing, records = F.col("status_code"), F.col("listing"), F.col("records")
-    # from_json stops after the first value. Reaching a mark placed behind the body proves it was all JSON.
-    marked = F.concat(F.lit("["), "body", F.lit(f',["{_END_MARK}"]]'))
-    values = F.from_json(F.when(status == 200, marked), "array<array<string>>", _STRICT_JSON)
-    is_whole = F.slice("values", 2, 2) == F.array(F.array(F.lit(_END_MARK)))
+def _outcome() -> Column:
+    """Why a response gives no records, or ``HAS_RECORDS``."""
+    status, body, records = F.col("status_code"), F.col("body"), F.col("records")
+    is_one_array = F.slice("values", 2, 2).eqNullSafe(F.array(F.array(F.lit(_END_MARK))))
     # A string that holds a list reads like the list itself. The rare body that could have one is looked at again.
-    may_be_quoted = F.col("body").contains('"[') | F.col("body").contains('"\\u005')
-    is_list = listing.startswith("[") & ~(may_be_quoted & F.get_json_object("body", "$[1][0]").isNull())
-    outcome = first_match(
+    is_quoted = (body.contains('"[') | body.contains('"\\u005')) & F.get_json_object(body, "$[1][0]").isNull()
+    return first_match(
         [
             (status.isNull(), "timeout"),
             (status != 200, "error_status"),
-            (F.coalesce(F.octet_length("body"), F.lit(0)) == 0, "empty_body"),
-            (~is_whole.eqNullSafe(True), "not_a_json_array"),
-            (~is_list.eqNullSafe(True), "no_record_list"),
+            (body.isNull() | (body == ""), "empty_body"),
+            (~is_one_array, "not_a_json_array"),
+            (F.isnull("listing") | ~F.col("listing").startswith("[") | is_quoted, "no_record_list"),
             (records.isNull() | F.exists(records, F.isnull), "malformed_records"),
             (F.size(records) == 0, "empty_record_list"),
         ],
         HAS_RECORDS,
     )
+
+
+def parse_bodies(responses: DataFrame) -> DataFrame:
+    """One row per response with its ``outcome`` and, if that is ``HAS_RECORDS``, its ``records``.
+
+    No body raises an error. The other outcomes say why a response gave nothing.
+    """
+    # from_json stops after the first value. Reaching a mark placed behind the body proves it was all JSON.
+    marked = F.when(F.col("status_code") == 200, F.concat(F.lit("["), "body", F.lit(f',["{_END_MARK}"]]')))
+    usable_records = F.when(F.col("outcome") == HAS_RECORDS, F.col("records"))
     return (
         _use_all_cores(responses)
-        .withColumn("values", values)
+        .withColumn("values", F.from_json(marked, "array<array<string>>", _STRICT_JSON))
         .withColumn("listing", F.get(F.get("values", 0), 1))
-        .withColumn("records", F.from_json(listing, RECORDS_SCHEMA, _STRICT_JSON))
-        .withColumn("outcome", outcome)
-        .select(
-            "response_id",
-            "indicator_code",
-            "outcome",
-            F.when(F.col("outcome") == HAS_RECORDS, records).alias("records"),
-        )
+        .withColumn("records", F.from_json("listing", RECORDS_SCHEMA, _STRICT_JSON))
+        .withColumn("outcome", _outcome())
+        .select("response_id", "indicator_code", "outcome", usable_records.alias("records"))
     )
 
 

@@ -31,10 +31,10 @@ class NumberedFolders:
         markers = files.matching(self.spark, self.root, f"{self.label}-*/_SUCCESS")
         return [number for number in map(self._number, markers) if number < before]
 
-    def write(self, number: int, rows: DataFrame) -> None:
-        """Fill one folder, replacing what an interrupted attempt left in it."""
+    def write(self, number: int, rows: DataFrame, mode: str = "overwrite") -> None:
+        """Fill one folder, by default replacing what an interrupted attempt left in it."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self.path(number))
+        writer.mode(mode).parquet(self.path(number))
 
     def read(self, numbers: list[int], schema: StructType | None = None) -> DataFrame:
         """The rows of these folders. With a schema, the list may be empty."""
@@ -78,7 +78,7 @@ class Warehouse:
 
         versions = self._versions(name)
         number = max(versions.started(), default=0) + 1
-        versions.write(number, rows)
+        versions.write(number, rows, mode="errorifexists")
         stored = self.published[name] = versions.read([number], rows.schema)
         if is_registered:
             self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [entry, versions.path(number)])

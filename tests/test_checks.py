@@ -42,7 +42,11 @@ def test_each_check_passes_on_sound_rows_and_counts_broken_ones(spark):
 
 @pytest.mark.parametrize(
     ("rows", "status", "named"),
-    [(SOUND, "pass", "All 2 checks"), ([("a", 1990, 1)], "warn", "t.year between"), (BROKEN, "fail", "t.code not_null")],
+    [
+        (SOUND, "pass", "All 2 checks"),
+        ([("a", 1990, 1)], "warn", "t.year between"),
+        (BROKEN, "fail", "t.code not_null"),
+    ],
 )
 def test_the_alert_names_the_checks_that_decided(spark, caplog, rows, status, named):
     suite = {"t": [checks.not_null("code"), checks.between("year", low=2000).as_warning()]}

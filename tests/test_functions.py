@@ -34,7 +34,8 @@ def half_away(value: Fraction, places: int) -> float:
 
 def aggregate(spark, groups, *expressions):
     rows = [(index, figure) for index, group in enumerate(groups) for figure in group]
-    found = frame(spark, rows, "id int, x double").groupBy("id").agg(*(e.alias(f"c{i}") for i, e in enumerate(expressions)))
+    named = [expression.alias(f"result_{index}") for index, expression in enumerate(expressions)]
+    found = frame(spark, rows, "id int, x double").groupBy("id").agg(*named)
     return [row[1:] for row in sorted(tuples(found))]
 
 
@@ -70,6 +71,13 @@ def test_aggregates_of_nothing_are_null(spark):
     assert aggregate(spark, [[None]], *expressions) == [(None,) * 4]
 
 
+@pytest.mark.parametrize("places", [0, 1, 2, 4])
+def test_quick_rounding_equals_decimal_rounding(spark, places):
+    on_and_beside_ties = f"(hash(id) div pow(10, id % 9)::BIGINT) / 1e{places + 1}"
+    figures = spark.range(300_000).selectExpr(f"explode(array({on_and_beside_ties}, hash(id) / 7e5)) AS x")
+    assert figures.where(exact.rounded("x", places) != F.round("x", places)).isEmpty()
+
+
 def test_growth_rounds_exact_ties_away_from_zero(spark):
     draw = random.Random(1)
     bases = [draw.randint(1, 10**9) * 200 for _ in range(500)]
@@ -80,7 +88,9 @@ def test_growth_rounds_exact_ties_away_from_zero(spark):
 
 def test_health_score_equals_fraction_arithmetic_on_ties(spark):
     draw = random.Random(2)
-    rows = [(draw.randint(0, 6000) * 16.0, draw.randint(-500, 1800) / 100, draw.randint(0, 1500) / 100) for _ in range(999)]
+    rows = [
+        (draw.randint(0, 6000) * 16.0, draw.randint(-500, 1800) / 100, draw.randint(0, 1500) / 100) for _ in range(999)
+    ]
     expected = [
         half_away(min(wealth / 1600, 50) + max(25 - 2 * abs(prices - 2), 0) + max(25 - 2 * jobless, 0), 1)
         for wealth, prices, jobless in (map(decimal, row) for row in rows)
@@ -107,7 +117,8 @@ def test_labels_at_their_boundaries(spark):
     contraction, slow, moderate, strong = labels.REGIMES
     regimes = {-0.01: contraction, 0: slow, 2: moderate, 5: strong, None: strong}
     assert_gives(spark, labels.growth_regime("x"), regimes, "x double")
-    assert_gives(spark, labels.significance_stars("x"), {0: "***", 0.001: "**", 0.01: "*", 0.05: "", None: ""}, "x double")
+    stars = {0: "***", 0.001: "**", 0.01: "*", 0.05: "", None: ""}
+    assert_gives(spark, labels.significance_stars("x"), stars, "x double")
     assert_gives(spark, labels.decade_label("x"), {1999: "other", 2009: "2000s", 2020: "2020s", 2030: "other"}, "x int")
 
 
@@ -162,6 +173,7 @@ def test_correlation_p_value(spark):
 
 def test_t_critical_value_leaves_five_percent_outside(spark):
     degrees = [1, 2, 3, 10, 200, 30001]
-    *found, huge, none = evaluate(spark, distributions.t_critical_value(0.95, F.col("df")), [*degrees, 10**12, 0], "df bigint")
+    critical = distributions.t_critical_value(0.95, F.col("df"))
+    *found, huge, none = evaluate(spark, critical, [*degrees, 10**12, 0], "df bigint")
     assert [t_two_sided(t, df) for t, df in zip(found, degrees)] == pytest.approx([0.05] * len(degrees), rel=1e-9)
     assert (huge, none) == (pytest.approx(1.959963984540054), None)

@@ -86,11 +86,13 @@ def test_bracketed_quantiles_are_exact(spark, size):
     assert_rows(ALL_ROWS.quantiles(rows, "value", **levels), [tuple(expected.tolist())], 1e-13)
 
 
-@pytest.mark.parametrize("dense", [False, True])
-def test_ranks_count_what_is_ahead(spark, dense):
+@pytest.mark.parametrize("session", ["spark", "as_if_huge"], ids=["by value", "by range"])
+@pytest.mark.parametrize("dense", [False, True], ids=["gaps", "dense"])
+def test_ranks_count_what_is_ahead(request, session, dense):
+    spark = request.getfixturevalue(session)
     draw = random.Random(9)
     odd = [None, 0.0, -0.0, 5e-324, 4.0, 4.0, 4.0, float("inf"), float("-inf")]
-    rows = [(draw.choice([1, 2, None]), draw.choice([*odd, *range(-300, 300, 7)][: draw.choice([9, 99])])) for _ in range(6000)]
+    rows = [(draw.choice([1, 2, None]), draw.choice(pool)) for pool in [odd, range(-300, 300, 7)] * 3000]
     ranks = {"up": RankBy("value"), "down": RankBy("value", descending=True)}
 
     def rank(key, value, sign):
@@ -155,7 +157,8 @@ def test_growth_spans_gaps_and_skips_a_zero_base(spark):
 
 
 def test_pct_change_carries_the_last_known_value(spark):
-    points = frame(spark, [(1, *point) for point in enumerate([100, None, 110, 0, 5])], "key int, year int, value double")
+    rows = [(1, year, value) for year, value in enumerate([100, None, 110, 0, 5])]
+    points = frame(spark, rows, "key int, year int, value double")
     assert column(with_pct_change(points, ["key"]).orderBy("year"), "pct_change") == [None, 0, 10, -100, None]
 
 

@@ -11,7 +11,7 @@ from macropanel.jobs import batch, build, load, publishing, reports
 from macropanel.operators.declarations import Declaration
 from macropanel.plans import quality
 from macropanel.queries import analytics_sql
-from macropanel.sources.tables import PANEL_TABLE
+from macropanel.sources.tables import PANEL_TABLE, Tables
 from macropanel.sources.warehouse import Warehouse
 from tests import odd_tables
 from tests.helpers import assert_rows, column, run_sql, tuples
@@ -100,16 +100,20 @@ def test_the_gate_keeps_the_earlier_table(spark, odd_dir, tmp_path):
     assert Warehouse(spark, str(out)).read("country_metrics").count() == len(SOUND_PANEL)
 
 
-def test_both_metrics_versions_stay_readable(spark, odd_dir):
-    session = spark.newSession()
-    publishing.versioned_publish_job(session, odd_dir)
-    widths = [len(session.table(f"country_metrics{version}").columns) for version in ("_v1", "_v2", "")]
-    assert widths == [11, 12, 12]
+def test_both_metrics_versions_stay_readable_in_later_sessions(spark, odd_dir, tmp_path):
+    first, later = spark.newSession(), spark.newSession()
+    publishing.versioned_publish_job(first, odd_dir, str(tmp_path))
+    publishing.restore_views(Warehouse(later, str(tmp_path)), Tables(later, odd_dir).countries)
+    for session in (first, later):
+        widths = [len(session.table(f"country_metrics{version}").columns) for version in ("_v1", "_v2", "")]
+        assert widths == [11, 12, 12]
+    assert_rows(later.table("report_global_trend"), tuples(first.table("report_global_trend")))
 
 
 def test_a_refused_model_blocks_those_built_on_it(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(quality, "METRICS", Declaration("something_else int"))
-    assert set(column(publishing.versioned_publish_job(spark, odd_dir), "model")) == {"quarantine", "country_metrics_v1"}
+    published = column(publishing.versioned_publish_job(spark, odd_dir), "model")
+    assert set(published) == {"quarantine", "country_metrics_v1"}
 
 
 def test_analytics_batch_writes_every_output(spark, odd_dir, tmp_path, caplog):
@@ -135,24 +139,22 @@ def test_analytics_batch_can_skip_stages_and_fall_back(spark, odd_dir, tmp_path)
     assert tuples(outputs.select("stage", "source_used")) == [("export", "fallback")] * 3
 
 
-@pytest.mark.parametrize(
-    ("job", "tables"),
-    [
-        (reports.distribution_report_job, "distribution_summary indicator_histogram indicator_density qq_fit normality_test"),
-        (reports.variability_report_job, "outlier_rates box_stats country_density iqr_sigma_flags coefficient_of_variation"),
-        (reports.correlation_report_job, "correlations pair_density linear_fit regression_band"),
-        (reports.control_chart_job, "control_signals imr_chart control_bands nelson_rules ewma_chart"),
-        (
-            reports.capability_dashboard_job,
-            "process_capability capability_curve sigma_scorecard pct_change_series"
-            " inflation_matrix log_correlation_matrix ewma_chart",
-        ),
-    ],
-    ids=["distribution", "variability", "correlation", "control", "capability"],
-)
-def test_reports_store_their_tables(spark, odd_dir, tmp_path, job, tables):
-    job(spark, odd_dir, str(tmp_path))
-    assert folders(tmp_path) == set(tables.split())
+REPORT_TABLES = {
+    "distribution_report_job": "distribution_summary indicator_histogram indicator_density qq_fit normality_test",
+    "variability_report_job": "outlier_rates box_stats country_density iqr_sigma_flags coefficient_of_variation",
+    "correlation_report_job": "correlations pair_density linear_fit regression_band",
+    "control_chart_job": "control_signals imr_chart control_bands nelson_rules ewma_chart",
+    "capability_dashboard_job": (
+        "process_capability capability_curve sigma_scorecard pct_change_series"
+        " inflation_matrix log_correlation_matrix ewma_chart"
+    ),
+}
+
+
+@pytest.mark.parametrize("job", REPORT_TABLES)
+def test_reports_store_their_tables(spark, odd_dir, tmp_path, job):
+    getattr(reports, job)(spark, odd_dir, str(tmp_path))
+    assert folders(tmp_path) == set(REPORT_TABLES[job].split())
     assert all(len(run_sql(f"FROM '{table}/*.parquet'", odd_dir)) for table in tmp_path.iterdir())
 
 
@@ -166,9 +168,10 @@ def test_weekly_report_from_the_command_line(spark, odd_dir, tmp_path, capsys):
 
 def test_command_line_options_follow_the_function(tmp_path):
     # The credentials are made up for the test.
-    (tmp_path / "login.json").write_text('{"user": "analyst"}')
+    login = tmp_path / "login.json"
+    login.write_text('{"user": "analyst"}')
     parser = cli.build_parser()
-    database = parser.parse_args(["database_load_and_scan", "--data-dir", "x", "--properties", f"{tmp_path}/login.json"])
+    database = parser.parse_args(["database_load_and_scan", "--data-dir", "x", "--properties", str(login)])
     assert database.properties == {"user": "analyst"}
     assert parser.parse_args(["ingest_and_build_job", "--data-dir", "x", "--no-build"]).build is False
     assert all(name in parser.format_help() for name in cli.commands())

@@ -44,8 +44,7 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 
 
 def test_the_country_mart_shuffles_the_panel_once(spark, data_dir):
-    tables = Tables(spark, data_dir)
-    plan = physical_plan(marts.country_standing(marts.country_metrics(marts.stage_indicators(tables.panel), tables.countries)))
+    plan = physical_plan(marts.country_standing(warehouse.country_metrics(spark, data_dir)))
     of_the_panel, of_the_cohort_list = (key for kind, key in shuffles(plan) if kind == "hashpartitioning")
     assert of_the_panel == of_the_cohort_list == "country_code"
 
@@ -61,8 +60,7 @@ def test_a_body_is_not_parsed_again_for_filters(spark, data_dir):
 
 
 def test_business_metrics_take_any_grouping_and_filter(spark, odd_dir):
-    tables = Tables(spark, odd_dir)
-    metrics = marts.country_metrics(marts.stage_indicators(tables.panel), tables.countries)
+    metrics = warehouse.country_metrics(spark, odd_dir)
     by_tier = kpis.country_measures(marts.country_standing(metrics), by=["performance_tier"], where="is_latam")
     expected = f"""SELECT performance_tier, count(DISTINCT country_code) AS country_count
                    FROM ({warehouse_sql.COUNTRY_SUMMARY}) WHERE is_latam GROUP BY 1"""

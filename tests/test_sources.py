@@ -16,7 +16,10 @@ from tests.helpers import assert_rows, column, frame, settings, tuples
 from tests.odd_tables import START, body, record
 
 # Made-up names that a careless CSV or database round trip would damage.
-AWKWARD = [None, "", " ", "NA", "null", " outer ", 'a "b", c', '"', '""', "back\\", '\\"', "x\ny", "x\r\ny", "x\ry", "#é", "é"]
+AWKWARD = [
+    *(None, "", " ", "NA", "null", " outer ", "#\u00e9", "e\u0301"),
+    *('a "b", c', '"', '""', "back\\", '\\"', "x\ny", "x\r\ny", "x\ry"),
+]
 
 
 def landed(spark, answers):
@@ -55,7 +58,8 @@ def test_every_kind_of_failed_response_has_a_reason(spark):
 
 
 def test_odd_records_are_kept_with_nulls(spark):
-    records = [record("AA", 'É "x"\n', "2020", " 2.5 "), {"country": "AA", "value": True}, {}, {"value": -1e-3, "x": []}]
+    sound = record("AA", 'É "x"\n', "2020", " 2.5 ")
+    records = [sound, {"country": "AA", "value": True}, {}, {"value": -1e-3, "extra": []}]
     layouts = [json.dumps([None, records, "extra"], **style) for style in ({}, {"indent": 1, "ensure_ascii": False})]
     found = responses.flatten_records(landed(spark, [(200, text) for text in layouts]))
     expected = [(0, "AA", 'É "x"\n', "2020", 2.5), (1, *[None] * 4), (2, *[None] * 4), (3, None, None, None, -0.001)]
@@ -80,7 +84,8 @@ def test_batches_are_matched_by_column_name(spark, odd_dir):
 @pytest.mark.parametrize("single_file", [False, True])
 def test_csv_loses_nothing(spark, tmp_path, single_file):
     rows = [(name, figure, name) for name in AWKWARD for figure in (None, 20941871088482.06, 0.1 + 0.2)]
-    stored = files.write_csv(frame(spark, rows, "first string, x double, last string"), str(tmp_path / "out"), single_file)
+    source = frame(spark, rows, "first string, x double, last string")
+    stored = files.write_csv(source, str(tmp_path / "out"), single_file)
     assert_rows(stored, rows)
     assert stored.count() == len(rows)
     parts = list(tmp_path.glob("out/*.csv"))

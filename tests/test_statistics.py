@@ -96,8 +96,9 @@ def test_qq_fit(spark, odd_dir):
 
 
 def test_qq_fit_of_one_value_and_of_equal_values(spark):
-    fits = normality.qq_fit(keyed(spark, one=[5], flat=[2, 2, 2]), KEYED).select("key", "slope", "intercept", "r_squared")
-    assert_rows(fits.distinct(), [("one", None, None, None), ("flat", 0.0, 2.0, None)], 1e-9)
+    fits = normality.qq_fit(keyed(spark, one=[5], flat=[2, 2, 2]), KEYED)
+    lines = fits.select("key", "slope", "intercept", "r_squared").distinct()
+    assert_rows(lines, [("one", None, None, None), ("flat", 0.0, 2.0, None)], 1e-9)
 
 
 def test_shapiro_wilk_on_the_published_example_and_every_small_size(spark):
@@ -151,7 +152,8 @@ def test_linear_fit_and_its_band(spark, odd_dir):
     for rate in RATES:
         points = [point for own in points_by_country(odd_dir, rate).values() for point in own]
         fit, band, (x, y) = fits[rate], bands[bands.indicator_y == rate], np.array(points).T
-        assert (fit.slope, fit.intercept, fit.r, fit.slope_stderr, fit.p_value) == pytest.approx(brute_force.line(points))
+        line = (fit.slope, fit.intercept, fit.r, fit.slope_stderr, fit.p_value)
+        assert line == pytest.approx(brute_force.line(points))
         assert (fit.n, fit.r_squared) == (len(points), pytest.approx(fit.r**2))
 
         grid = np.linspace(x.min(), x.max(), 100)
@@ -193,8 +195,8 @@ def test_capability_dashboard(spark, odd_dir):
         mean, sd = fmean(values), stdev(values)
         upper, lower = (usl - mean) / 3 / sd, (mean - lsl) / 3 / sd
         defects = 1e6 * (NormalDist(mean, sd).cdf(lsl) + 1 - NormalDist(mean, sd).cdf(usl))
-        cpk = min(upper, lower)
-        expected.append((measure, len(values), mean, sd, (upper + lower) / 2, upper, lower, cpk, 3 * cpk, defects, "red"))
+        cp, cpk = (upper + lower) / 2, min(upper, lower)
+        expected.append((measure, len(values), mean, sd, cp, upper, lower, cpk, 3 * cpk, defects, "red"))
     assert_rows(reports.capability_dashboard_job(spark, odd_dir), expected, 1e-9)
 
 
