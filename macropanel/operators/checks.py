@@ -66,7 +66,7 @@ def accepted_values(column: str, accepted: Sequence[str] | DataFrame) -> Check:
     """Distinct values that are not in a list, or in the only column of a table."""
 
     def unlisted(rows: DataFrame) -> DataFrame:
-        values = rows.select(column).dropna().distinct()
+        values = complete_cases(rows, [column]).select(column).distinct()
         if isinstance(accepted, DataFrame):
             return values.join(accepted.toDF(column), column, "left_anti")
         return values.where(~F.col(column).isin(*accepted))

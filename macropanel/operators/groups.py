@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macropanel.functions import ColumnOrName
-from macropanel.sizes import input_bytes, shuffle_partitions
+from macropanel.sizes import input_bytes, shuffle_partitions, task_count
 from macropanel.sources.scratch import pin
 
 POSITION = "position"
 GROUP_SIZE = "group_size"
+ORIGIN = "_origin"
 
 LARGE_GROUP_SETTING = "spark.macropanel.largeGroupRows"
 DEFAULT_LARGE_GROUP_ROWS = 20_000
@@ -32,8 +33,6 @@ MAX_LARGE_GROUPS = 10_000
 
 _BYTES_PER_ROW = 100
 _PROBES_PER_LARGE_GROUP = 50
-_MIN_SLICES = 8
-_INPUT_BYTES_PER_SLICE = 2**20
 _BLOCK_ROWS = 2_000
 
 Order = Sequence[ColumnOrName]
@@ -86,19 +85,24 @@ class SmallGroups(Groups):
         return step(rows, Window.partitionBy(*self.keys).orderBy(*order))
 
 
+@dataclass(frozen=True)
 class LargeGroups(Groups):
     """Groups of any size whose number does not grow with the data, such as years or indicators.
 
-    One row per group is broadcast, so the caller vouches for that bound.
+    One row per group is broadcast, so the caller vouches for that bound. If it also knows that the keys are
+    ``never_null``, Spark can drop a total that ends up unused, and with it a whole pass over the rows.
     """
 
+    never_null: bool = False
+
     def attach(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
         """Add to each row the other columns of its group's one row in ``summary``, or nulls."""
         if not self.keys:
             packed = rows.withColumn("_summary", summary.select(F.struct("*")).scalar())
             return packed.select(*rows.columns, "_summary.*")
         twins = {key: f"_twin_{key}" for key in self.keys}
-        same_group = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+        equals = "=" if self.never_null else "<=>"
+        same_group = [F.expr(f"`{key}` {equals} `{twin}`") for key, twin in twins.items()]
         return rows.join(F.broadcast(summary.withColumnsRenamed(twins)), same_group, "left").drop(*twins.values())
 
     def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
@@ -119,7 +123,7 @@ class LargeGroups(Groups):
         accuracy = max(10_000, 10 * partitions)
         margin = 4 / accuracy
         edges = [min(max(level + side, 0.0), 1.0) for level in levels.values() for side in (-margin, margin)]
-        values = rows.select(*self.keys, column).dropna(subset=column)
+        values = rows.select(*self.keys, column).where(F.isnotnull(column))
         # In a group smaller than this the margin is under a few rows, so it gets no bracket.
         bracket = F.when(F.count("*") >= accuracy, F.percentile_approx(column, edges, accuracy))
         bracketed = self.attach(values, self.totals(values.coalesce(partitions), _edges=bracket))
@@ -137,8 +141,7 @@ class LargeGroups(Groups):
     def numbered(self, rows: DataFrame, order: Order) -> DataFrame:
         """Sort across the cluster, count within each slice, and add the sizes of the slices before it."""
         # The count is given because copies of a row compress so well that Spark would merge their slices again.
-        count = min(shuffle_partitions(rows), _MIN_SLICES + input_bytes(rows) // _INPUT_BYTES_PER_SLICE)
-        spread = _with_origin(rows).repartitionByRange(count, *self.keys, *order, "_origin").drop("_origin")
+        spread = with_origin(rows).repartitionByRange(task_count(rows), *self.keys, *order, ORIGIN).drop(ORIGIN)
         ordered = spread.sortWithinPartitions(*self.keys, *order)
         # Spark samples the cuts between slices anew on every run, so both readers need one stored copy.
         sliced = pin(
@@ -166,14 +169,14 @@ class LargeGroups(Groups):
 ALL_ROWS = LargeGroups()
 
 
-def _with_origin(rows: DataFrame) -> DataFrame:
-    """A tie-breaker that separates even identical rows and, unlike a random salt, is the same on a retry."""
-    return rows.withColumn("_origin", F.spark_partition_id())
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Add ``ORIGIN``, a salt that separates even identical rows and, unlike a random one, repeats on a retry."""
+    return rows.withColumn(ORIGIN, F.spark_partition_id())
 
 
 def sort_rows(rows: DataFrame, order: Order) -> DataFrame:
     """A global sort in which rows that tie do not all have to land in one task."""
-    return _with_origin(rows).orderBy(*order, "_origin").drop("_origin")
+    return with_origin(rows).orderBy(*order, ORIGIN).drop(ORIGIN)
 
 
 def in_overlapping_blocks(
@@ -244,3 +247,19 @@ def per_group(
         large=lambda part: operator(part, LargeGroups(keys)),
         min_rows=min_rows,
     )
+
+
+def per_series(
+    wide: DataFrame,
+    keys: Sequence[str],
+    lengthen: Callable[[DataFrame], DataFrame],
+    operator: Callable[[DataFrame, Groups], DataFrame],
+) -> DataFrame:
+    """``per_group`` of ``lengthen(wide)``, whose first key is the entity. Rows are shuffled while still wide."""
+    entity = keys[0]
+    return by_group_size(
+        wide,
+        [entity],
+        small=lambda part: operator(lengthen(part.repartition(task_count(part), entity)), SmallGroups(keys)),
+        large=lambda part: operator(lengthen(part), LargeGroups(keys)),
+    )

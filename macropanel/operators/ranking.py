@@ -8,7 +8,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macropanel.operators.groups import ALL_ROWS, GROUP_SIZE, LargeGroups, Order
+from macropanel.operators.groups import ALL_ROWS, GROUP_SIZE, ORIGIN, Order, with_origin
 from macropanel.sizes import broadcast_limit, shuffle_partitions
 
 _RANGES_PER_PARTITION = 4
@@ -64,6 +64,22 @@ def _plan_ranges(keyed: DataFrame, within: Sequence[str], sort_keys: Sequence[st
     }
 
 
+def _offsets(ranged: DataFrame, within: Sequence[str], range_of: Mapping[str, str], dense: bool) -> DataFrame:
+    """The places ``_ahead`` of each ``_slot``: a group, the number of a sort key and one of that key's ranges.
+
+    All sort keys share this table, and with it one pass over the rows and one broadcast.
+    """
+    entries = ", ".join(
+        f"struct({number} AS _number, {in_range} AS _range, {key} AS _key)"
+        for number, (key, in_range) in enumerate(range_of.items())
+    )
+    slot = [*within, "_number", "_range"]
+    places = F.count_distinct("_key") if dense else F.count("*")
+    sizes = ranged.selectExpr(*within, f"inline(array({entries}))").groupBy(*slot).agg(places.alias("_places"))
+    ahead = F.sum("_places").over(Window.partitionBy(*within, "_number").orderBy("_range")) - F.col("_places")
+    return sizes.select(F.struct(*slot).alias("_slot"), ahead.alias("_ahead"))
+
+
 def with_ranks(
     rows: DataFrame, ranks: Mapping[str, RankBy], within: Sequence[str] = (), dense: bool = False
 ) -> DataFrame:
@@ -74,39 +90,26 @@ def with_ranks(
     broadcast. A column with few enough values to pass the broadcast size check gets a range per value and
     needs no shuffle. ``rows`` is read three times, twice for the ranked columns alone, and must not vary.
     """
-    sort_keys = {name: f"_key_{name}" for name in ranks}
-    keyed = rows.withColumns({sort_keys[name]: by.sort_key() for name, by in ranks.items()})
-    splits = _plan_ranges(keyed, within, list(sort_keys.values()))
-    range_of = {key: f"{key}_range" for key in splits}
+    sort_keys = [f"_key_{name}" for name in ranks]
+    ranged = rows.withColumns({key: by.sort_key() for key, by in zip(sort_keys, ranks.values())})
+    splits = _plan_ranges(ranged, within, sort_keys)
+    range_of = {key: f"{key}_range" if key in splits else key for key in sort_keys}
     if splits:
         cutter = Bucketizer(splitsArray=list(splits.values()), inputCols=list(splits), handleInvalid="keep")
-        keyed = cutter.setOutputCols(list(range_of.values())).transform(keyed)
-
-    # All ranks share one table of offsets, and so one pass and one broadcast.
-    slots = {
-        key: F.struct(F.lit(index).alias("rank"), F.col(range_of.get(key, key)).alias("range"))
-        for index, key in enumerate(sort_keys.values())
-    }
-    entries = F.array(*(F.struct(slot.alias("_slot"), F.col(key).alias("_key")) for key, slot in slots.items()))
-    by_slot = LargeGroups([*within, "_slot"])
-    places = F.count_distinct("_key") if dense else F.count("*")
-    up_to_slot = Window.partitionBy(*within, "_slot.rank").orderBy("_slot.range")
-    offsets = by_slot.totals(keyed.select(*within, F.inline(entries)), _places=places).select(
-        *by_slot.keys, (F.sum("_places").over(up_to_slot) - F.col("_places")).alias("_ahead")
-    )
+        ranged = cutter.setOutputCols([range_of[key] for key in splits]).transform(ranged)
+    offsets = F.broadcast(_offsets(ranged, within, range_of, dense))
 
     def rank_inside_range(key: str) -> Column:
-        if key not in range_of:
+        if key not in splits:
             return F.lit(1)
         # Rows in a single-value range all come first in it, so they need not meet in one task.
-        salt = F.when(F.col(range_of[key]) % 2 == 1, F.col("_origin"))
+        salt = F.when(F.col(range_of[key]) % 2 == 1, F.col(ORIGIN))
         same_range = Window.partitionBy(*within, range_of[key], salt).orderBy(key)
         return (F.dense_rank() if dense else F.rank()).over(same_range)
 
-    ranked = keyed.withColumn("_origin", F.spark_partition_id())
-    ranked = ranked.withColumns({name: rank_inside_range(key) for name, key in sort_keys.items()})
-    for name, key in sort_keys.items():
-        placed = by_slot.attach(ranked.withColumn("_slot", slots[key]), offsets)
+    ranked = with_origin(ranged).withColumns({name: rank_inside_range(key) for name, key in zip(ranks, sort_keys)})
+    for number, (name, key) in enumerate(zip(ranks, sort_keys)):
+        placed = ranked.join(offsets, F.struct(*within, F.lit(number), range_of[key]) == F.col("_slot"), "left")
         ranked = placed.withColumn(name, F.col(name) + F.col("_ahead")).drop("_slot", "_ahead")
     return ranked.select(*rows.columns, *ranks)
 

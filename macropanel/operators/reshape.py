@@ -15,15 +15,16 @@ def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
 
 
 def complete_cases(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows in which none of these columns is missing."""
-    return rows.dropna(subset=list(columns))
+    """The rows in which none of these columns is null. Unlike ``dropna``, this filter reaches the scan."""
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns) or "true")
 
 
 def unpivot_measures(
     wide: DataFrame, ids: Sequence[str], measures: Sequence[str], keep_nulls: bool = False
 ) -> DataFrame:
-    """The long form ``(ids..., indicator, value)`` of these measures."""
-    long = wide.unpivot(list(ids), list(measures), "indicator", "value")
+    """The long form ``(ids..., indicator, value)``. Unlike ``unpivot``, this keeps the rows' partitioning."""
+    cells = ", ".join(f"struct('{name}' AS indicator, `{name}` AS value)" for name in measures)
+    long = wide.select(*ids, F.expr(f"inline(array({cells}))"))
     return long if keep_nulls else long.where(F.col("value").isNotNull())
 
 

@@ -1,6 +1,7 @@
 """The figures of the weekly report and the tables behind its charts."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,13 @@ from macropanel.config import (
 )
 from macropanel.functions import exact, formats
 from macropanel.functions.scores import percent_change
-from macropanel.operators.groups import ALL_ROWS, POSITION, per_group, sort_rows
+from macropanel.operators.groups import ALL_ROWS, POSITION, per_series, sort_rows
 from macropanel.operators.joins import latest_period_slice, lookup
 from macropanel.operators.ranking import top_k, with_position
 from macropanel.operators.reshape import complete_cases, period_matrix, union_batches, unpivot_measures
 from macropanel.operators.series import with_pct_change, yearly_means
 from macropanel.plans.snapshots import yearly_profile
+from macropanel.sources.scratch import pin
 
 
 def sorted_panel(panel: DataFrame) -> DataFrame:
@@ -50,9 +52,9 @@ def entity_series(
         rows = rows.where(F.col("country_code") == members)
     elif members is not None:
         rows = lookup(rows, members.select("country_code"), ["country_code"], "left_semi")
-    points = unpivot_measures(rows, ["country_code", "year"], measures)
+    lengthen = partial(unpivot_measures, ids=["country_code", "year"], measures=measures)
     keys = ["country_code", "indicator"]
-    numbered = per_group(points, keys, lambda part, series: series.numbered(part, ["year", "value"]))
+    numbered = per_series(rows, keys, lengthen, lambda points, series: series.numbered(points, ["year", "value"]))
     return numbered.select(*keys, POSITION, "year", "value")
 
 
@@ -79,7 +81,7 @@ def latest_leaderboard(panel: DataFrame, measure: str = GDP_PER_CAPITA) -> DataF
 
 def median_quadrants(panel: DataFrame) -> DataFrame:
     """The latest year's countries, each called high or low against the median of both rates."""
-    latest = latest_period_slice(panel).select(*PANEL_KEYS, INFLATION, UNEMPLOYMENT, POPULATION)
+    latest = pin(latest_period_slice(panel).select(*PANEL_KEYS, INFLATION, UNEMPLOYMENT, POPULATION))
     placed, sides = complete_cases(latest, [INFLATION, UNEMPLOYMENT]), []
     for label, rate in {"inflation": INFLATION, "unemployment": UNEMPLOYMENT}.items():
         name = f"median_{label}"

@@ -4,6 +4,7 @@ Over the whole panel there are a few huge groups, one per indicator. Per country
 which some may be huge too. Countries are told apart by their exact name, and every row counts.
 """
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 
 from macropanel.config import CONTROLLED_MEASURES, PROFILED_MEASURES, SEED
 from macropanel.operators import density, moments, normality, outliers
-from macropanel.operators.groups import GROUP_SIZE, POSITION, LargeGroups, SmallGroups, per_group
+from macropanel.operators.groups import GROUP_SIZE, POSITION, Groups, LargeGroups, SmallGroups, per_series
 from macropanel.operators.reshape import complete_cases, one_row_each, unpivot_measures, zero_below
 from macropanel.sources.scratch import pin
 
-INDICATORS = LargeGroups(["indicator"])
+INDICATORS = LargeGroups(["indicator"], never_null=True)
 COUNTRY_SERIES = ("country_name", "indicator")
 
 # Sizes below which a density, a grid coordinate and a normality p-value are reported as 0.
@@ -31,9 +32,11 @@ def _profiled(panel: DataFrame) -> DataFrame:
     return unpivot_measures(panel, [], PROFILED_MEASURES)
 
 
-def country_values(panel: DataFrame, measures: tuple[str, ...] = CONTROLLED_MEASURES) -> DataFrame:
-    """The long form of the named rows."""
-    return unpivot_measures(complete_cases(panel, ["country_name"]), ["country_name"], measures)
+def _per_country(
+    panel: DataFrame, measures: Sequence[str], operator: Callable[[DataFrame, Groups], DataFrame]
+) -> DataFrame:
+    lengthen = partial(unpivot_measures, ids=["country_name"], measures=measures)
+    return per_series(complete_cases(panel, ["country_name"]), COUNTRY_SERIES, lengthen, operator)
 
 
 def describe_measures(panel: DataFrame) -> DataFrame:
@@ -76,19 +79,19 @@ def normality_test(panel: DataFrame, sample_size: int = NORMALITY_SAMPLE, seed:
 
 def country_normality(panel: DataFrame) -> DataFrame:
     """The Shapiro-Wilk test of all values of each country and indicator."""
-    tested = per_group(country_values(panel, PROFILED_MEASURES), COUNTRY_SERIES, normality.shapiro_wilk)
+    tested = _per_country(panel, PROFILED_MEASURES, normality.shapiro_wilk)
     return zero_below(tested, SMALLEST_NORMALITY_P, "p_value")
 
 
 def country_density(panel: DataFrame, points: int = 100) -> DataFrame:
     """Each country's exact density curve per indicator, as a violin plot draws it."""
-    curves = per_group(country_values(panel), COUNTRY_SERIES, partial(density.kernel_density, points=points))
+    curves = _per_country(panel, CONTROLLED_MEASURES, partial(density.kernel_density, points=points))
     return zero_below(zero_below(curves.drop("bandwidth"), SMALLEST_COORDINATE, "x"), SMALLEST_DENSITY, "density")
 
 
 def box_stats(panel: DataFrame) -> DataFrame:
     """A box per country and indicator, numbered by its median, beside the mean of the whole column."""
-    boxes = per_group(country_values(panel), COUNTRY_SERIES, outliers.box_stats)
+    boxes = _per_country(panel, CONTROLLED_MEASURES, outliers.box_stats)
     ordered = INDICATORS.numbered(pin(boxes), ["median", "country_name"]).drop(GROUP_SIZE)
     overall = INDICATORS.totals(unpivot_measures(panel, [], CONTROLLED_MEASURES), global_mean=F.avg("value"))
     return INDICATORS.attach(ordered.withColumnRenamed(POSITION, "median_order"), overall)

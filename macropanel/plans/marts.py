@@ -17,7 +17,7 @@ from macropanel.sources.scratch import pin
 
 SCORE = "economic_health_score"
 STAGED_MEASURES = ("gdp_usd", "gdp_per_capita_usd", "inflation_pct", "unemployment_pct", "population")
-YEARS = LargeGroups(["year"])
+YEARS = LargeGroups(["year"], never_null=True)
 
 
 @dataclass(frozen=True)
@@ -167,7 +167,7 @@ def with_convergence_flag(gaps: DataFrame) -> DataFrame:
 
 def cohort_comparison(metrics: DataFrame) -> DataFrame:
     """The cohort mart: each cohort row with its dense ranks in the year and its gaps to the benchmark."""
-    gaps = with_convergence_flag(benchmark_gaps(metrics))
+    gaps = pin(with_convergence_flag(benchmark_gaps(metrics)))
     ranks = {each.rank: RankBy(each.column, each.higher_is_better) for each in (WEALTH, HEALTH, PRICES, JOBS)}
     return with_ranks(gaps, ranks, within=["year"], dense=True).select(
         *metrics.drop("is_latam").columns,

@@ -13,7 +13,7 @@ from macropanel.operators.moments import moments, sigma_bands
 from macropanel.operators.reshape import complete_cases, unpivot_measures, zero_below
 from macropanel.operators.series import yearly_means
 from macropanel.operators.trimming import trimmed_limits
-from macropanel.plans.distributions import COUNTRY_SERIES, INDICATORS, SMALLEST_DENSITY, country_values
+from macropanel.plans.distributions import COUNTRY_SERIES, INDICATORS, SMALLEST_DENSITY
 
 # Yearly means closer than this are equal but for floating-point error, and must not make or break a run.
 TOLERANCE = 1e-9
@@ -73,7 +73,8 @@ def country_control_signals(panel: DataFrame) -> DataFrame:
 def control_bands(panel: DataFrame) -> DataFrame:
     """Each country's bands by its population deviation, beside the whole column's by its sample deviation."""
     bands = sigma_bands("mean", "sd", 1, 3)
-    own = moments(country_values(panel), COUNTRY_SERIES).selectExpr(*COUNTRY_SERIES, "n", "mean", "sd_pop AS sd")
+    named = unpivot_measures(complete_cases(panel, ["country_name"]), ["country_name"], CONTROLLED_MEASURES)
+    own = moments(named, COUNTRY_SERIES).selectExpr(*COUNTRY_SERIES, "n", "mean", "sd_pop AS sd")
     overall = moments(unpivot_measures(panel, [], CONTROLLED_MEASURES), INDICATORS.keys).withColumns(bands)
     return INDICATORS.attach(
         own.withColumns(bands),

@@ -17,7 +17,7 @@ from macropanel.config import (
 )
 from macropanel.operators import correlation
 from macropanel.operators.density import kernel_density_2d
-from macropanel.operators.groups import per_group
+from macropanel.operators.groups import per_series
 from macropanel.operators.reshape import complete_cases, log_scale, one_row_each, pair_up, zero_below
 from macropanel.plans.distributions import SMALLEST_COORDINATE, SMALLEST_DENSITY
 
@@ -84,7 +84,7 @@ def country_linear_fits(panel: DataFrame) -> DataFrame:
 def pair_density(panel: DataFrame, points: int = 10) -> DataFrame:
     """Each country's joint density for each pair of the controlled measures, as a pair plot draws it."""
     rows = complete_cases(panel, ["country_name", *CONTROLLED_MEASURES])
-    pairs = pair_up(rows, ["country_name"], combinations(CONTROLLED_MEASURES, 2))
+    in_pairs = partial(pair_up, ids=["country_name"], pairs=list(combinations(CONTROLLED_MEASURES, 2)))
     keys = ["country_name", "indicator_x", "indicator_y"]
-    surfaces = per_group(pairs, keys, partial(kernel_density_2d, points=points))
+    surfaces = per_series(rows, keys, in_pairs, partial(kernel_density_2d, points=points))
     return zero_below(zero_below(surfaces, SMALLEST_COORDINATE, "x", "y"), SMALLEST_DENSITY, "density")

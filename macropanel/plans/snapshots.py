@@ -18,6 +18,7 @@ from macropanel.operators.joins import latest_period_slice
 from macropanel.operators.outliers import with_zscores
 from macropanel.operators.ranking import RankBy, with_ranks
 from macropanel.plans.marts import YEARS, countries_per_year
+from macropanel.sources.scratch import pin
 
 OUTLIER_Z = 2
 
@@ -82,7 +83,7 @@ def latest_year_ranking(panel: DataFrame) -> DataFrame:
         "rank_unemployment": RankBy(UNEMPLOYMENT),
         "rank_population": RankBy(POPULATION, descending=True),
     }
-    latest = latest_period_slice(panel.select(*PANEL_COLUMNS))
+    latest = pin(latest_period_slice(panel.select(*PANEL_COLUMNS)))
     return with_ranks(latest, ranks).withColumnRenamed("year", "reference_year")
 
 

@@ -3,6 +3,9 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+_MIN_TASKS = 8
+_INPUT_BYTES_PER_TASK = 2**20
+
 
 def _sql_settings(rows: DataFrame) -> JavaObject:
     return rows.sparkSession._jsparkSession.sessionState().conf()
@@ -19,6 +22,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to ask for where Spark would merge too many, because the work outweighs the shuffled bytes."""
+    return min(shuffle_partitions(rows), _MIN_TASKS + input_bytes(rows) // _INPUT_BYTES_PER_TASK)
+
+
 def broadcast_limit(rows: DataFrame) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
     return _sql_settings(rows).autoBroadcastJoinThreshold()

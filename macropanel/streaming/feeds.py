@@ -85,7 +85,7 @@ def stream_daily_feed_health(
     """Count the feed's deliveries, distinct records, and unusable values and dates by day and indicator."""
     inspected = monitoring.inspect_deliveries(Tables(spark, data_dir).stream("observations"))
     folder, key = _table_folder(spark, output_dir, "feed_health"), monitoring.FEED_DAY
-    seen = RecordLog(spark, f"{folder}/_seen", inspected.schema)
+    seen = RecordLog(spark, f"{folder}_records", inspected.schema)
     health = RunningTotals(spark, folder, StructType.fromDDL(monitoring.FEED_HEALTH_SCHEMA), key)
 
     def on_batch(deliveries: DataFrame, batch_id: int) -> None:

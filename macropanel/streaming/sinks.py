@@ -11,31 +11,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macropanel.operators.reshape import union_batches
-from macropanel.sources.files import hadoop_path
+from macropanel.sources.files import hadoop_path, write_parquet
 from macropanel.sources.warehouse import NumberedFolders
 
 
 class RecordLog:
-    """An append-only table that holds each ``record_id`` once, however often it is delivered."""
+    """An append-only table, partitioned by ``batch``, that holds each ``record_id`` once."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self.batches = NumberedFolders(spark, folder, "batch")
+        self.spark = spark
+        self.folder = folder
         self.schema = schema
 
     def append_unseen(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Store the records that no earlier batch stored, and return them."""
         unseen = records.distinct()
-        if earlier := self.batches.complete(before=batch_id):
+        if batch_id > 0:
             # Copies of a record share its fetch time, so files from before this batch's span are skipped.
-            since = records.agg(F.min("fetched_at")).scalar()
-            stored = self.batches.read(earlier, self.schema).where(F.col("fetched_at") >= since)
-            unseen = unseen.join(stored.select("record_id"), "record_id", "left_anti")
-        self.batches.write(batch_id, unseen)
-        return self.batches.read([batch_id], self.schema)
+            is_recent = F.col("fetched_at") >= records.agg(F.min("fetched_at")).scalar()
+            earlier = self._all_batches().where((F.col("batch") < batch_id) & is_recent)
+            unseen = unseen.join(earlier.select("record_id"), "record_id", "left_anti")
+        return write_parquet(unseen, f"{self.folder}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         """All stored records."""
-        return self.batches.read(self.batches.complete(), self.schema)
+        return self._all_batches().drop("batch")
+
+    def _all_batches(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.folder)
 
 
 class RunningTotals:
