@@ -68,11 +68,10 @@ def unrounded_mean(name: str) -> Column:
     return F.expr(f"double({_sum_of_hundredths(name)}) / (count(`{name}`) * 100)")
 
 
-def window_mean(name: str, few_rows: WindowSpec) -> Column:
-    """``mean`` over a window frame so short that its hundredths can be summed as doubles."""
-    amount, count = F.sum(hundredths(name)).over(few_rows), F.count(name).over(few_rows)
-    rest = amount % count
-    return ((amount - rest) / count + rounded(rest / count, 0)) / 100
+def window_mean(name: str, frame: WindowSpec, places: int = 2) -> Column:
+    """``mean`` over a window frame."""
+    amount = F.expr(_sum_of_hundredths(name)).over(frame).cast("decimal(26,0)")
+    return F.round(amount / (F.count(name).over(frame) * 100), places).cast("double")
 
 
 def mean_half_even(name: str) -> Column:

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from macropanel.operators.groups import GROUP_SIZE, POSITION, Groups, Order, in_overlapping_blocks
+from macropanel.operators.groups import AS_NUMBERED, GROUP_SIZE, POSITION, Groups, Order, in_overlapping_blocks
 from macropanel.operators.moments import sigma_bands, with_moments
 
 # Shewhart's constants for ranges of two points: mean range over sigma, and upper limit over mean range.
@@ -72,7 +72,7 @@ def with_shewhart_chart(series: DataFrame, groups: Groups, tolerance: float = 0.
         return paired.withColumns(ends).withColumns(found).drop("_previous", *ends)
 
     reach = max(SHIFT_RUN, TREND_RUN) - 1
-    ranged = groups.slide(series, [POSITION], neighbours, before=reach, after=reach)
+    ranged = groups.slide(series, AS_NUMBERED, neighbours, before=reach, after=reach)
     beyond_limits = _outside("value", "lcl", "ucl", tolerance)
     return (
         groups.with_totals(ranged, mean_range=F.avg("moving_range"))

@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from macropanel.functions import ColumnOrName
-from macropanel.sizes import input_bytes, shuffle_partitions, task_count
+from macropanel.functions import ColumnOrName, brackets
+from macropanel.sizes import for_sketching, input_bytes, shuffle_partitions, task_count
 from macropanel.sources.scratch import pin
 
 POSITION = "position"
@@ -38,6 +38,9 @@ _BLOCK_ROWS = 2_000
 Order = Sequence[ColumnOrName]
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
+# The order of rows that have been through ``Groups.numbered``, which need not be sorted across the cluster again.
+AS_NUMBERED: Order = (POSITION,)
+
 
 @dataclass(frozen=True)
 class Groups(ABC):
@@ -113,27 +116,18 @@ class LargeGroups(Groups):
         return self.attach(rows, self.totals(rows, **aggregates))
 
     def quantiles(self, rows: DataFrame, column: str, **levels: float) -> DataFrame:
-        """One row per group with exact quantiles, found in two passes and without sorting the group.
-
-        A sketch with a guaranteed rank error gives a narrow bracket around each quantile. Clamping every
-        value into the bracket leaves the quantile where it is, and leaves the exact aggregate only the
-        distinct values inside the bracket to remember: less than one shuffle partition's share.
-        """
-        partitions = shuffle_partitions(rows)
-        accuracy = max(10_000, 10 * partitions)
-        margin = 4 / accuracy
-        edges = [min(max(level + side, 0.0), 1.0) for level in levels.values() for side in (-margin, margin)]
-        values = rows.select(*self.keys, column).where(F.isnotnull(column))
-        # In a group smaller than this the margin is under a few rows, so it gets no bracket.
-        bracket = F.when(F.count("*") >= accuracy, F.percentile_approx(column, edges, accuracy))
-        bracketed = self.attach(values, self.totals(values.coalesce(partitions), _edges=bracket))
-
-        def exact(index: int, level: float) -> Column:
-            low, high = F.col("_edges")[2 * index], F.col("_edges")[2 * index + 1]
-            return F.percentile(F.least(F.greatest(column, low), high), level)
-
-        wanted = {name: exact(index, level) for index, (name, level) in enumerate(levels.items())}
-        return self.totals(bracketed, **wanted)
+        """One row per group with exact quantiles. It takes two scans, one more per hundredfold beyond a few GB."""
+        values = rows.select(*self.keys, column)
+
+        def for_each_level(aggregate: Callable[[str, float, Column], Column]) -> dict[str, Column]:
+            return {name: aggregate(column, level, F.col(name)) for name, level in levels.items()}
+
+        first = dict(zip(levels, brackets.first_brackets(column, list(levels.values()))))
+        found = self.totals(for_sketching(values), **first)
+        # A distinct value takes at least a byte to store.
+        for _ in range(brackets.narrowing_passes(most_values=input_bytes(rows))):
+            found = self.totals(for_sketching(self.attach(values, found)), **for_each_level(brackets.narrowed))
+        return self.totals(self.attach(values, found), **for_each_level(brackets.quantile_within))
 
     def with_quantiles(self, rows: DataFrame, column: str, **levels: float) -> DataFrame:
         return self.attach(rows, self.quantiles(rows, column, **levels))
@@ -159,8 +153,7 @@ class LargeGroups(Groups):
         return slices.attach(sliced, offsets).select(*rows.columns, position, GROUP_SIZE)
 
     def slide(self, rows: DataFrame, order: Order, step: WindowStep, before: int, after: int = 0) -> DataFrame:
-        """Rows that ``numbered`` has already given a ``POSITION`` are taken in that order."""
-        if POSITION in rows.columns:
+        if order is AS_NUMBERED:
             return in_overlapping_blocks(rows, self.keys, step, before, after)
         numbered = self.numbered(rows, order).drop(GROUP_SIZE)
         return in_overlapping_blocks(numbered, self.keys, step, before, after).drop(POSITION)

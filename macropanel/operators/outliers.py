@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from macropanel.functions import exact
 from macropanel.operators.groups import Groups, LargeGroups
 from macropanel.operators.moments import with_moments
-from macropanel.sizes import shuffle_partitions
+from macropanel.sizes import for_sketching
 
 FENCE_WIDTH = 1.5
 
@@ -53,7 +53,7 @@ def approximate_quartiles(column: str, rank_error: float) -> dict[str, Column]:
 
 def with_approximate_fences(rows: DataFrame, groups: LargeGroups, column: str, rank_error: float) -> DataFrame:
     """As ``with_fences`` but from ``approximate_quartiles``, which saves a pass."""
-    sketched = groups.totals(rows.coalesce(shuffle_partitions(rows)), **approximate_quartiles(column, rank_error))
+    sketched = groups.totals(for_sketching(rows), **approximate_quartiles(column, rank_error))
     return groups.attach(rows, _add_fences(sketched))
 
 

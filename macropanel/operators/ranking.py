@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel.operators.groups import ALL_ROWS, GROUP_SIZE, ORIGIN, Order, with_origin
-from macropanel.sizes import broadcast_limit, shuffle_partitions
+from macropanel.sizes import broadcast_limit, for_sketching, shuffle_partitions
 
 _RANGES_PER_PARTITION = 4
 _MAX_RANGES = 10_000
@@ -44,17 +44,16 @@ def _plan_ranges(keyed: DataFrame, within: Sequence[str], sort_keys: Sequence[st
 
     The cuts are approximate quantiles. A value that many rows share is bound to be one of them.
     """
-    partitions = shuffle_partitions(keyed)
-    ranges = min(_RANGES_PER_PARTITION * partitions, _MAX_RANGES)
+    ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(keyed), _MAX_RANGES)
     levels = ", ".join(f"{index / ranges}D" for index in range(1, ranges))
     sketches = [
         F.struct(
-            F.expr(f"percentile_approx({key}, array({levels}), {4 * ranges})").alias("cuts"),
+            F.expr(f"percentile_approx({key}, array({levels}), {2 * ranges})").alias("cuts"),
             F.approx_count_distinct(F.xxhash64(*within, key), 0.1).alias("different"),
         )
         for key in sort_keys
     ]
-    row_count, *found = keyed.select(*within, *sort_keys).coalesce(partitions).agg(F.count("*"), *sketches).first()
+    row_count, *found = for_sketching(keyed).agg(F.count("*"), *sketches).first()
     few = min(broadcast_limit(keyed) / _BYTES_PER_OFFSET, row_count / 2)
     stride = min(ranges // 2, math.ceil(ranges * _MIN_RANGE_ROWS / max(row_count, 1)))
     return {

@@ -16,7 +16,7 @@ from macropanel.operators.groups import LargeGroups
 from macropanel.operators.joins import flag_members, lookup
 from macropanel.operators.outliers import approximate_quartiles
 from macropanel.operators.reshape import average_repeats, complete_cases, pivot_indicators, union_batches
-from macropanel.sizes import shuffle_partitions
+from macropanel.sizes import for_sketching
 
 KEPT = "kept"
 CLEAN_COLUMNS = ("record_id", "fetched_at", "country_code", "country_name", "year", "indicator", "value")
@@ -104,7 +104,7 @@ def feed_profile(clean: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Per indicator and year: size, range, and sketched quartiles and country counts, all in one pass."""
     quartiles = approximate_quartiles("value", rank_error)
     return LargeGroups(["indicator", "year"]).totals(
-        clean.coalesce(shuffle_partitions(clean)),
+        for_sketching(clean),
         n=F.count("*"),
         min_value=F.min("value"),
         **quartiles,

@@ -3,6 +3,7 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+_MAX_SKETCHES = 4_000
 _MIN_TASKS = 8
 _INPUT_BYTES_PER_TASK = 2**20
 
@@ -27,6 +28,11 @@ def task_count(rows: DataFrame) -> int:
     return min(shuffle_partitions(rows), _MIN_TASKS + input_bytes(rows) // _INPUT_BYTES_PER_TASK)
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in few enough partitions for one task to merge a quantile sketch from each. No shuffle."""
+    return rows.coalesce(_MAX_SKETCHES)
+
+
 def broadcast_limit(rows: DataFrame) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
     return _sql_settings(rows).autoBroadcastJoinThreshold()

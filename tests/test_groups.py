@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from macropanel.functions import brackets
 from macropanel.operators.groups import ALL_ROWS, LargeGroups, SmallGroups, large_group_filter, sort_rows
 from macropanel.operators.joins import flag_members, latest_period_slice, lookup
 from macropanel.operators.ranking import RankBy, top_k, with_position, with_ranks
@@ -44,6 +45,10 @@ def one_third_copies(as_if_huge):
         )
 
 
+def skewed_with_ties(spark, size):
+    return spark.range(0, size, numPartitions=7).selectExpr("IF(id % 3 = 0, 1D, exp(hash(id) / 3e8)) AS value")
+
+
 def largest_task_share(rows, needed):
     sizes = column(rows.groupBy(F.spark_partition_id()).agg(F.count(needed).alias("rows")), "rows")
     return max(sizes) / sum(sizes)
@@ -78,14 +83,31 @@ def test_totals_and_quantiles(values, series, groups):
     assert_rows(found.drop("value").distinct(), expected, 1e-12)
 
 
-@pytest.mark.parametrize("size", [10_000, 10_001, 200_002])
-def test_bracketed_quantiles_are_exact(spark, size):
-    rows = spark.range(0, size, numPartitions=7).selectExpr("IF(id % 3 = 0, 1D, exp(hash(id) / 3e8)) AS value")
+@pytest.mark.parametrize(("size", "passes"), [(10_000, 0), (10_001, 0), (200_002, 0), (200_002, 2)])
+def test_bracketed_quantiles_are_exact(spark, monkeypatch, size, passes):
+    monkeypatch.setattr(brackets, "narrowing_passes", lambda most_values: passes)
+    rows = skewed_with_ties(spark, size)
     levels = {"least": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "greatest": 1.0}
     expected = np.quantile(column(rows, "value"), list(levels.values()))
     assert_rows(ALL_ROWS.quantiles(rows, "value", **levels), [tuple(expected.tolist())], 1e-13)
 
 
+def test_narrowing_keeps_the_quantile_and_drops_most_values(spark):
+    rows = skewed_with_ties(spark, 100_001)
+    ordered = np.sort(column(rows, "value"))
+    cases = [(level, 0.0, 1e9) for level in (0.0, 0.001, 0.25, 0.3334, 0.5, 0.999, 1.0)]
+    cases += [(0.5, 1.0, 1e9), (0.5, 0.0, 1.0), (0.7, 1.0, 50.0)]
+    found = rows.agg(*(brackets.narrowed("value", level, F.lit(edges)) for level, *edges in cases)).first()
+    for (level, *_), (low, high) in zip(cases, found):
+        assert low <= np.quantile(ordered, level, method="lower")
+        assert high >= np.quantile(ordered, level, method="higher")
+        assert ((low < ordered) & (ordered < high)).sum() < len(ordered) / 125
+
+
+def test_more_narrowing_is_planned_for_more_data():
+    assert [brackets.narrowing_passes(10**power) for power in (0, 9, 11, 14)] == [0, 0, 1, 3]
+
+
 @pytest.mark.parametrize("session", ["spark", "as_if_huge"], ids=["by value", "by range"])
 @pytest.mark.parametrize("dense", [False, True], ids=["gaps", "dense"])
 def test_ranks_count_what_is_ahead(request, session, dense):
