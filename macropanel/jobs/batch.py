@@ -1,20 +1,23 @@
 """The analytics batch: Parquet layers first, then analyses and learning results as CSV."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macropanel.config import STUDY_YEARS
 from macropanel.functions import exact
 from macropanel.operators.groups import sort_rows
 from macropanel.operators.reshape import union_batches
 from macropanel.plans import analytics, learning
 from macropanel.session import run_together
 from macropanel.sources import files
-from macropanel.sources.scratch import new_folder
-from macropanel.sources.tables import Tables, read_with_fallback, local_table
+from macropanel.sources.jdbc import Database
+from macropanel.sources.local import local_table
+from macropanel.sources.scratch import new_folder, pin
+from macropanel.sources.tables import PANEL_TABLE, Tables, read_with_fallback
 
 log = logging.getLogger(__name__)
 
@@ -99,15 +102,25 @@ def analytics_batch_job(
     output_dir: str | None = None,
     skip_analysis: bool = False,
     skip_learning: bool = False,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
     fallback_dir: str | None = None,
 ) -> DataFrame:
     """Export the layers, run the analyses and the learning on them, and list every output with its size.
 
-    The panel is taken from ``fallback_dir`` only if that is given and the one in ``data_dir`` cannot be read.
+    The panel comes from ``data_dir``, or from the database at a JDBC ``url`` if one is given. It is taken from
+    ``fallback_dir`` only if that is given and the first source cannot be read.
     """
     tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark, "analytics")
+
+    def primary() -> DataFrame:
+        if url is None:
+            return tables.panel
+        # Pinned, so that the database is scanned once and every pass sees the same rows.
+        return pin(Database(spark, url, properties or {}).scan(PANEL_TABLE, "year", STUDY_YEARS))
+
     fallback = (lambda: Tables(spark, fallback_dir).panel) if fallback_dir else None
-    panel, source_used = read_with_fallback(lambda: tables.panel, fallback)
+    panel, source_used = read_with_fallback(primary, fallback)
     layers = export_layers(panel, tables.countries, output_dir)
 
     def describe(name: str, stage: str, file_format: str, stored: DataFrame) -> dict[str, object]:

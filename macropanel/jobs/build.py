@@ -14,8 +14,9 @@ from macropanel.operators import checks
 from macropanel.operators.reshape import union_batches
 from macropanel.plans import marts, quality
 from macropanel.session import run_together
+from macropanel.sources.local import local_table
 from macropanel.sources.scratch import new_folder
-from macropanel.sources.tables import PANEL_TABLE, Tables, local_table
+from macropanel.sources.tables import PANEL_TABLE, Tables
 from macropanel.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

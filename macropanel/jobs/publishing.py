@@ -13,8 +13,9 @@ from macropanel.operators.declarations import Audit, Declaration
 from macropanel.operators.reshape import union_batches
 from macropanel.plans import insights, marts, quality, snapshots
 from macropanel.session import run_together
+from macropanel.sources.local import local_table
 from macropanel.sources.scratch import new_folder
-from macropanel.sources.tables import Tables, local_table
+from macropanel.sources.tables import Tables
 from macropanel.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

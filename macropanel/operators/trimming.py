@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from macropanel.sources.local import local_table
 from macropanel.sources.scratch import pin
-from macropanel.sources.tables import local_table
 
 # Squares are summed around a guess of the mean. A guess further off than this many deviations loses digits.
 _MAX_GUESS_ERROR = 100

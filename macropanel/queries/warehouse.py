@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from macropanel.operators import checks
 from macropanel.plans import insights, kpis, marts, quality
 from macropanel.session import run_together
+from macropanel.sources.local import local_table
 from macropanel.sources.scratch import new_folder, pin
-from macropanel.sources.tables import PANEL_TABLE, Tables, local_table
+from macropanel.sources.tables import PANEL_TABLE, Tables
 from macropanel.sources.warehouse import Warehouse
 
 

@@ -1,15 +1,14 @@
 """The input tables and their declared schemas."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from macropanel.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -53,8 +52,12 @@ class Tables:
 
     @property
     def panel(self) -> DataFrame:
-        """The wide country-year panel. Nothing is enforced: keys may be null or repeated."""
-        return self.read(PANEL_TABLE)
+        """The wide country-year panel. Nothing is enforced: keys may be null or repeated.
+
+        Once a load or merge has published a panel into this folder, that one is read.
+        """
+        loads = Warehouse(self.spark, self.folder)
+        return loads.read(PANEL_TABLE, PANEL_SCHEMA) if loads.has_table(PANEL_TABLE) else self.read(PANEL_TABLE)
 
     @property
     def responses(self) -> DataFrame:
@@ -98,9 +101,3 @@ def read_with_fallback(
         log.warning("The primary source failed, so the fallback is used: %s", error)
         return fallback(), "fallback"
     return rows, "primary"
-
-
-def local_table(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: StructType | str) -> DataFrame:
-    """A few rows, such as a job's outcome, as a DataFrame that is built without starting Python workers."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from macropanel.sources import files
-from macropanel.sources.tables import local_table
+from macropanel.sources.local import local_table
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class NumberedFolders:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode(mode).parquet(self.path(number))
 
-    def read(self, numbers: list[int], schema: StructType | None = None) -> DataFrame:
+    def read(self, numbers: list[int], schema: StructType | str | None = None) -> DataFrame:
         """The rows of these folders. With a schema, the list may be empty."""
         if not numbers:
             return local_table(self.spark, [], schema)
@@ -92,7 +92,7 @@ class Warehouse:
         """Whether this or an earlier run has stored the table."""
         return bool(self._versions(name).complete())
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
         """What this run published under the name, or else the table that an earlier run left."""
         if name in self.published:
             return self.published[name]
@@ -100,7 +100,7 @@ class Warehouse:
         newest = versions.complete()[-1:]
         if not newest:
             raise LookupError(f"{name} has not been published in {self.location}")
-        return versions.read(newest)
+        return versions.read(newest, schema)
 
     def _versions(self, name: str) -> NumberedFolders:
         return NumberedFolders(self.spark, f"{self.location}/{name}", "version")

@@ -10,7 +10,8 @@ from macropanel.config import PANEL_COLUMNS
 from macropanel.jobs import batch, build, load, publishing, reports
 from macropanel.operators.declarations import Declaration
 from macropanel.plans import quality
-from macropanel.queries import analytics_sql
+from macropanel.queries import analytics_sql, dashboards
+from macropanel.sources.jdbc import embedded_database
 from macropanel.sources.tables import PANEL_TABLE, Tables
 from macropanel.sources.warehouse import Warehouse
 from tests import odd_tables
@@ -44,6 +45,12 @@ def test_a_load_reports_what_it_dropped_and_an_empty_one_writes_nothing(spark, o
     assert_rows(Warehouse(spark, out).read(PANEL_TABLE), loaded)
 
 
+def test_later_commands_read_a_panel_loaded_into_their_folder(spark, tmp_path):
+    folder = odd_tables.write(tmp_path, api_responses=gdp_responses(5, 6))
+    load.ingest_panel_job(spark, folder, output_dir=folder)
+    assert sorted(column(dashboards.yearly_profile(spark, folder), "world_gdp_total_usd")) == [5, 6]
+
+
 def test_a_load_that_loses_rows_raises():
     with pytest.raises(load.LoadError):
         load.verify_load("panel", written=3, stored=2)
@@ -129,14 +136,17 @@ def test_analytics_batch_writes_every_output(spark, odd_dir, tmp_path, caplog):
     assert outputs["country_clusters"].row_count == len(run_sql(analytics_sql.STANDARDIZED_FEATURES, odd_dir))
 
 
-def test_analytics_batch_can_skip_stages_and_fall_back(spark, odd_dir, tmp_path):
-    without_panel = tmp_path / "in"
-    without_panel.mkdir()
-    (without_panel / "countries.parquet").symlink_to(f"{odd_dir}/countries.parquet")
-    outputs = batch.analytics_batch_job(
-        spark, str(without_panel), skip_analysis=True, skip_learning=True, fallback_dir=odd_dir
-    )
-    assert tuples(outputs.select("stage", "source_used")) == [("export", "fallback")] * 3
+def test_analytics_batch_can_skip_stages_and_read_a_database_or_its_fallback(spark, odd_dir):
+    def outputs(url):
+        switches = {"skip_analysis": True, "skip_learning": True}
+        return tuples(batch.analytics_batch_job(spark, odd_dir, url=url, fallback_dir=odd_dir, **switches))
+
+    with embedded_database(spark) as database:
+        before_the_load = outputs(database.url)
+        database.replace_table(PANEL_TABLE, Tables(spark, odd_dir).panel)
+        after_the_load = outputs(database.url)
+    assert [(stage, source) for _, stage, *_, source in before_the_load] == [("export", "fallback")] * 3
+    assert after_the_load == [(*output[:-1], "primary") for output in before_the_load]
 
 
 REPORT_TABLES = {
