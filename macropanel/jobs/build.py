@@ -1,7 +1,7 @@
 """Building and testing the warehouse."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,8 +102,13 @@ def warehouse_build_job(
     return build_warehouse(tables.panel, tables.countries, warehouse)
 
 
-def _stage_ended(stage: str, succeeded: bool) -> bool:
-    log.log(logging.INFO if succeeded else logging.ERROR, "Stage %s %s.", stage, "succeeded" if succeeded else "failed")
+def _run_stage(name: str, stage: Callable[[], bool]) -> bool:
+    """Run a stage and report how it ended, also when it raises."""
+    succeeded = False
+    try:
+        succeeded = stage()
+    finally:
+        log.log(logging.INFO if succeeded else logging.ERROR, "Stage '%s': %s", name, "done" if succeeded else "failed")
     return succeeded
 
 
@@ -121,11 +126,14 @@ def ingest_and_build_job(
     """
     tables = Tables(spark, data_dir)
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"), database)
-    panel = load_panel(tables, warehouse)
-    if _stage_ended("load", panel is not None) and build:
-        views = publish_views(warehouse, panel, tables.countries)
-        if _stage_ended("source checks", _passes(views, quality.upstream_suite())):
-            built = publish_marts(warehouse)
-            _stage_ended("marts", _passes(built, quality.mart_suite(built)))
-            return built["country_summary"]
-    return local_table(spark, [], quality.COUNTRY_SUMMARY.schema)
+
+    def check_sources() -> bool:
+        views = publish_views(warehouse, warehouse.read(PANEL_TABLE), tables.countries)
+        return _passes(views, quality.upstream_suite())
+
+    is_loaded = _run_stage("load", lambda: load_panel(tables, warehouse) is not None)
+    if not (is_loaded and build and _run_stage("source checks", check_sources)):
+        return local_table(spark, [], quality.COUNTRY_SUMMARY.schema)
+    _run_stage("marts", lambda: bool(publish_marts(warehouse)))
+    _run_stage("mart checks", lambda: _passes(warehouse.published, quality.mart_suite(warehouse.published)))
+    return warehouse.read("country_summary")
