@@ -1,7 +1,8 @@
 """Building and testing the warehouse."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from macropanel.functions import exact
 from macropanel.jobs.load import load_panel
 from macropanel.operators import checks
 from macropanel.operators.reshape import union_batches
+from macropanel.operators.skew import SplitRows, merged
 from macropanel.plans import marts, quality
 from macropanel.session import run_together
 from macropanel.sources.local import local_table
@@ -21,12 +23,6 @@ from macropanel.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-MARTS = {
-    "country_summary": marts.country_summary,
-    "global_trend": marts.global_trend,
-    "cohort_comparison": marts.cohort_comparison,
-}
-
 # Each model's kind, and the column whose total lets a reader reconcile it with the others.
 MODELS = {
     PANEL_TABLE: ("source", GDP),
@@ -38,21 +34,26 @@ MODELS = {
 }
 
 
-def publish_views(warehouse: Warehouse, panel: DataFrame, countries: DataFrame) -> dict[str, DataFrame]:
-    """Publish the staging and metrics views, and return them with their source."""
+def publish_views(warehouse: Warehouse, panel: DataFrame, countries: DataFrame) -> SplitRows:
+    """Publish the staging and metrics views, and return the metrics for the marts to build on."""
     staged = warehouse.publish_view("staged_indicators", marts.stage_indicators(panel))
-    metrics = warehouse.publish_view("country_metrics", marts.country_metrics(staged, countries))
-    return {PANEL_TABLE: panel, "staged_indicators": staged, "country_metrics": metrics}
+    metrics = marts.metrics_by_code(staged, countries)
+    warehouse.publish_view("country_metrics", merged(metrics))
+    return metrics
 
 
-def publish_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace the three mart tables from the published metrics view."""
-    metrics = warehouse.read("country_metrics")
+def publish_marts(warehouse: Warehouse, metrics: SplitRows) -> None:
+    """Replace the three mart tables."""
+    plans = {
+        "country_summary": lambda: marts.country_summary(metrics),
+        "global_trend": lambda: marts.global_trend(merged(metrics)),
+        "cohort_comparison": lambda: marts.cohort_comparison(metrics),
+    }
 
-    def publish(name: str) -> DataFrame:
-        return warehouse.publish_table(name, MARTS[name](metrics))
+    def publish(name: str) -> None:
+        warehouse.publish_table(name, plans[name]())
 
-    return run_together(warehouse.spark, {name: partial(publish, name) for name in MARTS})
+    run_together(warehouse.spark, {name: partial(publish, name) for name in plans})
 
 
 def _sizes(models: Mapping[str, DataFrame]) -> list[dict[str, object]]:
@@ -70,7 +71,8 @@ def _sizes(models: Mapping[str, DataFrame]) -> list[dict[str, object]]:
 
 def build_warehouse(panel: DataFrame, countries: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Publish all five models and then test them. A failed check is reported but removes and stops nothing."""
-    models = publish_views(warehouse, panel, countries) | publish_marts(warehouse)
+    publish_marts(warehouse, publish_views(warehouse, panel, countries))
+    models = warehouse.published | {PANEL_TABLE: panel}
     suite = quality.upstream_suite() | quality.mart_suite(models)
     found = run_together(
         warehouse.spark, {"checks": lambda: checks.run_checks(models, suite), "sizes": lambda: _sizes(models)}
@@ -102,18 +104,23 @@ def warehouse_build_job(
     return build_warehouse(tables.panel, tables.countries, warehouse)
 
 
-def _run_stage(name: str, stage: Callable[[], bool]) -> bool:
-    """Run a stage and report how it ended, also when it raises."""
-    succeeded = False
+class _StageFailed(Exception):
+    """A stage found a fault in the data, which ends the run but is no error in the job."""
+
+
+@contextmanager
+def _stage(name: str) -> Iterator[None]:
     try:
-        succeeded = stage()
-    finally:
-        log.log(logging.INFO if succeeded else logging.ERROR, "Stage '%s': %s", name, "done" if succeeded else "failed")
-    return succeeded
+        yield
+    except Exception as error:
+        log.error("Stage '%s' failed: %s", name, error)
+        raise
+    log.info("Stage '%s' succeeded.", name)
 
 
-def _passes(models: Mapping[str, DataFrame], suite: quality.Suite) -> bool:
-    return checks.alert(checks.run_checks(models, suite)) != checks.FAIL
+def _require(warehouse: Warehouse, suite: quality.Suite) -> None:
+    if checks.alert(checks.run_checks(warehouse.published, suite)) == checks.FAIL:
+        raise _StageFailed("not all checks passed")
 
 
 def ingest_and_build_job(
@@ -126,14 +133,19 @@ def ingest_and_build_job(
     """
     tables = Tables(spark, data_dir)
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"), database)
-
-    def check_sources() -> bool:
-        views = publish_views(warehouse, warehouse.read(PANEL_TABLE), tables.countries)
-        return _passes(views, quality.upstream_suite())
-
-    is_loaded = _run_stage("load", lambda: load_panel(tables, warehouse) is not None)
-    if not (is_loaded and build and _run_stage("source checks", check_sources)):
-        return local_table(spark, [], quality.COUNTRY_SUMMARY.schema)
-    _run_stage("marts", lambda: bool(publish_marts(warehouse)))
-    _run_stage("mart checks", lambda: _passes(warehouse.published, quality.mart_suite(warehouse.published)))
-    return warehouse.read("country_summary")
+    with suppress(_StageFailed):
+        with _stage("load"):
+            panel = load_panel(tables, warehouse)
+            if panel is None:
+                raise _StageFailed("nothing to load")
+        if build:
+            with _stage("views"):
+                metrics = publish_views(warehouse, panel, tables.countries)
+                _require(warehouse, quality.upstream_suite())
+            with _stage("marts"):
+                publish_marts(warehouse, metrics)
+            with _stage("mart checks"):
+                _require(warehouse, quality.mart_suite(warehouse.published))
+    if "country_summary" in warehouse.published:
+        return warehouse.read("country_summary")
+    return local_table(spark, [], quality.COUNTRY_SUMMARY.schema)

@@ -7,8 +7,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from macropanel.operators.joins import lookup
 from macropanel.operators.reshape import complete_cases, union_batches
+from macropanel.operators.skew import lookup
 
 log = logging.getLogger(__name__)
 

@@ -7,7 +7,7 @@ therefore written against ``Groups``, which has two implementations with the sam
 * ``SmallGroups``: any number of groups, each fitting one task. Plain windows, one shuffle in all.
 * ``LargeGroups``: a bounded number of groups of any size. Every group is spread over the cluster.
 
-``per_group`` is for keys whose sizes are unknown, and sends each group down the path that suits it.
+``skew.per_group`` is for keys whose sizes are unknown, and sends each group down the path that suits it.
 """
 
 from abc import ABC, abstractmethod
@@ -18,21 +18,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from macropanel.functions import ColumnOrName, brackets
-from macropanel.sizes import for_sketching, input_bytes, shuffle_partitions, task_count
+from macropanel.sizes import for_sketching, input_bytes, task_count
 from macropanel.sources.scratch import pin
 
 POSITION = "position"
 GROUP_SIZE = "group_size"
 ORIGIN = "_origin"
 
-LARGE_GROUP_SETTING = "spark.macropanel.largeGroupRows"
-DEFAULT_LARGE_GROUP_ROWS = 20_000
-
-# Bounds what LargeGroups broadcasts. A group outside the largest this many has under 0.01% of the rows.
-MAX_LARGE_GROUPS = 10_000
-
-_BYTES_PER_ROW = 100
-_PROBES_PER_LARGE_GROUP = 50
 _BLOCK_ROWS = 2_000
 
 Order = Sequence[ColumnOrName]
@@ -191,68 +183,3 @@ def in_overlapping_blocks(
     lent = numbered.withColumn("_block", F.explode(F.sequence(block_at(-after), block_at(before))))
     computed = step(lent, Window.partitionBy(*keys, "_block").orderBy(POSITION))
     return computed.where(F.col("_block") == block_at(0)).drop("_block")
-
-
-def large_group_filter(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> Column | None:
-    """A condition on the keys that holds for the oversized groups; None if there are none.
-
-    A group is oversized if it has ``min_rows`` and would fill a quarter of an average shuffle partition.
-    Sizes are estimated from a thin sample of the key columns, unless the whole input is no bigger than one
-    such group. The estimate only picks a group's plan, so an error can cost time but never changes a result.
-    """
-    if min_rows is None:
-        min_rows = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
-    if input_bytes(rows) < min_rows * _BYTES_PER_ROW:
-        return None
-    probes, digest = min(min_rows, _PROBES_PER_LARGE_GROUP), F.xxhash64(*keys)
-    sizes = rows.select(digest.alias("digest")).sample(probes / min_rows, seed=0).rollup("digest").count()
-    largest = dict(sizes.where(F.col("count") >= probes).orderBy(F.desc("count")).take(MAX_LARGE_GROUPS + 1))
-    partition_size = largest.pop(None, 0) / shuffle_partitions(rows)
-    oversized = [group for group, size in largest.items() if size >= partition_size / 4]
-    return digest.isin(oversized) if oversized else None
-
-
-def by_group_size(
-    rows: DataFrame,
-    keys: Sequence[str],
-    small: Callable[[DataFrame], DataFrame],
-    large: Callable[[DataFrame], DataFrame],
-    min_rows: int | None = None,
-) -> DataFrame:
-    """``small`` of the ordinary groups, together with ``large`` of the oversized ones if there are any."""
-    is_large = large_group_filter(rows, keys, min_rows)
-    if is_large is None:
-        return small(rows)
-    return small(rows.where(~is_large)).unionByName(large(rows.where(is_large)))
-
-
-def per_group(
-    rows: DataFrame,
-    keys: Sequence[str],
-    operator: Callable[[DataFrame, Groups], DataFrame],
-    min_rows: int | None = None,
-) -> DataFrame:
-    """Apply ``operator(rows, groups)`` to groups of unknown number and size."""
-    return by_group_size(
-        rows,
-        keys,
-        small=lambda part: operator(part, SmallGroups(keys)),
-        large=lambda part: operator(part, LargeGroups(keys)),
-        min_rows=min_rows,
-    )
-
-
-def per_series(
-    wide: DataFrame,
-    keys: Sequence[str],
-    lengthen: Callable[[DataFrame], DataFrame],
-    operator: Callable[[DataFrame, Groups], DataFrame],
-) -> DataFrame:
-    """``per_group`` of ``lengthen(wide)``, whose first key is the entity. Rows are shuffled while still wide."""
-    entity = keys[0]
-    return by_group_size(
-        wide,
-        [entity],
-        small=lambda part: operator(lengthen(part.repartition(task_count(part), entity)), SmallGroups(keys)),
-        large=lambda part: operator(lengthen(part), LargeGroups(keys)),
-    )

@@ -1,34 +1,16 @@
-"""Joins to lookup tables, and to a table's own latest period."""
-
-from collections.abc import Sequence
+"""Relating rows to a list of members, and to their own table's latest period."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.operators.groups import large_group_filter
-from macropanel.sizes import fits_broadcast
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table that has one row per key. ``how`` is 'inner' or one of the left joins.
-
-    A table that passes the size check is broadcast. Beyond it the join is shuffled, except for keys that
-    hold a large share of the rows: those rows stay where they are, and their few matches come to them.
-    """
-    keys = list(keys)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    is_large = large_group_filter(rows, keys)
-    if is_large is None:
-        return rows.join(table, keys, how)
-    in_place = rows.where(is_large).join(F.broadcast(table.where(is_large)), keys, how)
-    return rows.where(~is_large).join(table, keys, how).unionByName(in_place)
+from macropanel.operators.skew import Rows, lookup, merged
 
 
-def flag_members(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
+def flag_members(rows: Rows, members: DataFrame, name: str) -> Rows:
     """Add whether the row's key, which is the columns of ``members``, is among them. A null key is not."""
+    columns = merged(rows).columns
     marked = lookup(rows, members.distinct().withColumn(name, F.lit(True)), members.columns)
-    return marked.select(*rows.columns, F.col(name).isNotNull().alias(name))
+    return marked.transform(lambda part: part.select(*columns, F.isnotnull(name).alias(name)))
 
 
 def is_latest_period(rows: DataFrame, period: str = "year") -> Column:

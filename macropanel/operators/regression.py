@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.draws import uniform_draw
-from macropanel.operators.groups import POSITION, per_group
+from macropanel.operators.groups import POSITION
+from macropanel.operators.skew import per_group
 
 TRAIN, TEST = "train", "test"
 MAX_ITERATIONS = 100

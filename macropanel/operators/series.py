@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from macropanel.functions import exact
 from macropanel.functions.scores import growth_pct, percent_change
-from macropanel.operators.groups import LargeGroups, Order, by_group_size, per_group
+from macropanel.operators.groups import LargeGroups, Order
 from macropanel.operators.reshape import complete_cases, unpivot_measures
+from macropanel.operators.skew import Rows, by_group_size, per_group
 
 
 def _add_growth(rows: DataFrame, series: WindowSpec, growth: Mapping[str, str]) -> DataFrame:
@@ -22,13 +23,13 @@ def _add_growth(rows: DataFrame, series: WindowSpec, growth: Mapping[str, str])
 
 
 def with_history(
-    rows: DataFrame,
+    rows: Rows,
     keys: Sequence[str],
     order: Order,
     growth: Mapping[str, str],
     rolling_means: Mapping[str, str] | None = None,
     span: int = 3,
-) -> DataFrame:
+) -> Rows:
     """Add growth over the previous row, and means over the last ``span`` rows, both to two places.
 
     The mappings go from the new column to the one it is computed from. Growth is null on a series' first
@@ -48,7 +49,7 @@ def with_yearly_growth(yearly: DataFrame, **growth: str) -> DataFrame:
     return _add_growth(yearly, Window.orderBy("year"), growth)
 
 
-def with_previous_year_max(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+def with_previous_year_max(rows: Rows, keys: Sequence[str], column: str, name: str) -> Rows:
     """Add the greatest value of a column among the entity's rows of its previous year."""
     by_year = Window.partitionBy(*keys).orderBy("year")
 

@@ -12,11 +12,12 @@ from macropanel.config import MEASURES, STUDY_YEARS, YearRange
 from macropanel.functions import exact, labels
 from macropanel.functions.scores import growth_pct, health_score_linear
 from macropanel.operators.groups import ALL_ROWS
-from macropanel.operators.joins import flag_members, lookup
+from macropanel.operators.joins import flag_members
 from macropanel.operators.outliers import outside_fences, with_approximate_fences, with_zscores
 from macropanel.operators.ranking import RankBy, with_ranks
 from macropanel.operators.series import with_history, with_yearly_growth
-from macropanel.plans.marts import SCORE, YEARS, cohort_members
+from macropanel.operators.skew import Rows, lookup, merged, split_by_size
+from macropanel.plans.marts import CODE, SCORE, YEARS, cohort_members
 
 ANALYTICS_SCHEMA = (
     "country string, country_code string, year int, gdp double, gdp_per_capita double, inflation double,"
@@ -27,16 +28,21 @@ GROWTH = "gdp_yoy_growth_pct"
 GDP_RANK = "gdp_rank_in_year"
 
 
-def conform_panel(panel: DataFrame, countries: DataFrame) -> DataFrame:
-    """The panel in the declared analytics schema, with the long code of each listed country."""
-    # Grouping tells Spark that the code is unique, so it drops the join wherever the long code goes unused.
-    long_codes = countries.groupBy("country_code").agg(F.first("long_code").alias("long_code"))
-    coded = lookup(panel, long_codes, ["country_code"]).drop("country_code")
+def _with_long_code(panel: DataFrame, countries: DataFrame | None) -> DataFrame:
+    if countries is None:
+        return panel.withColumn("long_code", F.lit(None).cast("string"))
+    # Grouping tells Spark that the code is unique, so it drops the join from passes that do not use the long code.
+    return lookup(panel, countries.groupBy("country_code").agg(F.first("long_code").alias("long_code")), CODE)
+
+
+def conform_panel(panel: DataFrame, countries: DataFrame | None) -> DataFrame:
+    """The panel in the declared analytics schema, whose code is the long one. Without the list it stays null."""
     renames = {"country_name": "country", "long_code": "country_code", **dict(zip(MEASURES, (*FIGURES, "population")))}
+    coded = _with_long_code(panel, countries).drop("country_code")
     return coded.withColumnsRenamed(renames).to(StructType.fromDDL(ANALYTICS_SCHEMA))
 
 
-def stage_panel(panel: DataFrame, countries: DataFrame, years: YearRange = STUDY_YEARS) -> DataFrame:
+def stage_panel(panel: DataFrame, countries: DataFrame | None = None, years: YearRange = STUDY_YEARS) -> DataFrame:
     """The conformed rows of the study years that have a GDP, with names and precision normalised."""
     in_study = conform_panel(panel, countries).where(F.col("gdp").isNotNull() & F.col("year").between(*years))
     return in_study.withColumns(
@@ -48,7 +54,7 @@ def stage_panel(panel: DataFrame, countries: DataFrame, years: YearRange = STUDY
     )
 
 
-def with_gdp_history(staged: DataFrame) -> DataFrame:
+def with_gdp_history(staged: Rows) -> Rows:
     """Add GDP growth and the three-row GDP average. All unnamed rows form one series."""
     order = [F.asc_nulls_last(name) for name in ("year", *FIGURES, "population", "country_code")]
     return with_history(staged, ["country"], order, growth={GROWTH: "gdp"}, rolling_means={"gdp_3yr_avg": "gdp"})
@@ -59,11 +65,11 @@ def with_health_score(staged: DataFrame) -> DataFrame:
     return staged.withColumn(SCORE, health_score_linear("gdp_per_capita", "inflation", "unemployment_rate"))
 
 
-def with_cohort_flag(rows: DataFrame, countries: DataFrame) -> DataFrame:
+def with_cohort_flag(rows: Rows, countries: DataFrame) -> Rows:
     """Add ``is_latam``, by normalised name. It is null for a row without a name."""
     names = cohort_members(countries).select(F.initcap("country_name").alias("country"))
-    flagged = flag_members(rows, names, "is_latam")
-    return flagged.withColumn("is_latam", F.when(F.col("country").isNotNull(), F.col("is_latam")))
+    if_named = F.when(F.isnotnull("country"), F.col("is_latam"))
+    return flag_members(rows, names, "is_latam").transform(lambda flagged: flagged.withColumn("is_latam", if_named))
 
 
 def with_gdp_rank(rows: DataFrame) -> DataFrame:
@@ -73,7 +79,8 @@ def with_gdp_rank(rows: DataFrame) -> DataFrame:
 
 def with_country_metrics(staged: DataFrame, countries: DataFrame) -> DataFrame:
     """The enriched panel without its rank, for the analyses that have no use for one."""
-    return with_cohort_flag(with_health_score(with_gdp_history(staged)), countries)
+    history = with_gdp_history(split_by_size(staged, ["country"]))
+    return merged(with_cohort_flag(history.transform(with_health_score), countries))
 
 
 def enrich_panel(staged: DataFrame, countries: DataFrame) -> DataFrame:

@@ -21,11 +21,12 @@ from macropanel.config import (
 )
 from macropanel.functions import exact, formats
 from macropanel.functions.scores import percent_change
-from macropanel.operators.groups import ALL_ROWS, POSITION, per_series, sort_rows
-from macropanel.operators.joins import latest_period_slice, lookup
+from macropanel.operators.groups import ALL_ROWS, POSITION, sort_rows
+from macropanel.operators.joins import latest_period_slice
 from macropanel.operators.ranking import top_k, with_position
 from macropanel.operators.reshape import complete_cases, period_matrix, union_batches, unpivot_measures
 from macropanel.operators.series import with_pct_change, yearly_means
+from macropanel.operators.skew import lookup, per_series
 from macropanel.plans.snapshots import yearly_profile
 from macropanel.sources.scratch import pin
 

@@ -4,7 +4,7 @@ Over the whole panel there are a few huge groups, one per indicator. Per country
 which some may be huge too. Countries are told apart by their exact name, and every row counts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from macropanel.config import CONTROLLED_MEASURES, PROFILED_MEASURES, SEED
 from macropanel.operators import density, moments, normality, outliers
-from macropanel.operators.groups import GROUP_SIZE, POSITION, Groups, LargeGroups, SmallGroups, per_series
+from macropanel.operators.groups import GROUP_SIZE, POSITION, LargeGroups, SmallGroups
 from macropanel.operators.reshape import complete_cases, one_row_each, unpivot_measures, zero_below
+from macropanel.operators.skew import GroupStep, per_series
 from macropanel.sources.scratch import pin
 
 INDICATORS = LargeGroups(["indicator"], never_null=True)
@@ -32,9 +33,7 @@ def _profiled(panel: DataFrame) -> DataFrame:
     return unpivot_measures(panel, [], PROFILED_MEASURES)
 
 
-def _per_country(
-    panel: DataFrame, measures: Sequence[str], operator: Callable[[DataFrame, Groups], DataFrame]
-) -> DataFrame:
+def _per_country(panel: DataFrame, measures: Sequence[str], operator: GroupStep) -> DataFrame:
     lengthen = partial(unpivot_measures, ids=["country_name"], measures=measures)
     return per_series(complete_cases(panel, ["country_name"]), COUNTRY_SERIES, lengthen, operator)
 

@@ -13,9 +13,10 @@ from macropanel.config import MEASURES, PANEL_COLUMNS, PANEL_KEYS, STUDY_YEARS,
 from macropanel.functions.labels import first_match
 from macropanel.functions.parsing import calendar_year, finite_number
 from macropanel.operators.groups import LargeGroups
-from macropanel.operators.joins import flag_members, lookup
+from macropanel.operators.joins import flag_members
 from macropanel.operators.outliers import approximate_quartiles
 from macropanel.operators.reshape import average_repeats, complete_cases, pivot_indicators, union_batches
+from macropanel.operators.skew import lookup
 from macropanel.sizes import for_sketching
 
 KEPT = "kept"

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from macropanel.config import COHORT_REGION, GDP, INFLATION, PANEL_COLUMNS, POPULATION
 from macropanel.functions import exact, labels
 from macropanel.functions.scores import health_score
-from macropanel.operators.groups import Groups, LargeGroups, per_group
+from macropanel.operators.groups import Groups, LargeGroups
 from macropanel.operators.joins import flag_members, is_latest_period
 from macropanel.operators.ranking import RankBy, with_ranks
 from macropanel.operators.reshape import complete_cases
 from macropanel.operators.series import with_history, with_previous_year_max, with_yearly_growth
+from macropanel.operators.skew import Rows, SplitRows, merged, per_group, split_by_size
 from macropanel.sources.scratch import pin
 
+CODE = ("country_code",)
 SCORE = "economic_health_score"
+CONVERGING = "is_converging_to_benchmark"
 STAGED_MEASURES = ("gdp_usd", "gdp_per_capita_usd", "inflation_pct", "unemployment_pct", "population")
 YEARS = LargeGroups(["year"], never_null=True)
 
@@ -64,19 +67,25 @@ def with_health_score(staged: DataFrame) -> DataFrame:
     return staged.withColumn(SCORE, health_score("gdp_per_capita_usd", "inflation_pct", "unemployment_pct"))
 
 
-def with_cohort_flag(rows: DataFrame, countries: DataFrame) -> DataFrame:
+def with_cohort_flag(rows: Rows, countries: DataFrame) -> Rows:
     """Add ``is_latam``, by exact code."""
     return flag_members(rows, cohort_members(countries).select("country_code"), "is_latam")
 
 
-def country_metrics(staged: DataFrame, countries: DataFrame) -> DataFrame:
-    """Every staged row with its growth rates, health score and cohort flag.
+def metrics_by_code(staged: DataFrame, countries: DataFrame) -> SplitRows:
+    """``country_metrics``, still split by the size of each code, so that a mart can go on from there.
 
     Rows that share a year are ordered by their figures, so that growth never depends on storage order.
     """
     order = [F.asc_nulls_last(name) for name in ("year", *STAGED_MEASURES, "country_name")]
     growth = {"gdp_growth_pct": "gdp_usd", "gdp_per_capita_growth_pct": "gdp_per_capita_usd"}
-    return with_cohort_flag(with_health_score(with_history(staged, ["country_code"], order, growth)), countries)
+    history = with_history(split_by_size(staged, CODE), CODE, order, growth)
+    return with_cohort_flag(history.transform(with_health_score), countries)
+
+
+def country_metrics(staged: DataFrame, countries: DataFrame) -> DataFrame:
+    """Every staged row with its growth rates, health score and cohort flag."""
+    return merged(metrics_by_code(staged, countries))
 
 
 def country_metrics_v1(metrics: DataFrame) -> DataFrame:
@@ -99,25 +108,25 @@ def country_history(metrics: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def country_standing(metrics: DataFrame) -> DataFrame:
+def country_standing(metrics: DataFrame | SplitRows) -> DataFrame:
     """The country mart without its rank, for the analyses that have no use for one.
 
     The latest figures are the code's, under any of its names, in the latest year of the whole panel. They
     are null if it has no row there, and those of the greatest row if it has several.
     """
     figures = [F.col(name).alias(f"latest_{name}") for name in (*STAGED_MEASURES, "gdp_growth_pct")]
-    snapshot = F.when(is_latest_period(metrics), F.struct(*figures, F.col(SCORE).alias("latest_health_score")))
+    snapshot = F.when(is_latest_period(merged(metrics)), F.struct(*figures, F.col(SCORE).alias("latest_health_score")))
 
     def with_latest_snapshot(rows: DataFrame, codes: Groups) -> DataFrame:
         history = country_history(rows, F.max(snapshot).alias("under_this_name"))
         shared = codes.with_totals(history, under_any_name=F.max("under_this_name"))
         return shared.select(*history.columns[:-1], "under_any_name.*")
 
-    standing = per_group(metrics, ["country_code"], with_latest_snapshot)
+    standing = merged(per_group(metrics, CODE, with_latest_snapshot))
     return standing.withColumn("performance_tier", labels.performance_tier("latest_health_score"))
 
 
-def country_summary(metrics: DataFrame) -> DataFrame:
+def country_summary(metrics: DataFrame | SplitRows) -> DataFrame:
     """The country mart: history, latest figures, tier, and rank by the latest GDP per capita."""
     by_wealth = RankBy("latest_gdp_per_capita_usd", descending=True)
     return with_ranks(pin(country_standing(metrics)), {"rank_gdp_per_capita": by_wealth})
@@ -151,28 +160,28 @@ def cohort_benchmark(flagged: DataFrame) -> DataFrame:
     return YEARS.totals(flagged.where(~F.col("is_latam")), **means)
 
 
-def benchmark_gaps(flagged: DataFrame) -> DataFrame:
+def benchmark_gaps(flagged: Rows) -> Rows:
     """The cohort's rows with each year's benchmarks and their signed distance from them."""
     gaps = {each.gap: exact.rounded(F.col(each.column) - F.col(each.benchmark), each.places) for each in COMPARED}
-    cohort = flagged.where("is_latam").drop("is_latam")
-    return YEARS.attach(cohort, cohort_benchmark(flagged)).withColumns(gaps)
+    benchmark = cohort_benchmark(merged(flagged))
+    return flagged.transform(lambda rows: YEARS.attach(rows.where("is_latam"), benchmark).withColumns(gaps))
 
 
-def with_convergence_flag(gaps: DataFrame) -> DataFrame:
+def with_convergence_flag(gaps: Rows) -> Rows:
     """Add whether the signed score gap has risen, which also holds for a leader pulling further ahead."""
-    compared = with_previous_year_max(gaps, ["country_code"], HEALTH.gap, "_earlier_gap")
+    compared = with_previous_year_max(gaps, CODE, HEALTH.gap, "_earlier_gap")
     has_risen = (F.col(HEALTH.gap) > F.col("_earlier_gap")).eqNullSafe(True)
-    return compared.withColumn("is_converging_to_benchmark", has_risen).drop("_earlier_gap")
+    return compared.transform(lambda rows: rows.withColumn(CONVERGING, has_risen).drop("_earlier_gap"))
 
 
-def cohort_comparison(metrics: DataFrame) -> DataFrame:
+def cohort_comparison(metrics: DataFrame | SplitRows) -> DataFrame:
     """The cohort mart: each cohort row with its dense ranks in the year and its gaps to the benchmark."""
-    gaps = pin(with_convergence_flag(benchmark_gaps(metrics)))
+    gaps = pin(merged(with_convergence_flag(benchmark_gaps(metrics))))
     ranks = {each.rank: RankBy(each.column, each.higher_is_better) for each in (WEALTH, HEALTH, PRICES, JOBS)}
     return with_ranks(gaps, ranks, within=["year"], dense=True).select(
-        *metrics.drop("is_latam").columns,
+        *merged(metrics).drop("is_latam").columns,
         *ranks,
         *(measure.gap for measure in COMPARED),
         *(measure.benchmark for measure in COMPARED),
-        "is_converging_to_benchmark",
+        CONVERGING,
     )

@@ -1,6 +1,6 @@
 """The indicators as processes: are they stable over time, and do they stay within specification?"""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from macropanel.config import CONTROLLED_MEASURES, MEASURES
 from macropanel.operators import capability
 from macropanel.operators.control_charts import centre_series, count_signals, with_ewma_chart, with_shewhart_chart
-from macropanel.operators.groups import POSITION, Groups, SmallGroups, per_group
+from macropanel.operators.groups import POSITION, SmallGroups
 from macropanel.operators.moments import moments, sigma_bands
 from macropanel.operators.reshape import complete_cases, unpivot_measures, zero_below
 from macropanel.operators.series import yearly_means
+from macropanel.operators.skew import GroupStep, merged, per_group, split_by_size
 from macropanel.operators.trimming import trimmed_limits
 from macropanel.plans.distributions import COUNTRY_SERIES, INDICATORS, SMALLEST_DENSITY
 
@@ -88,15 +89,11 @@ def trimmed_control_limits(panel: DataFrame) -> DataFrame:
     return limits.selectExpr("indicator", "n", "kept", "trims AS rounds", "mean", "sd", "lcl", "ucl", "converged")
 
 
-def _chart_events(events: DataFrame, chart: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+def _chart_events(events: DataFrame, chart: GroupStep) -> DataFrame:
     order = ["ts", "event_id", "value"]
     usable = complete_cases(events, ["event_type", "ts"]).where(F.abs("value") < float("inf"))
-    return per_group(
-        usable.select("event_type", *order),
-        ["event_type"],
-        lambda rows, series: chart(centre_series(rows, series, order), series),
-        min_rows=LONG_SERIES_ROWS,
-    )
+    types = split_by_size(usable.select("event_type", *order), ["event_type"], LONG_SERIES_ROWS)
+    return merged(per_group(types, types.keys, lambda rows, series: chart(centre_series(rows, series, order), series)))
 
 
 def long_series_nelson(events: DataFrame) -> DataFrame:

@@ -18,9 +18,8 @@ from macropanel.operators.checks import (
     unique,
 )
 from macropanel.operators.declarations import Declaration
-from macropanel.operators.groups import per_group
-from macropanel.operators.joins import lookup
 from macropanel.operators.reshape import complete_cases
+from macropanel.operators.skew import lookup, per_group
 from macropanel.plans.marts import SCORE
 from macropanel.sources.tables import PANEL_TABLE
 

@@ -17,8 +17,8 @@ from macropanel.config import (
 )
 from macropanel.operators import correlation
 from macropanel.operators.density import kernel_density_2d
-from macropanel.operators.groups import per_series
 from macropanel.operators.reshape import complete_cases, log_scale, one_row_each, pair_up, zero_below
+from macropanel.operators.skew import per_series
 from macropanel.plans.distributions import SMALLEST_COORDINATE, SMALLEST_DENSITY
 
 # Amounts span orders of magnitude, so they are also compared on a log scale. Rates are not.

@@ -1,6 +1,7 @@
 """The analytics layer and the models learned from it.
 
-Each query enriches the staged panel only as far as it needs, since growth and rank each cost a shuffle.
+Each query enriches the staged panel only as far as it needs, since the long code, growth and rank can each
+cost a shuffle.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,12 @@ def staged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.stage_panel(tables.panel, tables.countries)
 
 
+def _uncoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.stage_panel(Tables(spark, data_dir).panel)
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.with_health_score(staged_panel(spark, data_dir))
+    return analytics.with_health_score(_uncoded(spark, data_dir))
 
 
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,22 +44,22 @@ def country_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def world_totals_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """World totals and means by year, with the change in world GDP."""
-    return analytics.world_totals_trend(staged_panel(spark, data_dir))
+    return analytics.world_totals_trend(_uncoded(spark, data_dir))
 
 
 def world_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country-year against that year's world averages."""
-    return analytics.world_benchmark(staged_panel(spark, data_dir))
+    return analytics.world_benchmark(_uncoded(spark, data_dir))
 
 
 def inflation_outliers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country-years whose inflation is extreme for their year."""
-    return analytics.zscore_outliers_by_year(staged_panel(spark, data_dir))
+    return analytics.zscore_outliers_by_year(_uncoded(spark, data_dir))
 
 
 def unemployment_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unemployment rates outside fences built from the whole panel's approximate quartiles."""
-    return analytics.iqr_outliers_approx(staged_panel(spark, data_dir))
+    return analytics.iqr_outliers_approx(_uncoded(spark, data_dir))
 
 
 def decade_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +74,7 @@ def cohort_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How steady each country's yearly GDP rank is."""
-    return analytics.ranking_stability(analytics.with_gdp_rank(staged_panel(spark, data_dir)))
+    return analytics.ranking_stability(analytics.with_gdp_rank(_uncoded(spark, data_dir)))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ The models are published as they are returned: views in the session, marts as ta
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.operators import checks
+from macropanel.operators.skew import SplitRows, merged
 from macropanel.plans import insights, kpis, marts, quality
 from macropanel.session import run_together
 from macropanel.sources.local import local_table
@@ -30,8 +31,8 @@ def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.with_cohort_flag(_scored(spark, data_dir), Tables(spark, data_dir).countries)
 
 
-def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.country_metrics(_staged(spark, data_dir), Tables(spark, data_dir).countries)
+def _metrics(spark: SparkSession, data_dir: str) -> SplitRows:
+    return marts.metrics_by_code(_staged(spark, data_dir), Tables(spark, data_dir).countries)
 
 
 def staged_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +42,13 @@ def staged_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics view: every staged row with growth rates, the 50/25/25 health score and the cohort flag."""
-    return _warehouse(spark).publish_view("country_metrics", _metrics(spark, data_dir))
+    return _warehouse(spark).publish_view("country_metrics", merged(_metrics(spark, data_dir)))
 
 
 def country_metrics_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first version of the metrics view, which has no per-capita growth."""
-    return _warehouse(spark).publish_view("country_metrics_v1", marts.country_metrics_v1(_metrics(spark, data_dir)))
+    first_version = marts.country_metrics_v1(merged(_metrics(spark, data_dir)))
+    return _warehouse(spark).publish_view("country_metrics_v1", first_version)
 
 
 def country_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -128,10 +130,8 @@ def score_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_violations(_scored(spark, data_dir))
 
 
-def _upstream_models(tables: Tables) -> dict[str, DataFrame]:
-    staged = marts.stage_indicators(tables.panel)
-    metrics = marts.country_metrics(staged, tables.countries)
-    return {PANEL_TABLE: tables.panel, "staged_indicators": staged, "country_metrics": metrics}
+def _upstream_models(panel: DataFrame, metrics: SplitRows) -> dict[str, DataFrame]:
+    return {PANEL_TABLE: panel, "staged_indicators": marts.stage_indicators(panel), "country_metrics": merged(metrics)}
 
 
 def _report(spark: SparkSession, models: dict[str, DataFrame], suite: quality.Suite) -> DataFrame:
@@ -145,26 +145,23 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Nothing is published, so the marts are not ranked: no check reads a rank.
     """
-    models = _upstream_models(Tables(spark, data_dir))
-    metrics = models["country_metrics"]
-    models |= {
+    metrics = _metrics(spark, data_dir)
+    models = _upstream_models(Tables(spark, data_dir).panel, metrics) | {
         "country_summary": pin(marts.country_standing(metrics)),
-        "global_trend": marts.global_trend(metrics),
-        "cohort_comparison": marts.benchmark_gaps(metrics),
+        "global_trend": marts.global_trend(merged(metrics)),
+        "cohort_comparison": merged(marts.benchmark_gaps(metrics)),
     }
     return _report(spark, models, quality.upstream_suite() | quality.mart_suite(models))
 
 
 def published_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 27 checks of the three publishing layers, as they would turn out with no row quarantined."""
-    tables = Tables(spark, data_dir)
-    models = _upstream_models(tables)
-    metrics = models["country_metrics"]
-    models |= run_together(
+    tables, metrics = Tables(spark, data_dir), _metrics(spark, data_dir)
+    models = _upstream_models(tables.panel, metrics) | run_together(
         spark,
         {
             "country_summary": lambda: pin(marts.country_summary(metrics)),
-            "global_trend": lambda: pin(marts.global_trend(metrics)),
+            "global_trend": lambda: pin(marts.global_trend(merged(metrics))),
         },
     )
     models |= {f"report_{mart}": view(models[mart]) for mart, view in insights.REPORT_VIEWS.items()}

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from macropanel.operators.groups import LARGE_GROUP_SETTING
+from macropanel.operators.skew import LARGE_GROUP_SETTING
 from macropanel.session import build_session
 from tests import odd_tables
 

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from macropanel.functions import brackets
-from macropanel.operators.groups import ALL_ROWS, LargeGroups, SmallGroups, large_group_filter, sort_rows
-from macropanel.operators.joins import flag_members, latest_period_slice, lookup
+from macropanel.operators.groups import ALL_ROWS, LargeGroups, SmallGroups, sort_rows
+from macropanel.operators.joins import flag_members, latest_period_slice
 from macropanel.operators.ranking import RankBy, top_k, with_position, with_ranks
 from macropanel.operators.series import with_history, with_pct_change, with_previous_year_max
+from macropanel.operators.skew import lookup, merged, per_group, split_by_size
 from tests.helpers import assert_rows, column, frame, physical_plan, settings, tuples
 
 BOTH = pytest.mark.parametrize("groups", [SmallGroups(["key"]), LargeGroups(["key"])], ids=["small", "large"])
@@ -142,9 +143,21 @@ def test_top_k_sorts_only_the_leaders(values):
 
 
 def test_only_the_oversized_group_is_singled_out(one_third_copies):
-    is_large = large_group_filter(one_third_copies, ["key"], min_rows=2000)
-    assert column(one_third_copies.where(is_large).select("key").distinct(), "key") == [-1]
-    assert large_group_filter(one_third_copies.where("key >= 0"), ["key"], min_rows=2000) is None
+    split = split_by_size(one_third_copies, ["key"], min_rows=2000)
+    assert column(split.large.select("key").distinct(), "key") == [-1]
+    assert merged(split).count() == one_third_copies.count()
+    assert split_by_size(one_third_copies.where("key >= 0"), ["key"], min_rows=2000).large is None
+
+
+def test_steps_on_one_key_share_one_split(one_third_copies):
+    def add_total(rows, groups):
+        return groups.with_totals(rows.drop("total"), total=F.sum("value"))
+
+    split = split_by_size(one_third_copies, ["key"])
+    twice = per_group(per_group(split, ["key"], add_total), ["key"], add_total)
+    assert physical_plan(twice.small).count("Range (") == 1
+    with pytest.raises(ValueError, match="split by"):
+        per_group(split, ["year"], add_total)
 
 
 def test_copies_are_shared_between_tasks(one_third_copies):

@@ -37,7 +37,7 @@ def test_no_python_workers_and_no_cross_joins(spark, data_dir, query):
 
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        plan = physical_plan(analytics.inflation_outliers_by_year(spark, data_dir))
+        plan = physical_plan(analytics.staged_panel(spark, data_dir).select("country", "inflation"))
     assert "GreaterThanOrEqual(year,2000)" in plan
     assert "population_total" not in plan
     assert "countries.parquet" not in plan
