@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macropanel.config import MEASURES, STUDY_YEARS, YearRange
+from macropanel.config import CODE, MEASURES, STUDY_YEARS, YearRange
 from macropanel.functions import exact, labels
 from macropanel.functions.scores import growth_pct, health_score_linear
 from macropanel.operators.groups import ALL_ROWS
@@ -17,7 +17,7 @@ from macropanel.operators.outliers import outside_fences, with_approximate_fence
 from macropanel.operators.ranking import RankBy, with_ranks
 from macropanel.operators.series import with_history, with_yearly_growth
 from macropanel.operators.skew import Rows, lookup, merged, split_by_size
-from macropanel.plans.marts import CODE, SCORE, YEARS, cohort_members
+from macropanel.plans.marts import SCORE, YEARS, cohort_members
 
 ANALYTICS_SCHEMA = (
     "country string, country_code string, year int, gdp double, gdp_per_capita double, inflation double,"

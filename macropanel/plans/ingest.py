@@ -9,15 +9,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.config import MEASURES, PANEL_COLUMNS, PANEL_KEYS, STUDY_YEARS, YearRange
+from macropanel.config import CODE, MEASURES, PANEL_COLUMNS, PANEL_KEYS, STUDY_YEARS, YearRange
 from macropanel.functions.labels import first_match
 from macropanel.functions.parsing import calendar_year, finite_number
 from macropanel.operators.groups import LargeGroups
 from macropanel.operators.joins import flag_members
 from macropanel.operators.outliers import approximate_quartiles
 from macropanel.operators.reshape import average_repeats, complete_cases, pivot_indicators, union_batches
-from macropanel.operators.skew import lookup
-from macropanel.sizes import for_sketching
+from macropanel.operators.skew import Rows, lookup, merged, split_by_size
+from macropanel.sizes import for_sketching, task_count
 
 KEPT = "kept"
 CLEAN_COLUMNS = ("record_id", "fetched_at", "country_code", "country_name", "year", "indicator", "value")
@@ -41,9 +41,9 @@ def select_indicators(records: DataFrame, catalog: DataFrame, years: YearRange =
     return usable.join(names, "indicator_code")
 
 
-def select_countries(rows: DataFrame, countries: DataFrame) -> DataFrame:
+def select_countries(rows: Rows, countries: DataFrame) -> Rows:
     """The rows whose exact code is in the list of countries."""
-    return lookup(rows, countries.select("country_code"), ["country_code"], "left_semi")
+    return lookup(rows, countries.select(*CODE), CODE, "left_semi")
 
 
 def clean_observations(
@@ -79,26 +79,27 @@ def named_figures(records: DataFrame, catalog: DataFrame, years: YearRange = STU
     return select_indicators(complete_cases(records, ["country_code", "country_name"]), catalog, years)
 
 
-def mean_figures(records: DataFrame, catalog: DataFrame, years: YearRange = STUDY_YEARS) -> DataFrame:
-    """One figure per code, name, year and indicator, listed or not. Two spellings of a name stay apart."""
-    return average_repeats(named_figures(records, catalog, years), PANEL_KEYS)
+def mean_figures(figures: DataFrame) -> DataFrame:
+    """One figure per code, name, year and indicator. Two spellings of a name stay apart."""
+    return average_repeats(figures, PANEL_KEYS)
 
 
-def keep_listed(aggregated: DataFrame, countries: DataFrame) -> DataFrame:
-    """``select_countries`` for rows that are already reduced to a few per code, and so have no hot key."""
-    return aggregated.join(countries.select("country_code"), "country_code", "left_semi")
-
-
-def panel_rows(figures: DataFrame, countries: DataFrame) -> DataFrame:
-    """The wide rows of the listed countries among ``mean_figures``."""
-    return keep_listed(pivot_indicators(figures, PANEL_KEYS, MEASURES), countries)
+def panel_rows(means: DataFrame) -> DataFrame:
+    """The wide form of ``mean_figures``."""
+    return pivot_indicators(means, PANEL_KEYS, MEASURES)
 
 
 def wide_panel(
     records: DataFrame, catalog: DataFrame, countries: DataFrame, years: YearRange = STUDY_YEARS
 ) -> DataFrame:
-    """The wide panel of the configured indicators, countries and years."""
-    return panel_rows(mean_figures(records, catalog, years), countries)
+    """The wide panel of the configured indicators, countries and years.
+
+    Most figures come only once or twice, so one shuffle by code, which serves the join and both aggregates,
+    moves less than partial sums would. Much polled countries are summed up before they move.
+    """
+    by_code = split_by_size(records, CODE).transform(lambda part: named_figures(part, catalog, years))
+    gathered = by_code.transform(lambda part: part.repartition(task_count(part), *CODE), for_large=lambda part: part)
+    return merged(select_countries(gathered, countries).transform(mean_figures).transform(panel_rows))
 
 
 def feed_profile(clean: DataFrame, rank_error: float = 0.002) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.config import COHORT_REGION, GDP, INFLATION, PANEL_COLUMNS, POPULATION
+from macropanel.config import CODE, COHORT_REGION, GDP, INFLATION, PANEL_COLUMNS, POPULATION
 from macropanel.functions import exact, labels
 from macropanel.functions.scores import health_score
 from macropanel.operators.groups import Groups, LargeGroups
@@ -16,7 +16,6 @@ from macropanel.operators.series import with_history, with_previous_year_max, wi
 from macropanel.operators.skew import Rows, SplitRows, merged, per_group, split_by_size
 from macropanel.sources.scratch import pin
 
-CODE = ("country_code",)
 SCORE = "economic_health_score"
 CONVERGING = "is_converging_to_benchmark"
 STAGED_MEASURES = ("gdp_usd", "gdp_per_capita_usd", "inflation_pct", "unemployment_pct", "population")

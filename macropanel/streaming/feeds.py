@@ -54,9 +54,14 @@ def stream_ingest_panel(
     panel = KeyedTable(spark, folder, StructType.fromDDL(PANEL_SCHEMA), PANEL_KEYS)
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        panel.upsert(ingest.panel_rows(changed, tables.countries), batch_id)
-
-    _run(ingest.mean_figures(records, tables.catalog), folder, on_batch, every)
+        # The lookup may read its rows more than once, which must not run the stateful aggregate again.
+        touched = ingest.panel_rows(changed).persist()
+        try:
+            panel.upsert(ingest.select_countries(touched, tables.countries), batch_id)
+        finally:
+            touched.unpersist()
+
+    _run(ingest.mean_figures(ingest.named_figures(records, tables.catalog)), folder, on_batch, every)
     return panel.read()
 
 
@@ -73,7 +78,8 @@ def stream_latest_revision(
     revisions = KeyedTable(spark, folder, spans.schema, monitoring.FIGURE_KEY)
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        revisions.upsert(ingest.keep_listed(changed, tables.countries), batch_id)
+        # A code has at most one row per indicator and year by now, so this join has no hot key.
+        revisions.upsert(changed.join(tables.countries, "country_code", "left_semi"), batch_id)
 
     _run(spans, folder, on_batch, every)
     return revisions.read()

@@ -23,9 +23,11 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
 
 
 def land(folder: Path, rows: pa.Table) -> None:
-    """Add one file to a table's folder."""
+    """Add one file to a table's folder. It appears only once it is complete."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    name = f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(rows, folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:

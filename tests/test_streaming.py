@@ -1,3 +1,6 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql.types import StructType
 
@@ -5,7 +8,8 @@ from macropanel.sources.tables import SCHEMAS
 from macropanel.streaming import feeds, feeds_sql
 from macropanel.streaming.sinks import KeyedTable
 from tests import odd_tables
-from tests.helpers import arrow_table, assert_matches_sql, assert_rows, frame, land
+from tests.helpers import arrow_table, assert_matches_sql, assert_rows, column, frame, land
+from tests.odd_tables import START
 
 STREAMS = [
     (feeds.stream_ingest_panel, "api_responses", odd_tables.responses),
@@ -40,6 +44,23 @@ def test_late_batches_restarts_and_a_crash_change_nothing(spark, tmp_path, monke
         assert_matches_sql(stream(spark, source, out), getattr(feeds_sql, stream.__name__.upper()), source)
 
 
+def test_with_an_interval_the_stream_keeps_following_the_folder(spark, tmp_path):
+    first, second = ((record_id, START, "PRICES", "CO", "Coralia", "2020", "55") for record_id in (1, 2))
+    source, out = odd_tables.write(tmp_path / "in", observations=[first]), str(tmp_path / "out")
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(feeds.stream_spec_breaches, spark, source, out, every="100 milliseconds")
+        while not (spark.streams.active or following.done()):
+            time.sleep(0.05)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(tmp_path / "in" / "observations.parquet", arrow_table([first, second], SCHEMAS["observations"]))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert sorted(column(following.result(), "record_id")) == [1, 2]
+
+
 def test_folding_keeps_the_table_and_removes_only_this_runs_folders(spark, tmp_path):
     schema = "key int, a int, b int"
 
