@@ -5,7 +5,7 @@ side of the tie. Published figures must not change with the partitioning, so the
 whole hundredths, and a double is read as the shortest decimal that it stands for.
 
 The panel is loaded with at most two decimals, and everything here except ``mean_half_even``, which does
-that loading, relies on it. Totals must stay below 1e24.
+that loading, relies on it. A figure, and the sum behind a rounded mean, must stay below 1e24.
 """
 
 from pyspark.sql import Column, WindowSpec
@@ -43,24 +43,24 @@ def _sum_of_hundredths(name: str) -> str:
     )
 
 
-def _sum(name: str) -> str:
-    # Narrow enough for Spark to keep 14 decimals when it is divided by a count.
-    return f"CAST({_sum_of_hundredths(name)} * 0.01 AS DECIMAL(26, 2))"
+def _mean(name: str) -> str:
+    # The sum is made narrow enough for Spark to keep 14 decimals in the quotient.
+    return f"CAST({_sum_of_hundredths(name)} * 0.01 AS DECIMAL(26, 2)) / count(`{name}`)"
 
 
 def total(name: str, places: int = 2) -> Column:
     """Aggregate: the sum of a column, rounded with halves away from zero."""
-    return F.expr(f"double(round({_sum(name)}, {places}))")
+    return F.expr(f"double(round({_sum_of_hundredths(name)} * 0.01, {places}))")
 
 
 def decimal_mean(name: str) -> Column:
     """Aggregate: the mean of a column as a decimal, for arithmetic that is rounded later."""
-    return F.expr(f"{_sum(name)} / count(`{name}`)")
+    return F.expr(_mean(name))
 
 
 def mean(name: str, places: int = 2) -> Column:
     """Aggregate: the mean of a column, rounded with halves away from zero."""
-    return F.expr(f"double(round({_sum(name)} / count(`{name}`), {places}))")
+    return F.expr(f"double(round({_mean(name)}, {places}))")
 
 
 def unrounded_mean(name: str) -> Column:

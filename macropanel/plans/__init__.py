@@ -1,4 +1,4 @@
 """The economic models: functions from DataFrame to DataFrame that compose the operators.
 
-They read and write no tables of their own, so the queries, the jobs and the streams all share them.
+They open no inputs and publish no outputs, so the queries, the jobs and the streams all share them.
 """

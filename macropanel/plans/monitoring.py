@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from macropanel.functions.parsing import calendar_year, finite_number, utc_date
 
 FIGURE_KEY = ("country_code", "indicator", "year")
+REVISION_SCHEMA = (
+    "country_code string, indicator string, year int, earliest_value double, latest_value double,"
+    " latest_fetched_at timestamp, latest_record_id bigint, is_revised boolean"
+)
 FEED_DAY = ("fetch_day", "indicator_code")
 FEED_HEALTH_SCHEMA = (
     "fetch_day date, indicator_code string, deliveries bigint, records bigint,"

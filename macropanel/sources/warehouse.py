@@ -1,6 +1,5 @@
 """Publishing models as tables and views."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +25,9 @@ class NumberedFolders:
         """The numbers in use, ascending, those of interrupted writes included."""
         return [self._number(name) for name in files.matching(self.spark, self.root, f"{self.label}-*")]
 
-    def complete(self, before: float = math.inf) -> list[int]:
-        """The numbers below ``before`` whose write has succeeded, ascending."""
-        markers = files.matching(self.spark, self.root, f"{self.label}-*/_SUCCESS")
-        return [number for number in map(self._number, markers) if number < before]
+    def complete(self) -> list[int]:
+        """The numbers whose write has succeeded, ascending."""
+        return [self._number(marker) for marker in files.matching(self.spark, self.root, f"{self.label}-*/_SUCCESS")]
 
     def write(self, number: int, rows: DataFrame, mode: str = "overwrite") -> None:
         """Fill one folder, by default replacing what an interrupted attempt left in it."""

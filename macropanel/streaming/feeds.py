@@ -9,7 +9,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from macropanel.config import PANEL_KEYS
 from macropanel.plans import ingest, monitoring
@@ -29,8 +28,19 @@ _STATE_SETTINGS = {
 }
 
 
-def _table_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    return f"{output_dir or new_folder(spark, 'stream')}/{name}"
+def live_panel(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that ``stream_ingest_panel`` keeps. Like the next two, it can be read while the stream runs."""
+    return KeyedTable(spark, f"{output_dir}/live_panel", PANEL_SCHEMA, PANEL_KEYS)
+
+
+def latest_revisions(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that ``stream_latest_revision`` keeps."""
+    return KeyedTable(spark, f"{output_dir}/latest_revisions", monitoring.REVISION_SCHEMA, monitoring.FIGURE_KEY)
+
+
+def feed_health(spark: SparkSession, output_dir: str) -> RunningTotals:
+    """The table that ``stream_daily_feed_health`` keeps."""
+    return RunningTotals(spark, f"{output_dir}/feed_health", monitoring.FEED_HEALTH_SCHEMA, monitoring.FEED_DAY)
 
 
 def _run(stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], object], every: str | None) -> None:
@@ -49,9 +59,8 @@ def stream_ingest_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the wide panel current as responses land. Exact running sums make it equal to a full reload."""
-    tables, folder = Tables(spark, data_dir), _table_folder(spark, output_dir, "live_panel")
+    tables, panel = Tables(spark, data_dir), live_panel(spark, output_dir or new_folder(spark, "stream"))
     records = responses.flatten_records(responses.parse_bodies(tables.stream("api_responses")))
-    panel = KeyedTable(spark, folder, StructType.fromDDL(PANEL_SCHEMA), PANEL_KEYS)
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
         # The lookup may read its rows more than once, which must not run the stateful aggregate again.
@@ -61,7 +70,7 @@ def stream_ingest_panel(
         finally:
             touched.unpersist()
 
-    _run(ingest.mean_figures(ingest.named_figures(records, tables.catalog)), folder, on_batch, every)
+    _run(ingest.mean_figures(ingest.named_figures(records, tables.catalog)), panel.folder, on_batch, every)
     return panel.read()
 
 
@@ -73,15 +82,13 @@ def stream_latest_revision(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the first and the newest figure of every country, indicator and year as revisions arrive."""
-    tables, folder = Tables(spark, data_dir), _table_folder(spark, output_dir, "latest_revision")
-    spans = monitoring.revision_span(_incoming_figures(tables))
-    revisions = KeyedTable(spark, folder, spans.schema, monitoring.FIGURE_KEY)
+    tables, revisions = Tables(spark, data_dir), latest_revisions(spark, output_dir or new_folder(spark, "stream"))
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
         # A code has at most one row per indicator and year by now, so this join has no hot key.
         revisions.upsert(changed.join(tables.countries, "country_code", "left_semi"), batch_id)
 
-    _run(spans, folder, on_batch, every)
+    _run(monitoring.revision_span(_incoming_figures(tables)), revisions.folder, on_batch, every)
     return revisions.read()
 
 
@@ -90,16 +97,15 @@ def stream_daily_feed_health(
 ) -> DataFrame:
     """Count the feed's deliveries, distinct records, and unusable values and dates by day and indicator."""
     inspected = monitoring.inspect_deliveries(Tables(spark, data_dir).stream("observations"))
-    folder, key = _table_folder(spark, output_dir, "feed_health"), monitoring.FEED_DAY
-    seen = RecordLog(spark, f"{folder}_records", inspected.schema)
-    health = RunningTotals(spark, folder, StructType.fromDDL(monitoring.FEED_HEALTH_SCHEMA), key)
+    health = feed_health(spark, output_dir or new_folder(spark, "stream"))
+    seen = RecordLog(spark, f"{health.folder}_records", inspected.schema)
 
     def on_batch(deliveries: DataFrame, batch_id: int) -> None:
-        volume = deliveries.groupBy(*key).agg(F.count("*").alias("deliveries"))
+        volume = deliveries.groupBy(*health.key).agg(F.count("*").alias("deliveries"))
         flaws = monitoring.count_flaws(seen.append_unseen(deliveries, batch_id))
         health.add(volume.unionByName(flaws, allowMissingColumns=True), batch_id)
 
-    _run(inspected, folder, on_batch, every)
+    _run(inspected, health.folder, on_batch, every)
     return health.read()
 
 
@@ -107,7 +113,7 @@ def stream_spec_breaches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append one alert for every incoming figure outside its limits, however often it is redelivered."""
-    tables, folder = Tables(spark, data_dir), _table_folder(spark, output_dir, "spec_breaches")
+    tables, folder = Tables(spark, data_dir), f"{output_dir or new_folder(spark, 'stream')}/spec_breaches"
     breaches = monitoring.spec_breaches(_incoming_figures(tables), tables.spec_limits)
     alerts = RecordLog(spark, folder, breaches.schema)
 

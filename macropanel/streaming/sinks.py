@@ -44,14 +44,15 @@ class RecordLog:
 class RunningTotals:
     """A small table of counts to which every batch adds its own."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
+        self.folder = folder
         self.versions = NumberedFolders(spark, folder, "version")
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self.key = list(key)
 
     def add(self, counts: DataFrame, batch_id: int) -> None:
         """Add to the totals as they stood before this batch. A count that is missing or null adds nothing."""
-        earlier = self.versions.read(self.versions.complete(before=batch_id)[-1:], self.schema)
+        earlier = self.versions.read([batch_id - 1] if batch_id > 0 else [], self.schema)
         names = [name for name in self.schema.names if name not in self.key]
         totals = union_batches([earlier, counts]).groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in names))
         self.versions.write(batch_id, totals.fillna(0, subset=names))
@@ -68,13 +69,12 @@ class KeyedTable:
     are folded into a new full copy, which keeps reading cheap.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], fold_every: int = 20
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], fold_every: int = 20):
         self.spark = spark
+        self.folder = folder
         self.copies = NumberedFolders(spark, folder, "full")
         self.changes = NumberedFolders(spark, folder, "changes")
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self.fold_every = fold_every
         self._written: list[str] = []

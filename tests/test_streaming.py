@@ -2,7 +2,6 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql.types import StructType
 
 from macropanel.sources.tables import SCHEMAS
 from macropanel.streaming import feeds, feeds_sql
@@ -65,7 +64,7 @@ def test_folding_keeps_the_table_and_removes_only_this_runs_folders(spark, tmp_p
     schema = "key int, a int, b int"
 
     def opened():
-        return KeyedTable(spark, str(tmp_path), StructType.fromDDL(schema), ["key"], fold_every=2)
+        return KeyedTable(spark, str(tmp_path), schema, ["key"], fold_every=2)
 
     assert opened().read().isEmpty()
     opened().upsert(frame(spark, [(0, 0, 7)], schema), 0)
