@@ -48,5 +48,6 @@ def narrowed(column: str, level: float, bracket: Column) -> Column:
 
 
 def quantile_within(column: str, level: float, bracket: Column) -> Column:
-    """The exact, linearly interpolated quantile, which the bracket is known to hold."""
-    return F.percentile(F.least(F.greatest(column, bracket[0]), bracket[1]), level)
+    """The exact, linearly interpolated quantile, which the bracket is known to hold. Nulls are ignored."""
+    value, low, high = F.col(column), bracket[0], bracket[1]
+    return F.percentile(F.when(value < low, low).when(value > high, high).otherwise(value), level)

@@ -50,8 +50,8 @@ def clean_observations(
     batches: Iterable[DataFrame], catalog: DataFrame, countries: DataFrame, years: YearRange = STUDY_YEARS
 ) -> DataFrame:
     """Typed long observations of the configured indicators, countries and years. Repeats and revisions stay."""
-    selected = select_indicators(observed_records(batches), catalog, years)
-    return select_countries(selected, countries).select(*CLEAN_COLUMNS)
+    listed = select_countries(union_batches(batches), countries)
+    return select_indicators(observed_records([listed]), catalog, years).select(*CLEAN_COLUMNS)
 
 
 def record_outcomes(
@@ -115,31 +115,31 @@ def feed_profile(clean: DataFrame, rank_error: float = 0.002) -> DataFrame:
     )
 
 
-def newest_figures(clean: DataFrame) -> DataFrame:
-    """Per code and year, the most recently fetched figure of each measure, to two places."""
+def newest_figures(figures: DataFrame, countries: DataFrame) -> DataFrame:
+    """A panel row per listed code and year, with each measure's most recently fetched figure to two places."""
 
     def newest(measure: str) -> str:
         return f"max(struct(fetched_at, record_id, value)) FILTER (WHERE indicator = '{measure}')"
 
-    figures = [F.bround(F.expr(newest(measure))["value"], 2).alias(measure) for measure in MEASURES]
-    return clean.groupBy("country_code", "year").agg(*figures)
+    cells = [F.bround(F.expr(newest(measure))["value"], 2).alias(measure) for measure in MEASURES]
+    names = countries.select("country_code", "country_name")
+    return figures.groupBy("country_code", "year").agg(*cells).join(names, "country_code")
 
 
-def apply_revisions(panel: DataFrame, revisions: DataFrame, countries: DataFrame) -> DataFrame:
+def apply_revisions(panel: DataFrame, revisions: DataFrame) -> DataFrame:
     """Upsert ``newest_figures`` into the panel and label each row with its ``change_type``.
 
-    Every row of a revised code and year takes the new figures. One that the panel lacks is added under
-    its listed name. No row is deleted.
+    Every row of a revised code and year takes the new figures and keeps its name. One that the panel lacks is
+    added. No row is deleted.
     """
     key = ["country_code", "year"]
     incoming = {measure: f"new_{measure}" for measure in MEASURES}
     figures = {measure: F.coalesce(new, measure) for measure, new in incoming.items()}
     is_same = F.struct(*figures.values()) == F.struct(*MEASURES)
-    existing = lookup(panel, revisions.withColumnsRenamed(incoming), key).withColumns(
+    existing = lookup(panel, revisions.drop("country_name").withColumnsRenamed(incoming), key).withColumns(
         {**figures, "change_type": F.when(is_same, "unchanged").otherwise("updated")}
     )
-    unseen = revisions.join(panel.select(*key).distinct(), key, "left_anti")
-    inserted = unseen.join(countries.select("country_code", "country_name"), "country_code")
+    inserted = revisions.join(panel.select(*key).distinct(), key, "left_anti")
     return existing.select(*PANEL_COLUMNS, "change_type").unionByName(
         inserted.withColumn("change_type", F.lit("inserted"))
     )
