@@ -1,4 +1,5 @@
 """Operators from DataFrame to DataFrame that know about keys, periods and values, but not about economics.
 
 The statistics work on the long form, ``(keys..., value)``, so one plan serves three series or a billion.
+They expect no null values in it, which is how ``reshape.unpivot_measures`` makes it.
 """

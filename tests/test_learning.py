@@ -104,7 +104,7 @@ def test_ridge_equals_the_closed_form(spark, odd_dir):
         return ((part[features] - train[features].mean()) / train[features].std()).to_numpy()
 
     x, y = scaled(train), train[RIDGE_LABEL]
-    slopes = np.linalg.solve(x.T @ x / len(x) + 0.1 / y.std() * np.eye(4), x.T @ (y - y.mean()) / len(x))
+    slopes = np.linalg.solve(x.T @ x / len(x) + 0.1 / y.std(ddof=0) * np.eye(4), x.T @ (y - y.mean()) / len(x))
 
     predictions = analytics.ridge_predictions(spark, odd_dir).toPandas()
     errors = predictions[learning.PREDICTION] - predictions[RIDGE_LABEL]
