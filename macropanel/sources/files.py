@@ -27,6 +27,12 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The full URI of a location."""
+    filesystem, path = hadoop_path(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to the folder, that match a glob pattern; none if the folder is missing."""
     filesystem, path = hadoop_path(spark, f"{folder}/{pattern}")

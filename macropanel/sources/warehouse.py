@@ -60,6 +60,10 @@ class Warehouse:
         self.location = location
         self.database = database
         self.published: dict[str, DataFrame] = {}
+        if database:
+            spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+            # The catalog would resolve a relative location against the database's own folder.
+            self.location = files.absolute(spark, location)
 
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish rows that are computed whenever they are read. A view lasts as long as the session."""

@@ -1,5 +1,6 @@
 import csv
 import json
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from macropanel.plans import ingest
 from macropanel.queries import feed
 from macropanel.sources import files, responses, scratch
-from macropanel.sources.jdbc import Database
+from macropanel.sources.jdbc import Database, embedded_database
 from macropanel.sources.tables import SCHEMAS, Tables, read_with_fallback
 from macropanel.sources.warehouse import Warehouse
 from tests.helpers import assert_rows, column, frame, settings, tuples
@@ -106,15 +107,16 @@ def test_parquet_overwrite_leaves_no_earlier_partition(spark, tmp_path):
 
 
 def test_database_scan_returns_rows_outside_its_bounds(spark):
-    # The credentials are made up for the test.
-    database = Database(spark, "jdbc:derby:memory:sources;create=true", {"user": "analyst", "password": "made-up"})
     rows = [(name, year) for name in AWKWARD for year in (None, 1990, 2000, 2011, 2023, 2050)]
-    for _ in range(2):
-        database.replace_table("loaded", frame(spark, rows, "name string, year int"))
-    scanned = database.scan("loaded", "year", (2000, 2023))
-    assert scanned.rdd.getNumPartitions() == 8
-    assert database.count_rows("loaded") == len(rows)
-    assert_rows(scanned, rows)
+    with embedded_database(spark) as embedded:
+        # The credentials are made up for the test.
+        database = Database(spark, embedded.url, {"user": "analyst", "password": "made-up"})
+        for _ in range(2):
+            database.replace_table("loaded", frame(spark, rows, "name string, year int"))
+        scanned = database.scan("loaded", "year", (2000, 2023))
+        assert scanned.rdd.getNumPartitions() == 8
+        assert database.count_rows("loaded") == len(rows)
+        assert_rows(scanned, rows)
     assert "made-up" not in repr(database)
 
 
@@ -147,8 +149,7 @@ def test_an_interrupted_replace_leaves_the_earlier_table(spark, tmp_path):
 
 
 def test_the_catalog_follows_the_current_version(spark, tmp_path):
-    spark.sql(f"CREATE DATABASE reporting LOCATION '{tmp_path}/catalog'")
-    warehouse = Warehouse(spark, str(tmp_path), database="reporting")
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path), database="reporting")
     for size in (2, 4):
         warehouse.publish_table("numbers", spark.range(size))
         assert spark.table("reporting.numbers").count() == size
