@@ -60,11 +60,12 @@ def write_distribution_report(panel: DataFrame, output_dir: str | None = None) -
 
 def write_variability_report(panel: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Store the outlier rates and flags, and each country's boxes, violins and relative spread."""
+    limits = pin(distributions.outlier_limits(panel))
     tables = {
-        "outlier_rates": distributions.outlier_rates,
+        "outlier_rates": partial(distributions.outlier_rates, limits=limits),
         "box_stats": distributions.box_stats,
         "country_density": distributions.country_density,
-        "iqr_sigma_flags": distributions.iqr_sigma_flags,
+        "iqr_sigma_flags": partial(distributions.iqr_sigma_flags, limits=limits),
         "coefficient_of_variation": distributions.coefficient_of_variation,
     }
     return _write_tables(panel, output_dir, tables)

@@ -11,7 +11,7 @@ therefore written against ``Groups``, which has two implementations with the sam
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -107,8 +107,11 @@ class LargeGroups(Groups):
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         return self.attach(rows, self.totals(rows, **aggregates))
 
-    def quantiles(self, rows: DataFrame, column: str, **levels: float) -> DataFrame:
-        """One row per group with exact quantiles. It takes two scans, one more per hundredfold beyond a few GB."""
+    def quantiles(self, rows: DataFrame, column: str, levels: Mapping[str, float], **extra: Column) -> DataFrame:
+        """One row per group with exact quantiles of a column, and any extra aggregates of it.
+
+        It takes two scans, and one more for every hundredfold beyond a few gigabytes.
+        """
         values = rows.select(*self.keys, column)
 
         def for_each_level(aggregate: Callable[[str, float, Column], Column]) -> dict[str, Column]:
@@ -119,10 +122,10 @@ class LargeGroups(Groups):
         # A distinct value takes at least a byte to store.
         for _ in range(brackets.narrowing_passes(most_values=input_bytes(rows))):
             found = self.totals(for_sketching(self.attach(values, found)), **for_each_level(brackets.narrowed))
-        return self.totals(self.attach(values, found), **for_each_level(brackets.quantile_within))
+        return self.totals(self.attach(values, found), **for_each_level(brackets.quantile_within), **extra)
 
     def with_quantiles(self, rows: DataFrame, column: str, **levels: float) -> DataFrame:
-        return self.attach(rows, self.quantiles(rows, column, **levels))
+        return self.attach(rows, self.quantiles(rows, column, levels))
 
     def numbered(self, rows: DataFrame, order: Order) -> DataFrame:
         """Sort across the cluster, count within each slice, and add the sizes of the slices before it."""

@@ -1,12 +1,12 @@
 """Location, spread and shape of the ``value`` column in each group."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions import exact
-from macropanel.operators.groups import Groups
+from macropanel.operators.groups import Groups, LargeGroups
 
 
 def varies() -> Column:
@@ -42,6 +42,13 @@ def moments(values: DataFrame, keys: Sequence[str], **extra: Column) -> DataFram
     return _settle_constants(values.groupBy(*keys).agg(*aggregates))
 
 
+def moments_and_quantiles(
+    values: DataFrame, groups: LargeGroups, levels: Mapping[str, float], **extra: Column
+) -> DataFrame:
+    """``moments`` together with exact quantiles, in no more scans than the quantiles need alone."""
+    return _settle_constants(groups.quantiles(values, "value", levels, **_aggregates(), **extra))
+
+
 def with_moments(values: DataFrame, groups: Groups) -> DataFrame:
     """Add to each row the ``moments`` of its group."""
     return _settle_constants(groups.with_totals(values, **_aggregates()))
@@ -56,12 +63,9 @@ def sigma_bands(centre: str, sigma: str, *widths: int) -> dict[str, Column]:
     }
 
 
-def describe(values: DataFrame, groups: Groups) -> DataFrame:
+def describe(values: DataFrame, groups: LargeGroups) -> DataFrame:
     """Per group: moments, the exact median, sigma bands, and bias-corrected skewness and excess kurtosis."""
-    with_median = groups.with_quantiles(values, "value", median=0.5)
-    summary = moments(
-        with_median, groups.keys, median=F.first("median"), g1=F.skewness("value"), g2=F.kurtosis("value")
-    )
+    summary = moments_and_quantiles(values, groups, {"median": 0.5}, g1=F.skewness("value"), g2=F.kurtosis("value"))
     n = F.col("n").cast("double")
     skewness = F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)
     kurtosis = ((n + 1) * F.col("g2") + 6) * (n - 1) / ((n - 2) * (n - 3))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from macropanel.functions import exact
 from macropanel.operators.groups import Groups, LargeGroups
-from macropanel.operators.moments import with_moments
+from macropanel.operators.moments import moments_and_quantiles
 from macropanel.sizes import for_sketching
 
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_WIDTH = 1.5
 
 # Quartiles of two-decimal figures, and the fences built from them, are multiples of an eighth of a hundredth.
@@ -30,7 +31,7 @@ def with_zscores(rows: DataFrame, groups: LargeGroups, scores: Mapping[str, str]
 
 
 def _add_fences(rows: DataFrame) -> DataFrame:
-    snapped = rows.withColumns({name: exact.on_grid(name, FENCE_GRID) for name in ("q1", "median", "q3")})
+    snapped = rows.withColumns({name: exact.on_grid(name, FENCE_GRID) for name in QUARTILES})
     reach = (F.col("q3") - F.col("q1")) * FENCE_WIDTH
     return snapped.withColumns(
         {
@@ -42,13 +43,13 @@ def _add_fences(rows: DataFrame) -> DataFrame:
 
 def with_fences(rows: DataFrame, groups: Groups, column: str = "value") -> DataFrame:
     """Add the exact ``q1``, ``median`` and ``q3`` of two-decimal figures, and Tukey's two fences."""
-    return _add_fences(groups.with_quantiles(rows, column, q1=0.25, median=0.5, q3=0.75))
+    return _add_fences(groups.with_quantiles(rows, column, **QUARTILES))
 
 
 def approximate_quartiles(column: str, rank_error: float) -> dict[str, Column]:
     """Aggregates: values of the column whose ranks are within ``rank_error`` of the three quartiles'."""
-    sketch = F.percentile_approx(column, [0.25, 0.5, 0.75], round(1 / rank_error))
-    return {"q1": sketch[0], "median": sketch[1], "q3": sketch[2]}
+    sketch = F.percentile_approx(column, list(QUARTILES.values()), round(1 / rank_error))
+    return {name: sketch[index] for index, name in enumerate(QUARTILES)}
 
 
 def with_approximate_fences(rows: DataFrame, groups: LargeGroups, column: str, rank_error: float) -> DataFrame:
@@ -62,10 +63,15 @@ def outside_fences(column: str = "value") -> Column:
     return ~F.col(column).between(F.col("lower_fence"), F.col("upper_fence"))
 
 
-def with_outlier_flags(values: DataFrame, groups: Groups) -> DataFrame:
-    """Add the fences, ``outlier_iqr`` for values beyond them, and ``outlier_3sigma``. No flag is null."""
+def outlier_limits(values: DataFrame, groups: LargeGroups) -> DataFrame:
+    """One row per group with the moments and the exact fences by which its values are judged."""
+    return _add_fences(moments_and_quantiles(values, groups, QUARTILES))
+
+
+def with_outlier_flags(values: DataFrame, groups: LargeGroups, limits: DataFrame) -> DataFrame:
+    """Add the ``outlier_limits``, ``outlier_iqr`` for values beyond the fences, and ``outlier_3sigma``."""
     beyond_sigma = F.abs(F.col("value") - F.col("mean")) > F.col("sd") * 3
-    return with_fences(with_moments(values, groups), groups).withColumns(
+    return groups.attach(values, limits).withColumns(
         {"outlier_iqr": outside_fences(), "outlier_3sigma": beyond_sigma.eqNullSafe(True)}
     )
 
@@ -91,7 +97,7 @@ def box_stats(values: DataFrame, groups: Groups) -> DataFrame:
         .groupBy(*groups.keys)
         .agg(
             F.count("*").alias("n"),
-            *(F.first(name).alias(name) for name in ("q1", "median", "q3")),
+            *(F.first(name).alias(name) for name in QUARTILES),
             F.min(F.when(~is_flier, value)).alias("whisker_low"),
             F.max(F.when(~is_flier, value)).alias("whisker_high"),
             F.sort_array(F.collect_list(F.when(is_flier, value))).alias("fliers"),

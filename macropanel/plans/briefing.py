@@ -23,6 +23,7 @@ from macropanel.functions import exact, formats
 from macropanel.functions.scores import percent_change
 from macropanel.operators.groups import ALL_ROWS, POSITION, sort_rows
 from macropanel.operators.joins import latest_period_slice
+from macropanel.operators.outliers import FENCE_GRID
 from macropanel.operators.ranking import top_k, with_position
 from macropanel.operators.reshape import complete_cases, period_matrix, union_batches, unpivot_measures
 from macropanel.operators.series import with_pct_change, yearly_means
@@ -86,7 +87,7 @@ def median_quadrants(panel: DataFrame) -> DataFrame:
     placed, sides = complete_cases(latest, [INFLATION, UNEMPLOYMENT]), []
     for label, rate in {"inflation": INFLATION, "unemployment": UNEMPLOYMENT}.items():
         name = f"median_{label}"
-        median = ALL_ROWS.quantiles(latest, rate, median=0.5).select(exact.on_grid("median", 200).alias(name))
+        median = ALL_ROWS.quantiles(latest, rate, {name: 0.5}).withColumn(name, exact.on_grid(name, FENCE_GRID))
         placed = ALL_ROWS.attach(placed, median)
         sides.append(F.when(F.col(rate) > F.col(name), f"High {label}").otherwise(f"Low {label}"))
     return placed.withColumn("quadrant", F.concat_ws(" / ", *sides))

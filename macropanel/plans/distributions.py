@@ -104,21 +104,27 @@ def coefficient_of_variation(panel: DataFrame) -> DataFrame:
     return matrix.dropna(how="all", subset=names).fillna(0.0)
 
 
-def _flagged_values(panel: DataFrame) -> DataFrame:
+def _dated_values(panel: DataFrame) -> DataFrame:
     ids = ["country_name", "year"]
-    values = unpivot_measures(complete_cases(panel, ids), ids, CONTROLLED_MEASURES)
-    return outliers.with_outlier_flags(values, INDICATORS)
+    return unpivot_measures(complete_cases(panel, ids), ids, CONTROLLED_MEASURES)
 
 
-def iqr_sigma_flags(panel: DataFrame) -> DataFrame:
-    """Every dated, named value, flagged by the quartile fences and by three sigmas of its indicator."""
-    return _flagged_values(panel).select("indicator", "country_name", "year", "value", "outlier_iqr", "outlier_3sigma")
+def outlier_limits(panel: DataFrame) -> DataFrame:
+    """Each indicator's quartile fences, mean and deviation, over its dated and named values."""
+    return outliers.outlier_limits(_dated_values(panel), INDICATORS)
 
 
-def outlier_rates(panel: DataFrame) -> DataFrame:
+def iqr_sigma_flags(panel: DataFrame, limits: DataFrame) -> DataFrame:
+    """Every dated, named value, flagged by the fences and by three sigmas of ``outlier_limits``."""
+    flagged = outliers.with_outlier_flags(_dated_values(panel), INDICATORS, limits)
+    return flagged.select("indicator", "country_name", "year", "value", "outlier_iqr", "outlier_3sigma")
+
+
+def outlier_rates(panel: DataFrame, limits: DataFrame) -> DataFrame:
     """Per indicator: its fences and how many values each rule of ``iqr_sigma_flags`` finds."""
-    flagged = _flagged_values(panel)
-    countries = INDICATORS.totals(flagged, country_count=F.count_distinct("country_name"))
+    values = _dated_values(panel)
+    flagged = outliers.with_outlier_flags(values, INDICATORS, limits)
+    countries = INDICATORS.totals(values, country_count=F.count_distinct("country_name"))
     return INDICATORS.attach(outliers.outlier_rates(flagged, INDICATORS), countries).select(
         *("indicator", "n", "country_count", "q1", "q3", "lower_fence", "upper_fence"),
         *("iqr_outliers", "sigma_outliers", "iqr_outlier_pct"),

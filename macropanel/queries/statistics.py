@@ -48,7 +48,8 @@ def coefficient_of_variation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_sigma_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value flagged by the exact quartile fences and by three standard deviations."""
-    return distributions.iqr_sigma_flags(Tables(spark, data_dir).panel)
+    panel = Tables(spark, data_dir).panel
+    return distributions.iqr_sigma_flags(panel, distributions.outlier_limits(panel))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

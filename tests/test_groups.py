@@ -91,7 +91,7 @@ def test_bracketed_quantiles_are_exact(spark, monkeypatch, size, passes):
     levels = {"least": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "greatest": 1.0}
     expected = np.quantile(column(rows, "value"), list(levels.values()))
     with_nulls = rows.unionByName(spark.range(size // 5).selectExpr("double(NULL) AS value"))
-    assert_rows(ALL_ROWS.quantiles(with_nulls, "value", **levels), [tuple(expected.tolist())], 1e-13)
+    assert_rows(ALL_ROWS.quantiles(with_nulls, "value", levels), [tuple(expected.tolist())], 1e-13)
 
 
 def test_narrowing_keeps_the_quantile_and_drops_most_values(spark):

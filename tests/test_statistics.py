@@ -53,14 +53,14 @@ def assert_near_rank(value, ordered, level):
 
 def test_describe_needs_enough_different_values(spark):
     values = keyed(spark, skewed=[1, 2, 3, 4, 5, 6, 7, 40], one=[5], three=[1, 2, 4], flat=[0.1] * 7)
-    found = moments.describe(values, KEYED).select("key", "mean", "median", "sd", "skewness", "kurtosis")
+    found = moments.describe(values, LargeGroups(["key"]))
     expected = [
         ("skewed", 8.5, 4.5, 12.884099, 2.693149, 7.430570),
         ("one", 5.0, 5.0, None, None, None),
         ("three", 7 / 3, 2.0, 1.527525, 0.935220, None),
         ("flat", 0.1, 0.1, 0.0, None, None),
     ]
-    assert_rows(found, expected, 1e-6)
+    assert_rows(found.select("key", "mean", "median", "sd", "skewness", "kurtosis"), expected, 1e-6)
 
 
 def test_histogram_edges(spark):
