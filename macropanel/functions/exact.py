@@ -5,7 +5,7 @@ side of the tie. Published figures must not change with the partitioning, so the
 whole hundredths, and a double is read as the shortest decimal that it stands for.
 
 The panel is loaded with at most two decimals, and everything here except ``mean_half_even``, which does
-that loading, relies on it. A figure, and the sum behind a rounded mean, must stay below 1e24.
+that loading, relies on it.
 """
 
 from pyspark.sql import Column, WindowSpec
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from macropanel.functions import ColumnOrName, as_column
 
+# Larger sums do not fit the decimals. They are taken in floating point, so that one absurd figure fails no job.
+_LARGEST_EXACT_SUM = 9e23
+
 
 def hundredths(figure: ColumnOrName) -> Column:
     """A figure as a whole number of hundredths, on which adding and subtracting doubles is exact."""
@@ -39,39 +42,47 @@ def _sum_of_hundredths(name: str) -> str:
     return (
         f"sum(IF(abs(`{name}`) < 3e13,"
         f" CAST(CAST(rint(`{name}` * 100D) AS BIGINT) AS DECIMAL(26)),"
-        f" CAST(CAST(`{name}` AS DECIMAL(26, 2)) * 100 AS DECIMAL(26))))"
+        f" CAST(try_cast(`{name}` AS DECIMAL(26, 2)) * 100 AS DECIMAL(26))))"
     )
 
 
 def _mean(name: str) -> str:
     # The sum is made narrow enough for Spark to keep 14 decimals in the quotient.
-    return f"CAST({_sum_of_hundredths(name)} * 0.01 AS DECIMAL(26, 2)) / count(`{name}`)"
+    return f"try_cast({_sum_of_hundredths(name)} * 0.01 AS DECIMAL(26, 2)) / count(`{name}`)"
+
+
+def _unless_absurd(name: str, result: str, is_mean: bool) -> Column:
+    floating = f"sum(double(`{name}`))"
+    fallback = f"{floating} / count(`{name}`)" if is_mean else floating
+    return F.expr(f"IF(abs({floating}) < {_LARGEST_EXACT_SUM}, double({result}), {fallback})")
 
 
 def total(name: str, places: int = 2) -> Column:
     """Aggregate: the sum of a column, rounded with halves away from zero."""
-    return F.expr(f"double(round({_sum_of_hundredths(name)} * 0.01, {places}))")
+    return _unless_absurd(name, f"round({_sum_of_hundredths(name)} * 0.01, {places})", is_mean=False)
 
 
 def decimal_mean(name: str) -> Column:
-    """Aggregate: the mean of a column as a decimal, for arithmetic that is rounded later."""
+    """Aggregate: the mean of a column as a decimal, for arithmetic that is rounded later; null if too large."""
     return F.expr(_mean(name))
 
 
 def mean(name: str, places: int = 2) -> Column:
     """Aggregate: the mean of a column, rounded with halves away from zero."""
-    return F.expr(f"double(round({_mean(name)}, {places}))")
+    return _unless_absurd(name, f"round({_mean(name)}, {places})", is_mean=True)
 
 
 def unrounded_mean(name: str) -> Column:
     """Aggregate: the mean of a column from its exact sum, so that equal means are equal doubles."""
-    return F.expr(f"double({_sum_of_hundredths(name)}) / (count(`{name}`) * 100)")
+    return _unless_absurd(name, f"double({_sum_of_hundredths(name)}) / (count(`{name}`) * 100)", is_mean=True)
 
 
 def window_mean(name: str, frame: WindowSpec, places: int = 2) -> Column:
     """``mean`` over a window frame."""
-    amount = F.expr(_sum_of_hundredths(name)).over(frame).cast("decimal(26,0)")
-    return F.round(amount / (F.count(name).over(frame) * 100), places).cast("double")
+    floating, count = F.sum(name).over(frame), F.count(name).over(frame)
+    amount = F.expr(_sum_of_hundredths(name)).over(frame).try_cast("decimal(26,0)")
+    result = F.round(amount / (count * 100), places).cast("double")
+    return F.when(F.abs(floating) < _LARGEST_EXACT_SUM, result).otherwise(floating / count)
 
 
 def mean_half_even(name: str) -> Column:

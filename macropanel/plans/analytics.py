@@ -49,7 +49,7 @@ def stage_panel(panel: DataFrame, countries: DataFrame | None = None, years: Yea
         {
             "country": F.initcap("country"),
             **{name: F.round(name, 2) for name in FIGURES},
-            "population": F.round("population").cast("long"),
+            "population": F.round("population").try_cast("long"),
         }
     )
 

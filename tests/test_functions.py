@@ -61,7 +61,10 @@ def test_half_even_mean_equals_fraction_arithmetic(spark, groups):
     assert aggregate(spark, groups, exact.mean_half_even("x")) == expected
 
 
-def test_half_even_mean_survives_absurd_figures(spark):
+def test_aggregates_survive_absurd_figures(spark):
+    expressions = [exact.total("x"), exact.mean("x"), exact.unrounded_mean("x")]
+    found = aggregate(spark, [[1e300, 3e300], [8e23, 8e23], [1e30, -1e30, 0.75]], *expressions)
+    assert found == [(4e300, 2e300, 2e300), (16e23, 8e23, 8e23), (0.75, 0.25, 0.25)]
     groups = [[1e300, 3e300], [1e-300], [1e16, 0.0]]
     assert aggregate(spark, groups, exact.mean_half_even("x")) == [(2e300,), (0.0,), (5e15,)]
 
