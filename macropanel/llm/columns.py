@@ -114,9 +114,10 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     """Add the columns of ``results``, which has one row per ``key``; they are null for rows that it lacks.
 
-    Nothing that follows depends on the join's partitioning, so Spark is free to split a hot key.
+    The results grow with the corpus and their compressed size understates them many times over, so they are never
+    broadcast. Nothing that follows depends on the join's partitioning, so Spark is free to split a hot key.
     """
     name = spare_name(rows, "key")
     added = [column for column in results.columns if column != "key"]
     keyed = rows.withColumn(name, key).drop(*added)
-    return keyed.join(results.withColumnRenamed("key", name), name, "left").drop(name)
+    return keyed.join(results.withColumnRenamed("key", name).hint("merge"), name, "left").drop(name)

@@ -3,7 +3,8 @@
 Every window is hashed modulo three primes. Two residues are its fingerprint and the third picks its bucket, so
 the number of bits that must agree grows with the corpus and a window is wrongly matched about once in 10^13.
 Windows cross the shuffle in compressed blocks, one row per block and bucket, at about ten bytes each. A block
-sends only its first copy of a window to be counted, which keeps frequent passages from filling a bucket.
+sends only its first copy of a window to be counted, which keeps frequent passages from filling a bucket. The
+repeats then travel the same way to a bucket chosen by their document, where they merge into intervals.
 """
 
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from macropanel.sizes import task_count
 _PRIMES = (4_294_967_291, 4_294_967_279, 4_294_967_231)
 _BASES = (2_654_435_761, 2_246_822_519, 3_266_489_917)
 
+_BLOCKS = "bucket int, windows binary"
 _WINDOW = np.dtype(
     [("fingerprint", "u8"), ("doc", "i8"), ("variant", "i8"), ("start", "i4"), ("bucket", "i4"), ("is_repeat", "?")]
 )
@@ -95,31 +97,50 @@ def _block_windows(block: pa.RecordBatch, hasher: RollingHash, window: int, buck
     return windows
 
 
-def _deal_windows(
+def _settle(windows: np.ndarray, buckets: int) -> None:
+    """Mark the later copies as repeats, and address them to the bucket that gathers their document."""
+    settled = _later_copies(windows)
+    windows["is_repeat"][settled], windows["fingerprint"][settled] = True, 0
+    identity = (windows["doc"][settled] ^ windows["variant"][settled]) * _BASES[0]
+    windows["bucket"][settled] = identity % _PRIMES[0] % buckets
+
+
+def _deal(windows: np.ndarray, buckets: int) -> pa.RecordBatch:
+    route = windows["bucket"].astype(np.min_scalar_type(buckets))
+    order = np.argsort(route, kind="stable")
+    parts = np.split(windows.take(order), np.flatnonzero(np.diff(route[order])) + 1) if len(windows) else []
+    addresses = pa.array([part["bucket"][0] for part in parts], pa.int32())
+    return pa.record_batch({"bucket": addresses, "windows": pa.array(map(_pack, parts), pa.binary())})
+
+
+def _gather(blocks: pa.Table) -> np.ndarray:
+    return np.concatenate([_unpack(packed.as_py()) for packed in blocks["windows"]])
+
+
+def _hash_texts(
     batches: Iterator[pa.RecordBatch], window: int, buckets: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     hasher = RollingHash(window)
     for block in slices(batches, block_bytes):
         windows = _block_windows(block, hasher, window, buckets)
-        if not len(windows):
-            continue
-        settled = _later_copies(windows)
-        windows["is_repeat"][settled], windows["fingerprint"][settled] = True, 0
-        identity = (windows["doc"][settled] ^ windows["variant"][settled]) * _BASES[0]
-        windows["bucket"][settled] = identity % _PRIMES[0] % buckets
-        route = windows["bucket"].astype(np.min_scalar_type(buckets))
-        order = np.argsort(route, kind="stable")
-        parts = np.split(windows.take(order), np.flatnonzero(np.diff(route[order])) + 1)
-        addresses = pa.array([part["bucket"][0] for part in parts], pa.int32())
-        yield pa.record_batch({"bucket": addresses, "windows": [_pack(part) for part in parts]})
-
-
-def _repeats_in_bucket(blocks: pa.Table) -> pa.Table:
-    windows = np.concatenate([_unpack(packed.as_py()) for packed in blocks["windows"]])
-    windows["is_repeat"][_later_copies(windows)] = True
-    repeats = windows[windows["is_repeat"]]
-    places = pa.table({field: repeats[field] for field in ("doc", "variant", "start")})
-    return places.group_by(["doc", "variant"], use_threads=False).aggregate([("start", "distinct")])
+        _settle(windows, buckets)
+        yield _deal(windows, buckets)
+
+
+def _repeats(blocks: pa.Table, buckets: int) -> pa.Table:
+    windows = _gather(blocks)
+    _settle(windows, buckets)
+    return pa.table(_deal(windows[windows["is_repeat"]], buckets))
+
+
+def _intervals(blocks: pa.Table, window: int) -> pa.Table:
+    """Merge each document's repeated windows wherever they overlap or touch."""
+    repeats = _gather(blocks)
+    order = np.lexsort([repeats[field] for field in ("start", "variant", "doc")])
+    doc, variant, start = (repeats[field][order] for field in ("doc", "variant", "start"))
+    is_gap = (np.diff(doc) != 0) | (np.diff(variant) != 0) | (np.diff(start) > window)
+    first, last = np.r_[True, is_gap], np.r_[is_gap, True]
+    return pa.table({"doc": doc[first], "variant": variant[first], "start": start[first], "end": start[last] + window})
 
 
 def _place(doc: Column, variant: Column) -> Column:
@@ -149,18 +170,17 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20, bucket_bytes: int
     place = _place(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), variant)
 
     texts = docs.select(place["doc"].alias("doc"), place["variant"].alias("variant"), text.cast("binary").alias("text"))
-    deal = partial(_deal_windows, window=window, buckets=buckets, block_bytes=bucket_bytes)
-    repeats = (
-        texts.mapInArrow(deal, "bucket int, windows binary")
+    intervals = (
+        texts.mapInArrow(partial(_hash_texts, window=window, buckets=buckets, block_bytes=bucket_bytes), _BLOCKS)
+        .groupBy("bucket")
+        .applyInArrow(lambda blocks: _repeats(blocks, buckets), _BLOCKS)
         .groupBy("bucket")
-        .applyInArrow(_repeats_in_bucket, "doc long, variant long, start_distinct array<int>")
-        .groupBy("doc", "variant")
-        .agg(F.flatten(F.collect_list("start_distinct")).alias("starts"))
+        .applyInArrow(lambda blocks: _intervals(blocks, window), "doc long, variant long, start int, end int")
+        .groupBy(_place(F.col("doc"), F.col("variant")).alias("key"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     )
-    intervals = columns.merge_spans(F.col("starts"), F.transform("starts", lambda start: start + window))
     with Workspace(docs.sparkSession) as workspace:
-        key = _place(F.col("doc"), F.col("variant"))
-        removals = workspace.keep(repeats.select(key.alias("key"), intervals.alias("removed")))
+        removals = workspace.keep(intervals)
 
     def remaining(spaced: Column) -> Column:
         return F.array_join(F.flatten(columns.between_spans(found, F.size(spaced), partial(F.slice, spaced))), "")
