@@ -6,15 +6,19 @@ whole hundredths, and a double is read as the shortest decimal that it stands fo
 
 The panel is loaded with at most two decimals, and everything here except ``mean_half_even``, which does
 that loading, relies on it.
+
+Every sum is taken in two limbs, so that no figure overflows it or is left out: whole multiples of 1e24, and
+the rest. Both are exact for figures below 1e36. Of a larger one, the upper limb holds what a double can.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from macropanel.functions import ColumnOrName, as_column
 
-# Larger sums do not fit the decimals. They are taken in floating point, so that one absurd figure fails no job.
-_LARGEST_EXACT_SUM = 9e23
+_LIMB = 10**24
 
 
 def hundredths(figure: ColumnOrName) -> Column:
@@ -37,65 +41,95 @@ def rounded(result: ColumnOrName, places: int) -> Column:
     return F.rint(as_column(result) * (10.0**places * (1 + 2**-51))) / 10**places + 0.0
 
 
-def _sum_of_hundredths(name: str) -> str:
-    # Below 3e13 scaling a double is exact, and several times cheaper than casting it to a decimal.
-    return (
-        f"sum(IF(abs(`{name}`) < 3e13,"
-        f" CAST(CAST(rint(`{name}` * 100D) AS BIGINT) AS DECIMAL(26)),"
-        f" CAST(try_cast(`{name}` AS DECIMAL(26, 2)) * 100 AS DECIMAL(26))))"
-    )
+def _as_decimal(name: str) -> str:
+    """A large figure as a decimal, or null from 1e36 on. Java 17 would print 8e23 as 7.999999999999999e23."""
+    short = f"format_string('%.14e', double(`{name}`))"
+    return f"try_cast(IF(double({short}) = `{name}`, {short}, string(`{name}`)) AS DECIMAL(38, 2))"
 
 
-def _mean(name: str) -> str:
-    # The sum is made narrow enough for Spark to keep 14 decimals in the quotient.
-    return f"try_cast({_sum_of_hundredths(name)} * 0.01 AS DECIMAL(26, 2)) / count(`{name}`)"
+def _upper_limb(name: str) -> str:
+    return f"sum(IF(abs(`{name}`) >= {_LIMB}D, coalesce({_as_decimal(name)} div {_LIMB}, `{name}` / {_LIMB}D), 0D))"
 
 
-def _unless_absurd(name: str, result: str, is_mean: bool) -> Column:
-    floating = f"sum(double(`{name}`))"
-    fallback = f"{floating} / count(`{name}`)" if is_mean else floating
-    return F.expr(f"IF(abs({floating}) < {_LARGEST_EXACT_SUM}, double({result}), {fallback})")
+def _below_limb(name: str) -> str:
+    return f"IF(abs(`{name}`) >= 1e36, 0, CAST({_as_decimal(name)} % {_LIMB} AS DECIMAL(26, 2)))"
 
 
-def total(name: str, places: int = 2) -> Column:
-    """Aggregate: the sum of a column, rounded with halves away from zero."""
-    return _unless_absurd(name, f"round({_sum_of_hundredths(name)} * 0.01, {places})", is_mean=False)
+def _joined(upper: Column, lower: Column, limb: int) -> tuple[Column, Column]:
+    """The sum of two limbs as a whole decimal, which is null beyond 37 digits, and as a double, which never is."""
+    whole = (upper.try_cast(f"decimal({38 - len(str(limb))})") * F.expr(str(limb)) + lower).cast("decimal(38)")
+    return whole, F.coalesce(whole.cast("double"), upper * float(limb) + lower)
+
+
+def _sum_of_hundredths(name: str, over: Callable[[str], Column] = F.expr) -> tuple[Column, Column]:
+    # Below 3e13 scaling a double is exact, and several times cheaper than casting it to a decimal.
+    small = f"CAST(CAST(rint(`{name}` * 100D) AS BIGINT) AS DECIMAL(26))"
+    lower = f"sum(IF(abs(`{name}`) >= 3e13, CAST({_below_limb(name)} * 100 AS DECIMAL(26)), {small}))"
+    return _joined(over(_upper_limb(name)), over(lower), 100 * _LIMB)
+
 
+def _rounded_quotient(amount: tuple[Column, Column], count: Column, places: int) -> Column:
+    """Hundredths over a count, with halves away from zero. The remainder alone decides the rounding.
 
-def decimal_mean(name: str) -> Column:
-    """Aggregate: the mean of a column as a decimal, for arithmetic that is rounded later; null if too large."""
-    return F.expr(_mean(name))
+    A quotient of more than 30 digits fits no decimal, and rounding could not change the double that it becomes.
+    """
+    whole, approximate = amount
+    step = count.cast("decimal(15)") * F.expr(f"{10 ** (2 - places)}BD")
+    remainder = whole % step
+    steps = F.try_divide(whole - remainder, step).try_cast("decimal(32)") + F.round(remainder / step)
+    return F.coalesce((steps * F.expr(f"1e-{places}BD")).cast("double"), approximate / (count * 100))
+
+
+def total(name: str, places: int = 2) -> Column:
+    """Aggregate: the sum of a column, rounded with halves away from zero."""
+    whole, approximate = _sum_of_hundredths(name)
+    units = whole.try_cast("decimal(35)") * F.expr("0.01")
+    return F.coalesce(F.round(units, places).cast("double"), approximate / 100)
 
 
 def mean(name: str, places: int = 2) -> Column:
     """Aggregate: the mean of a column, rounded with halves away from zero."""
-    return _unless_absurd(name, f"round({_mean(name)}, {places})", is_mean=True)
+    return _rounded_quotient(_sum_of_hundredths(name), F.nullif(F.count(f"`{name}`"), F.lit(0)), places)
 
 
 def unrounded_mean(name: str) -> Column:
     """Aggregate: the mean of a column from its exact sum, so that equal means are equal doubles."""
-    return _unless_absurd(name, f"double({_sum_of_hundredths(name)}) / (count(`{name}`) * 100)", is_mean=True)
+    (whole, approximate), step = _sum_of_hundredths(name), F.expr(f"nullif(count(`{name}`), 0) * 100")
+    # A double cannot hold a sum from 2^53 on, so there the mean's whole part is taken out before converting.
+    in_parts = F.try_divide(whole - whole % step, step).cast("double") + (whole % step).cast("double") / step
+    return F.coalesce(F.when(F.abs(approximate) >= 2**53, in_parts), approximate / step)
+
+
+def difference_of_means(minuend: str, subtrahend: str, places: int = 2) -> Column:
+    """Aggregate: one column's unrounded mean less another's, rounded with halves away from zero."""
+
+    def decimal_mean(name: str) -> Column:
+        # The sum is made narrow enough for Spark to keep 14 decimals in the quotient.
+        return (_sum_of_hundredths(name)[0].try_cast("decimal(26)") * F.expr("0.01")) / F.count(f"`{name}`")
+
+    in_decimals = F.round(decimal_mean(minuend) - decimal_mean(subtrahend), places).cast("double")
+    return F.coalesce(in_decimals, F.round(unrounded_mean(minuend) - unrounded_mean(subtrahend), places))
 
 
 def window_mean(name: str, frame: WindowSpec, places: int = 2) -> Column:
     """``mean`` over a window frame."""
-    floating, count = F.sum(name).over(frame), F.count(name).over(frame)
-    amount = F.expr(_sum_of_hundredths(name)).over(frame).try_cast("decimal(26,0)")
-    result = F.round(amount / (count * 100), places).cast("double")
-    return F.when(F.abs(floating) < _LARGEST_EXACT_SUM, result).otherwise(floating / count)
+    amount = _sum_of_hundredths(name, lambda aggregate: F.expr(aggregate).over(frame))
+    return _rounded_quotient(amount, F.nullif(F.count(name).over(frame), F.lit(0)), places)
 
 
 def mean_half_even(name: str) -> Column:
     """Aggregate: the mean of raw figures, rounded to two places with halves to even.
 
-    Raw figures have up to 20 decimals and their sum up to 28 whole digits, too many for one decimal, so
-    whole parts and fractions are summed apart. They are put together again once a whole number near the
-    mean has been taken out of each figure. A group holding a figure of 1e16 or more, where doubles have no
-    decimals left, gets the floating-point mean.
+    Raw figures have up to 20 decimals, so their fractions are summed as a third limb. They only matter to the
+    remainder that is left when the whole parts are divided by the count.
     """
-    figure, count = f"try_cast(`{name}` AS DECIMAL(36, 20))", f"CAST(count(`{name}`) AS DECIMAL(13))"
-    whole = f"CAST(CAST({figure} AS BIGINT) AS DECIMAL(16))"
-    wholes, fractions = f"sum(CAST({whole} AS DECIMAL(18)))", f"sum({figure} - {whole})"
-    base = f"CAST(CAST(double({wholes}) / {count} AS BIGINT) AS DECIMAL(17))"
-    rest = f"(CAST({wholes} - {base} * {count} AS DECIMAL(13)) + CAST({fractions} AS DECIMAL(33, 20)))"
-    return F.expr(f"IF(max(abs(`{name}`)) < 1e16, double({base} + bround({rest} / {count}, 2)), avg(`{name}`))")
+    # A double this large has no fraction, and the whole part of a smaller one fits a long.
+    is_whole, truncated = f"abs(`{name}`) >= 9e15", f"CAST(CAST(`{name}` AS BIGINT) AS DECIMAL(16))"
+    wholes = F.expr(f"sum(IF({is_whole}, CAST({_below_limb(name)} AS DECIMAL(24)), {truncated}))")
+    fractions = F.expr(f"sum(IF({is_whole}, 0, CAST(`{name}` AS DECIMAL(36, 20)) - {truncated}))")
+    whole, approximate = _joined(F.expr(_upper_limb(name)), wholes, _LIMB)
+    count = F.expr(f"CAST(nullif(count(`{name}`), 0) AS DECIMAL(13))")
+    remainder = whole % count
+    rest = F.bround((remainder + fractions.cast("decimal(33, 20)")) / count, 2)
+    exact = F.try_divide(whole - remainder, count).try_cast("decimal(32)") + rest
+    return F.coalesce(exact.cast("double"), approximate / count)

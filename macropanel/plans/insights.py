@@ -100,7 +100,7 @@ def cohort_improvement(
     """Each cohort country's mean score in two periods, and the gain between the unrounded means."""
     periods = {"early": early, "late": late}
     scores = {name: F.when(F.col("year").between(*years), F.col(SCORE)) for name, years in periods.items()}
-    gain = F.round(exact.decimal_mean("late") - exact.decimal_mean("early"), 1).cast("double")
+    gain = exact.difference_of_means("late", "early", 1)
     return (
         flagged.where("is_latam")
         .withColumns(scores)
@@ -114,8 +114,8 @@ def cohort_improvement(
 
 def tier_tradeoffs(standing: DataFrame) -> DataFrame:
     """Per tier, the means of its countries' averages and whether it keeps both rates low."""
-    stable_prices = exact.decimal_mean("avg_inflation_pct") < MANDATE_INFLATION
-    full_employment = exact.decimal_mean("avg_unemployment_pct") < MANDATE_UNEMPLOYMENT
+    stable_prices = exact.unrounded_mean("avg_inflation_pct") < MANDATE_INFLATION
+    full_employment = exact.unrounded_mean("avg_unemployment_pct") < MANDATE_UNEMPLOYMENT
     return standing.groupBy("performance_tier").agg(
         F.count("*").alias("countries_in_tier"),
         exact.mean("avg_inflation_pct").alias("tier_avg_inflation"),
