@@ -42,3 +42,17 @@ def trend_arrow(change_pct: ColumnOrName) -> Column:
     """'▲ 4.2%' for a rise, '▼ 4.2%' for anything else."""
     change = as_column(change_pct)
     return _text(F.when(change > 0, "▲ ").otherwise("▼ "), _one_decimal(F.abs(change)), "%")
+
+
+def capitalised(name: ColumnOrName) -> Column:
+    """Each space-separated word with its first character in upper case and the others in lower case.
+
+    ``initcap`` gives title case, which is the same only for ASCII: it turns 'ǆ' into 'ǅ' rather than 'Ǆ'.
+    """
+
+    def capitalise(word: Column) -> Column:
+        first = F.left(word, F.lit(1))
+        return F.concat(F.upper(first), F.substr(F.lower(word), F.length(F.lower(first)) + 1))
+
+    by_word = F.array_join(F.transform(F.split(name, " "), capitalise), " ")
+    return F.when(F.octet_length(name) == F.length(name), F.initcap(name)).otherwise(by_word)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from macropanel.config import CODE, MEASURES, STUDY_YEARS, YearRange
 from macropanel.functions import exact, labels
+from macropanel.functions.formats import capitalised
 from macropanel.functions.scores import growth_pct, health_score_linear
 from macropanel.operators.groups import ALL_ROWS
 from macropanel.operators.joins import flag_members
@@ -47,7 +48,7 @@ def stage_panel(panel: DataFrame, countries: DataFrame | None = None, years: Yea
     in_study = conform_panel(panel, countries).where(F.col("gdp").isNotNull() & F.col("year").between(*years))
     return in_study.withColumns(
         {
-            "country": F.initcap("country"),
+            "country": capitalised("country"),
             **{name: F.round(name, 2) for name in FIGURES},
             "population": F.round("population").try_cast("long"),
         }
@@ -67,7 +68,7 @@ def with_health_score(staged: DataFrame) -> DataFrame:
 
 def with_cohort_flag(rows: Rows, countries: DataFrame) -> Rows:
     """Add ``is_latam``, by normalised name. It is null for a row without a name."""
-    names = cohort_members(countries).select(F.initcap("country_name").alias("country"))
+    names = cohort_members(countries).select(capitalised("country_name").alias("country"))
     if_named = F.when(F.isnotnull("country"), F.col("is_latam"))
     return flag_members(rows, names, "is_latam").transform(lambda flagged: flagged.withColumn("is_latam", if_named))
 

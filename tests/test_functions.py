@@ -2,6 +2,7 @@ import math
 import random
 from datetime import UTC, date, datetime
 from fractions import Fraction
+from itertools import permutations
 from statistics import NormalDist
 
 import pytest
@@ -69,6 +70,15 @@ def test_aggregates_survive_absurd_figures(spark):
     assert aggregate(spark, groups, exact.mean_half_even("x")) == [(2e300,), (0.0,), (5e15,)]
 
 
+def test_huge_figures_are_summed_exactly_in_any_order(spark):
+    cases = [(1.2e24, -8e23), (1e16, -1e16, 1.0), (3e35, 0.02, -3e35), (1e300, 2.0, -1e300), (1.5e24, -6e23, -9e23)]
+    groups = [order for case in cases for order in permutations(case)]
+    sums = [(sum(map(decimal, group)), len(group)) for group in groups]
+    assert aggregate(spark, groups, exact.total("x"), exact.mean("x"), exact.mean_half_even("x")) == [
+        (float(total), half_away(total / count, 2), float(round(total / count, 2))) for total, count in sums
+    ]
+
+
 def test_aggregates_of_nothing_are_null(spark):
     expressions = [exact.total("x"), exact.mean("x"), exact.unrounded_mean("x"), exact.mean_half_even("x")]
     assert aggregate(spark, [[None]], *expressions) == [(None,) * 4]
@@ -180,3 +190,22 @@ def test_t_critical_value_leaves_five_percent_outside(spark):
     *found, huge, none = evaluate(spark, critical, [*degrees, 10**12, 0], "df bigint")
     assert [t_two_sided(t, df) for t, df in zip(found, degrees)] == pytest.approx([0.05] * len(degrees), rel=1e-9)
     assert (huge, none) == (pytest.approx(1.959963984540054), None)
+
+
+def test_one_t_method_holds_from_one_to_a_trillion_degrees(spark):
+    def expected(t, df):
+        if df <= 1000:
+            return t_two_sided(t, df)
+        # The normal tail with the first two terms of its expansion in 1 / df.
+        terms = (t**3 + t) / (4 * df) + (3 * t**7 - 7 * t**5 - 5 * t**3 - 3 * t) / (96 * df**2)
+        return math.erfc(t / math.sqrt(2)) + 2 * NormalDist().pdf(t) * terms
+
+    degrees = (1, 2, 7, 1000, 10**6, 10**7 - 1, 10**7 + 1, 10**9, 10**12)
+    cases = [*((t, df) for t in (0.0, 0.01, 1.0, 2.5, 6.0) for df in degrees), (1e9, 1), (300.0, 4)]
+    found = evaluate(spark, distributions.t_two_sided(F.col("t"), F.col("df")), cases, "t double, df bigint")
+    assert found == pytest.approx([expected(*case) for case in cases], rel=1e-10, abs=0)
+
+
+def test_names_are_capitalised_in_upper_case_not_title_case(spark):
+    cases = {"ǆa ǅA": "Ǆa Ǆa", "côte d'IVOIRE": "Côte D'ivoire", " a  bC-d": " A  Bc-d", "ΟΔΟΣ  ΩΣ": "Οδος  Ως"}
+    assert_gives(spark, formats.capitalised("name"), cases | {"": "", None: None}, "name string")
