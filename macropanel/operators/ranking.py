@@ -42,7 +42,8 @@ def _isolating_splits(cuts: Sequence[float]) -> list[float]:
 def _plan_ranges(keyed: DataFrame, within: Sequence[str], sort_keys: Sequence[str]) -> dict[str, list[float]]:
     """Splits into ranges of similar size, for each sort key that has too many different values to broadcast.
 
-    The cuts are approximate quantiles. A value that many rows share is bound to be one of them.
+    The keys are broadcast together, so each has an equal share of the limit. The cuts are approximate quantiles.
+    A value that many rows share is bound to be one of them.
     """
     ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(keyed), _MAX_RANGES)
     levels = ", ".join(f"{index / ranges}D" for index in range(1, ranges))
@@ -54,7 +55,7 @@ def _plan_ranges(keyed: DataFrame, within: Sequence[str], sort_keys: Sequence[st
         for key in sort_keys
     ]
     row_count, *found = for_sketching(keyed).agg(F.count("*"), *sketches).first()
-    few = min(broadcast_limit(keyed) / _BYTES_PER_OFFSET, row_count / 2)
+    few = min(broadcast_limit(keyed) / _BYTES_PER_OFFSET / len(sort_keys), row_count / 2)
     stride = min(ranges // 2, math.ceil(ranges * _MIN_RANGE_ROWS / max(row_count, 1)))
     return {
         key: _isolating_splits((sketch.cuts or [])[stride - 1 :: stride])

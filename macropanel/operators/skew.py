@@ -13,16 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.operators.groups import Groups, LargeGroups, SmallGroups
-from macropanel.sizes import fits_broadcast, input_bytes, shuffle_partitions, task_count
+from macropanel.sizes import fits_broadcast, shuffle_partitions, task_count
+from macropanel.sources.scratch import pin
 
 LARGE_GROUP_SETTING = "spark.macropanel.largeGroupRows"
 DEFAULT_LARGE_GROUP_ROWS = 20_000
 
-# Bounds what is broadcast for oversized groups. One outside the largest this many has under 0.01% of the rows.
-MAX_LARGE_GROUPS = 10_000
-
-_BYTES_PER_ROW = 100
+# A group is oversized if it fills a quarter of an average partition, which also bounds how many there can be.
+_LARGE_GROUPS_PER_PARTITION = 4
 _PROBES_PER_LARGE_GROUP = 50
+_STREAM_SALTS = 16
 
 Step = Callable[[DataFrame], DataFrame]
 GroupStep = Callable[[DataFrame, Groups], DataFrame]
@@ -47,21 +47,20 @@ Rows = TypeVar("Rows", DataFrame, SplitRows)
 
 
 def _large_group_filter(rows: DataFrame, keys: Sequence[str], min_rows: int) -> Column | None:
-    if input_bytes(rows) < min_rows * _BYTES_PER_ROW:
-        return None
     probes, digest = min(min_rows, _PROBES_PER_LARGE_GROUP), F.xxhash64(*keys)
+    most_groups = _LARGE_GROUPS_PER_PARTITION * shuffle_partitions(rows)
     sizes = rows.select(digest.alias("digest")).sample(probes / min_rows, seed=0).rollup("digest").count()
-    largest = dict(sizes.where(F.col("count") >= probes).orderBy(F.desc("count")).take(MAX_LARGE_GROUPS + 1))
-    partition_size = largest.pop(None, 0) / shuffle_partitions(rows)
-    oversized = [group for group, size in largest.items() if size >= partition_size / 4]
+    largest = dict(sizes.where(F.col("count") >= probes).orderBy(F.desc("count")).take(most_groups + 1))
+    sampled = largest.pop(None, 0)
+    oversized = [group for group, size in largest.items() if size * most_groups >= sampled]
     return digest.isin(oversized) if oversized else None
 
 
 def split_by_size(rows: DataFrame | SplitRows, keys: Sequence[str], min_rows: int | None = None) -> SplitRows:
     """Set apart the groups that have ``min_rows`` and would fill a quarter of an average shuffle partition.
 
-    Sizes are estimated from a thin sample of the key columns, unless the whole input is no bigger than one
-    such group. The estimate only picks a group's plan, so an error can cost time but never changes a result.
+    Sizes are estimated from a thin sample of the key columns. The estimate only picks a group's plan, so an
+    error can cost time but never changes a result.
     """
     if isinstance(rows, SplitRows):
         if list(rows.keys) != list(keys):
@@ -81,6 +80,14 @@ def merged(rows: DataFrame | SplitRows) -> DataFrame:
     return rows.small if rows.large is None else rows.small.unionByName(rows.large)
 
 
+def pin_split(rows: SplitRows) -> SplitRows:
+    """``pin`` for split rows: computed once, and split again without another sample."""
+    stored = pin(merged(rows))
+    if rows.is_large is None:
+        return replace(rows, small=stored)
+    return replace(rows, small=stored.where(~rows.is_large), large=stored.where(rows.is_large))
+
+
 def by_group_size(rows: Rows, keys: Sequence[str], small: Step, large: Step) -> Rows:
     """``small`` of the ordinary groups, together with ``large`` of the oversized ones."""
     done = split_by_size(rows, keys).transform(small, for_large=large)
@@ -112,11 +119,16 @@ def lookup(rows: Rows, table: DataFrame, keys: Sequence[str], how: str = "left")
     """Join rows to a table that has one row per key. ``how`` is 'inner' or one of the left joins.
 
     A table that passes the size check is broadcast. Beyond it the join is shuffled, except for the oversized
-    groups: their rows stay where they are, and their few matches come to them.
+    groups: their rows stay where they are, and their few matches come to them. A stream cannot be sampled, so
+    all its keys are salted instead.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.transform(lambda part: part.join(F.broadcast(table), keys, how))
+    if isinstance(rows, DataFrame) and rows.isStreaming:
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_STREAM_SALTS)))
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
+        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
     split = split_by_size(rows, keys)
     joined = split.transform(
         lambda part: part.join(table, keys, how),

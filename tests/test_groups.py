@@ -202,3 +202,8 @@ def test_previous_year_max_does_not_look_past_a_year_without_values(spark):
     rows = frame(spark, [(1, 1, 5), (1, 1, 8), (1, 4, None), (1, 5, 2), (1, 6, 3)], "key int, year int, x double")
     found = with_previous_year_max(rows, ["key"], "x", "before").orderBy("year")
     assert column(found, "before") == [None, None, 8, None, 2]
+
+
+def test_copies_that_compress_to_nothing_are_still_split(spark, tmp_path):
+    spark.range(20_000_000, numPartitions=4).select(F.lit("CO").alias("key")).write.parquet(str(tmp_path / "copies"))
+    assert split_by_size(spark.read.parquet(str(tmp_path / "copies")), ["key"]).large is not None
