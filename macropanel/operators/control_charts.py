@@ -4,12 +4,10 @@ Every chart starts from ``centre_series`` and works the same on a country's two
 that spans the cluster. Numbers within ``tolerance`` of each other count as equal, and no flag is null.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from macropanel.operators.groups import AS_NUMBERED, GROUP_SIZE, POSITION, Groups, Order, in_overlapping_blocks
+from macropanel.operators.groups import AS_NUMBERED, GROUP_SIZE, POSITION, Groups, Order
 from macropanel.operators.moments import sigma_bands, with_moments
 
 # Shewhart's constants for ranges of two points: mean range over sigma, and upper limit over mean range.
@@ -23,9 +21,6 @@ TREND_RUN = 6
 EWMA_WEIGHT = 0.2
 LIMIT_SIGMAS = 3
 
-# A point whose weight has decayed to this no longer reaches the last bit of a double.
-_NEGLIGIBLE_WEIGHT = 1e-40
-
 
 def _exceeds(a: str, b: str, tolerance: float) -> Column:
     return F.expr(f"coalesce({a} - {b} > {tolerance}D, false)")
@@ -94,25 +89,18 @@ def with_ewma_chart(
 ) -> DataFrame:
     """Add the exponentially weighted average, its widening limits and flag, and a pair of constant limits.
 
-    The average starts at the centre, so the first value is skipped. The recurrence is a running sum of
-    deviations scaled up by ``(1 - weight) ** -t``. That factor would overflow on a long series, so the sum
-    restarts in blocks, each led in by enough earlier points to make the restart invisible in a double.
+    The average starts at the centre, so the first value is skipped, and then runs through the whole series.
     """
     if not 0 < weight < 1:
         raise ValueError(f"weight must lie strictly between 0 and 1, not {weight}")
-    decay = 1 - weight
-    memory = math.ceil(math.log(_NEGLIGIBLE_WEIGHT, decay))
-    centre, position = F.col("centre"), F.col(POSITION)
-
-    def smooth(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        scale, deviation = F.col("_scale"), F.when(position > 1, F.col("value") - centre).otherwise(0.0)
-        scaled = rows.withColumn("_scale", F.pow(decay, -F.row_number().over(window)))
-        return scaled.withColumn("ewma", centre + F.sum(deviation * scale).over(window) / scale * weight)
-
-    smoothed = in_overlapping_blocks(series, groups.keys, smooth, before=memory, block_rows=4 * memory)
+    decay, centre, position = 1 - weight, F.col("centre"), F.col(POSITION)
+    terms = series.withColumn("ewma", F.when(position > 1, F.col("value") * weight).otherwise(centre))
+    # Rounding must not carry the average past the values, or a constant series would leave its limits.
+    within_values = F.least(F.greatest("ewma", "min_value"), "max_value")
+    smoothed = groups.decayed_sum(terms, "ewma", decay).withColumn("ewma", within_values)
     margin = F.col("sd") * LIMIT_SIGMAS * F.sqrt((1 - F.pow(decay, position * 2)) * (weight / (2 - weight)))
     fixed_margin = F.col("sd_pop") * LIMIT_SIGMAS
-    limited = smoothed.drop("_scale").withColumns(
+    limited = smoothed.withColumns(
         {
             "ewma_lcl": centre - margin,
             "ewma_ucl": centre + margin,

@@ -10,6 +10,7 @@ therefore written against ``Groups``, which has two implementations with the sam
 ``skew.per_group`` is for keys whose sizes are unknown, and sends each group down the path that suits it.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ GROUP_SIZE = "group_size"
 ORIGIN = "_origin"
 
 _BLOCK_ROWS = 2_000
+_SCAN_RADIX = 4
 
 Order = Sequence[ColumnOrName]
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
@@ -56,6 +58,10 @@ class Groups(ABC):
     def slide(self, rows: DataFrame, order: Order, step: WindowStep, before: int, after: int = 0) -> DataFrame:
         """Apply ``step(rows, window)``, which may look ``before`` rows back and ``after`` rows ahead."""
 
+    @abstractmethod
+    def decayed_sum(self, numbered: DataFrame, column: str, decay: float) -> DataFrame:
+        """Replace each value of a column by itself plus ``decay`` times the result at the ``POSITION`` before."""
+
 
 class SmallGroups(Groups):
     """Groups that each fit one task."""
@@ -79,6 +85,9 @@ class SmallGroups(Groups):
     def slide(self, rows: DataFrame, order: Order, step: WindowStep, before: int, after: int = 0) -> DataFrame:
         return step(rows, Window.partitionBy(*self.keys).orderBy(*order))
 
+    def decayed_sum(self, numbered: DataFrame, column: str, decay: float) -> DataFrame:
+        return _scan(numbered, Window.partitionBy(*self.keys).orderBy(POSITION), column, decay)
+
 
 @dataclass(frozen=True)
 class LargeGroups(Groups):
@@ -153,6 +162,30 @@ class LargeGroups(Groups):
         numbered = self.numbered(rows, order).drop(GROUP_SIZE)
         return in_overlapping_blocks(numbered, self.keys, step, before, after).drop(POSITION)
 
+    def decayed_sum(self, numbered: DataFrame, column: str, decay: float) -> DataFrame:
+        """Sum up each block, scan those sums, and start every block from the state that the one before ends in."""
+        block = F.struct(*self.keys, F.expr(f"{POSITION} div {_BLOCK_ROWS}").alias("_number"))
+        offset = F.col(POSITION) % _BLOCK_ROWS
+        blocks = numbered.withColumn("_block", block)
+        sums = blocks.groupBy("_block").agg(F.sum(F.col(column) * F.pow(decay, _BLOCK_ROWS - 1 - offset)).alias("_end"))
+        series = Window.partitionBy(*(F.col("_block")[key] for key in self.keys)).orderBy("_block._number")
+        ends = _scan(sums, series, "_end", decay**_BLOCK_ROWS)
+        carried = ends.select("_block", F.lag("_end", 1, 0.0).over(series).alias("_carried"))
+        seeded = F.col(column) + F.when(offset == 0, F.col("_carried") * decay).otherwise(0.0)
+        started = blocks.join(carried, "_block").withColumn(column, seeded)
+        scanned = _scan(started, Window.partitionBy("_block").orderBy(POSITION), column, decay, _BLOCK_ROWS)
+        return scanned.select(numbered.columns)
+
+
+def _scan(rows: DataFrame, series: WindowSpec, column: str, decay: float, length: float = math.inf) -> DataFrame:
+    """A prefix scan in widening strides, until they span the series or their weight is zero as a double."""
+    stride = 1
+    while stride < length and decay**stride > 0:
+        lags = range(stride, stride * _SCAN_RADIX, stride)
+        earlier = [F.lag(column, lag, 0.0).over(series) * decay**lag for lag in lags if lag < length]
+        rows, stride = rows.withColumn(column, sum(earlier, F.col(column))), stride * _SCAN_RADIX
+    return rows
+
 
 ALL_ROWS = LargeGroups()
 
@@ -168,12 +201,7 @@ def sort_rows(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def in_overlapping_blocks(
-    numbered: DataFrame,
-    keys: Sequence[str],
-    step: WindowStep,
-    before: int,
-    after: int = 0,
-    block_rows: int = _BLOCK_ROWS,
+    numbered: DataFrame, keys: Sequence[str], step: WindowStep, before: int, after: int = 0
 ) -> DataFrame:
     """Apply a window step to series that have a ``POSITION``, one block of rows at a time.
 
@@ -181,7 +209,7 @@ def in_overlapping_blocks(
     """
 
     def block_at(shift: int) -> Column:
-        return F.expr(f"greatest({POSITION} + {shift}, 0) div {block_rows}")
+        return F.expr(f"greatest({POSITION} + {shift}, 0) div {_BLOCK_ROWS}")
 
     lent = numbered.withColumn("_block", F.explode(F.sequence(block_at(-after), block_at(before))))
     computed = step(lent, Window.partitionBy(*keys, "_block").orderBy(POSITION))

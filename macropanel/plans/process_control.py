@@ -16,8 +16,8 @@ from macropanel.operators.skew import GroupStep, merged, per_group, split_by_siz
 from macropanel.operators.trimming import trimmed_limits
 from macropanel.plans.distributions import COUNTRY_SERIES, INDICATORS, SMALLEST_DENSITY
 
-# Yearly means closer than this are equal but for floating-point error, and must not make or break a run.
-TOLERANCE = 1e-9
+# A country's figures often lie exactly on its centre, and floating-point error must not make or break such a run.
+COUNTRY_TOLERANCE = 1e-9
 
 # An event series of more points than this is spread over the cluster.
 LONG_SERIES_ROWS = 1_000
@@ -40,7 +40,7 @@ def _world_series(points: DataFrame) -> DataFrame:
 
 def imr_chart(points: DataFrame) -> DataFrame:
     """The individuals and moving-range charts of ``yearly_mean_series``."""
-    return with_shewhart_chart(_world_series(points), WORLD_SERIES, TOLERANCE).selectExpr(
+    return with_shewhart_chart(_world_series(points), WORLD_SERIES).selectExpr(
         *("indicator", "year", "value", "moving_range", "centre", "mean_range", "sigma"),
         *("lower_1s", "upper_1s", "lower_2s", "upper_2s", "lcl", "ucl", "range_ucl"),
         *("rule1 AS out_of_control", "range_out"),
@@ -49,26 +49,26 @@ def imr_chart(points: DataFrame) -> DataFrame:
 
 def nelson_rules(points: DataFrame) -> DataFrame:
     """Outliers, one-sided runs and steady trends in ``yearly_mean_series``."""
-    return with_shewhart_chart(_world_series(points), WORLD_SERIES, TOLERANCE).select(
+    return with_shewhart_chart(_world_series(points), WORLD_SERIES).select(
         "indicator", "year", "value", "centre", "lcl", "ucl", "rule1", "rule2", "rule3", "any_rule"
     )
 
 
 def ewma_chart(points: DataFrame) -> DataFrame:
     """The EWMA chart of ``yearly_mean_series``, under widening and under constant limits."""
-    chart = with_ewma_chart(_world_series(points), WORLD_SERIES, TOLERANCE)
+    chart = with_ewma_chart(_world_series(points), WORLD_SERIES)
     return chart.selectExpr("indicator", "year", *_EWMA_COLUMNS, "fixed_lcl", "fixed_ucl")
 
 
 def world_control_signals(points: DataFrame) -> DataFrame:
     """Per indicator, how many points of ``yearly_mean_series`` each chart flags."""
-    return count_signals(_world_series(points), WORLD_SERIES, TOLERANCE)
+    return count_signals(_world_series(points), WORLD_SERIES)
 
 
 def country_control_signals(panel: DataFrame) -> DataFrame:
     """The same counts for every country's own series, which singles out unstable economies."""
     points = yearly_means(panel, ["country_code"], CONTROLLED_MEASURES)
-    return count_signals(centre_series(points, CODE_SERIES, ["year"]), CODE_SERIES, TOLERANCE)
+    return count_signals(centre_series(points, CODE_SERIES, ["year"]), CODE_SERIES, COUNTRY_TOLERANCE)
 
 
 def control_bands(panel: DataFrame) -> DataFrame:

@@ -172,21 +172,21 @@ def _charts(points: str, keys: str, order: str, tolerance: float) -> str:
     FROM islands"""
 
 
-def _flags(points: str, keys: str, order: str = "year", tolerance: float = 1e-9) -> str:
+def _flags(points: str, keys: str, order: str = "year", tolerance: float = 0) -> str:
     return f"""
     SELECT *, rule1 OR rule2 OR rule3 AS any_rule
     FROM (SELECT *, trending OR lead(trending, 1, false) OVER (PARTITION BY {keys} ORDER BY position) AS rule3
           FROM ({_charts(points, keys, order, tolerance)}))"""
 
 
-def signal_counts(keys: str, where: str = "true") -> str:
+def signal_counts(keys: str, where: str = "true", tolerance: float = 0) -> str:
     """The limits and signal counts of each series of yearly means."""
     return f"""
     SELECT {keys}, count(*) AS points, any_value(centre) AS centre, any_value(lcl) AS lcl, any_value(ucl) AS ucl,
            count(*) FILTER (range_out) AS range_signals,
            {each("count(*) FILTER ({0}) AS {0}_points", ("rule1", "rule2", "rule3", "any_rule"))},
            count(*) FILTER (ewma_out) AS ewma_signals
-    FROM ({_flags(_yearly_points(keys, where), keys)}) GROUP BY {keys}"""
+    FROM ({_flags(_yearly_points(keys, where), keys, tolerance=tolerance)}) GROUP BY {keys}"""
 
 
 YEARLY_MEAN_SERIES = _yearly_points("indicator")
@@ -196,7 +196,6 @@ _EVENTS = _flags(
     "SELECT event_type, ts, event_id, value FROM events WHERE event_type NOT NULL AND ts NOT NULL AND isfinite(value)",
     "event_type",
     order="ts, event_id, value",
-    tolerance=0,
 )
 _EWMA = "value, centre, ewma, centre - ewma_margin AS lcl, centre + ewma_margin AS ucl, ewma_out AS out_of_control"
 
@@ -211,7 +210,7 @@ NELSON_RULES = f"SELECT indicator, year, value, centre, lcl, ucl, rule1, rule2,
 EWMA_CHART = f"""
 SELECT indicator, year, {_EWMA}, centre - 3 * sd_pop AS fixed_lcl, centre + 3 * sd_pop AS fixed_ucl FROM ({_WORLD})"""
 
-COUNTRY_CONTROL_SIGNALS = signal_counts("country_code, indicator", "country_code IS NOT NULL")
+COUNTRY_CONTROL_SIGNALS = signal_counts("country_code, indicator", "country_code IS NOT NULL", tolerance=1e-9)
 
 LONG_SERIES_NELSON = f"""
 SELECT event_type, position, event_id, value, centre, lcl, ucl, range_out, rule1, rule2, rule3 FROM ({_EVENTS})"""

@@ -4,6 +4,7 @@ import pytest
 
 from macropanel.operators.control_charts import centre_series, count_signals, with_ewma_chart, with_shewhart_chart
 from macropanel.operators.groups import LargeGroups, SmallGroups
+from macropanel.plans import process_control
 from tests import brute_force
 from tests.helpers import column, frame, tuples
 
@@ -60,3 +61,23 @@ def test_ewma_across_blocks_equals_a_loop(spark, wandering, weight):
 def test_ewma_needs_a_weight_between_zero_and_one(spark):
     with pytest.raises(ValueError, match="weight"):
         with_ewma_chart(series(spark, [1, 2]), SMALL, weight=1)
+
+
+@pytest.mark.parametrize("groups", [SMALL, LARGE], ids=["small", "large"])
+def test_a_spike_costs_later_averages_no_digits(spark, groups):
+    draw = random.Random(2)
+    values = [1e18 if position == 100 else draw.uniform(0, 10) for position in range(5000)]
+    chart = with_ewma_chart(series(spark, values, groups), groups).orderBy("position")
+    assert column(chart, "ewma") == pytest.approx(brute_force.ewma(values, 0.2), rel=1e-11)
+
+
+def test_a_slow_average_carries_its_state_through_all_blocks(spark, wandering):
+    values = [0.0, 1e9, *wandering]
+    chart = with_ewma_chart(series(spark, values, LARGE), LARGE, weight=0.0005).orderBy("position")
+    assert column(chart, "ewma") == pytest.approx(brute_force.ewma(values, 0.0005), rel=1e-10)
+
+
+def test_the_world_charts_see_the_smallest_rise(spark):
+    points = [("inflation", 2000 + step, 3 + step * 4e-10) for step in range(7)]
+    chart = process_control.nelson_rules(frame(spark, points, "indicator string, year int, value double"))
+    assert column(chart, "rule3") == [True] * 7
