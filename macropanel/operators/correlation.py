@@ -1,19 +1,19 @@
-"""Pearson correlation and simple linear regression, each from one pass of mergeable moments."""
+"""Pearson correlation and simple linear regression, from mergeable moments."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macropanel.functions.distributions import correlation_p_value, t_critical_value
+from macropanel.functions import exact
+from macropanel.functions.distributions import correlation_p_value, t_critical_value, t_two_sided
 from macropanel.functions.labels import significance_stars
+from macropanel.operators.groups import Groups
 from macropanel.operators.reshape import complete_cases, with_grid, zero_below
 
 SMALLEST_P_VALUE = 1e-12
 
-# Less unexplained variance than this is rounding error in the moments of points that lie on a line.
-_PERFECT_FIT = 1e-12
-
 
 def pearson(x: str, y: str) -> Column:
     """Aggregate: the correlation of two complete columns; null if one is constant, where ``corr`` raises."""
@@ -32,40 +32,63 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return matrix.select("n", F.inline("lines")).select("indicator", "n", *columns)
 
 
-def with_significance(correlations: DataFrame) -> DataFrame:
-    """Add the two-sided ``p_value`` and the ``stars`` of a correlation ``r`` over ``n`` rows."""
-    tested = correlations.withColumn("p_value", correlation_p_value(F.pow("r", 2), F.col("n") - 2))
-    return zero_below(tested, SMALLEST_P_VALUE, "p_value").withColumn("stars", significance_stars("p_value"))
+def with_significance(correlations: DataFrame, t: Column | None = None) -> DataFrame:
+    """Add the two-sided ``p_value`` and the ``stars`` of a correlation ``r`` over ``n`` rows, or of its ``t``."""
+    degrees = F.col("n") - 2
+    p_value = correlation_p_value(F.pow("r", 2), degrees) if t is None else t_two_sided(t, degrees)
+    tested = zero_below(correlations.withColumn("p_value", p_value), SMALLEST_P_VALUE, "p_value")
+    return tested.withColumn("stars", significance_stars("p_value"))
+
+
+def _off_chord(points: DataFrame, groups: Groups) -> DataFrame:
+    """Add ``off_chord``, each point's height above the line through its group's leftmost and rightmost points.
+
+    These heights have the same residuals as ``y``, but are small where the fit is close, so no digits cancel when
+    the explained part is taken away. For two-decimal figures on one line they are exactly 0.
+    """
+
+    def scaled(figure: Column) -> Column:
+        return F.when(exact.hundredths(figure) / 100 == figure, exact.hundredths(figure)).otherwise(figure * 100)
 
+    x, y = scaled(F.col("x")), scaled(F.col("y"))
+    ends = groups.with_totals(points, _x0=F.min(x), _y0=F.min_by(y, x), _x1=F.max(x), _y1=F.max_by(y, x))
+    run, rise = F.col("_x1") - F.col("_x0"), F.col("_y1") - F.col("_y0")
+    return ends.withColumn("off_chord", F.try_divide((y - F.col("_y0")) * run - (x - F.col("_x0")) * rise, run * 100))
 
-def linear_fit(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def linear_fit(points: DataFrame, groups: Groups) -> DataFrame:
     """Per group of complete ``(x, y)`` points: the least-squares line, its fit and its significance.
 
     Everything but ``n`` is null for fewer than three points or a constant ``x``. A constant ``y`` has a
     flat, exact line and no correlation.
     """
-    sums = points.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        F.avg("x").alias("x_mean"),
-        F.min("x").alias("x_min"),
-        F.max("x").alias("x_max"),
-        F.expr("IF(count(*) >= 3 AND min(x) < max(x), var_pop(x) * count(*), NULL) AS sxx"),
-        F.expr("IF(min(y) < max(y), avg(y), min(y)) AS y_mean"),
-        F.expr("IF(min(y) < max(y), var_pop(y) * count(*), 0) AS syy"),
-        F.expr("IF(min(y) < max(y), covar_pop(x, y) * count(*), 0) AS sxy"),
-    )
-    r = F.expr("try_divide(sxy, sqrt(sxx * syy))")
-    sloped = sums.withColumns(
-        {"slope": F.expr("sxy / sxx"), "r": F.when(1 - r * r < _PERFECT_FIT, F.signum(r)).otherwise(r)}
+    sums = (
+        _off_chord(points, groups)
+        .groupBy(*groups.keys)
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("x").alias("x_mean"),
+            F.min("x").alias("x_min"),
+            F.max("x").alias("x_max"),
+            F.expr("IF(count(*) >= 3 AND min(x) < max(x), var_pop(x) * count(*), NULL) AS sxx"),
+            F.expr("IF(min(y) < max(y), avg(y), min(y)) AS y_mean"),
+            F.expr("IF(min(y) < max(y), covar_pop(x, y) * count(*), 0) AS sxy"),
+            F.expr("var_pop(off_chord) * count(*) AS see"),
+            F.expr("covar_pop(x, off_chord) * count(*) AS sxe"),
+        )
     )
+    sloped = sums.withColumns({"slope": F.expr("sxy / sxx"), "residual": F.expr("abs(see - sxe * (sxe / sxx))")})
+    r_squared = F.expr("try_divide(slope * sxy, slope * sxy + residual)")
     fitted = sloped.withColumns(
         {
             "intercept": F.expr("y_mean - slope * x_mean"),
-            "r_squared": F.expr("r * r"),
-            "slope_stderr": F.expr("sqrt(try_divide(syy * (1 - coalesce(r * r, 0)) / sxx, n - 2))"),
+            "r": F.signum("slope") * F.sqrt(r_squared),
+            "r_squared": r_squared,
+            "slope_stderr": F.expr("sqrt(try_divide(residual / sxx, n - 2))"),
         }
     )
-    return with_significance(fitted)
+    t = F.when(F.isnotnull("r"), F.coalesce(F.try_divide("slope", "slope_stderr"), F.lit(math.inf)))
+    return with_significance(fitted, t)
 
 
 def regression_band(fits: DataFrame, points: int = 100, confidence: float = 0.95) -> DataFrame:

@@ -17,6 +17,7 @@ from macropanel.config import (
 )
 from macropanel.operators import correlation
 from macropanel.operators.density import kernel_density_2d
+from macropanel.operators.groups import LargeGroups
 from macropanel.operators.reshape import complete_cases, log_scale, one_row_each, pair_up, zero_below
 from macropanel.operators.skew import per_series
 from macropanel.plans.distributions import SMALLEST_COORDINATE, SMALLEST_DENSITY
@@ -24,6 +25,7 @@ from macropanel.plans.distributions import SMALLEST_COORDINATE, SMALLEST_DENSITY
 # Amounts span orders of magnitude, so they are also compared on a log scale. Rates are not.
 AMOUNTS = (GDP, GDP_PER_CAPITA, POPULATION)
 RATES = (UNEMPLOYMENT, INFLATION)
+RATES_ON_WEALTH = [(GDP_PER_CAPITA, rate) for rate in RATES]
 
 SMALLEST_COEFFICIENT = 1e-10
 
@@ -56,10 +58,9 @@ def log_correlation_matrix(panel: DataFrame) -> DataFrame:
     return correlation.correlation_matrix(logged, (GDP_PER_CAPITA, GDP, INFLATION, UNEMPLOYMENT))
 
 
-def _fit_rates_on_wealth(panel: DataFrame, *within: str) -> DataFrame:
-    named = complete_cases(panel, ["country_name"])
-    points = pair_up(named, within, [(GDP_PER_CAPITA, rate) for rate in RATES])
-    return correlation.linear_fit(points, [*within, "indicator_y"])
+def _fit_rates_on_wealth(panel: DataFrame) -> DataFrame:
+    points = pair_up(complete_cases(panel, ["country_name"]), [], RATES_ON_WEALTH)
+    return correlation.linear_fit(points, LargeGroups(["indicator_y"]))
 
 
 def linear_fit(panel: DataFrame) -> DataFrame:
@@ -77,8 +78,9 @@ def regression_band(panel: DataFrame, points: int = 100) -> DataFrame:
 def country_linear_fits(panel: DataFrame) -> DataFrame:
     """``linear_fit`` within each country, to show where the panel-wide relation holds."""
     coefficients = ("slope", "intercept", "r", "slope_stderr")
-    fits = zero_below(_fit_rates_on_wealth(panel, "country_name"), SMALLEST_COEFFICIENT, *coefficients)
-    return fits.select("country_name", "indicator_y", "n", *coefficients, "p_value", "stars")
+    keys, in_pairs = ["country_name", "indicator_y"], partial(pair_up, ids=["country_name"], pairs=RATES_ON_WEALTH)
+    fits = per_series(complete_cases(panel, ["country_name"]), keys, in_pairs, correlation.linear_fit)
+    return zero_below(fits, SMALLEST_COEFFICIENT, *coefficients).select(*keys, "n", *coefficients, "p_value", "stars")
 
 
 def pair_density(panel: DataFrame, points: int = 10) -> DataFrame:

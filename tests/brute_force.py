@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 from itertools import groupby
 from statistics import NormalDist, fmean, stdev
 
@@ -9,32 +10,33 @@ import numpy as np
 
 
 def t_two_sided(t: float, degrees: int) -> float:
-    """Both tails of Student's t, by numerical integration after substituting ``t = sqrt(df) tan(angle)``."""
+    """Both tails of Student's t, by numerical integration after substituting ``t = sqrt(df) cot(angle)``."""
     nodes, weights = np.polynomial.legendre.leggauss(400)
 
-    def beyond(start: float) -> float:
-        half_width = (math.pi / 2 - start) / 2
-        return half_width * float(weights @ np.cos(start + half_width * (nodes + 1)) ** (degrees - 1))
+    def up_to(end: float) -> float:
+        return end / 2 * float(weights @ np.sin(end / 2 * (nodes + 1)) ** (degrees - 1))
 
-    return beyond(math.atan(abs(t) / math.sqrt(degrees))) / beyond(0)
+    return up_to(math.atan2(math.sqrt(degrees), abs(t))) / up_to(math.pi / 2)
 
 
-def p_value_of(r: float, n: int) -> float:
-    p_value = 0.0 if 1 - r * r < 1e-12 else t_two_sided(r * math.sqrt((n - 2) / (1 - r * r)), n - 2)
+def p_value_of(r_squared: float | Fraction, n: int) -> float:
+    p_value = 0.0 if r_squared == 1 else t_two_sided(math.sqrt((n - 2) * r_squared / (1 - r_squared)), n - 2)
     return 0.0 if p_value < 1e-12 else p_value
 
 
 def line(points: Sequence[tuple[float, float]]) -> tuple:
-    """Slope, intercept, r, the slope's standard error and the p-value."""
-    x, y = np.array(points).T
-    if len(x) < 3 or np.ptp(x) == 0:
+    """Slope, intercept, r, the slope's standard error and the p-value, from sums in exact fractions."""
+    x, y = np.array([[Fraction(repr(float(figure))) for figure in point] for point in points]).T
+    n, x_mean, y_mean = len(x), sum(x) / len(x), sum(y) / len(y)
+    sxx, sxy, syy = sum((x - x_mean) ** 2), sum((x - x_mean) * (y - y_mean)), sum((y - y_mean) ** 2)
+    if n < 3 or sxx == 0:
         return (None,) * 5
-    if np.ptp(y) == 0:
+    if syy == 0:
         return 0.0, float(y[0]), None, 0.0, None
-    slope, intercept = map(float, np.polyfit(x, y, 1))
-    r = float(np.corrcoef(x, y)[0, 1])
-    stderr = math.sqrt(((y - intercept - slope * x) ** 2).sum() / (len(x) - 2) / (x.var() * len(x)))
-    return slope, intercept, r, stderr, p_value_of(r, len(x))
+    slope, r_squared = sxy / sxx, sxy**2 / (sxx * syy)
+    stderr = math.sqrt(syy * (1 - r_squared) / (n - 2) / sxx)
+    r = math.copysign(math.sqrt(r_squared), slope)
+    return float(slope), float(y_mean - slope * x_mean), r, stderr, p_value_of(r_squared, n)
 
 
 def shapiro_wilk(values: Sequence[float]) -> tuple:

@@ -183,7 +183,7 @@ def test_correlation_report(spark, data_dir):
     expected = []
     for x, y in combinations(sorted(MEASURES), 2):
         r, log_r = (float(np.corrcoef(scale[x], scale[y])[0, 1]) for scale in (raw, logged))
-        p_value = brute_force.p_value_of(r, len(rows))
+        p_value = brute_force.p_value_of(r * r, len(rows))
         expected.append((x, y, len(rows), r, log_r, p_value, "*" * sum(p_value < cut for cut in (0.05, 0.01, 0.001))))
     assert_rows(reports.correlation_report_job(spark, data_dir), expected, 1e-8)
 
@@ -260,3 +260,14 @@ def test_feed_profile_stays_within_its_error_bounds(spark, larger_dir):
         assert abs(row.approx_countries - countries) <= max(0.1 * countries, 2)
         for quartile, level in ((row.q1, 0.25), (row.median, 0.5), (row.q3, 0.75)):
             assert_near_rank(quartile, ordered, level)
+
+
+def test_a_nearly_perfect_fit_keeps_its_error_and_a_perfect_one_has_none(spark, tmp_path):
+    lines = {
+        "Near": [(10000.0, 100.0), (50000.02, 500.0), (90000.0, 900.0)],
+        "Exact": [(90000.01, 0.1), (90000.02, 0.2), (90000.07, 0.7)],
+    }
+    panel = [("CO", name, 2020, 1.0, x, y, None, 1.0) for name, points in lines.items() for x, y in points]
+    fits = statistics.country_linear_fits(spark, odd_tables.write(tmp_path, economic_indicators=panel))
+    errors = {row.country_name: (row.slope_stderr, row.p_value) for row in fits.collect()}
+    assert errors == {"Near": pytest.approx((2.886751e-9, 1.837763e-7), rel=1e-6, abs=0), "Exact": (0.0, 0.0)}
