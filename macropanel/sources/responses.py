@@ -10,8 +10,14 @@ from macropanel.sizes import input_bytes
 RECORDS_SCHEMA = "array<struct<country: struct<id: string, value: string>, date: string, value: string>>"
 HAS_RECORDS = "has_records"
 
+# Why a response gives no records. The first reason that holds counts.
+FAILURES = (
+    *("timeout", "error_status", "empty_body", "not_a_json_array"),
+    *("no_record_list", "malformed_records", "empty_record_list"),
+)
+OUTCOMES = (*FAILURES, HAS_RECORDS)
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of body"
 _SMALLEST_SPLIT_BYTES = 2 * 2**20
 
 
@@ -26,21 +32,19 @@ def _use_all_cores(responses: DataFrame) -> DataFrame:
 def _outcome() -> Column:
     """Why a response gives no records, or ``HAS_RECORDS``."""
     status, body, records = F.col("status_code"), F.col("body"), F.col("records")
-    is_one_array = F.slice("values", 2, 2).eqNullSafe(F.array(F.array(F.lit(_END_MARK))))
+    is_one_array = F.slice("values", 2, 2).eqNullSafe(F.array(F.array("end_mark")))
     # A string that holds a list reads like the list itself. The rare body that could have one is looked at again.
     is_quoted = (body.contains('"[') | body.contains('"\\u005')) & F.get_json_object(body, "$[1][0]").isNull()
-    return first_match(
-        [
-            (status.isNull(), "timeout"),
-            (status != 200, "error_status"),
-            (body.isNull() | (body == ""), "empty_body"),
-            (~is_one_array, "not_a_json_array"),
-            (F.isnull("listing") | ~F.col("listing").startswith("[") | is_quoted, "no_record_list"),
-            (records.isNull() | F.exists(records, F.isnull), "malformed_records"),
-            (F.size(records) == 0, "empty_record_list"),
-        ],
-        HAS_RECORDS,
-    )
+    holds = {
+        "timeout": status.isNull(),
+        "error_status": status != 200,
+        "empty_body": body.isNull() | (body == ""),
+        "not_a_json_array": ~is_one_array,
+        "no_record_list": F.isnull("listing") | ~F.col("listing").startswith("[") | is_quoted,
+        "malformed_records": records.isNull() | F.exists(records, F.isnull),
+        "empty_record_list": F.size(records) == 0,
+    }
+    return first_match([(holds[failure], failure) for failure in FAILURES], HAS_RECORDS)
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
@@ -49,10 +53,12 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     No body raises an error. The other outcomes say why a response gave nothing.
     """
     # from_json stops after the first value. Reaching a mark placed behind the body proves it was all JSON.
-    marked = F.when(F.col("status_code") == 200, F.concat(F.lit("["), "body", F.lit(f',["{_END_MARK}"]]')))
+    # The mark is the body's own digest, which the body cannot contain.
+    marked = F.when(F.col("status_code") == 200, F.concat(F.lit("["), "body", F.lit(',["'), "end_mark", F.lit('"]]')))
     usable_records = F.when(F.col("outcome") == HAS_RECORDS, F.col("records"))
     return (
         _use_all_cores(responses)
+        .withColumn("end_mark", F.md5("body"))
         .withColumn("values", F.from_json(marked, "array<array<string>>", _STRICT_JSON))
         .withColumn("listing", F.get(F.get("values", 0), 1))
         .withColumn("records", F.from_json("listing", RECORDS_SCHEMA, _STRICT_JSON))

@@ -43,6 +43,7 @@ def test_every_kind_of_failed_response_has_a_reason(spark):
         (200, sound[:-1]): "not_a_json_array",
         (200, sound + "]"): "not_a_json_array",
         (200, sound + " junk"): "not_a_json_array",
+        (200, sound + ',["end of body"]] junk'): "not_a_json_array",
         (200, f"{sound},{sound}"): "not_a_json_array",
         (200, sound.replace('"', "'")): "not_a_json_array",
         (200, "[{}]"): "no_record_list",
