@@ -1,11 +1,10 @@
 """Ridge regression with a held-out test set."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel.functions.draws import uniform_draw
@@ -13,7 +12,6 @@ from macropanel.operators.groups import POSITION
 from macropanel.operators.skew import per_group
 
 TRAIN, TEST = "train", "test"
-MAX_ITERATIONS = 100
 
 
 def train_test_split(rows: DataFrame, test_share: float, seed: int) -> DataFrame:
@@ -27,23 +25,48 @@ def train_test_split(rows: DataFrame, test_share: float, seed: int) -> DataFrame
     return numbered.select(*rows.columns, F.when(is_test, TEST).otherwise(TRAIN).alias("subset"))
 
 
-def fit_ridge(training: DataFrame, features: Sequence[str], label: str, penalty: float) -> PipelineModel | None:
-    """Fit the scaling and then the model on these rows; None unless they hold two different labels."""
-    if not training.agg(F.min(label) < F.max(label)).first()[0]:
+@dataclass(frozen=True)
+class RidgeModel:
+    """A linear model on ``features`` that are centred by ``means`` and divided by ``scales``."""
+
+    features: Sequence[str]
+    means: Sequence[float]
+    scales: Sequence[float]
+    coefficients: Sequence[float]
+    intercept: float
+
+    def prediction(self) -> Column:
+        """The predicted label of a row that has the features."""
+        terms = zip(self.features, self.means, self.scales, self.coefficients)
+        return sum(((F.col(name) - mean) / scale * slope for name, mean, scale, slope in terms), F.lit(self.intercept))
+
+    def terms(self) -> dict[str, float]:
+        """The ``intercept``, and a ``coef_`` for each feature in its scaled units."""
+        slopes = {f"coef_{name}": slope for name, slope in zip(self.features, self.coefficients)}
+        return {"intercept": self.intercept, **slopes}
+
+
+def fit_ridge(training: DataFrame, features: Sequence[str], label: str, penalty: float) -> RidgeModel | None:
+    """Minimise the mean squared error plus ``penalty`` over the label's deviation times the squared coefficients.
+
+    One pass takes the means and covariances, from which the scaling and the optimum follow. A constant feature
+    gets the coefficient 0. There is no model unless the rows hold two different labels.
+    """
+    names = [*features, label]
+    moments = training.agg(
+        F.count("*").alias("rows"),
+        F.array(*(F.min(name) < F.max(name) for name in names)).alias("varies"),
+        F.array(*map(F.avg, names)).alias("means"),
+        F.array(*(F.array(*(F.covar_pop(*sorted((a, b))) for b in names)) for a in names)).alias("covariances"),
+    ).first()
+    if not moments.varies[-1]:
         return None
-    stages = [
-        VectorAssembler(inputCols=list(features), outputCol="unscaled"),
-        StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-        LinearRegression(labelCol=label, regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS),
-    ]
-    return Pipeline(stages=stages).fit(training)
-
-
-def model_terms(model: PipelineModel) -> dict[str, float]:
-    """The ``intercept``, and a ``coef_`` for each feature in its scaled units."""
-    assembler, _, regression = model.stages
-    slopes = zip(assembler.getInputCols(), regression.coefficients.toArray().tolist())
-    return {"intercept": regression.intercept, **{f"coef_{name}": slope for name, slope in slopes}}
+    covariances = np.array(moments.covariances) * np.outer(moments.varies, moments.varies)
+    *deviations, label_deviation = np.sqrt(covariances.diagonal())
+    scales = np.where(moments.varies[:-1], np.array(deviations) * np.sqrt(moments.rows / (moments.rows - 1)), 1.0)
+    normal = covariances[:-1, :-1] / np.outer(scales, scales) + penalty / label_deviation * np.eye(len(features))
+    coefficients = np.where(moments.varies[:-1], np.linalg.lstsq(normal, covariances[:-1, -1] / scales)[0], 0.0)
+    return RidgeModel(features, moments.means[:-1], scales.tolist(), coefficients.tolist(), moments.means[-1])
 
 
 def regression_metrics(predictions: DataFrame, label: str, prediction: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,7 +88,7 @@ class WealthModel:
 
     examples: DataFrame
     features: Sequence[str]
-    fitted: PipelineModel | None
+    fitted: regression.RidgeModel | None
 
     @classmethod
     def train(cls, scored: DataFrame, features: Sequence[str] = RIDGE_FEATURES, seed: int = SEED) -> "WealthModel":
@@ -102,7 +101,7 @@ class WealthModel:
         test = self.examples.where(F.col("subset") == TEST).drop("subset")
         if self.fitted is None:
             return test.withColumn(PREDICTION, F.lit(None).cast("double")).where("false")
-        return self.fitted.transform(test).select(*test.columns, F.col("prediction").alias(PREDICTION))
+        return test.withColumn(PREDICTION, self.fitted.prediction())
 
     def predictions(self) -> DataFrame:
         """The test rows with their prediction and its error, the worst first."""
@@ -111,7 +110,7 @@ class WealthModel:
 
     def summary(self) -> DataFrame:
         """One row with the sizes of the split, the model's terms and its errors on the test rows."""
-        known = regression.model_terms(self.fitted) if self.fitted else {}
+        known = self.fitted.terms() if self.fitted else {}
         names = ["intercept", *(f"coef_{feature}" for feature in self.features)]
         sizes = self.examples.agg(
             F.count("*").alias("total_rows"),
