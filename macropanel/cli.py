@@ -17,6 +17,16 @@ from macropanel.streaming import feeds
 
 _MODULES = (load, build, publishing, batch, reports, feeds, feed, warehouse, dashboards, analytics, statistics)
 
+# The marts are stored unsorted. These columns order their first rows, which needs no sort of the rest.
+_SHOWN_BY = {
+    "country_summary": ("rank_gdp_per_capita", "country_code"),
+    "report_country_summary": ("rank_gdp_per_capita", "country_code"),
+    "ingest_and_build_job": ("rank_gdp_per_capita", "country_code"),
+    "global_trend": ("year",),
+    "report_global_trend": ("year",),
+    "cohort_comparison": ("year", "latam_rank_health_score", "country_code"),
+}
+
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
     """Every job, stream and query by name: the public functions that start with ``(spark, data_dir)``."""
@@ -38,6 +48,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag = f"--{parameter.name.replace('_', '-')}"
     if isinstance(parameter.default, bool):
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+    elif isinstance(parameter.default, tuple):
+        command.add_argument(flag, nargs="*", default=parameter.default)
     elif parameter.name == "properties":
         # Taken from a file so that credentials stay out of the process list.
         command.add_argument(flag, type=_json_file, metavar="JSON_FILE")
@@ -67,4 +79,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = commands()[name](build_session(), **options)
     if save_folder:
         result = write_parquet(result, f"{save_folder}/{name}")
+    if name in _SHOWN_BY:
+        result = result.orderBy(*_SHOWN_BY[name])
     result.show(30, truncate=40)

@@ -13,7 +13,7 @@ from macropanel.functions import exact
 from macropanel.jobs.load import load_panel
 from macropanel.operators import checks
 from macropanel.operators.reshape import union_batches
-from macropanel.operators.skew import SplitRows, merged
+from macropanel.operators.skew import SplitRows, merged, pin_split
 from macropanel.plans import marts, quality
 from macropanel.session import run_together
 from macropanel.sources.local import local_table
@@ -35,25 +35,20 @@ MODELS = {
 
 
 def publish_views(warehouse: Warehouse, panel: DataFrame, countries: DataFrame) -> SplitRows:
-    """Publish the staging and metrics views, and return the metrics for the marts to build on."""
+    """Publish the staging and metrics views, and return the metrics, computed once for all marts and checks."""
     staged = warehouse.publish_view("staged_indicators", marts.stage_indicators(panel))
     metrics = marts.metrics_by_code(staged, countries)
     warehouse.publish_view("country_metrics", merged(metrics))
-    return metrics
+    return pin_split(metrics)
 
 
 def publish_marts(warehouse: Warehouse, metrics: SplitRows) -> None:
     """Replace the three mart tables."""
-    plans = {
-        "country_summary": lambda: marts.country_summary(metrics),
-        "global_trend": lambda: marts.global_trend(merged(metrics)),
-        "cohort_comparison": lambda: marts.cohort_comparison(metrics),
-    }
 
     def publish(name: str) -> None:
-        warehouse.publish_table(name, plans[name]())
+        warehouse.publish_table(name, marts.MARTS[name](metrics))
 
-    run_together(warehouse.spark, {name: partial(publish, name) for name in plans})
+    run_together(warehouse.spark, {name: partial(publish, name) for name in marts.MARTS})
 
 
 def _sizes(models: Mapping[str, DataFrame]) -> list[dict[str, object]]:
@@ -71,8 +66,9 @@ def _sizes(models: Mapping[str, DataFrame]) -> list[dict[str, object]]:
 
 def build_warehouse(panel: DataFrame, countries: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Publish all five models and then test them. A failed check is reported but removes and stops nothing."""
-    publish_marts(warehouse, publish_views(warehouse, panel, countries))
-    models = warehouse.published | {PANEL_TABLE: panel}
+    metrics = publish_views(warehouse, panel, countries)
+    publish_marts(warehouse, metrics)
+    models = warehouse.published | {PANEL_TABLE: panel, "country_metrics": merged(metrics)}
     suite = quality.upstream_suite() | quality.mart_suite(models)
     found = run_together(
         warehouse.spark, {"checks": lambda: checks.run_checks(models, suite), "sizes": lambda: _sizes(models)}

@@ -1,7 +1,7 @@
 """Publishing behind a gate: a model that breaks its declaration is refused, and the earlier one stays."""
 
 import logging
-from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import asdict
 from functools import partial
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from macropanel.functions import exact
 from macropanel.operators.declarations import Audit, Declaration
 from macropanel.operators.reshape import union_batches
+from macropanel.operators.skew import merged, pin_split
 from macropanel.plans import insights, marts, quality, snapshots
 from macropanel.session import run_together
 from macropanel.sources.local import local_table
@@ -20,8 +21,6 @@ from macropanel.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-Publish = Callable[[str, DataFrame], DataFrame]
-
 VERDICT_SCHEMA = (
     "model string, schema_errors int, null_rows bigint, duplicate_keys bigint, row_count bigint, published boolean"
 )
@@ -42,34 +41,51 @@ LAYERED_MODELS = {
 }
 
 
-def gate(publish: Publish, name: str, rows: DataFrame, declaration: Declaration) -> Audit:
-    """Audit a model, and publish it only if it complies."""
+class _Refused(Exception):
+    """A written model breaks its declaration."""
+
+
+def _audit(name: str, rows: DataFrame, declaration: Declaration) -> Audit:
     audit = declaration.audit(rows)
-    if audit.complies:
-        publish(name, rows)
-    else:
+    if not audit.complies:
         log.error("%s was refused: %s", name, audit)
     return audit
 
 
+def gate(warehouse: Warehouse, name: str, rows: DataFrame, declaration: Declaration) -> Audit:
+    """Write a model once, audit the written copy, and make that the current table only if it complies."""
+    if declaration.mismatched_columns(rows):
+        return _audit(name, rows, declaration)
+    audits = []
+
+    def check(written: DataFrame) -> None:
+        audits.append(_audit(name, written, declaration))
+        if not audits[0].complies:
+            raise _Refused(name)
+
+    with suppress(_Refused):
+        warehouse.publish_table(name, rows, check)
+    return audits[0]
+
+
 def schema_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge four models against their declarations, each on its own, and store those that comply.
 
     The first metrics version is held to the current declaration, to show what a reader of that would miss.
     """
     tables = Tables(spark, data_dir)
-    store = Warehouse(spark, output_dir or new_folder(spark, "warehouse")).publish_table
-    metrics = marts.country_metrics(marts.stage_indicators(tables.panel), tables.countries)
+    warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
+    metrics = pin_split(marts.metrics_by_code(marts.stage_indicators(tables.panel), tables.countries))
     candidates = {
-        "country_metrics": (lambda rows: rows, quality.METRICS),
-        "country_metrics_v1": (marts.country_metrics_v1, quality.METRICS),
+        "country_metrics": (merged, quality.METRICS),
+        "country_metrics_v1": (lambda rows: marts.country_metrics_v1(merged(rows)), quality.METRICS),
         "country_summary": (marts.country_summary, quality.COUNTRY_SUMMARY),
-        "global_trend": (marts.global_trend, quality.GLOBAL_TREND),
+        "global_trend": (lambda rows: marts.global_trend(merged(rows)), quality.GLOBAL_TREND),
     }
 
     def judge(name: str) -> dict[str, object]:
         model, declaration = candidates[name]
-        audit = gate(store, name, model(metrics), declaration)
+        audit = gate(warehouse, name, model(metrics), declaration)
         return {"model": name, **asdict(audit), "published": audit.complies}
 
     verdicts = run_together(spark, {name: partial(judge, name) for name in candidates})
@@ -86,16 +102,18 @@ def publish_core_layer(warehouse: Warehouse, countries: DataFrame) -> None:
     """Publish both metrics versions over the rows that passed the screening. The newer is also the default."""
     fit = warehouse.read(SCREENED_TABLE).where("NOT quarantined").drop("quarantined")
     metrics = marts.country_metrics(fit, countries)
-    first_version = marts.country_metrics_v1(metrics)
 
-    def publish_as_default(name: str, rows: DataFrame) -> DataFrame:
-        return warehouse.publish_view("country_metrics", warehouse.publish_view(name, rows))
+    def publish(rows: DataFrame, declaration: Declaration, *names: str) -> None:
+        if _audit(names[0], rows, declaration).complies:
+            warehouse.publish_view(names[0], rows)
+            for alias in names[1:]:
+                warehouse.publish_projection(alias, names[0], lambda version: version.select("*"))
 
     run_together(
         warehouse.spark,
         {
-            "v1": lambda: gate(warehouse.publish_view, "country_metrics_v1", first_version, quality.METRICS_V1),
-            "v2": lambda: gate(publish_as_default, "country_metrics_v2", metrics, quality.METRICS),
+            "v1": lambda: publish(marts.country_metrics_v1(metrics), quality.METRICS_V1, "country_metrics_v1"),
+            "v2": lambda: publish(metrics, quality.METRICS, "country_metrics_v2", "country_metrics"),
         },
     )
 
@@ -104,12 +122,12 @@ def publish_analytics_layer(warehouse: Warehouse) -> None:
     """Store the marts from the default metrics version, if the core layer published it."""
     if "country_metrics" not in warehouse.published:
         return
-    metrics, store = warehouse.read("country_metrics"), warehouse.publish_table
+    metrics, store = warehouse.read("country_metrics"), partial(gate, warehouse)
     run_together(
         warehouse.spark,
         {
-            "summary": lambda: gate(store, "country_summary", marts.country_summary(metrics), quality.COUNTRY_SUMMARY),
-            "trend": lambda: gate(store, "global_trend", marts.global_trend(metrics), quality.GLOBAL_TREND),
+            "summary": lambda: store("country_summary", marts.country_summary(metrics), quality.COUNTRY_SUMMARY),
+            "trend": lambda: store("global_trend", marts.global_trend(metrics), quality.GLOBAL_TREND),
         },
     )
 
@@ -118,11 +136,16 @@ def publish_reporting_layer(warehouse: Warehouse) -> None:
     """Publish a report view over each mart that the analytics layer published."""
     for mart, view in insights.REPORT_VIEWS.items():
         if mart in warehouse.published:
-            warehouse.publish_view(f"report_{mart}", view(warehouse.read(mart)))
+            warehouse.publish_projection(f"report_{mart}", mart, view)
 
 
 def restore_views(warehouse: Warehouse, countries: DataFrame) -> None:
-    """Make all three layers of an earlier ``versioned_publish_job`` readable in this session. Nothing is written."""
+    """Make all three layers of an earlier ``versioned_publish_job`` readable in this session. Nothing is written.
+
+    A warehouse with a ``database`` needs no restoring, as its layers are in the catalog.
+    """
+    if warehouse.database:
+        return
     publish_core_layer(warehouse, countries)
     for mart in insights.REPORT_VIEWS:
         warehouse.publish_view(mart, warehouse.read(mart))
@@ -176,13 +199,13 @@ def snapshot_refresh_job(
         snapshot, key = definitions[name]
         # Files sorted by the key let a dashboard's lookup skip most of them.
         rows = snapshot(panel).sortWithinPartitions(*key) if key else snapshot(panel)
-        audit = gate(warehouse.publish_table, name, rows, Declaration(key=key))
+        audit = gate(warehouse, name, rows, Declaration(key=key))
         return {
             "snapshot": name,
             "computed_rows": audit.row_count,
             "duplicate_keys": audit.duplicate_keys,
             "refreshed": audit.complies,
-            "stored_rows": warehouse.read(name).count() if audit.complies else None,
+            "stored_rows": audit.row_count if audit.complies else None,
         }
 
     outcomes = run_together(spark, {name: partial(refresh, name) for name in definitions})

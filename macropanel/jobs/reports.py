@@ -14,6 +14,7 @@ from macropanel.session import run_together
 from macropanel.sources import files
 from macropanel.sources.scratch import new_folder, pin
 from macropanel.sources.tables import PANEL_TABLE, Tables
+from macropanel.sources.warehouse import Warehouse
 
 
 def _write_tables(
@@ -31,12 +32,25 @@ def _write_tables(
 
 
 def write_weekly_report(
-    panel: DataFrame, output_dir: str | None = None, spotlight_code: str = SPOTLIGHT_CODE
+    panel: DataFrame,
+    output_dir: str | None = None,
+    spotlight_code: str = SPOTLIGHT_CODE,
+    snapshots: Warehouse | None = None,
 ) -> DataFrame:
-    """Store the headline figures and the spotlight country's series, and attach the whole panel as CSV."""
+    """Store the headline figures and the spotlight country's series, and attach the whole panel as CSV.
+
+    With ``snapshots``, the headline figures are those of the last refresh, as the dashboards show them.
+    """
+
+    def figures(rows: DataFrame) -> DataFrame:
+        if snapshots is None:
+            return briefing.weekly_figures(rows, spotlight_code)
+        profile, ranking = snapshots.read("yearly_profile"), snapshots.read("latest_year_ranking")
+        return briefing.stored_weekly_figures(profile, ranking, spotlight_code)
+
     folder = output_dir or new_folder(panel.sparkSession, "report")
     tables = {
-        "weekly_figures": partial(briefing.weekly_figures, spotlight_code=spotlight_code),
+        "weekly_figures": figures,
         "spotlight_series": partial(briefing.entity_series, members=spotlight_code),
     }
     parts = {
@@ -110,10 +124,15 @@ def write_capability_dashboard(panel: DataFrame, limits: DataFrame, output_dir:
 
 
 def weekly_report_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, spotlight_code: str = SPOTLIGHT_CODE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    spotlight_code: str = SPOTLIGHT_CODE,
+    snapshot_dir: str | None = None,
 ) -> DataFrame:
     """The weekly report: world headline figures, the three richest countries and one in the spotlight."""
-    return write_weekly_report(Tables(spark, data_dir).panel, output_dir, spotlight_code)
+    snapshots = Warehouse(spark, snapshot_dir) if snapshot_dir else None
+    return write_weekly_report(Tables(spark, data_dir).panel, output_dir, spotlight_code, snapshots)
 
 
 def distribution_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -134,10 +134,18 @@ def _section(name: str, figures: DataFrame, styles: Mapping[str, Callable[[str],
 def weekly_figures(panel: DataFrame, spotlight_code: str = SPOTLIGHT_CODE) -> DataFrame:
     """The report's world, top-three and spotlight sections, each figure raw and as displayed."""
     year = panel.agg(F.max("year")).first()[0]
-    latest = panel.where(F.col("year") == year)
+    return _weekly_sections(yearly_profile(panel), panel.where(F.col("year") == year), year, spotlight_code)
+
+
+def stored_weekly_figures(profile: DataFrame, ranking: DataFrame, spotlight_code: str = SPOTLIGHT_CODE) -> DataFrame:
+    """``weekly_figures`` from the snapshots of the yearly profile and the latest year's ranking."""
+    return _weekly_sections(profile, ranking, ranking.agg(F.max("reference_year")).first()[0], spotlight_code)
+
+
+def _weekly_sections(profile: DataFrame, latest: DataFrame, year: int | None, spotlight_code: str) -> DataFrame:
     world = _section(
         "world",
-        headline_kpis(yearly_profile(panel), year),
+        headline_kpis(profile, year),
         {
             "world_gdp": formats.trillions,
             "gdp_change": formats.trend_arrow,

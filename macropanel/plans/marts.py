@@ -184,3 +184,11 @@ def cohort_comparison(metrics: DataFrame | SplitRows) -> DataFrame:
         *(measure.benchmark for measure in COMPARED),
         CONVERGING,
     )
+
+
+# The three marts, each as a function of the metrics.
+MARTS = {
+    "country_summary": country_summary,
+    "global_trend": lambda metrics: global_trend(merged(metrics)),
+    "cohort_comparison": cohort_comparison,
+}

@@ -27,7 +27,7 @@ def observation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as typed observations of the configured indicators, countries and years. Drops are reported."""
     tables = Tables(spark, data_dir)
-    report_outcomes("Observations", observation_outcomes(spark, data_dir))
+    report_outcomes("Observations", dict(observation_outcomes(spark, data_dir).collect()))
     return ingest.clean_observations([tables.observations], tables.catalog, tables.countries)
 
 

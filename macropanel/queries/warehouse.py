@@ -1,21 +1,24 @@
 """The warehouse models and the analyses, business metrics and quality reports built on them.
 
 The models are published as they are returned: views in the session, marts as tables under ``output_dir``.
+An analysis builds the mart that it needs from the panel, or reads the one stored under ``warehouse_dir``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from macropanel.operators import checks
-from macropanel.operators.skew import SplitRows, merged
+from macropanel.operators.skew import SplitRows, merged, pin_split
 from macropanel.plans import insights, kpis, marts, quality
 from macropanel.session import run_together
 from macropanel.sources.local import local_table
 from macropanel.sources.scratch import new_folder, pin
 from macropanel.sources.tables import PANEL_TABLE, Tables
-from macropanel.sources.warehouse import Warehouse
+from macropanel.sources.warehouse import Warehouse, name_in_session
 
 
-def _warehouse(spark: SparkSession, output_dir: str | None = None) -> Warehouse:
+def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
     return Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
 
 
@@ -35,20 +38,32 @@ def _metrics(spark: SparkSession, data_dir: str) -> SplitRows:
     return marts.metrics_by_code(_staged(spark, data_dir), Tables(spark, data_dir).countries)
 
 
+def _standing(spark: SparkSession, data_dir: str, warehouse_dir: str | None, ranked: bool = False) -> DataFrame:
+    if warehouse_dir:
+        return Warehouse(spark, warehouse_dir).read("country_summary")
+    return (marts.country_summary if ranked else marts.country_standing)(_metrics(spark, data_dir))
+
+
+def _trend(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
+    if warehouse_dir:
+        return Warehouse(spark, warehouse_dir).read("global_trend")
+    return marts.global_trend(_scored(spark, data_dir))
+
+
 def staged_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view: the panel renamed for the warehouse, without rows that lack a code, year or GDP."""
-    return _warehouse(spark).publish_view("staged_indicators", _staged(spark, data_dir))
+    return name_in_session("staged_indicators", _staged(spark, data_dir))
 
 
 def country_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics view: every staged row with growth rates, the 50/25/25 health score and the cohort flag."""
-    return _warehouse(spark).publish_view("country_metrics", merged(_metrics(spark, data_dir)))
+    return name_in_session("country_metrics", merged(_metrics(spark, data_dir)))
 
 
 def country_metrics_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first version of the metrics view, which has no per-capita growth."""
     first_version = marts.country_metrics_v1(merged(_metrics(spark, data_dir)))
-    return _warehouse(spark).publish_view("country_metrics_v1", first_version)
+    return name_in_session("country_metrics_v1", first_version)
 
 
 def country_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,38 +91,50 @@ def cohort_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_country_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The report view over the country mart, with region labels, tier symbols and per capita in thousands."""
     view = insights.report_country_summary(country_summary(spark, data_dir, output_dir))
-    return _warehouse(spark, output_dir).publish_view("report_country_summary", view)
+    return name_in_session("report_country_summary", view)
 
 
 def report_global_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The report view over the yearly mart, with GDP in trillions, growth regimes and notable events."""
     view = insights.report_global_trend(global_trend(spark, data_dir, output_dir))
-    return _warehouse(spark, output_dir).publish_view("report_global_trend", view)
+    return name_in_session("report_global_trend", view)
 
 
-def country_kpis(spark: SparkSession, data_dir: str, where: str | None = None) -> DataFrame:
-    """Business metrics of the country mart, in total and by cohort, tier and name, under an optional filter."""
-    return kpis.country_kpis(marts.country_standing(_metrics(spark, data_dir)), where=where)
+def country_kpis(
+    spark: SparkSession,
+    data_dir: str,
+    where: str | None = None,
+    by: Sequence[str] = kpis.COUNTRY_DIMENSIONS,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Business metrics of the country mart, in total and by each column of ``by``, under an optional filter."""
+    return kpis.country_kpis(_standing(spark, data_dir, warehouse_dir), by, where)
 
 
-def trend_kpis(spark: SparkSession, data_dir: str, where: str | None = None) -> DataFrame:
-    """Business metrics of the yearly mart, by report year and over all years, under an optional filter."""
-    return kpis.trend_kpis(marts.global_trend(_scored(spark, data_dir)), where=where)
+def trend_kpis(
+    spark: SparkSession,
+    data_dir: str,
+    where: str | None = None,
+    by: Sequence[str] = kpis.TREND_DIMENSIONS,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Business metrics of the yearly mart, grouped ``by`` columns and over all years, under an optional filter."""
+    return kpis.trend_kpis(_trend(spark, data_dir, warehouse_dir), by, where)
 
 
-def country_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_snapshot(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Which countries perform well now, and how does that compare with their own history?"""
-    return insights.country_snapshot(marts.country_summary(_metrics(spark, data_dir)))
+    return insights.country_snapshot(_standing(spark, data_dir, warehouse_dir, ranked=True))
 
 
-def performance_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def performance_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The league table of countries by their latest health score."""
-    return insights.performance_table(marts.country_standing(_metrics(spark, data_dir)))
+    return insights.performance_table(_standing(spark, data_dir, warehouse_dir))
 
 
-def contraction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def contraction_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """In which years did the world economy shrink, and how often has it so far?"""
-    return insights.contraction_history(marts.global_trend(_scored(spark, data_dir)))
+    return insights.contraction_history(_trend(spark, data_dir, warehouse_dir))
 
 
 def cohort_improvement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +142,9 @@ def cohort_improvement(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.cohort_improvement(_flagged(spark, data_dir))
 
 
-def tier_tradeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_tradeoffs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Which performance tiers keep both inflation and unemployment low?"""
-    return insights.tier_tradeoffs(marts.country_standing(_metrics(spark, data_dir)))
+    return insights.tier_tradeoffs(_standing(spark, data_dir, warehouse_dir))
 
 
 def health_score_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,14 +170,11 @@ def _report(spark: SparkSession, models: dict[str, DataFrame], suite: quality.Su
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's 24 checks on the source and its models, with the overall verdict logged.
 
-    Nothing is published, so the marts are not ranked: no check reads a rank.
+    The marts are built as they would be published, but only in scratch space.
     """
-    metrics = _metrics(spark, data_dir)
-    models = _upstream_models(Tables(spark, data_dir).panel, metrics) | {
-        "country_summary": pin(marts.country_standing(metrics)),
-        "global_trend": marts.global_trend(merged(metrics)),
-        "cohort_comparison": merged(marts.benchmark_gaps(metrics)),
-    }
+    metrics = pin_split(_metrics(spark, data_dir))
+    built = {name: lambda mart=mart: pin(mart(metrics)) for name, mart in marts.MARTS.items()}
+    models = _upstream_models(Tables(spark, data_dir).panel, metrics) | run_together(spark, built)
     return _report(spark, models, quality.upstream_suite() | quality.mart_suite(models))
 
 

@@ -1,7 +1,8 @@
 """Parquet and CSV folders, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -41,22 +42,69 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(location.split("/")[-depth:]) for location in found)
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    filesystem, path = hadoop_path(spark, source)
+    if not filesystem.rename(path, hadoop_path(spark, target)[1]):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
+def _hidden_sibling(location: str, purpose: str) -> str:
+    parent, slash, name = location.rstrip("/").rpartition("/")
+    return f"{parent}{slash}.{name}.{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def _replacing(spark: SparkSession, location: str) -> Iterator[str]:
+    """A place to write to, which takes the location's name once the block has succeeded.
+
+    What was there before stays untouched until then, and is afterwards kept beside it under a hidden name.
+    """
+    aside = _hidden_sibling(location, "incoming")
+    filesystem, path = hadoop_path(spark, location)
+    try:
+        yield aside
+    except BaseException:
+        filesystem.delete(hadoop_path(spark, aside)[1], True)
+        raise
+    if filesystem.exists(path):
+        _rename(spark, location, _hidden_sibling(location, "replaced"))
+    _rename(spark, aside, location)
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small file, which appears only once it is complete."""
+    with _replacing(spark, location) as aside:
+        filesystem, path = hadoop_path(spark, aside)
+        with closing(filesystem.create(path)) as stream:
+            stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    filesystem, path = hadoop_path(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite a Parquet folder, all its partitions included, and return what is read back."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(folder)
+    """Replace a Parquet folder, all its partitions included, and return what is read back.
+
+    A write that fails leaves the earlier rows in place.
+    """
+    with _replacing(rows.sparkSession, folder) as aside:
+        rows.write.partitionBy(*partition_by).parquet(aside)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 
 def write_csv(rows: DataFrame, folder: str, single_file: bool = False) -> DataFrame:
-    """Overwrite a folder of CSV files with headers and return what is read back.
+    """Replace a folder of CSV files with headers, as ``write_parquet`` does, and return what is read back.
 
     Sorted rows keep their order across the part files. ``single_file`` sends everything through one
     task, which only suits an export that is small enough to mail.
     """
-    source = rows.coalesce(1) if single_file else rows
-    writer = source.write.mode("overwrite").options(**_CSV_DIALECT)
-    writer.option("maxRecordsPerFile", 0 if single_file else _CSV_ROWS_PER_FILE).csv(folder)
+    writer = (rows.coalesce(1) if single_file else rows).write.options(**_CSV_DIALECT)
+    with _replacing(rows.sparkSession, folder) as aside:
+        writer.option("maxRecordsPerFile", 0 if single_file else _CSV_ROWS_PER_FILE).csv(aside)
     return read_csv(rows.sparkSession, folder, rows.schema)
 
 

@@ -1,5 +1,7 @@
 """Publishing models as tables and views."""
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,27 @@ from pyspark.sql.types import StructType
 from macropanel.sources import files
 from macropanel.sources.local import local_table
 
+log = logging.getLogger(__name__)
+
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+# Inspects rows that have been written but not yet published, and raises to refuse them.
+Check = Callable[[DataFrame], None]
+
+# Column metadata that marks the temporary views made here, which are the only ones that may be replaced.
+_OWN_VIEW = "macropanel.view"
+
+
+def name_in_session(name: str, rows: DataFrame) -> DataFrame:
+    """Make the rows a temporary view, unless that would replace one that the caller made, and return them."""
+    spark = rows.sparkSession
+    is_taken = spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
+    if is_taken and spark.table(name).schema[0].metadata != {_OWN_VIEW: name}:
+        log.warning("The session has its own view named %s, which is left as it is.", name)
+    else:
+        rows.withMetadata(rows.columns[0], {_OWN_VIEW: name}).createOrReplaceTempView(name)
+    return rows
+
 
 @dataclass(frozen=True)
 class NumberedFolders:
@@ -29,10 +52,23 @@ class NumberedFolders:
         """The numbers whose write has succeeded, ascending."""
         return [self._number(marker) for marker in files.matching(self.spark, self.root, f"{self.label}-*/_SUCCESS")]
 
-    def write(self, number: int, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Fill one folder, by default replacing what an interrupted attempt left in it."""
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode(mode).parquet(self.path(number))
+    def write(self, number: int, rows: DataFrame) -> None:
+        """Fill one folder, replacing what an interrupted attempt left in it."""
+        rows.write.option(_MARK_SUCCESS, True).parquet(self.path(number), mode="overwrite")
+
+    def append(self, rows: DataFrame, check: Check | None = None) -> int:
+        """Fill a new folder and return its number. It counts only once ``check`` has passed on what is read back."""
+        number = max(self.started(), default=0) + 1
+        rows.write.option(_MARK_SUCCESS, False).parquet(self.path(number), mode="errorifexists")
+        try:
+            if check:
+                check(self.read([number], rows.schema))
+        except Exception:
+            filesystem, refused = files.hadoop_path(self.spark, self.path(number))
+            filesystem.delete(refused, True)
+            raise
+        files.write_text(self.spark, f"{self.path(number)}/_SUCCESS", "")
+        return number
 
     def read(self, numbers: list[int], schema: StructType | str | None = None) -> DataFrame:
         """The rows of these folders. With a schema, the list may be empty."""
@@ -51,8 +87,8 @@ class Warehouse:
     Replacing a table writes a new version beside the old one, so readers see the old rows until the new
     ones are complete, and an interrupted write changes nothing. Earlier versions are never deleted here.
 
-    Every name can also be queried with SQL in this session. With a ``database``, tables are registered
-    in the catalog instead, where other sessions and dashboards find their current version.
+    Every name can also be queried with SQL in this session, unless the caller has a temporary view of that name.
+    With a ``database``, names are registered in the catalog instead, where other sessions and dashboards find them.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
@@ -66,28 +102,46 @@ class Warehouse:
             self.location = files.absolute(spark, location)
 
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
-        """Publish rows that are computed whenever they are read. A view lasts as long as the session."""
-        rows.createOrReplaceTempView(name)
+        """Publish rows that are computed whenever they are read, for as long as the session lasts.
+
+        A catalog can hold a view only as SQL text, so with a ``database`` the rows are stored as they are now.
+        """
+        if self.database:
+            return self.publish_table(name, rows)
+        name_in_session(name, rows)
         self.published[name] = rows
         return rows
 
-    def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table in full and return what is read back."""
+    def publish_projection(self, name: str, table: str, project: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Publish a view that is one ``select`` on a published table. In a catalog it follows the table's versions."""
+        if not self.database:
+            return self.publish_view(name, project(self.read(table)))
+        source, entry = f"{self.database}.{table}", f"{self.database}.{name}"
+        expressions = project(self.spark.table(source))._jdf.queryExecution().analyzed().projectList()
+        selected = ", ".join(expressions.apply(index).sql() for index in range(expressions.size()))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {entry} AS SELECT {selected} FROM {source}")
+        self.published[name] = self.spark.table(entry)
+        return self.published[name]
+
+    def publish_table(self, name: str, rows: DataFrame, check: Check | None = None) -> DataFrame:
+        """Replace a table in full and return what is read back.
+
+        The rows are computed once. If ``check`` raises on the written copy, the earlier version stays current.
+        """
         entry = f"{self.database}.{name}"
         is_registered = self.database is not None and self.spark.catalog.tableExists(entry)
         if is_registered and self.spark.table(entry).dtypes != rows.dtypes:
             raise ValueError(f"{entry} is in the catalog with other columns; drop it to publish these.")
 
         versions = self._versions(name)
-        number = max(versions.started(), default=0) + 1
-        versions.write(number, rows, mode="errorifexists")
+        number = versions.append(rows, check)
         stored = self.published[name] = versions.read([number], rows.schema)
         if is_registered:
             self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [entry, versions.path(number)])
         elif self.database:
             self.spark.catalog.createTable(entry, versions.path(number), "parquet", stored.schema)
         else:
-            stored.createOrReplaceTempView(name)
+            name_in_session(name, stored)
         return stored
 
     def has_table(self, name: str) -> bool:

@@ -4,13 +4,16 @@ import csv
 import logging
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from macropanel import cli
 from macropanel.config import PANEL_COLUMNS
 from macropanel.jobs import batch, build, load, publishing, reports
 from macropanel.operators.declarations import Declaration
-from macropanel.plans import quality
-from macropanel.queries import analytics_sql, dashboards
+from macropanel.plans import marts, quality
+from macropanel.queries import analytics_sql, dashboards, warehouse
+from macropanel.sources import files
 from macropanel.sources.jdbc import embedded_database
 from macropanel.sources.tables import PANEL_TABLE, Tables
 from macropanel.sources.warehouse import Warehouse
@@ -185,3 +188,86 @@ def test_command_line_options_follow_the_function(tmp_path):
     assert database.properties == {"user": "analyst"}
     assert parser.parse_args(["ingest_and_build_job", "--data-dir", "x", "--no-build"]).build is False
     assert all(name in parser.format_help() for name in cli.commands())
+
+
+def test_a_load_that_fails_verification_leaves_the_earlier_panel_current(spark, tmp_path, monkeypatch):
+    out = str(tmp_path / "out")
+    first, second = (odd_tables.write(tmp_path / str(gdp), api_responses=gdp_responses(gdp)) for gdp in (5, 6))
+    load.ingest_panel_job(spark, first, out)
+    verify = load.verify_load
+    monkeypatch.setattr(load, "verify_load", lambda table, written, stored: verify(table, written, stored - 1))
+    with pytest.raises(load.LoadError):
+        load.ingest_panel_job(spark, second, out)
+    assert column(Warehouse(spark, out).read(PANEL_TABLE), "gdp_current_usd") == [5]
+
+
+@pytest.mark.parametrize("write", [files.write_parquet, files.write_csv])
+def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path, write):
+    folder = tmp_path / "export"
+    write(spark.range(3), str(folder))
+    earlier = folders(folder)
+    with pytest.raises(PySparkException):
+        write(spark.range(9).selectExpr("IF(id = 8, raise_error('stop'), id) AS id"), str(folder))
+    assert folders(folder) == earlier
+    assert write(spark.range(5), str(folder)).count() == 5
+
+
+def test_a_gated_model_is_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(10).mapInArrow(counted, "id long")
+    assert publishing.gate(Warehouse(spark, str(tmp_path)), "counted", rows, Declaration(key=["id"])).complies
+    assert computed.value == 10
+
+
+def test_a_merge_stores_only_the_panels_columns(spark, odd_dir, tmp_path):
+    load.merge_revisions(spark, odd_dir, str(tmp_path))
+    assert Warehouse(spark, str(tmp_path)).read(PANEL_TABLE).columns == list(PANEL_COLUMNS)
+
+
+def test_a_callers_view_is_not_replaced(spark, tmp_path):
+    session = spark.newSession()
+    session.range(2).createTempView(PANEL_TABLE)
+    assert Warehouse(session, str(tmp_path)).publish_table(PANEL_TABLE, session.range(7)).count() == 7
+    assert session.table(PANEL_TABLE).count() == 2
+
+
+def test_other_sessions_read_the_report_views_from_the_catalog(spark, odd_dir, tmp_path):
+    out, sound = str(tmp_path / "out"), odd_tables.write(tmp_path / "sound", economic_indicators=SOUND_PANEL)
+    for tables in (odd_dir, sound):
+        publishing.versioned_publish_job(spark.newSession(), tables, out, database="layers")
+    later = spark.newSession()
+    for view in (warehouse.report_country_summary, warehouse.report_global_trend, warehouse.country_metrics):
+        assert_rows(later.table(f"layers.{view.__name__}"), tuples(view(spark, sound)))
+
+
+def test_analyses_of_stored_marts_never_open_the_panel(spark, odd_dir, tmp_path):
+    out, nowhere = str(tmp_path / "out"), str(tmp_path / "missing")
+    warehouse.country_summary(spark, odd_dir, out)
+    warehouse.global_trend(spark, odd_dir, out)
+    for analysis in (warehouse.country_kpis, warehouse.trend_kpis, warehouse.tier_tradeoffs):
+        assert_rows(analysis(spark, nowhere, warehouse_dir=out), tuples(analysis(spark, odd_dir)))
+    by_cohort = warehouse.country_kpis(spark, nowhere, by=["is_latam"], warehouse_dir=out)
+    assert sorted(column(by_cohort, "dimension_value")) == ["all", "false", "true"]
+
+
+def test_the_weekly_report_can_take_its_figures_from_the_snapshots(spark, odd_dir, tmp_path):
+    out, sound = str(tmp_path / "out"), odd_tables.write(tmp_path / "sound", economic_indicators=SOUND_PANEL)
+    publishing.snapshot_refresh_job(spark, sound, out)
+    from_snapshots = reports.weekly_report_job(spark, odd_dir, snapshot_dir=out)
+    assert_rows(from_snapshots, tuples(reports.weekly_report_job(spark, sound)))
+
+
+def test_the_quality_report_sees_a_rank_join_that_doubles_rows(spark, tmp_path, monkeypatch):
+    def failed_models():
+        return set(column(warehouse.quality_report(spark, sound).where(F.lower("status") == "fail"), "model"))
+
+    sound, with_ranks = odd_tables.write(tmp_path, economic_indicators=SOUND_PANEL), marts.with_ranks
+    assert "country_summary" not in failed_models()
+    monkeypatch.setattr(marts, "with_ranks", lambda rows, *rest, **named: with_ranks(rows.union(rows), *rest, **named))
+    assert "country_summary" in failed_models()
