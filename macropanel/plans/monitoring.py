@@ -15,6 +15,10 @@ FEED_HEALTH_SCHEMA = (
     "fetch_day date, indicator_code string, deliveries bigint, records bigint,"
     " null_values bigint, junk_values bigint, bad_dates bigint"
 )
+BREACH_SCHEMA = (
+    "record_id bigint, fetched_at timestamp, country_code string, year int, indicator string, value double,"
+    " side string, limit_value double"
+)
 
 
 def revision_span(figures: DataFrame) -> DataFrame:

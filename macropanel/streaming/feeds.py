@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from macropanel.config import PANEL_KEYS
 from macropanel.plans import ingest, monitoring
@@ -16,7 +17,7 @@ from macropanel.session import default_settings
 from macropanel.sources import responses
 from macropanel.sources.scratch import new_folder
 from macropanel.sources.tables import PANEL_SCHEMA, Tables
-from macropanel.streaming.sinks import KeyedTable, RecordLog, RunningTotals
+from macropanel.streaming.sinks import KeyedTable, RecordLog, RunningTotals, persisted
 
 # State is never evicted, so it is kept off the heap and saved as a log of changes.
 _STATE_SETTINGS = {
@@ -29,7 +30,7 @@ _STATE_SETTINGS = {
 
 
 def live_panel(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The table that ``stream_ingest_panel`` keeps. Like the next two, it can be read while the stream runs."""
+    """The table that ``stream_ingest_panel`` keeps. Like the next three, it can be read while the stream runs."""
     return KeyedTable(spark, f"{output_dir}/live_panel", PANEL_SCHEMA, PANEL_KEYS)
 
 
@@ -43,6 +44,11 @@ def feed_health(spark: SparkSession, output_dir: str) -> RunningTotals:
     return RunningTotals(spark, f"{output_dir}/feed_health", monitoring.FEED_HEALTH_SCHEMA, monitoring.FEED_DAY)
 
 
+def spec_alerts(spark: SparkSession, output_dir: str) -> RecordLog:
+    """The table that ``stream_spec_breaches`` keeps."""
+    return RecordLog(spark, f"{output_dir}/spec_breaches", StructType.fromDDL(monitoring.BREACH_SCHEMA))
+
+
 def _run(stream: DataFrame, folder: str, on_batch: Callable[[DataFrame, int], object], every: str | None) -> None:
     """Hand each batch's new or changed rows to ``on_batch``, keeping progress and state beside the table."""
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_progress")
@@ -61,16 +67,12 @@ def stream_ingest_panel(
     """Keep the wide panel current as responses land. Exact running sums make it equal to a full reload."""
     tables, panel = Tables(spark, data_dir), live_panel(spark, output_dir or new_folder(spark, "stream"))
     records = responses.flatten_records(responses.parse_bodies(tables.stream("api_responses")))
+    figures = ingest.select_countries(ingest.named_figures(records, tables.catalog), tables.countries)
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        # The lookup may read its rows more than once, which must not run the stateful aggregate again.
-        touched = ingest.panel_rows(changed).persist()
-        try:
-            panel.upsert(ingest.select_countries(touched, tables.countries), batch_id)
-        finally:
-            touched.unpersist()
-
-    _run(ingest.mean_figures(ingest.named_figures(records, tables.catalog)), panel.folder, on_batch, every)
+        panel.upsert(ingest.panel_rows(changed), batch_id)
+
+    _run(ingest.mean_figures(figures), panel.folder, on_batch, every)
     return panel.read()
 
 
@@ -83,12 +85,8 @@ def stream_latest_revision(
 ) -> DataFrame:
     """Keep the first and the newest figure of every country, indicator and year as revisions arrive."""
     tables, revisions = Tables(spark, data_dir), latest_revisions(spark, output_dir or new_folder(spark, "stream"))
-
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        # A code has at most one row per indicator and year by now, so this join has no hot key.
-        revisions.upsert(changed.join(tables.countries, "country_code", "left_semi"), batch_id)
-
-    _run(monitoring.revision_span(_incoming_figures(tables)), revisions.folder, on_batch, every)
+    figures = ingest.select_countries(_incoming_figures(tables), tables.countries)
+    _run(monitoring.revision_span(figures), revisions.folder, revisions.upsert, every)
     return revisions.read()
 
 
@@ -101,9 +99,11 @@ def stream_daily_feed_health(
     seen = RecordLog(spark, f"{health.folder}_records", inspected.schema)
 
     def on_batch(deliveries: DataFrame, batch_id: int) -> None:
-        volume = deliveries.groupBy(*health.key).agg(F.count("*").alias("deliveries"))
-        flaws = monitoring.count_flaws(seen.append_unseen(deliveries, batch_id))
-        health.add(volume.unionByName(flaws, allowMissingColumns=True), batch_id)
+        with persisted(deliveries):
+            seen.append_unseen(deliveries, batch_id)
+            volume = deliveries.groupBy(*health.key).agg(F.count("*").alias("deliveries"))
+            flaws = monitoring.count_flaws(seen.added_by(batch_id))
+            health.add(volume.unionByName(flaws, allowMissingColumns=True), batch_id)
 
     _run(inspected, health.folder, on_batch, every)
     return health.read()
@@ -113,12 +113,11 @@ def stream_spec_breaches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append one alert for every incoming figure outside its limits, however often it is redelivered."""
-    tables, folder = Tables(spark, data_dir), f"{output_dir or new_folder(spark, 'stream')}/spec_breaches"
-    breaches = monitoring.spec_breaches(_incoming_figures(tables), tables.spec_limits)
-    alerts = RecordLog(spark, folder, breaches.schema)
+    tables, alerts = Tables(spark, data_dir), spec_alerts(spark, output_dir or new_folder(spark, "stream"))
 
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
-        alerts.append_unseen(ingest.select_countries(rows, tables.countries), batch_id)
+    def on_batch(breaches: DataFrame, batch_id: int) -> None:
+        with persisted(breaches):
+            alerts.append_unseen(ingest.select_countries(breaches, tables.countries), batch_id)
 
-    _run(breaches, folder, on_batch, every)
+    _run(monitoring.spec_breaches(_incoming_figures(tables), tables.spec_limits), alerts.folder, on_batch, every)
     return alerts.read()

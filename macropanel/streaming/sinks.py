@@ -1,44 +1,63 @@
-"""Parquet tables that a micro-batch can safely write twice.
+"""Parquet tables that a micro-batch can safely write twice, at a cost that does not grow with their history.
 
-After a stop, Spark replays the last batch under the same id. Each batch therefore owns one folder and
-reads only the folders of earlier batches, so that a replay rewrites exactly what it wrote before.
+After a stop, Spark replays the last batch under the same id. A replay leaves each table as the first try would have.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from macropanel.operators.reshape import union_batches
-from macropanel.sources.files import hadoop_path, write_parquet
+from macropanel.session import default_settings
 from macropanel.sources.warehouse import NumberedFolders
+from macropanel.streaming.layers import BATCH, LayeredTable
+
+# Unlike Spark's default, this form of a timestamp has the statistics by which readers skip files.
+_TIMES_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+
+@contextmanager
+def persisted(batch: DataFrame) -> Iterator[DataFrame]:
+    """The rows, computed once however often the block reads them."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
 
 
 class RecordLog:
-    """An append-only table, partitioned by ``batch``, that holds each ``record_id`` once."""
+    """An append-only table that holds each ``record_id`` once, however late its copies arrive.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self.spark = spark
+    Copies of a record share ``fetched_at``, so the table is bucketed by it, in spans of ``bucket_seconds``. A batch
+    reads only the spans that it has records of, and in those only the files whose ids it could match.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, bucket_seconds: int = 86_400):
         self.folder = folder
-        self.schema = schema
-
-    def append_unseen(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Store the records that no earlier batch stored, and return them."""
-        unseen = records.distinct()
-        if batch_id > 0:
-            # Copies of a record share its fetch time, so files from before this batch's span are skipped.
-            is_recent = F.col("fetched_at") >= records.agg(F.min("fetched_at")).scalar()
-            earlier = self._all_batches().where((F.col("batch") < batch_id) & is_recent)
-            unseen = unseen.join(earlier.select("record_id"), "record_id", "left_anti")
-        return write_parquet(unseen, f"{self.folder}/batch={batch_id}")
+        self.layers = LayeredTable(spark, folder, schema, order=["record_id"])
+        self.span = F.floor(F.coalesce(F.unix_seconds("fetched_at"), F.lit(0)) / bucket_seconds)
+
+    def append_unseen(self, records: DataFrame, batch_id: int) -> None:
+        """Store the records that no earlier batch stored. They are read twice, so a stream's should be persisted."""
+        unseen, stored = records.distinct(), self.layers.manifest()
+        if stored:
+            spans, first, last = records.agg(F.collect_set(self.span), F.min("record_id"), F.max("record_id")).first()
+            earlier = self.layers.read({span: stored.get(span, ()) for span in spans}).select("record_id")
+            unseen = unseen.join(earlier.where(F.col("record_id").between(first, last)), "record_id", "left_anti")
+        with persisted(unseen), default_settings(records.sparkSession, _TIMES_WITH_STATISTICS):
+            self.layers.add(unseen, self.span, dict(unseen.groupBy(self.span).count().collect()), batch_id)
+
+    def added_by(self, batch_id: int) -> DataFrame:
+        """The records that the newest batch, which has this id, stored."""
+        own = {span: layers[-1:] for span, layers in self.layers.manifest().items() if layers[-1][0] == batch_id}
+        return self.layers.read(own).where(F.col(BATCH) == batch_id).drop(BATCH)
 
     def read(self) -> DataFrame:
         """All stored records."""
-        return self._all_batches().drop("batch")
-
-    def _all_batches(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.folder)
+        return self.layers.read(self.layers.manifest()).drop(BATCH)
 
 
 class RunningTotals:
@@ -65,47 +84,33 @@ class RunningTotals:
 class KeyedTable:
     """A table with one row per key, in which a batch writes only the rows that it changes.
 
-    A reader sees the last full copy overlaid with the changes since. Every ``fold_every`` batches the two
-    are folded into a new full copy, which keeps reading cheap.
+    Rows are dealt into ``buckets`` by the first column of their key; that number must stay the same for a table.
+    A bucket's changes are folded into it once they are large against it. Until then a reader overlays them, which
+    shuffles only the buckets that have any.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], fold_every: int = 20):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], buckets: int = 32):
         self.folder = folder
-        self.copies = NumberedFolders(spark, folder, "full")
-        self.changes = NumberedFolders(spark, folder, "changes")
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
-        self.fold_every = fold_every
-        self._written: list[str] = []
-        self._superseded: list[str] = []
+        self.layers = LayeredTable(spark, folder, self.schema, order=self.key)
+        self.bucket = F.pmod(F.xxhash64(self.key[0]), F.lit(buckets))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert new keys and update known ones. A null leaves the stored value as it is."""
-        self.changes.write(batch_id, rows)
-        self._written.append(self.changes.path(batch_id))
-        if len(self._pending(self.copies.complete()[-1:])) >= self.fold_every:
-            self._fold(batch_id)
+        """Insert new keys and update known ones, given one row per key. A null leaves the stored value as it is."""
+        # Spark 4.1 cannot cache a micro-batch that is known to be sorted. This merges nothing but hides the order.
+        with persisted(rows.coalesce(2**31 - 1)) as changes:
+            sizes = dict(changes.groupBy(self.bucket).count().collect())
+            self.layers.add(changes, self.bucket, sizes, batch_id, self._overlay)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        base = self.copies.complete()[-1:]
-        layers = [self.copies.read([number], self.schema) for number in base]
-        layers += [self.changes.read([number], self.schema) for number in self._pending(base)]
-        if len(layers) <= 1:
-            return layers[0] if layers else self.copies.read([], self.schema)
-        stacked = union_batches(layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers))
+        stored = self.layers.manifest()
+        pending = {bucket: layers for bucket, layers in stored.items() if len(layers) > 1}
+        settled = self.layers.read({bucket: stored[bucket] for bucket in stored.keys() - pending.keys()})
+        return settled.unionByName(self._overlay(self.layers.read(pending))).select(*self.schema.names)
+
+    def _overlay(self, layers: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.key]
-        newest = [F.max_by(name, F.when(F.isnotnull(name), F.col("_layer"))).alias(name) for name in values]
-        return stacked.groupBy(*self.key).agg(*newest).select(*self.schema.names)
-
-    def _pending(self, base: list[int]) -> list[int]:
-        return [number for number in self.changes.complete() if number > max(base, default=-1)]
-
-    def _fold(self, batch_id: int) -> None:
-        """Only folders that this run wrote are removed, and one fold late, so that readers can finish."""
-        self.copies.write(batch_id, self.read())
-        for folder in self._superseded:
-            filesystem, path = hadoop_path(self.spark, folder)
-            filesystem.delete(path, True)
-        self._superseded, self._written = self._written, [self.copies.path(batch_id)]
+        newest = [F.max_by(name, F.when(F.isnotnull(name), F.col(BATCH))).alias(name) for name in values]
+        return layers.groupBy(*self.key).agg(*newest, F.max(BATCH).alias(BATCH))

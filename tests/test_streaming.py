@@ -1,13 +1,16 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from macropanel.sources.tables import SCHEMAS
 from macropanel.streaming import feeds, feeds_sql
-from macropanel.streaming.sinks import KeyedTable
+from macropanel.streaming.sinks import KeyedTable, RecordLog
 from tests import odd_tables
-from tests.helpers import arrow_table, assert_matches_sql, assert_rows, column, frame, land
+from tests.helpers import arrow_table, assert_matches_sql, assert_rows, column, frame, land, settings
 from tests.odd_tables import START
 
 STREAMS = [
@@ -60,16 +63,63 @@ def test_with_an_interval_the_stream_keeps_following_the_folder(spark, tmp_path)
     assert sorted(column(following.result(), "record_id")) == [1, 2]
 
 
-def test_folding_keeps_the_table_and_removes_only_this_runs_folders(spark, tmp_path):
+def data_files(folder):
+    return set(folder.rglob("*.parquet"))
+
+
+def test_folding_keeps_the_table_and_removes_only_this_runs_files(spark, tmp_path):
     schema = "key int, a int, b int"
 
     def opened():
-        return KeyedTable(spark, str(tmp_path), schema, ["key"], fold_every=2)
+        return KeyedTable(spark, str(tmp_path), schema, ["key"], buckets=1)
 
     assert opened().read().isEmpty()
     opened().upsert(frame(spark, [(0, 0, 7)], schema), 0)
-    table = opened()
+    from_earlier_run, table = data_files(tmp_path), opened()
     for batch_id in (1, 1, 2, 3, 4):
         table.upsert(frame(spark, [(0, batch_id, None), (batch_id, 1, 1)], schema), batch_id)
     assert_rows(opened().read(), [(0, 4, 7), *((key, 1, 1) for key in (1, 2, 3, 4))])
-    assert table.changes.started() == [0, 2, 3, 4]
+    assert from_earlier_run < data_files(tmp_path)
+    assert not (tmp_path / "batch-000000001").exists()
+
+
+def test_a_small_batch_leaves_stored_buckets_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key long, value long", ["key"], buckets=4)
+    table.upsert(spark.range(400).selectExpr("id AS key", "id AS value"), 0)
+    base = data_files(tmp_path)
+    for batch_id in (1, 2, 3):
+        table.upsert(frame(spark, [(7, -batch_id)], "key long, value long"), batch_id)
+    assert base < data_files(tmp_path)
+    assert {pq.read_metadata(file).num_rows for file in data_files(tmp_path) - base} == {1}
+    assert sorted(len(layers) > 1 for layers in table.layers.manifest().values()) == [False, False, False, True]
+    assert_rows(table.read(), [(key, -3 if key == 7 else key) for key in range(400)])
+
+
+def test_a_batch_reads_only_the_days_that_it_has_records_of(spark, tmp_path, monkeypatch):
+    def records(*ids):
+        return frame(spark, [(record_id, START + timedelta(days=record_id // 100)) for record_id in ids], schema)
+
+    def tracked(layers):
+        rows = read(layers)
+        days_read.update(int(file.split("bucket=")[1].split("/")[0]) - first_day for file in rows.inputFiles())
+        return rows
+
+    schema, first_day = "record_id long, fetched_at timestamp", START.timestamp() // 86_400
+    log = RecordLog(spark, str(tmp_path), StructType.fromDDL(schema))
+    read, days_read = log.layers.read, set()
+    monkeypatch.setattr(log.layers, "read", tracked)
+    for day in range(10):
+        days_read.clear()
+        log.append_unseen(records(100 * day + 50, 100 * day + 50, 0, day), day)
+        assert days_read <= {0}
+        assert sorted(column(log.added_by(day), "record_id")) == [day, 100 * day + 50]
+    assert log.read().count() == 20
+    assert len(log.layers.manifest()[first_day]) <= 4
+
+
+def test_unlisted_countries_never_enter_the_state(as_if_huge, odd_dir, tmp_path):
+    stored = feeds.stream_latest_revision(as_if_huge, odd_dir, str(tmp_path))
+    assert_matches_sql(stored, feeds_sql.STREAM_LATEST_REVISION, odd_dir)
+    with settings(as_if_huge, feeds._STATE_SETTINGS):
+        state = as_if_huge.read.format("statestore").load(f"{tmp_path}/latest_revisions/_progress")
+        assert state.count() == stored.count()
