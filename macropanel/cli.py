@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -28,11 +29,11 @@ _SHOWN_BY = {
 }
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job, stream and query by name: the public functions that start with ``(spark, data_dir)``."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -57,11 +58,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, default=parameter.default, required=parameter.default is parameter.empty)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """One subcommand per entry of ``commands``, whose options are that function's parameters."""
     parser = argparse.ArgumentParser(prog="macropanel", description="Panel analytics on Spark.")
     subcommands = parser.add_subparsers(dest="command", metavar="command", required=True)
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         about = inspect.getdoc(function)
         command = subcommands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
@@ -70,13 +71,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one command and print the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     name, save_folder = options.pop("command"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("macropanel").setLevel(logging.INFO)
-    result = commands()[name](build_session(), **options)
+    result = commands(modules)[name](build_session(), **options)
     if save_folder:
         result = write_parquet(result, f"{save_folder}/{name}")
     if name in _SHOWN_BY:
