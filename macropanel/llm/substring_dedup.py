@@ -7,7 +7,9 @@ sends only its first copy of a window to be counted, which keeps frequent passag
 repeats then travel the same way to a bucket chosen by their document, where they merge into intervals.
 """
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -15,7 +17,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from macropanel.llm import columns
 from macropanel.llm.batches import slices
@@ -105,32 +107,61 @@ def _settle(windows: np.ndarray, buckets: int) -> None:
     windows["bucket"][settled] = identity % _PRIMES[0] % buckets
 
 
-def _deal(windows: np.ndarray, buckets: int) -> pa.RecordBatch:
-    route = windows["bucket"].astype(np.min_scalar_type(buckets))
-    order = np.argsort(route, kind="stable")
-    parts = np.split(windows.take(order), np.flatnonzero(np.diff(route[order])) + 1) if len(windows) else []
-    addresses = pa.array([part["bucket"][0] for part in parts], pa.int32())
-    return pa.record_batch({"bucket": addresses, "windows": pa.array(map(_pack, parts), pa.binary())})
+@dataclass(frozen=True)
+class _Routes:
+    """Bucket numbers have ``hops`` digits in base ``radix``, and each shuffle corrects one digit of a window's address.
+
+    A block is so cut into at most ``radix`` parts, which stay large enough to compress however many buckets there are.
+    """
+
+    radix: int
+    hops: int
+
+    @classmethod
+    def plan(cls, buckets: int, fan_out: int) -> "_Routes":
+        hops = max(1, math.ceil(math.log(buckets, fan_out)))
+        return cls(math.ceil(buckets ** (1 / hops)), hops)
+
+    @property
+    def buckets(self) -> int:
+        return self.radix**self.hops
+
+    def deal(self, windows: np.ndarray, here: int, hop: int) -> pa.RecordBatch:
+        stride = self.radix**hop
+        digits = (windows["bucket"] // stride % self.radix).astype(np.min_scalar_type(self.radix))
+        order = np.argsort(digits, kind="stable")
+        found, firsts = np.unique(digits[order], return_index=True)
+        addresses = here + (found.astype(np.int32) - here // stride % self.radix) * stride
+        parts = np.split(windows.take(order), firsts)[1:]
+        return pa.record_batch({"bucket": addresses, "windows": pa.array(map(_pack, parts), pa.binary())})
 
 
 def _gather(blocks: pa.Table) -> np.ndarray:
     return np.concatenate([_unpack(packed.as_py()) for packed in blocks["windows"]])
 
 
-def _hash_texts(
-    batches: Iterator[pa.RecordBatch], window: int, buckets: int, block_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    hasher = RollingHash(window)
-    for block in slices(batches, block_bytes):
-        windows = _block_windows(block, hasher, window, buckets)
-        _settle(windows, buckets)
-        yield _deal(windows, buckets)
+def _hash_texts(texts: DataFrame, window: int, routes: _Routes, block_bytes: int) -> DataFrame:
+    def hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = RollingHash(window)
+        for block in slices(batches, block_bytes):
+            windows = _block_windows(block, hasher, window, routes.buckets)
+            anywhere = xxh3_64_intdigest(windows[:1].tobytes()) % routes.buckets
+            _settle(windows, routes.buckets)
+            yield routes.deal(windows, anywhere, 0)
+
+    return texts.mapInArrow(hash_blocks, _BLOCKS)
+
+
+def _relay(blocks: DataFrame, routes: _Routes, hop: int, repeats_only: bool) -> DataFrame:
+    """Count the windows that have met at an address, and send them on."""
 
+    def relay(arrived: pa.Table) -> pa.Table:
+        windows = _gather(arrived)
+        _settle(windows, routes.buckets)
+        leaving = windows[windows["is_repeat"]] if repeats_only else windows
+        return pa.table(routes.deal(leaving, arrived["bucket"][0].as_py(), hop))
 
-def _repeats(blocks: pa.Table, buckets: int) -> pa.Table:
-    windows = _gather(blocks)
-    _settle(windows, buckets)
-    return pa.table(_deal(windows[windows["is_repeat"]], buckets))
+    return blocks.groupBy("bucket").applyInArrow(relay, _BLOCKS)
 
 
 def _intervals(blocks: pa.Table, window: int) -> pa.Table:
@@ -147,13 +178,15 @@ def _place(doc: Column, variant: Column) -> Column:
     return F.struct(doc.cast("long").alias("doc"), variant.cast("long").alias("variant"))
 
 
-def remove_repeated_windows(docs: DataFrame, window: int = 20, bucket_bytes: int = 4 * 2**20) -> DataFrame:
+def remove_repeated_windows(
+    docs: DataFrame, window: int = 20, bucket_bytes: int = 4 * 2**20, fan_out: int = 16_384
+) -> DataFrame:
     """Remove every word in a run of ``window`` words that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same one, so the first copy of a passage
     stays. Adds ``n_words``, ``n_removed``, ``removed`` (maximal intervals of word positions, from 0 and half-open)
     and ``kept_text``, in which each remaining word keeps the white space that followed it. One task counts the
-    windows of about ``bucket_bytes`` of text at a time.
+    windows of about ``bucket_bytes`` of text at a time, and sends them on to at most ``fan_out`` others.
 
     A null text counts as empty, and a text shorter than the window is left alone; texts of any length are hashed
     whole. Null ids come last. Different texts under one id are ordered by their hash. Rows that agree in id and
@@ -164,18 +197,18 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20, bucket_bytes: int
     text = columns.or_empty("text")
     per_id = docs.groupBy("doc_id").agg(F.count("*").alias("rows"), F.sum(F.octet_length(text)).alias("bytes"))
     ambiguous_ids, size = per_id.agg(F.count_if(F.isnull("doc_id") | (F.col("rows") > 1)), F.sum("bytes")).first()
-    buckets = max(task_count(docs), (size or 0) // bucket_bytes)
+    routes = _Routes.plan(max(task_count(docs), (size or 0) // bucket_bytes), fan_out)
     # The tie-breaker is constant, and so compresses to nothing, where the ids alone order the documents.
     variant = F.xxhash64(text, F.isnull("doc_id")) if ambiguous_ids else F.lit(0)
     place = _place(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), variant)
 
     texts = docs.select(place["doc"].alias("doc"), place["variant"].alias("variant"), text.cast("binary").alias("text"))
+    blocks = _hash_texts(texts, window, routes, bucket_bytes)
+    for step in range(1, 2 * routes.hops):
+        blocks = _relay(blocks, routes, step % routes.hops, repeats_only=step >= routes.hops)
     intervals = (
-        texts.mapInArrow(partial(_hash_texts, window=window, buckets=buckets, block_bytes=bucket_bytes), _BLOCKS)
-        .groupBy("bucket")
-        .applyInArrow(lambda blocks: _repeats(blocks, buckets), _BLOCKS)
-        .groupBy("bucket")
-        .applyInArrow(lambda blocks: _intervals(blocks, window), "doc long, variant long, start int, end int")
+        blocks.groupBy("bucket")
+        .applyInArrow(lambda arrived: _intervals(arrived, window), "doc long, variant long, start int, end int")
         .groupBy(_place(F.col("doc"), F.col("variant")).alias("key"))
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     )

@@ -37,12 +37,12 @@ def edited(text: str, edits: int, draw: random.Random) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize(("window", "bucket_bytes"), [(1, 10**6), (7, 300)])
-def test_repeated_windows_equal_a_loop(spark, window, bucket_bytes):
+@pytest.mark.parametrize(("window", "bucket_bytes", "fan_out"), [(1, 10**6, 100), (7, 300, 100), (6, 300, 4)])
+def test_repeated_windows_equal_a_loop(spark, window, bucket_bytes, fan_out):
     docs = [*tangled(1, 60, "aAé", " "), (900, "x " * 500), (901, "x\u00a0y " * 30)]
     expected = brute_force.repeated_word_positions(docs, window)
-    cleaned = remove_repeated_windows(texts(spark, docs).repartition(3), window, bucket_bytes)
-    assert dict(tuples(cleaned.select("doc_id", "removed"))) == {doc: brute_force.runs(expected[doc]) for doc, _ in docs}
+    cleaned = remove_repeated_windows(texts(spark, docs).repartition(3), window, bucket_bytes, fan_out)
+    assert_rows(cleaned.select("doc_id", "removed"), [(doc, brute_force.runs(expected[doc])) for doc, _ in docs])
 
 
 def test_the_first_copy_of_a_passage_stays_and_the_rest_keeps_its_layout(spark):
@@ -74,7 +74,12 @@ def test_repeated_bytes_equal_a_loop(spark, length, group_segments):
     docs += [(1000 + copy, edited(passage, 1, draw) + prose(copy, 3)) for copy in range(60)]
     expected = brute_force.repeated_byte_positions(docs, length)
     cleaned = remove_repeated_bytes(texts(spark, docs), length, group_segments)
-    assert dict(tuples(cleaned.select("doc_id", "removed"))) == {doc: brute_force.runs(expected[doc]) for doc, _ in docs}
+    assert_rows(cleaned.select("doc_id", "removed"), [(doc, brute_force.runs(expected[doc])) for doc, _ in docs])
+
+
+def test_a_cut_inside_a_character_keeps_its_other_bytes(spark):
+    cleaned = remove_repeated_bytes(texts(spark, [(1, "1abcdé"), (2, "2abcdè")]), min_length=4)
+    assert_rows(cleaned.select("doc_id", "kept_bytes"), [(1, b"1\xa9"), (2, b"2\xa8")])
 
 
 def test_a_long_repeat_is_one_group_with_all_its_occurrences(spark):
