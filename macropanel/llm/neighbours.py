@@ -91,7 +91,8 @@ def _calibrate(rows: DataFrame, queries: DataFrame, index: CrossPolytopeHash, k:
             best = _rerank(sample, block, index.dimension, k)
             yield from best.append_column("cells", block["cells"].take(best["row"])).drop_columns("row").to_batches()
 
-    truth = _top(rows.mapInArrow(brute_force, f"{_MATCHES}, cells array<long>"), k).select("query_id", "cells").collect()
+    matches = rows.mapInArrow(brute_force, f"{_MATCHES}, cells array<long>")
+    truth = _top(matches, k).select("query_id", "cells").collect()
     probes = 1
     while truth:
         cells = index.probe(_matrix(sample, index.dimension), probes).tolist()

@@ -3,6 +3,7 @@
 A source that is to give r times its words gives every document floor(r) certain copies. The remaining words are
 a sample of fixed size with unequal probabilities: documents are ranked by their random odds divided by their
 inclusion odds, and taken in that order. The work ends in one row of settings per source, so no text is shuffled.
+Only that table, with one row per source, passes through a window without partitions.
 """
 
 from collections.abc import Sequence

@@ -140,8 +140,9 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 400, group_segments
         removals = workspace.keep(per_text.select("key", spans.alias("removed")))
 
     def remaining(data: Column) -> Column:
-        stretches = columns.between_spans(removed, F.length(data), data.substr)
-        return F.aggregate(stretches, F.lit(b""), lambda kept, stretch: F.concat(kept, stretch))
+        # Casts between binary and string keep the bytes as they are, whether or not they are whole characters.
+        stretches = columns.between_spans(removed, F.length(data), data.substr).cast("array<string>")
+        return F.array_join(stretches, "").cast("binary")
 
     text, removed = columns.or_empty("text").cast("binary"), F.coalesce("removed", columns.no_spans())
     return columns.attach(docs, columns.document_key(), removals).withColumns(

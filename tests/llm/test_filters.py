@@ -40,7 +40,11 @@ def test_the_longest_site_rule_decides(spark):
 def test_a_combination_is_mined_where_no_single_token_is_enough(spark):
     sites = {("win", "bonus"): (30, True), ("win", "news"): (40, False), ("shop", "bonus"): (50, False)}
     sites |= {("spam", "news"): (20, True), ("rare", "news"): (5, True)}
-    examples = [(f"http://{host}.test/{path}/{n}", bad) for (host, path), (size, bad) in sites.items() for n in range(size)]
+    examples = [
+        (f"http://{host}.test/{path}/{page}", unwanted)
+        for (host, path), (pages, unwanted) in sites.items()
+        for page in range(pages)
+    ]
     examples += [(None, True), ("http://win.test/", None), *[("http://rare.test/news/0", True)] * 50]
     rules = mine_token_rules(with_clashing_columns(frame(spark, examples, LABELLED_URLS)))
     assert sorted(tuples(rules)) == [(["host:spam"], 1.0, 20 / 145), (["host:win", "path:bonus"], 1.0, 30 / 145)]

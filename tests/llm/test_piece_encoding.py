@@ -11,7 +11,8 @@ from tests.llm.samples import texts
 @pytest.mark.parametrize("table_size", [0, 20, 10_000])
 def test_awkward_texts_are_encoded_as_the_library_does(spark, table_size):
     draw, model = random.Random(1), piece_model()
-    parts = [" ", " ", "  ", " " * 19, "▁", "\n", "\r", "\t", "\0", "the", "ing", "é", "e\u0301", "😀", "ｱ", "<s>", "42"]
+    parts = [" ", " ", "  ", " " * 19, "▁", "\n", "\r", "\t", "\0"]
+    parts += ["the", "ing", "é", "e\u0301", "😀", "ｱ", "<s>", "42"]
     written = ["".join(draw.choices(parts, k=draw.randrange(20))) for _ in range(300)]
     library = model.processor()
     encoded = decode_pieces(encode_pieces(texts(spark, enumerate(written)), model, table_size=table_size), model)

@@ -21,7 +21,7 @@ def test_the_excess_of_capped_sources_is_shared_again(as_if_huge):
 
 
 def test_inclusion_follows_importance_and_ignores_layout(spark):
-    docs = spark.range(20_000).selectExpr("id AS doc_id", "'one two' AS text", "'a' AS source", "1 + id % 2 * 2 AS merit")
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'word' AS text", "'a' AS source", "1 + id % 2 * 2 AS merit")
     weights = frame(spark, [("a", 1.0)], "source string, weight double")
     first, second = (mix_sources(rows, weights, 0.3, importance=F.col("merit")) for rows in (docs, docs.repartition(5)))
     assert "Exchange hashpartitioning" not in physical_plan(first)
