@@ -3,6 +3,8 @@
 Every stage takes ``(spark, docs, sf_dir)``, and all but the last return the columns of the documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from macropanel.llm.piece_encoding import encode_pieces
 from macropanel.llm.queries import SOURCE_WEIGHTS, piece_model
 from macropanel.llm.source_mixing import cycled_weights, mixed_documents
 from macropanel.llm.workspace import Workspace
+from macropanel.session import build_session
+from macropanel.sources.files import write_parquet
 from macropanel.sources.tables import Tables
 
 
@@ -61,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in preparing:
             docs = workspace.store(stage(spark, docs, sf_dir))
         return workspace.keep(finish(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="where the token ids are written as Parquet")
+    options = parser.parse_args()
+    write_parquet(run(build_session(), options.data_dir), options.output_dir)
