@@ -11,8 +11,6 @@ Every sum is taken in two limbs, so that no figure overflows it or is left out:
 the rest. Both are exact for figures below 1e36. Of a larger one, the upper limb holds what a double can.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -55,49 +53,66 @@ def _below_limb(name: str) -> str:
     return f"IF(abs(`{name}`) >= 1e36, 0, CAST({_as_decimal(name)} % {_LIMB} AS DECIMAL(26, 2)))"
 
 
-def _joined(upper: Column, lower: Column, limb: int) -> tuple[Column, Column]:
-    """The sum of two limbs as a whole decimal, which is null beyond 37 digits, and as a double, which never is."""
-    whole = (upper.try_cast(f"decimal({38 - len(str(limb))})") * F.expr(str(limb)) + lower).cast("decimal(38)")
-    return whole, F.coalesce(whole.cast("double"), upper * float(limb) + lower)
+def _joined(limb: int) -> tuple[str, str]:
+    """The two limbs of ``sums`` as one whole decimal, which is null beyond 37 digits, and as a double."""
+    whole = f"CAST(try_cast(sums.upper AS DECIMAL({38 - len(str(limb))})) * {limb} + sums.lower AS DECIMAL(38))"
+    return whole, f"(sums.upper * {limb}D + sums.lower)"
+
+
+def _finish(name: str, result: str, frame: WindowSpec | None = None, **sums: str) -> Column:
+    """The SQL ``result`` of a struct ``sums``, which has the count ``n``, the ``upper`` limb and those given.
+
+    The result mentions each sum several times. Binding them to a name keeps Spark from planning every mention.
+    """
+    aggregates = {"n": f"count(`{name}`)", "upper": _upper_limb(name), **sums}
+    if frame is None:
+        fields = F.expr(f"struct({', '.join(f'{sql} AS {field}' for field, sql in aggregates.items())})")
+    else:
+        fields = F.struct(*(F.expr(sql).over(frame).alias(field) for field, sql in aggregates.items()))
+    return F.call_function("transform", F.array(fields), F.expr(f"sums -> IF(sums.n > 0, {result}, NULL)"))[0]
+
 
+def _of_hundredths(name: str, in_longs: str, in_decimals: str, divisor: str, frame: WindowSpec | None = None) -> Column:
+    """A result of the sum of hundredths, ``{0}``, worked out in the cheapest type that holds it.
 
-def _sum_of_hundredths(name: str, over: Callable[[str], Column] = F.expr) -> tuple[Column, Column]:
+    Longs and decimals give the same. Where not even a decimal does, no rounding could change the double.
+    """
     # Below 3e13 scaling a double is exact, and several times cheaper than casting it to a decimal.
     small = f"CAST(CAST(rint(`{name}` * 100D) AS BIGINT) AS DECIMAL(26))"
     lower = f"sum(IF(abs(`{name}`) >= 3e13, CAST({_below_limb(name)} * 100 AS DECIMAL(26)), {small}))"
-    return _joined(over(_upper_limb(name)), over(lower), 100 * _LIMB)
+    whole, approximate = _joined(100 * _LIMB)
+    large = f"coalesce(double({in_decimals.format(whole)}), {approximate} / {divisor})"
+    result = f"IF(sums.upper = 0 AND abs(sums.lower) < {2**53}, {in_longs.format('bigint(sums.lower)')}, {large})"
+    return _finish(name, result, frame, lower=lower)
 
 
-def _rounded_quotient(amount: tuple[Column, Column], count: Column, places: int) -> Column:
-    """Hundredths over a count, with halves away from zero. The remainder alone decides the rounding.
-
-    A quotient of more than 30 digits fits no decimal, and rounding could not change the double that it becomes.
-    """
-    whole, approximate = amount
-    step = count.cast("decimal(15)") * F.expr(f"{10 ** (2 - places)}BD")
-    remainder = whole % step
-    steps = F.try_divide(whole - remainder, step).try_cast("decimal(32)") + F.round(remainder / step)
-    return F.coalesce((steps * F.expr(f"1e-{places}BD")).cast("double"), approximate / (count * 100))
+def _rounded_quotient(name: str, count: str, places: int, frame: WindowSpec | None = None) -> Column:
+    step = f"({count} * {10 ** (2 - places)})"
+    in_longs = f"({{0}} div {step} + {{0}} % {step} * 2 div {step}) / 1e{places}"
+    steps = f"try_cast(try_divide({{0}} - {{0}} % {step}, {step}) AS DECIMAL(32)) + round({{0}} % {step} / {step})"
+    return _of_hundredths(name, in_longs, f"({steps}) * 1e-{places}BD", f"({count} * 100)", frame)
 
 
 def total(name: str, places: int = 2) -> Column:
-    """Aggregate: the sum of a column, rounded with halves away from zero."""
-    whole, approximate = _sum_of_hundredths(name)
-    units = whole.try_cast("decimal(35)") * F.expr("0.01")
-    return F.coalesce(F.round(units, places).cast("double"), approximate / 100)
+    """Aggregate: the sum of a column, rounded to at most two places with halves away from zero."""
+    return _rounded_quotient(name, "1L", places)
 
 
 def mean(name: str, places: int = 2) -> Column:
-    """Aggregate: the mean of a column, rounded with halves away from zero."""
-    return _rounded_quotient(_sum_of_hundredths(name), F.nullif(F.count(f"`{name}`"), F.lit(0)), places)
+    """Aggregate: the mean of a column, rounded to at most two places with halves away from zero."""
+    return _rounded_quotient(name, "sums.n", places)
+
+
+def window_mean(name: str, frame: WindowSpec, places: int = 2) -> Column:
+    """``mean`` over a window frame."""
+    return _rounded_quotient(name, "sums.n", places, frame)
 
 
 def unrounded_mean(name: str) -> Column:
     """Aggregate: the mean of a column from its exact sum, so that equal means are equal doubles."""
-    (whole, approximate), step = _sum_of_hundredths(name), F.expr(f"nullif(count(`{name}`), 0) * 100")
-    # A double cannot hold a sum from 2^53 on, so there the mean's whole part is taken out before converting.
-    in_parts = F.try_divide(whole - whole % step, step).cast("double") + (whole % step).cast("double") / step
-    return F.coalesce(F.when(F.abs(approximate) >= 2**53, in_parts), approximate / step)
+    step = "(sums.n * 100)"
+    in_parts = f"double(try_divide({{0}} - {{0}} % {step}, {step})) + double({{0}} % {step}) / {step}"
+    return _of_hundredths(name, f"{{0}} / {step}", in_parts, step)
 
 
 def difference_of_means(minuend: str, subtrahend: str, places: int = 2) -> Column:
@@ -105,31 +120,28 @@ def difference_of_means(minuend: str, subtrahend: str, places: int = 2) -> Colum
 
     def decimal_mean(name: str) -> Column:
         # The sum is made narrow enough for Spark to keep 14 decimals in the quotient.
-        return (_sum_of_hundredths(name)[0].try_cast("decimal(26)") * F.expr("0.01")) / F.count(f"`{name}`")
+        return total(name).try_cast("decimal(26, 2)") / F.count(f"`{name}`")
 
     in_decimals = F.round(decimal_mean(minuend) - decimal_mean(subtrahend), places).cast("double")
     return F.coalesce(in_decimals, F.round(unrounded_mean(minuend) - unrounded_mean(subtrahend), places))
 
 
-def window_mean(name: str, frame: WindowSpec, places: int = 2) -> Column:
-    """``mean`` over a window frame."""
-    amount = _sum_of_hundredths(name, lambda aggregate: F.expr(aggregate).over(frame))
-    return _rounded_quotient(amount, F.nullif(F.count(name).over(frame), F.lit(0)), places)
-
-
 def mean_half_even(name: str) -> Column:
     """Aggregate: the mean of raw figures, rounded to two places with halves to even.
 
-    Raw figures have up to 20 decimals, so their fractions are summed as a third limb. They only matter to the
-    remainder that is left when the whole parts are divided by the count.
+    Raw figures have up to 20 decimals, so their fractions are summed as a third limb. Where the whole parts are too
+    long to share a decimal with them, only the remainder that their division by the count leaves has to.
     """
     # A double this large has no fraction, and the whole part of a smaller one fits a long.
     is_whole, truncated = f"abs(`{name}`) >= 9e15", f"CAST(CAST(`{name}` AS BIGINT) AS DECIMAL(16))"
-    wholes = F.expr(f"sum(IF({is_whole}, CAST({_below_limb(name)} AS DECIMAL(24)), {truncated}))")
-    fractions = F.expr(f"sum(IF({is_whole}, 0, CAST(`{name}` AS DECIMAL(36, 20)) - {truncated}))")
-    whole, approximate = _joined(F.expr(_upper_limb(name)), wholes, _LIMB)
-    count = F.expr(f"CAST(nullif(count(`{name}`), 0) AS DECIMAL(13))")
-    remainder = whole % count
-    rest = F.bround((remainder + fractions.cast("decimal(33, 20)")) / count, 2)
-    exact = F.try_divide(whole - remainder, count).try_cast("decimal(32)") + rest
-    return F.coalesce(exact.cast("double"), approximate / count)
+    wholes = f"sum(IF({is_whole}, CAST({_below_limb(name)} AS DECIMAL(24)), {truncated}))"
+    fractions = f"sum(IF({is_whole}, 0, CAST(`{name}` AS DECIMAL(36, 20)) - {truncated}))"
+    (whole, approximate), count = _joined(_LIMB), "CAST(sums.n AS DECIMAL(13))"
+
+    def with_fractions(part: str) -> str:
+        return f"bround((CAST({part} AS DECIMAL(16)) + CAST(sums.fractions AS DECIMAL(33, 20))) / {count}, 2)"
+
+    quotient = f"try_cast(try_divide({whole} - {whole} % {count}, {count}) AS DECIMAL(32))"
+    large = f"coalesce(double({quotient} + {with_fractions(f'{whole} % {count}')}), {approximate} / sums.n)"
+    result = f"IF(sums.upper = 0 AND abs(sums.lower) < {2**53}, double({with_fractions('sums.lower')}), {large})"
+    return _finish(name, result, lower=wholes, fractions=fractions)
