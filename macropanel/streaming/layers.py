@@ -7,11 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from macropanel.session import default_settings
+from macropanel.sizes import shuffle_partitions
 from macropanel.sources import files
 from macropanel.sources.local import local_table
 
 BATCH = "_batch"
 
+_ROWS_PER_FILE = 5_000_000
+
+# Listing a few hundred small folders is quicker than starting a Spark job to do it.
+_LIST_DIRECTLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
+
 # For each bucket, its layers from the oldest to the newest: the batch that wrote each, and its most rows.
 Manifest = Mapping[int, Sequence[tuple[int, int]]]
 
@@ -47,7 +54,8 @@ class LayeredTable:
         paths = sorted(self._layer_paths(layers))
         if not paths:
             return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        with default_settings(self.spark, _LIST_DIRECTLY):
+            return self.spark.read.schema(self.schema).parquet(*paths)
 
     def add(
         self,
@@ -77,12 +85,14 @@ class LayeredTable:
         if absorbed:
             layer = layer.unionByName(self.read(absorbed))
             layer = merge(layer) if merge else layer
-        dealt = layer.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        added = {number: after[number][-1:] for number in sizes}
+        parts = 1 + max((size for [(_, size)] in added.values()), default=0) // _ROWS_PER_FILE
+        part = F.pmod(F.xxhash64(*self.order), F.lit(parts))
+        dealt = layer.withColumn("bucket", bucket).repartition(shuffle_partitions(rows), "bucket", part)
         writer = dealt.sortWithinPartitions("bucket", *self.order).write.partitionBy("bucket")
         writer.option("partitionOverwriteMode", "static").parquet(self._batch_path(batch_id), mode="overwrite")
         files.write_text(self.spark, self._manifest_path(batch_id), json.dumps(after))
 
-        added = {number: after[number][-1:] for number in sizes}
         self._written |= self._files(added, batch_id) | {self._batch_path(batch_id)}
         self._remove_unused(self._files(after, batch_id) | self._files(before, previous or 0))
 
