@@ -1,18 +1,17 @@
 """Building and testing the warehouse."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macropanel.config import GDP
 from macropanel.functions import exact
 from macropanel.jobs.load import load_panel
 from macropanel.operators import checks
-from macropanel.operators.reshape import union_batches
 from macropanel.operators.skew import SplitRows, merged, pin_split
 from macropanel.plans import marts, quality
 from macropanel.session import run_together
@@ -51,17 +50,8 @@ def publish_marts(warehouse: Warehouse, metrics: SplitRows) -> None:
     run_together(warehouse.spark, {name: partial(publish, name) for name in marts.MARTS})
 
 
-def _sizes(models: Mapping[str, DataFrame]) -> list[dict[str, object]]:
-    lines = union_batches(
-        models[name].agg(
-            F.lit(name).alias("model"),
-            F.lit(kind).alias("kind"),
-            F.count("*").alias("row_count"),
-            exact.total(gdp).alias("gdp_total"),
-        )
-        for name, (kind, gdp) in MODELS.items()
-    )
-    return [line.asDict() for line in lines.collect()]
+def _totals(model: str) -> list[Column]:
+    return [F.count("*").alias("row_count"), exact.total(MODELS[model][1]).alias("gdp_total")]
 
 
 def build_warehouse(panel: DataFrame, countries: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -69,15 +59,17 @@ def build_warehouse(panel: DataFrame, countries: DataFrame, warehouse: Warehouse
     metrics = publish_views(warehouse, panel, countries)
     publish_marts(warehouse, metrics)
     models = warehouse.published | {PANEL_TABLE: panel, "country_metrics": merged(metrics)}
-    suite = quality.upstream_suite() | quality.mart_suite(models)
-    found = run_together(
-        warehouse.spark, {"checks": lambda: checks.run_checks(models, suite), "sizes": lambda: _sizes(models)}
-    )
-    run_status = checks.alert(found["checks"])
-
-    def outcome(size: dict[str, object]) -> dict[str, object]:
-        statuses = [result.status for result in found["checks"] if result.model == size["model"]]
-        return size | {
+    results = checks.run_checks(models, quality.upstream_suite() | quality.mart_suite(models), _totals)
+    run_status = checks.alert(results)
+
+    def outcome(model: str) -> dict[str, object]:
+        own = [result for result in results if result.model == model]
+        statuses, sized = [result.status for result in own], next(row for row in own if row.row_count is not None)
+        return {
+            "model": model,
+            "kind": MODELS[model][0],
+            "row_count": sized.row_count,
+            "gdp_total": sized.gdp_total,
             "checks": len(statuses),
             "failed_checks": statuses.count(checks.FAIL),
             "warned_checks": statuses.count(checks.WARN),
@@ -88,7 +80,7 @@ def build_warehouse(panel: DataFrame, countries: DataFrame, warehouse: Warehouse
         "model string, kind string, row_count bigint, gdp_total double,"
         " checks int, failed_checks int, warned_checks int, run_status string"
     )
-    return local_table(warehouse.spark, map(outcome, found["sizes"]), schema)
+    return local_table(warehouse.spark, map(outcome, MODELS), schema)
 
 
 def warehouse_build_job(

@@ -98,23 +98,30 @@ def max_between(column: str, low: float, high: float) -> Check:
     return _aggregate_between("max_between", column, F.max(column), low, high)
 
 
-def _count_failures(model: str, rows: DataFrame, checks: Sequence[Check]) -> list[DataFrame]:
+def _count_failures(model: str, rows: DataFrame, checks: Sequence[Check], totals: Sequence[Column]) -> list[DataFrame]:
     def line(check: Check, failures: Column) -> Column:
         names = {"model": model, "column_name": check.column, "check_name": check.name, "severity": check.severity}
         return F.struct(*(F.lit(text).alias(field) for field, text in names.items()), failures.alias("failures"))
 
-    def lines(source: DataFrame, found: list[Column]) -> DataFrame:
-        return source.agg(F.array(*found).alias("lines")).select(F.inline("lines"))
+    def lines(source: DataFrame, found: list[Column], *extra: Column) -> DataFrame:
+        return source.agg(F.array(*found).alias("lines"), *extra).select(F.inline("lines"), "*").drop("lines")
 
     shared = [line(check, F.count_if(check.broken)) for check in checks if check.is_row_level]
     separate = [check for check in checks if not check.is_row_level]
     passes = [lines(check.violations(rows), [line(check, F.count("*"))]) for check in separate]
-    return [*passes, lines(rows, shared)] if shared else passes
+    return [*passes, lines(rows, shared, *totals)] if shared else passes
 
 
-def run_checks(models: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Check]]) -> list[Row]:
-    """Run each model's checks, all in one query, and return one ``REPORT_SCHEMA`` row per check."""
-    passes = [part for model, checks in suite.items() for part in _count_failures(model, models[model], checks)]
+def run_checks(
+    models: Mapping[str, DataFrame],
+    suite: Mapping[str, Sequence[Check]],
+    totals: Callable[[str], Sequence[Column]] = lambda model: (),
+) -> list[Row]:
+    """Run each model's checks, all in one query, and return one ``REPORT_SCHEMA`` row per check.
+
+    The pass for a model's row-level checks also computes its ``totals``, and adds them to those checks' rows.
+    """
+    passes = [part for name in suite for part in _count_failures(name, models[name], suite[name], totals(name))]
     status = F.when(F.col("failures") == 0, PASS).when(F.col("severity") == WARN, WARN).otherwise(FAIL)
     return union_batches(passes).withColumn("status", status).collect()
 
