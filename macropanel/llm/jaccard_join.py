@@ -22,6 +22,9 @@ from macropanel.llm.workspace import Workspace
 
 _PROFILE = "struct<n_shingles: long, levels: array<struct<level: int, spare: int, keys: array<long>>>>"
 
+# However short its texts are, a tile is planned for no more of them than this.
+_TILE_MEMBERS = 2_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -62,7 +65,7 @@ def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _block_members(texts: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
-    """Rows ``(block, node, n_shingles, shingles)`` such that any two similar texts share a block.
+    """Rows ``(block, node, load, shingles)`` such that any two similar texts share a block.
 
     All holders of a key go to the block of its least holder, so a text is sent to a few blocks rather than once
     per key. Each text first drops its ``spare`` most frequent keys, which is where boilerplate ends up: the rarest
@@ -82,7 +85,8 @@ def _block_members(texts: DataFrame, similarity: Similarity, workspace: Workspac
         return [shingle_set(text, width).view(np.int64) for text in values]
 
     shingles = batch_function(lambda: shingle_sets, "array<long>")(F.col("text").cast("binary"))
-    candidates = texts.join(blocks, "node").select("blocks", "node", "n_shingles", shingles.alias("shingles"))
+    load = F.greatest("n_shingles", F.lit(similarity.tile_shingles // _TILE_MEMBERS)).alias("load")
+    candidates = texts.join(blocks, "node").select("blocks", "node", load, shingles.alias("shingles"))
     return workspace.store(candidates).withColumn("block", F.explode("blocks")).drop("blocks")
 
 
@@ -113,7 +117,7 @@ def _join_tiles(members: DataFrame, similarity: Similarity, spanning: bool) -> D
 
 def _links_of_stragglers(members: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
     """Compare every two tiles of a block, except two that both hold only the block's largest known class."""
-    classes = members.groupBy("block", "label").agg(F.sum("n_shingles").alias("size"))
+    classes = members.groupBy("block", "label").agg(F.sum("load").alias("size"))
     layouts = classes.groupBy("block").agg(
         F.max_by("label", "size").alias("core"),
         _tile_count(F.max("size"), similarity).alias("core_tiles"),
@@ -128,7 +132,7 @@ def _links_of_stragglers(members: DataFrame, similarity: Similarity, workspace:
 
 def _block_tiles(members: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
     """How many ``tiles`` each block of two or more members needs."""
-    tiles = _tile_count(F.sum("n_shingles"), similarity).alias("tiles")
+    tiles = _tile_count(F.sum("load"), similarity).alias("tiles")
     sizes = members.groupBy("block").agg(tiles, F.count("*").alias("members"))
     return workspace.store(sizes.where("members > 1").drop("members"))
 

@@ -49,8 +49,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     pages = tables.read("pages").select("page_id", "url")
     shown = F.regexp_extract(url_rules.path_of(F.col("url")), r"/([0-9]+)(?:\.html|/)?$", 1).try_cast("long")
-    labelled = pages.withColumn("doc_id", shown).join(tables.read("labels"), "doc_id")
-    examples = labelled.select("url", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted"))
+    labels = tables.read("labels").selectExpr("doc_id", "quality = 0 OR toxic = 1 AS unwanted")
+    examples = pages.withColumn("doc_id", shown).join(labels, "doc_id")
     judged = url_rules.filter_urls(pages, SITE_RULES, url_rules.mine_token_rules(examples))
     return judged.select("page_id", "host", "path", "rule", "verdict", "token_rule", "confidence")
 
