@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from macropanel.functions import exact
 from macropanel.functions.distributions import correlation_p_value, t_critical_value, t_two_sided
 from macropanel.functions.labels import significance_stars
-from macropanel.operators.groups import Groups
+from macropanel.operators.groups import Groups, LargeGroups
 from macropanel.operators.reshape import complete_cases, with_grid, zero_below
+from macropanel.sources.local import local_table
 
 SMALLEST_P_VALUE = 1e-12
 
+# Below this share of explained variance, taking it from the whole costs the rest at most two digits.
+_CLOSE_FIT = 0.99
+
 
 def pearson(x: str, y: str) -> Column:
     """Aggregate: the correlation of two complete columns; null if one is constant, where ``corr`` raises."""
@@ -62,20 +66,29 @@ def linear_fit(points: DataFrame, groups: Groups) -> DataFrame:
     Everything but ``n`` is null for fewer than three points or a constant ``x``. A constant ``y`` has a
     flat, exact line and no correlation.
     """
-    sums = (
-        _off_chord(points, groups)
-        .groupBy(*groups.keys)
-        .agg(
-            F.count("*").alias("n"),
-            F.avg("x").alias("x_mean"),
-            F.min("x").alias("x_min"),
-            F.max("x").alias("x_max"),
-            F.expr("IF(count(*) >= 3 AND min(x) < max(x), var_pop(x) * count(*), NULL) AS sxx"),
-            F.expr("IF(min(y) < max(y), avg(y), min(y)) AS y_mean"),
-            F.expr("IF(min(y) < max(y), covar_pop(x, y) * count(*), 0) AS sxy"),
-            F.expr("var_pop(off_chord) * count(*) AS see"),
-            F.expr("covar_pop(x, off_chord) * count(*) AS sxe"),
-        )
+    return _fit(_off_chord(points, groups), groups.keys)
+
+
+def few_linear_fits(points: DataFrame, groups: LargeGroups) -> DataFrame:
+    """``linear_fit`` for a bounded number of groups, in a single pass unless a fit is close enough to lose digits."""
+    plain = _fit(points.withColumn("off_chord", F.col("y")), groups.keys)
+    fits = [fit.asDict() for fit in plain.collect()]
+    if all(0 < (fit["r_squared"] or 0) < _CLOSE_FIT for fit in fits):
+        return local_table(points.sparkSession, fits, plain.schema)
+    return linear_fit(points, groups)
+
+
+def _fit(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sums = points.groupBy(*keys).agg(
+        F.count("*").alias("n"),
+        F.avg("x").alias("x_mean"),
+        F.min("x").alias("x_min"),
+        F.max("x").alias("x_max"),
+        F.expr("IF(count(*) >= 3 AND min(x) < max(x), var_pop(x) * count(*), NULL) AS sxx"),
+        F.expr("IF(min(y) < max(y), avg(y), min(y)) AS y_mean"),
+        F.expr("IF(min(y) < max(y), covar_pop(x, y) * count(*), 0) AS sxy"),
+        F.expr("var_pop(off_chord) * count(*) AS see"),
+        F.expr("covar_pop(x, off_chord) * count(*) AS sxe"),
     )
     sloped = sums.withColumns({"slope": F.expr("sxy / sxx"), "residual": F.expr("abs(see - sxe * (sxe / sxx))")})
     r_squared = F.expr("try_divide(slope * sxy, slope * sxy + residual)")

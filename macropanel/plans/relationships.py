@@ -60,7 +60,7 @@ def log_correlation_matrix(panel: DataFrame) -> DataFrame:
 
 def _fit_rates_on_wealth(panel: DataFrame) -> DataFrame:
     points = pair_up(complete_cases(panel, ["country_name"]), [], RATES_ON_WEALTH)
-    return correlation.linear_fit(points, LargeGroups(["indicator_y"]))
+    return correlation.few_linear_fits(points, LargeGroups(["indicator_y"]))
 
 
 def linear_fit(panel: DataFrame) -> DataFrame:

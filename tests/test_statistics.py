@@ -271,3 +271,6 @@ def test_a_nearly_perfect_fit_keeps_its_error_and_a_perfect_one_has_none(spark,
     fits = statistics.country_linear_fits(spark, odd_tables.write(tmp_path, economic_indicators=panel))
     errors = {row.country_name: (row.slope_stderr, row.p_value) for row in fits.collect()}
     assert errors == {"Near": pytest.approx((2.886751e-9, 1.837763e-7), rel=1e-6, abs=0), "Exact": (0.0, 0.0)}
+    overall = statistics.linear_fit(spark, odd_tables.write(tmp_path / "near", economic_indicators=panel[:3]))
+    [panel_wide] = tuples(overall.where("n > 0").select("slope_stderr", "p_value"))
+    assert panel_wide == pytest.approx(errors["Near"], rel=1e-9, abs=0)
