@@ -74,6 +74,24 @@ def _transactions(examples: DataFrame, min_count: float, max_tokens: int, worksp
     return workspace.store(grouped.agg(items.alias("items")).select("items"))
 
 
+def _with_fitting_rules(urls: DataFrame, rules: DataFrame, entry: Column, workspace: Workspace) -> DataFrame:
+    """The URLs, once for each of their ``own`` tokens that lists rules, with the sorted entries that are ``fitting``.
+
+    The inverted index lists a rule under its first and rarest token only, so a URL is tested against few rules.
+    """
+    index = rules.groupBy(F.get("tokens", 0).alias("token")).agg(F.sort_array(F.collect_set(entry)).alias("listed"))
+    candidates = lookup(urls.withColumn("token", F.explode("own")), workspace.store(index), ["token"], "inner")
+    fitting = F.filter("listed", lambda rule: F.size(F.array_except(rule["tokens"], "own")) == 0)
+    return candidates.select(*urls.columns, fitting.alias("fitting"))
+
+
+def _counted_rules(proposed: DataFrame, examples: DataFrame, workspace: Workspace) -> DataFrame:
+    """For the ``tokens`` of each proposed rule, how many ``urls`` have them all, and how many unwanted ``hits``."""
+    urls = examples.select("unwanted", F.col("tokens").alias("own"))
+    matches = _with_fitting_rules(urls, proposed, F.struct("tokens"), workspace).select("unwanted", F.inline("fitting"))
+    return matches.groupBy("tokens").agg(F.count_if("unwanted").alias("hits"), F.count("*").alias("urls"))
+
+
 def mine_token_rules(
     labelled: DataFrame,
     min_confidence: float = 0.8,
@@ -86,7 +104,8 @@ def mine_token_rules(
     ``labelled`` has ``url`` and the boolean ``unwanted``. A rule is ``(tokens, confidence, support)``, rarest token
     first. It must hold for ``min_confidence`` of the URLs with its tokens, for ``min_support`` of all examples and
     for ``min_count`` of them. One that is no more confident than a rule with one token less is dropped. An example
-    offers the ``max_tokens`` of its tokens that are most often unwanted, as n tokens have 2^n combinations.
+    offers FP-growth the ``max_tokens`` of its tokens that are most often unwanted, as n tokens have 2^n combinations.
+    The rules found are then counted over all tokens of all examples, so their confidence and support are exact.
 
     All examples are used, but those with a null label or without tokens. Repeated rows count once, and a URL with
     both labels counts once for each. Too few examples give no rules.
@@ -106,7 +125,10 @@ def mine_token_rules(
         model = miner.setNumPartitions(task_count(transactions)).fit(transactions)
         tokens = F.transform(F.sort_array("antecedent"), lambda item: F.substring_index(item, " ", -1))
         blocking = model.associationRules.where(F.col("consequent")[0] == _UNWANTED)
-        rules = workspace.store(blocking.select(tokens.alias("tokens"), "confidence", "support"))
+        counted = _counted_rules(blocking.select(tokens.alias("tokens")), examples, workspace)
+        hits = F.col("hits")
+        measured = counted.select("tokens", (hits / F.col("urls")).alias("confidence"), (hits / total).alias("support"))
+        rules = workspace.store(measured.where(F.col("confidence") >= min_confidence))
         shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
         general = rules.select(F.col("tokens").alias("shorter"), F.col("confidence").alias("general_confidence"))
         compared = rules.withColumn("shorter", shorter).join(general, "shorter")
@@ -115,17 +137,11 @@ def mine_token_rules(
 
 
 def _token_matches(pages: DataFrame, token_rules: DataFrame, workspace: Workspace) -> DataFrame:
-    """The most confident rule of each URL ``key`` that has one.
-
-    The inverted index lists a rule under its first token only, so a URL is tested against few rules.
-    """
-    rule = F.struct((-F.col("confidence")).alias("doubt"), F.size("tokens").alias("size"), "tokens")
-    best_first = F.sort_array(F.collect_set(rule))
-    listed = token_rules.groupBy(F.get("tokens", 0).alias("token")).agg(best_first.alias("rules"))
+    """The most confident rule of each URL ``key`` that has one."""
+    best_first = F.struct((-F.col("confidence")).alias("doubt"), F.size("tokens").alias("size"), "tokens")
     urls = pages.select(F.col("url").alias("key"), url_tokens(F.col("url")).alias("own"))
-    candidates = lookup(urls.withColumn("token", F.explode("own")), workspace.store(listed), ["token"], "inner")
-    fitting = F.filter("rules", lambda listed_rule: F.size(F.array_except(listed_rule["tokens"], "own")) == 0)
-    matched = candidates.select("key", F.get(fitting, 0).alias("rule")).dropna()
+    candidates = _with_fitting_rules(urls, token_rules, best_first, workspace)
+    matched = candidates.select("key", F.get("fitting", 0).alias("rule")).dropna()
     best = matched.groupBy("key").agg(F.min("rule").alias("rule"))
     confidence = -F.col("rule.doubt")
     return best.select("key", F.array_join("rule.tokens", " ").alias("token_rule"), confidence.alias("confidence"))

@@ -60,6 +60,18 @@ def test_a_combination_is_mined_where_no_single_token_is_enough(spark):
     assert_rows(judged.select("url", "verdict", "token_rule"), expected)
 
 
+def test_a_rule_is_measured_on_all_tokens_of_long_urls(spark):
+    # The wanted URLs offer only 'ads' to the miner, so 'video' looks certain there, though it holds for 15 of 35.
+    paths = {"video": (15, True), "ads": (100, True), "ads/video": (20, False)}
+    examples = [
+        (f"http://192.0.2.1/{path}/{page}", unwanted)
+        for path, (pages, unwanted) in paths.items()
+        for page in range(pages)
+    ]
+    rules = mine_token_rules(frame(spark, examples, LABELLED_URLS), max_tokens=1)
+    assert tuples(rules) == [(["path:ads"], 100 / 120, 100 / 135)]
+
+
 def test_every_sample_page_is_judged(spark, data_dir):
     verdicts = queries.url_verdicts(spark, data_dir)
     assert_rows(verdicts.select("page_id"), tuples(spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id")))
