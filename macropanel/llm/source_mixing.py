@@ -3,7 +3,7 @@
 A source that is to give r times its words gives every document floor(r) certain copies. The remaining words are
 a sample of fixed size with unequal probabilities: documents are ranked by their random odds divided by their
 inclusion odds, and taken in that order. The work ends in one row of settings per source, so no text is shuffled.
-Only that table, with one row per source, passes through a window without partitions.
+That table is spread over the cluster like any other, so a source may be as fine as a web domain.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from macropanel.functions.draws import uniform_draw
 from macropanel.llm import columns
 from macropanel.llm.workspace import Workspace
+from macropanel.operators.ranking import with_position
 from macropanel.operators.skew import lookup
 
 
@@ -24,26 +25,30 @@ def _source_key() -> Column:
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``(source, weight)``, repeating the cycle over the sources in code-point order, with the null source last."""
-    position = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", F.lit(list(cycle))[position % len(cycle)])
+    numbered = with_position(docs.select("source").distinct(), [F.asc_nulls_last("source")])
+    return numbered.select("source", F.lit(list(cycle))[(F.col("position") - 1) % len(cycle)].alias("weight"))
 
 
-def _targets(sources: DataFrame, volume: float, max_copies: int) -> DataFrame:
+def _target(sources: DataFrame, volume: float, max_copies: int) -> Column:
     """Share the words by weight, and share again whatever exceeds a source's cap.
 
-    The outcome is one level of words per unit of weight for all uncapped sources. Supposing that only the sources
-    before some one, in the order in which they fill up, are capped never overrates it, and the right guess hits it.
+    The outcome is one level of words per unit of weight for all uncapped sources. Each pass raises the level to
+    what the sources that are full so far leave to the others. That is Newton's method, so a few passes are enough.
     """
     cap, weight = F.col("source_size") * max_copies, F.col("weight")
-    filling, everything = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "key"), Window.partitionBy()
-    words_left = F.sum("source_size").over(everything) * volume - (F.sum(cap).over(filling) - cap)
-    weight_left = F.sum(weight).over(everything) - (F.sum(weight).over(filling) - weight)
-    guesses = sources.withColumn("level", F.when(weight > 0, F.try_divide(words_left, weight_left)))
-    level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    return guesses.withColumn("target", F.least(cap.cast("double"), weight * level)).drop("level")
-
-
-def _source_plans(units: DataFrame, weights: DataFrame, volume: float, max_copies: int) -> DataFrame:
+    level = 0.0
+    while True:
+        is_full = cap <= weight * level
+        words_left = F.sum("source_size") * volume - F.sum(F.when(is_full, cap).otherwise(0))
+        raised = sources.agg(F.try_divide(words_left, F.sum(F.when(~is_full, weight)))).first()[0]
+        if raised is None or not raised > level:
+            return F.least(cap.cast("double"), weight * level)
+        level = raised
+
+
+def _source_plans(
+    units: DataFrame, weights: DataFrame, volume: float, max_copies: int, workspace: Workspace
+) -> DataFrame:
     """Per source: its target, its certain copies, and the line that turns importance into inclusion probability.
 
     The line passes through the sampled share at the mean importance of the source's words, so the expected words
@@ -57,11 +62,13 @@ def _source_plans(units: DataFrame, weights: DataFrame, volume: float, max_copie
     )
     given = weights.groupBy(_source_key().alias("key")).agg(F.max("weight").cast("double").alias("weight"))
     weighted = sources.join(given, "key", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
+    weighted = workspace.store(weighted)
+    targeted = weighted.withColumn("target", _target(weighted, volume, max_copies))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     share, headroom = rate - F.floor(rate), F.greatest(F.col("greatest") - F.col("typical"), F.lit(0.0))
     slope = F.coalesce(F.least(F.try_divide(share, "typical"), F.try_divide(1 - share, headroom)), F.lit(0.0))
     settings = {"certain": F.floor(rate), "share": share, "slope": slope}
-    return _targets(weighted, volume, max_copies).withColumns(settings).select("key", F.struct("*").alias("plan"))
+    return targeted.withColumns(settings).select("key", F.struct("*").alias("plan"))
 
 
 def _pareto_rank(draw: Column, importance: Column, plan: Column) -> Column:
@@ -124,7 +131,7 @@ def mix_sources(
     with Workspace(docs.sparkSession) as workspace:
         units = measured.select(key_name, size, importance_of(size), draw).toDF("key", "size", "importance", "draw")
         units = workspace.store(units)
-        plans = workspace.store(_source_plans(units, weights, volume, max_copies))
+        plans = workspace.store(_source_plans(units, weights, volume, max_copies, workspace))
         plans = workspace.keep(_with_cutoffs(units, plans, workspace))
 
     rank, cutoff = _pareto_rank(draw, importance_of(size), plan), plan["cutoff"]

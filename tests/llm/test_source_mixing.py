@@ -35,3 +35,21 @@ def test_the_mix_repeats_documents_and_leaves_out_unweighted_sources(spark):
     docs = frame(spark, [(1, "one", "a"), (2, "two", "unlisted"), (3, None, "wordless")], SOURCED)
     weights = frame(spark, [("a", 1.0), ("wordless", 1.0)], "source string, weight double")
     assert_rows(mixed_documents(docs, weights, volume=5), [(1, "one", "a")] * 2)
+
+
+def test_targets_of_many_sources_that_fill_up_in_turn(spark):
+    sizes = {f"site{number:04d}": 1 + number**2 % 97 for number in range(2_000)}
+    weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(sizes)}
+    full = set()
+    while True:
+        words_left = 1.9 * sum(sizes.values()) - sum(2 * sizes[source] for source in full)
+        level = words_left / sum(weight for source, weight in weights.items() if source not in full)
+        overflowing = {source for source in sizes if weights[source] * level > 2 * sizes[source]}
+        if overflowing == full:
+            break
+        full = overflowing
+    expected = {source: min(2 * size, weights[source] * level) for source, size in sizes.items()}
+
+    docs = frame(spark, [(0, "word " * size, source) for source, size in sizes.items()], SOURCED)
+    mixed = mix_sources(docs, cycled_weights(docs, (3, 1, 2)), volume=1.9)
+    assert dict(tuples(mixed.select("source", "target"))) == pytest.approx(expected)
