@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from macropanel.operators.groups import ALL_ROWS, GROUP_SIZE, ORIGIN, Order, with_origin
 from macropanel.sizes import broadcast_limit, for_sketching, shuffle_partitions
+from macropanel.sources.scratch import pin
 
 _RANGES_PER_PARTITION = 4
 _MAX_RANGES = 10_000
@@ -64,22 +65,53 @@ def _plan_ranges(keyed: DataFrame, within: Sequence[str], sort_keys: Sequence[st
     }
 
 
+def _long_form(ranged: DataFrame, kept: Sequence[str], range_of: Mapping[str, str]) -> DataFrame:
+    """A row for each sort key of each row, with the key's ``_number``, its value ``_key`` and its ``_range``."""
+    entries = ", ".join(
+        f"struct({number} AS _number, {in_range} AS _range, {key} AS _key)"
+        for number, (key, in_range) in enumerate(range_of.items())
+    )
+    return ranged.selectExpr(*kept, f"inline(array({entries}))")
+
+
 def _offsets(ranged: DataFrame, within: Sequence[str], range_of: Mapping[str, str], dense: bool) -> DataFrame:
     """The places ``_ahead`` of each ``_slot``: a group, the number of a sort key and one of that key's ranges.
 
     All sort keys share this table, and with it one pass over the rows and one broadcast.
     """
-    entries = ", ".join(
-        f"struct({number} AS _number, {in_range} AS _range, {key} AS _key)"
-        for number, (key, in_range) in enumerate(range_of.items())
-    )
     slot = [*within, "_number", "_range"]
     places = F.count_distinct("_key") if dense else F.count("*")
-    sizes = ranged.selectExpr(*within, f"inline(array({entries}))").groupBy(*slot).agg(places.alias("_places"))
+    sizes = _long_form(ranged, within, range_of).groupBy(*slot).agg(places.alias("_places"))
     ahead = F.sum("_places").over(Window.partitionBy(*within, "_number").orderBy("_range")) - F.col("_places")
     return sizes.select(F.struct(*slot).alias("_slot"), ahead.alias("_ahead"))
 
 
+def _ranked_inside_ranges(
+    ranged: DataFrame, within: Sequence[str], range_of: Mapping[str, str], dense: bool
+) -> DataFrame:
+    """Add ``<key>_inside``, each sort key's rank inside its range, shuffling the rows at most once.
+
+    Several keys are ranked together in their narrow long form, and joined back by the rows' ``_row`` number.
+    """
+
+    def inside(key: str, in_range: str, *group: str) -> Column:
+        # Rows in a single-value range all come first in it, so they need not meet in one task.
+        salt = F.when(F.col(in_range) % 2 == 1, F.col(ORIGIN))
+        return (F.dense_rank() if dense else F.rank()).over(Window.partitionBy(*group, in_range, salt).orderBy(key))
+
+    if len(range_of) < 2:
+        ranks = {f"{key}_inside": inside(key, in_range, *within) for key, in_range in range_of.items()}
+        return with_origin(ranged).withColumns(ranks)
+    entries = with_origin(_long_form(ranged, ["_row", *within], range_of))
+    ranked = entries.select("_row", "_number", inside("_key", "_range", *within, "_number").alias("_inside"))
+    side_by_side = (
+        F.max(F.when(F.col("_number") == number, F.col("_inside"))).alias(f"{key}_inside")
+        for number, key in enumerate(range_of)
+    )
+    # A row's entries lie in different tasks, so a partial aggregate before the shuffle would merge nothing.
+    return ranged.join(ranked.repartition("_row").groupBy("_row").agg(*side_by_side), "_row", "left")
+
+
 def with_ranks(
     rows: DataFrame, ranks: Mapping[str, RankBy], within: Sequence[str] = (), dense: bool = False
 ) -> DataFrame:
@@ -88,29 +120,27 @@ def with_ranks(
     Ties share a rank, and leave a gap behind them unless ``dense``. The values are cut into a bounded number
     of ranges, and a rank is the rank inside its range plus the places in the ranges ahead, which are
     broadcast. A column with few enough values to pass the broadcast size check gets a range per value and
-    needs no shuffle. ``rows`` is read three times, twice for the ranked columns alone, and must not vary.
+    needs no shuffle, and all others share one shuffle of the rows.
+
+    For several ranks the rows are computed once and stored. For a single one they are read three times, twice for
+    the ranked column alone, and must not vary.
     """
     sort_keys = [f"_key_{name}" for name in ranks]
-    ranged = rows.withColumns({key: by.sort_key() for key, by in zip(sort_keys, ranks.values())})
+    numbered = pin(rows.withColumn("_row", F.monotonically_increasing_id())) if len(ranks) > 1 else rows
+    ranged = numbered.withColumns({key: by.sort_key() for key, by in zip(sort_keys, ranks.values())})
     splits = _plan_ranges(ranged, within, sort_keys)
-    range_of = {key: f"{key}_range" if key in splits else key for key in sort_keys}
+    cut = {key: f"{key}_range" for key in splits}
     if splits:
-        cutter = Bucketizer(splitsArray=list(splits.values()), inputCols=list(splits), handleInvalid="keep")
-        ranged = cutter.setOutputCols([range_of[key] for key in splits]).transform(ranged)
+        cutter = Bucketizer(splitsArray=list(splits.values()), inputCols=list(cut), handleInvalid="keep")
+        ranged = cutter.setOutputCols(list(cut.values())).transform(ranged)
+    range_of = {key: cut.get(key, key) for key in sort_keys}
     offsets = F.broadcast(_offsets(ranged, within, range_of, dense))
 
-    def rank_inside_range(key: str) -> Column:
-        if key not in splits:
-            return F.lit(1)
-        # Rows in a single-value range all come first in it, so they need not meet in one task.
-        salt = F.when(F.col(range_of[key]) % 2 == 1, F.col(ORIGIN))
-        same_range = Window.partitionBy(*within, range_of[key], salt).orderBy(key)
-        return (F.dense_rank() if dense else F.rank()).over(same_range)
-
-    ranked = with_origin(ranged).withColumns({name: rank_inside_range(key) for name, key in zip(ranks, sort_keys)})
+    ranked = _ranked_inside_ranges(ranged, within, cut, dense)
     for number, (name, key) in enumerate(zip(ranks, sort_keys)):
+        inside = F.col(f"{key}_inside") if key in cut else F.lit(1)
         placed = ranked.join(offsets, F.struct(*within, F.lit(number), range_of[key]) == F.col("_slot"), "left")
-        ranked = placed.withColumn(name, F.col(name) + F.col("_ahead")).drop("_slot", "_ahead")
+        ranked = placed.withColumn(name, inside + F.col("_ahead")).drop("_slot", "_ahead")
     return ranked.select(*rows.columns, *ranks)
 
 

@@ -175,7 +175,7 @@ def with_convergence_flag(gaps: Rows) -> Rows:
 
 def cohort_comparison(metrics: DataFrame | SplitRows) -> DataFrame:
     """The cohort mart: each cohort row with its dense ranks in the year and its gaps to the benchmark."""
-    gaps = pin(merged(with_convergence_flag(benchmark_gaps(metrics))))
+    gaps = merged(with_convergence_flag(benchmark_gaps(metrics)))
     ranks = {each.rank: RankBy(each.column, each.higher_is_better) for each in (WEALTH, HEALTH, PRICES, JOBS)}
     return with_ranks(gaps, ranks, within=["year"], dense=True).select(
         *merged(metrics).drop("is_latam").columns,

@@ -130,6 +130,13 @@ def test_ranks_count_what_is_ahead(request, session, dense):
     assert all(expected[row[:2]] == row[2:] for row in tuples(found))
 
 
+def test_many_ranked_columns_share_one_window(as_if_huge):
+    rows = as_if_huge.range(5_000).selectExpr("id AS a", "-id AS b", "id * 7 % 5000 AS c")
+    ranked = with_ranks(rows, {f"rank_{name}": RankBy(name) for name in "abc"})
+    assert physical_plan(ranked).count("Window [rank(") == 1
+    assert ranked.where("rank_a = a + 1 AND rank_b = b + 5000 AND rank_c = c + 1").count() == 5_000
+
+
 @pytest.mark.parametrize("figures", [[], [None, None]])
 def test_ranking_without_values(spark, figures):
     rows = frame(spark, zip(figures), "value double")
