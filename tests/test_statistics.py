@@ -146,6 +146,15 @@ def test_sample_weighs_copies_and_ignores_layout(spark):
     assert 240 < first["many", -1] < 360
 
 
+def test_thinning_before_the_count_changes_no_sample(spark, monkeypatch):
+    # The value v has about 2 v copies, so some can be in the sample only because they have many.
+    rows = spark.range(1_000_000).selectExpr("'all' AS key", "double(floor(sqrt(id))) AS value")
+    thinned = Counter(tuples(normality.sample_values(rows, LargeGroups(["key"]), 50, seed=1)))
+    monkeypatch.setattr(normality, "_contenders", lambda values, *_: values)
+    assert thinned == Counter(tuples(normality.sample_values(rows, LargeGroups(["key"]), 50, seed=1)))
+    assert thinned.total() == 50
+
+
 def test_linear_fit_and_its_band(spark, odd_dir):
     fits = {row.indicator_y: row for row in statistics.linear_fit(spark, odd_dir).collect()}
     bands = statistics.regression_band(spark, odd_dir).orderBy("grid_index").toPandas()
