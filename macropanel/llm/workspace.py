@@ -18,11 +18,20 @@ class Workspace(AbstractContextManager):
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._working: list[str] = []
+        self._folder_of: dict[DataFrame, str] = {}
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows now and return the stored copy, which lasts until the workspace is closed."""
-        self._working.append(new_folder(self._spark, "working"))
-        return self._write(rows, self._working[-1])
+    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Compute the rows now and return the stored copy, which lasts until the workspace is closed.
+
+        ``replacing`` is an earlier result of this method that nothing will read again. Its space is freed at once.
+        """
+        folder = new_folder(self._spark, "working")
+        self._working.append(folder)
+        stored = self._write(rows, folder)
+        self._folder_of[stored] = folder
+        if replacing is not None:
+            self._remove(self._folder_of.pop(replacing))
+        return stored
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Like ``store``, for a table that the operator's result reads. It lasts until the application ends."""
@@ -37,7 +46,10 @@ class Workspace(AbstractContextManager):
             rows.write.parquet(folder, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(folder)
 
+    def _remove(self, folder: str) -> None:
+        filesystem, path = hadoop_path(self._spark, folder)
+        filesystem.delete(path, True)
+
     def __exit__(self, *_: object) -> None:
         for folder in self._working:
-            filesystem, path = hadoop_path(self._spark, folder)
-            filesystem.delete(path, True)
+            self._remove(folder)
