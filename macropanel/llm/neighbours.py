@@ -2,6 +2,9 @@
 
 Every vector is sent to its cell in each table, and every query to its nearest cells. A task scores the queries
 and vectors that meet in a cell exactly, and Spark merges the best of all cells. A crowded cell is cut into tiles.
+
+The cells are searched in passes, so that the disk never holds the copies for all tables and probes at once. A query
+carries its k-th best score so far into the next pass, where nothing below it leaves a task.
 """
 
 import logging
@@ -32,6 +35,9 @@ class IndexSettings:
     Cells are made to hold about ``cell_rows`` vectors, and a tile up to twice as many. Unless ``probes`` per table
     are given, they are the fewest that find ``target_recall`` of the true neighbours, which are computed by brute
     force for a sample of at most ``calibration_queries`` queries against all vectors.
+
+    One pass shuffles about ``pass_volume`` times the vectors, or ``min_pass_rows`` of them if that is more. Neither
+    changes a result.
     """
 
     tables: int = 6
@@ -39,6 +45,8 @@ class IndexSettings:
     target_recall: float = 0.96
     calibration_queries: int = 256
     cell_rows: int = 1_000
+    pass_volume: float = 1.5
+    min_pass_rows: int = 100_000
     seed: int = 0
 
 
@@ -49,6 +57,12 @@ def _usable(rows: DataFrame) -> DataFrame:
     return vectors.where(F.isnotnull("vec_id") & is_finite & has_direction)
 
 
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """The distinct rows, without the copies of a vector beyond its k + 1 least ids, which can be in no result."""
+    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return vectors.distinct().withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+
+
 def _matrix(rows: pa.Table | pa.RecordBatch, dimension: int) -> np.ndarray:
     matrix = np.zeros((len(rows), dimension))
     is_given = np.arange(dimension) < pc.list_value_length(rows["embedding"]).to_numpy()[:, None]
@@ -57,7 +71,7 @@ def _matrix(rows: pa.Table | pa.RecordBatch, dimension: int) -> np.ndarray:
 
 
 def _rerank(queries: pa.Table, rows: pa.Table | pa.RecordBatch, dimension: int, k: int) -> pa.Table:
-    """Each query's k best rows, with the position of each in ``row``.
+    """Each query's k best rows that reach its ``floor``, with the position of each in ``row``.
 
     A matrix product narrows the field. Its rounding depends on a row's place in the matrix, so the finalists are
     summed again in order: equal vectors then tie exactly, in whichever task they are scored.
@@ -67,10 +81,11 @@ def _rerank(queries: pa.Table, rows: pa.Table | pa.RecordBatch, dimension: int,
     is_other = query_ids[:, None] != row_ids
     rough = np.where(is_other, asked @ offered.T, -np.inf)
     places = k + len(row_ids) - len(np.unique(row_ids))
+    floor = queries["floor"].to_numpy()
     if len(row_ids) > places:
-        rounding = 1e-12 * np.abs(asked).sum(axis=1) * np.abs(offered).max()
-        is_other &= rough >= (np.partition(rough, -places, axis=1)[:, -places] - rounding)[:, None]
-    query, row = np.nonzero(is_other)
+        floor = np.maximum(floor, np.partition(rough, -places, axis=1)[:, -places])
+    rounding = 1e-12 * np.abs(asked).sum(axis=1) * np.abs(offered).max(initial=0)
+    query, row = np.nonzero(is_other & ~(rough < (floor - rounding)[:, None]))
     scores = np.zeros(len(query))
     for asked_values, offered_values in zip(asked.T, offered.T):
         scores += asked_values[query] * offered_values[row]
@@ -82,9 +97,18 @@ def _top(matches: DataFrame, k: int) -> DataFrame:
     return matches.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def _with_floors(queries: DataFrame, found: DataFrame | None, k: int) -> DataFrame:
+    """Add ``floor``, the score that a vector must reach to be among the k best ``found`` so far."""
+    if found is None:
+        return queries.withColumn("floor", F.lit(-math.inf))
+    floors = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    return queries.join(floors, "vec_id", "left").fillna(-math.inf, "floor")
+
+
 def _calibrate(rows: DataFrame, queries: DataFrame, index: CrossPolytopeHash, k: int, settings: IndexSettings) -> int:
     """The probes per table that reach the target recall on a bounded sample of the queries."""
-    sample = queries.orderBy(F.xxhash64("vec_id", "embedding")).limit(settings.calibration_queries).toArrow()
+    drawn = queries.orderBy(F.xxhash64("vec_id", "embedding")).limit(settings.calibration_queries)
+    sample = _with_floors(drawn, None, k).toArrow()
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in slices(batches):
@@ -114,16 +138,24 @@ def _with_cells(vectors: DataFrame, index: CrossPolytopeHash, probes: int) -> Da
     return vectors.mapInArrow(hashed, f"{vectors.schema.toNullable().toDDL()}, cells array<long>")
 
 
-def _search(rows: DataFrame, queries: DataFrame, dimension: int, k: int, tile_rows: int, space: Workspace) -> DataFrame:
-    """Each query's k best among the rows that share one of its ``cells``."""
-    is_query = F.col("is_query")
-    both = rows.withColumn("is_query", F.lit(False)).unionByName(queries.withColumn("is_query", F.lit(True)))
-    entries = both.withColumn("cell", F.explode("cells")).drop("cells")
+def _entries(rows: DataFrame, queries: DataFrame) -> DataFrame:
+    """Every row and every query once for each ``cell`` among its ``cells``."""
+    asking = queries.withColumn("is_query", F.lit(True))
+    both = rows.withColumn("is_query", F.lit(False)).unionByName(asking, allowMissingColumns=True)
+    return both.withColumn("cell", F.explode("cells")).drop("cells")
+
+
+def _crowded_cells(entries: DataFrame, tile_rows: int) -> DataFrame:
     sizes = entries.groupBy("cell").agg(
-        F.ceil(F.count_if(~is_query) / tile_rows).alias("row_tiles"),
-        F.ceil(F.count_if(is_query) / tile_rows).alias("query_tiles"),
+        F.ceil(F.count_if(~F.col("is_query")) / tile_rows).alias("row_tiles"),
+        F.ceil(F.count_if("is_query") / tile_rows).alias("query_tiles"),
     )
-    entries = lookup(entries, space.store(sizes.where("row_tiles > 1 OR query_tiles > 1")), ["cell"])
+    return sizes.where("row_tiles > 1 OR query_tiles > 1")
+
+
+def _score_cells(entries: DataFrame, crowded: DataFrame, dimension: int, k: int) -> DataFrame:
+    """The best matches of each query in each tile of its cells."""
+    is_query = F.col("is_query")
 
     def tiles(count: str, is_cut: Column) -> Column:
         many = F.greatest(count, F.lit(1))
@@ -134,11 +166,31 @@ def _search(rows: DataFrame, queries: DataFrame, dimension: int, k: int, tile_ro
         asking = tile["is_query"]
         return _rerank(tile.filter(asking), tile.filter(pc.invert(asking)), dimension, k).drop_columns("row")
 
-    tiled = entries.withColumn("row_tile", tiles("row_tiles", ~is_query))
+    tiled = lookup(entries, crowded, ["cell"]).withColumn("row_tile", tiles("row_tiles", ~is_query))
     tiled = tiled.withColumn("query_tile", tiles("query_tiles", is_query)).drop("row_tiles", "query_tiles")
-    matches = tiled.groupBy("cell", "row_tile", "query_tile").applyInArrow(score, _MATCHES)
-    distinct = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return _top(distinct, k).select("query_id", "rank", "vec_id", "score")
+    return tiled.groupBy("cell", "row_tile", "query_tile").applyInArrow(score, _MATCHES)
+
+
+def _search(
+    rows: DataFrame, queries: DataFrame, dimension: int, k: int, settings: IndexSettings, space: Workspace
+) -> DataFrame:
+    """Each query's k best among the rows that share one of its ``cells``."""
+    everything = _entries(rows, queries)
+    crowded = space.store(_crowded_cells(everything, 2 * settings.cell_rows))
+    pass_rows = max(settings.pass_volume * rows.count(), settings.min_pass_rows, 1)
+    passes, found = math.ceil(everything.count() / pass_rows) or 1, None
+
+    def due(vectors: DataFrame, turn: int) -> DataFrame:
+        return vectors.withColumn("cells", F.filter("cells", lambda cell: F.pmod(F.xxhash64(cell), passes) == turn))
+
+    for turn in range(passes):
+        entries = _entries(due(rows, turn), _with_floors(due(queries, turn), found, k))
+        matches = _score_cells(entries, crowded, dimension, k)
+        if found is not None:
+            matches = matches.unionByName(found.drop("rank"))
+        distinct = matches.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        found = space.store(_top(distinct, k).select("query_id", "rank", "vec_id", "score"), replacing=found)
+    return found
 
 
 def nearest_neighbours(
@@ -153,18 +205,15 @@ def nearest_neighbours(
     Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite value, take no part.
     Shorter vectors are padded with zeros. Rows that share an id count as one item, with its best score.
     """
-    # Beyond the k + 1 least ids, further copies of one vector can never be among a query's neighbours.
-    copy_number = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    contenders = _usable(vectors).distinct().withColumn("copy", copy_number).where(F.col("copy") <= k + 1).drop("copy")
     with Workspace(vectors.sparkSession) as space:
-        rows, asked = space.store(contenders), space.store(_usable(queries).distinct())
+        rows, asked = space.store(_contenders(_usable(vectors), k)), space.store(_usable(queries).distinct())
         dimension = rows.union(asked).agg(F.max(F.size("embedding"))).first()[0] or 1
         index = CrossPolytopeHash(dimension, settings.tables, 1 + rows.count() // settings.cell_rows, settings.seed)
-        indexed = space.store(_with_cells(rows, index, 1))
+        indexed = space.store(_with_cells(rows, index, 1), replacing=rows)
 
         def search(some: DataFrame, tables: CrossPolytopeHash, probes: int) -> DataFrame:
             probing = space.store(_with_cells(some, tables, probes))
-            return _search(indexed, probing, dimension, k, 2 * settings.cell_rows, space)
+            return _search(indexed, probing, dimension, k, settings, space)
 
         found = space.keep(search(asked, index, settings.probes or _calibrate(indexed, asked, index, k, settings)))
         served = found.where(F.col("rank") == k).select("query_id")

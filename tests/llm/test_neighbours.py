@@ -48,3 +48,13 @@ def test_recall_with_unequal_lengths_copies_and_crowded_cells(as_if_huge):
     pairs = set(tuples(found.select("query_id", "vec_id")))
     assert len(pairs) == len(truth)
     assert len(pairs & truth) >= 0.95 * len(truth)
+
+
+def test_the_number_of_passes_changes_no_result(spark):
+    # Small whole numbers make many scores tie with the k-th best of an earlier pass.
+    vectors = frame(spark, enumerate(np.random.default_rng(3).integers(-2, 3, (600, 8)).tolist()), VECTORS)
+    queries = vectors.where("vec_id % 20 = 0")
+    at_once = nearest_neighbours(vectors, queries, 5, IndexSettings(tables=3, probes=2))
+    in_passes = nearest_neighbours(vectors, queries, 5, IndexSettings(tables=3, probes=2, min_pass_rows=0))
+    assert at_once.count() == 30 * 5
+    assert_rows(in_passes, tuples(at_once))
