@@ -1,6 +1,6 @@
 """Filter pages by their URL: curated site rules first, then association rules mined from labelled URLs."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from macropanel.llm import columns
 from macropanel.llm.workspace import Workspace
+from macropanel.operators.reshape import union_batches
 from macropanel.operators.skew import lookup
 from macropanel.sizes import task_count
 from macropanel.sources.local import local_table
@@ -16,8 +17,8 @@ from macropanel.sources.local import local_table
 ALLOW, BLOCK = "allow", "block"
 TOKEN_RULES_SCHEMA = "tokens array<string>, confidence double, support double"
 
-# The item that marks an unwanted URL's transaction. Tokens have a prefix, so none can equal it.
-_UNWANTED = "unwanted"
+# The item that marks an unwanted URL's transaction. No other item is negative.
+_UNWANTED = -1
 
 
 @dataclass(frozen=True)
@@ -56,22 +57,29 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(words("host", host_of(url)), words("path", path_of(url)), words("query", query)))
 
 
-def _transactions(examples: DataFrame, min_count: float, max_tokens: int, workspace: Workspace) -> DataFrame:
-    """Each example's ``items``: its label if it is unwanted, and its most telling tokens.
+def _counts() -> tuple[Column, Column]:
+    """How many ``urls`` a group has, and how many unwanted ``hits``."""
+    return F.count_if("unwanted").alias("hits"), F.count("*").alias("urls")
 
-    A token is an item only if enough unwanted URLs have it, since no other can be part of a rule. An item's name
-    starts with the number of URLs that have it, so that sorted items come rarest first.
+
+def _items(tokens: DataFrame, min_count: float) -> DataFrame:
+    """A number, ``item``, for each group of tokens that occur in the same examples, and the group's ``members``.
+
+    A token is a member only if enough unwanted URLs have it, since no other can be part of a rule. Its examples are
+    compared by their counts and a 128-bit hash. Rarer items have lower numbers.
     """
-    tokens = examples.select("example", "unwanted", F.explode("tokens").alias("token"))
-    counts = tokens.groupBy("token").agg(F.count_if("unwanted").alias("hits"), F.count("*").alias("urls"))
-    item = F.struct(
-        (F.col("hits") / F.col("urls")).alias("rate"), F.format_string("%019d %s", "urls", "token").alias("name")
-    )
-    frequent = workspace.store(counts.where(F.col("hits") >= min_count).select("token", item.alias("item")))
-    telling = F.slice(F.sort_array(F.collect_list("item"), asc=False)["name"], 1, max_tokens)
-    items = F.when(F.col("unwanted"), F.array_append(telling, _UNWANTED)).otherwise(telling)
-    grouped = lookup(tokens, frequent, ["token"]).groupBy("example", "unwanted")
-    return workspace.store(grouped.agg(items.alias("items")).select("items"))
+    places = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "example", "unwanted")) for half in range(2)))
+    frequent = tokens.groupBy("token").agg(*_counts(), places.alias("places")).where(F.col("hits") >= min_count)
+    members = F.sort_array(F.collect_list(F.struct("urls", "token")))
+    groups = frequent.groupBy("hits", "urls", "places").agg(members.alias("members"))
+    return groups.orderBy(F.get("members", 0)).select(F.monotonically_increasing_id().alias("item"), "members")
+
+
+def _transactions(tokens: DataFrame, items: DataFrame) -> DataFrame:
+    """Whether each example is ``unwanted``, and all its ``items`` in order."""
+    numbered = lookup(tokens, items.select("item", F.explode("members.token").alias("token")), ["token"], "inner")
+    grouped = numbered.groupBy("example", "unwanted")
+    return grouped.agg(F.sort_array(F.collect_set("item")).alias("items")).drop("example")
 
 
 def _with_fitting_rules(urls: DataFrame, rules: DataFrame, entry: Column, workspace: Workspace) -> DataFrame:
@@ -85,11 +93,75 @@ def _with_fitting_rules(urls: DataFrame, rules: DataFrame, entry: Column, worksp
     return candidates.select(*urls.columns, fitting.alias("fitting"))
 
 
-def _counted_rules(proposed: DataFrame, examples: DataFrame, workspace: Workspace) -> DataFrame:
-    """For the ``tokens`` of each proposed rule, how many ``urls`` have them all, and how many unwanted ``hits``."""
-    urls = examples.select("unwanted", F.col("tokens").alias("own"))
-    matches = _with_fitting_rules(urls, proposed, F.struct("tokens"), workspace).select("unwanted", F.inline("fitting"))
-    return matches.groupBy("tokens").agg(F.count_if("unwanted").alias("hits"), F.count("*").alias("urls"))
+def _proposed_rules(transactions: DataFrame, min_share: float, min_confidence: float) -> DataFrame:
+    """The ``items`` of each rule that FP-growth finds in these transactions."""
+    marked = F.when(F.col("unwanted"), F.array_append("items", _UNWANTED)).otherwise(F.col("items"))
+    # FP-growth rounds its share of the examples up, so the share is taken a little low.
+    miner = FPGrowth(minSupport=min_share * (1 - 1e-12), minConfidence=min_confidence)
+    model = miner.setNumPartitions(task_count(transactions)).fit(transactions.select(marked.alias("items")))
+    blocking = model.associationRules.where(F.col("consequent")[0] == _UNWANTED)
+    return blocking.select(F.sort_array("antecedent").alias("items"))
+
+
+def _counted_rules(proposed: DataFrame, transactions: DataFrame, workspace: Workspace) -> DataFrame:
+    """For the ``items`` of each proposed rule, how many ``urls`` have them all, and how many unwanted ``hits``."""
+    urls, rules = transactions.withColumnRenamed("items", "own"), proposed.withColumnRenamed("items", "tokens")
+    matches = _with_fitting_rules(urls, rules, F.struct("tokens"), workspace).select("unwanted", F.inline("fitting"))
+    return matches.groupBy(F.col("tokens").alias("items")).agg(*_counts())
+
+
+def _narrower(combinations: DataFrame, previous: DataFrame) -> DataFrame:
+    """The combinations that, without any one of their items, are a ``previous`` one and fit more wanted URLs.
+
+    An item that rules out no wanted URL adds no confidence, neither to this combination nor to any that contains it.
+    """
+    wanted = F.col("urls") - F.col("hits")
+    general = previous.select(F.col("items").alias("shorter"), wanted.alias("general_wanted"))
+    compared = _with_shorter(combinations).join(general, "shorter").where(wanted < F.col("general_wanted"))
+    return compared.groupBy(*combinations.columns).count().where(F.col("count") == F.size("items")).drop("count")
+
+
+def _with_shorter(rules: DataFrame) -> DataFrame:
+    """Each rule once for each of its ``items``, with the ``shorter`` combination that lacks it."""
+    return rules.withColumn("shorter", F.explode(F.transform("items", lambda item: F.array_remove("items", item))))
+
+
+def _counted_levels(
+    transactions: DataFrame, is_long: Column, min_count: float, min_confidence: float, workspace: Workspace
+) -> Iterator[DataFrame]:
+    """The combinations of ``items`` in long unwanted URLs, length by length, with their ``hits`` in all ``urls``.
+
+    A combination is extended until no longer one can be a rule: it has too few hits, fits no wanted URL, has an item
+    that adds nothing, or fits no group of equal transactions that reaches ``min_confidence`` by itself.
+    """
+    hits, urls = F.col("hits"), F.col("urls")
+    equal = transactions.groupBy("items").agg(*_counts()).withColumn("sought", is_long & (hits > 0))
+    start = {"items": F.array().cast("array<long>"), "last": F.lit(_UNWANTED)}
+    growing, previous = workspace.store(equal.withColumnRenamed("items", "own").withColumns(start)), None
+    while True:
+        later = growing.withColumn("item", F.explode("own")).where(F.col("item") > F.col("last"))
+        longer = F.array_append("items", F.col("item"))
+        extended = later.withColumns({"items": longer, "last": F.col("item")}).drop("item")
+        promising = (F.bool_or("sought") & F.bool_or(hits / urls >= min_confidence)).alias("promising")
+        counted = extended.groupBy("items").agg(F.sum(hits).alias("hits"), F.sum(urls).alias("urls"), promising)
+        level = counted.where(F.col("promising") & (hits >= min_count)).drop("promising")
+        level = workspace.store(level if previous is None else _narrower(level, previous))
+        yield level
+        previous = level.where(hits < urls)
+        if previous.isEmpty():
+            return
+        growing = workspace.store(lookup(extended, previous.select("items"), ["items"], "left_semi"), replacing=growing)
+
+
+def _spelled_out(rules: DataFrame, items: DataFrame, longest: int) -> DataFrame:
+    """Each rule once for every choice of one token from each of its items. No rule has more than ``longest``."""
+    listed = lookup(rules.withColumn("item", F.explode("items")), items, ["item"], "inner")
+    chosen = listed.groupBy(*rules.columns).agg(F.collect_list("members").alias("choices"))
+    names = [f"choice_{place}" for place in range(longest)]
+    for place, name in enumerate(names):
+        chosen = chosen.withColumn(name, F.explode_outer(F.get("choices", place)))
+    tokens = F.sort_array(F.array_compact(F.array(*names)))["token"]
+    return chosen.select(tokens.alias("tokens"), "confidence", "support")
 
 
 def mine_token_rules(
@@ -103,9 +175,11 @@ def mine_token_rules(
 
     ``labelled`` has ``url`` and the boolean ``unwanted``. A rule is ``(tokens, confidence, support)``, rarest token
     first. It must hold for ``min_confidence`` of the URLs with its tokens, for ``min_support`` of all examples and
-    for ``min_count`` of them. One that is no more confident than a rule with one token less is dropped. An example
-    offers FP-growth the ``max_tokens`` of its tokens that are most often unwanted, as n tokens have 2^n combinations.
-    The rules found are then counted over all tokens of all examples, so their confidence and support are exact.
+    for ``min_count`` of them. One that is no more confident than a rule with one token less is dropped.
+
+    Every such rule is found, with its exact confidence and support. Tokens that occur in the same URLs are mined as
+    one. As n tokens have 2^n combinations, URLs that still have more than ``max_tokens`` frequent ones are searched
+    level by level instead, which can skip the combinations that lead to no rule. ``max_tokens`` changes no result.
 
     All examples are used, but those with a null label or without tokens. Repeated rows count once, and a URL with
     both labels counts once for each. Too few examples give no rules.
@@ -119,21 +193,28 @@ def mine_token_rules(
         needed = max(min_count, min_support * total, 1)
         if total < needed:
             return local_table(spark, [], TOKEN_RULES_SCHEMA)
-        transactions = _transactions(examples, needed, max_tokens, workspace)
-        # FP-growth rounds its share of the examples up, so the share is taken a little low.
-        miner = FPGrowth(minSupport=needed * (1 - 1e-12) / total, minConfidence=min_confidence)
-        model = miner.setNumPartitions(task_count(transactions)).fit(transactions)
-        tokens = F.transform(F.sort_array("antecedent"), lambda item: F.substring_index(item, " ", -1))
-        blocking = model.associationRules.where(F.col("consequent")[0] == _UNWANTED)
-        counted = _counted_rules(blocking.select(tokens.alias("tokens")), examples, workspace)
-        hits = F.col("hits")
-        measured = counted.select("tokens", (hits / F.col("urls")).alias("confidence"), (hits / total).alias("support"))
-        rules = workspace.store(measured.where(F.col("confidence") >= min_confidence))
-        shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
-        general = rules.select(F.col("tokens").alias("shorter"), F.col("confidence").alias("general_confidence"))
-        compared = rules.withColumn("shorter", shorter).join(general, "shorter")
-        implied = compared.where("general_confidence >= confidence").select("tokens")
-        return workspace.keep(rules.join(implied, "tokens", "left_anti"))
+        tokens = examples.select("example", "unwanted", F.explode("tokens").alias("token"))
+        items = workspace.store(_items(tokens, needed))
+        transactions = workspace.store(_transactions(tokens, items))
+        is_long = F.size("items") > max_tokens
+        short, long_unwanted = transactions.agg(F.count_if(~is_long), F.count_if(is_long & F.col("unwanted"))).first()
+        counted = [local_table(spark, [], "items array<long>, hits long, urls long")]
+        if short >= needed:
+            # A rule that fits no long unwanted URL has all its hits among the short ones, and no less confidence there.
+            proposed = _proposed_rules(transactions.where(~is_long), needed / short, min_confidence)
+            counted.append(_counted_rules(proposed, transactions, workspace))
+        if long_unwanted:
+            counted.extend(_counted_levels(transactions, is_long, needed, min_confidence, workspace))
+        confidence, support = F.col("hits") / F.col("urls"), F.col("hits") / total
+        confident = union_batches(counted).where(confidence >= min_confidence).distinct()
+        rules = workspace.store(confident.select("items", confidence.alias("confidence"), support.alias("support")))
+        [longest] = rules.agg(F.max(F.size("items"))).first()
+        if longest is None:
+            return local_table(spark, [], TOKEN_RULES_SCHEMA)
+        general = rules.select(F.col("items").alias("shorter"), F.col("confidence").alias("general_confidence"))
+        implied = _with_shorter(rules).join(general, "shorter").where("general_confidence >= confidence")
+        kept = workspace.store(rules.join(implied.select("items"), "items", "left_anti"))
+        return workspace.keep(_spelled_out(kept, items, longest))
 
 
 def _token_matches(pages: DataFrame, token_rules: DataFrame, workspace: Workspace) -> DataFrame:

@@ -121,3 +121,17 @@ def source_targets(sizes: dict, weights: dict, volume: float, max_copies: int) -
             return capped | {source: level * weights[source] for source in rest}
         capped |= {source: float(max_copies * sizes[source]) for source in over}
     return capped
+
+
+def token_rules(examples: Sequence[tuple[set[str], bool]], min_confidence: float, min_count: int) -> list[tuple]:
+    urls, hits = Counter(), Counter()
+    for tokens, unwanted in examples:
+        subsets = [frozenset(some) for size in range(len(tokens)) for some in combinations(tokens, size + 1)]
+        urls.update(subsets)
+        hits.update(subsets if unwanted else ())
+    rates = {rule: count / urls[rule] for rule, count in hits.items() if count >= min_count}
+    return sorted(
+        (sorted(rule, key=lambda token: (urls[frozenset([token])], token)), rate, hits[rule] / len(examples))
+        for rule, rate in rates.items()
+        if rate >= min_confidence and all(rates.get(rule - {token}, -1) < rate for token in rule)
+    )

@@ -1,6 +1,7 @@
 """URL, quality, language and personal-data filters. All addresses, numbers and identifiers are made up."""
 
 import random
+from string import ascii_lowercase
 
 import pytest
 
@@ -72,6 +73,48 @@ def test_a_rule_is_measured_on_all_tokens_of_long_urls(spark):
     assert tuples(rules) == [(["path:ads"], 100 / 120, 100 / 135)]
 
 
+def labelled_paths(spark, examples):
+    urls = [(f"http://192.0.2.1/{'/'.join(words)}/{page}", unwanted) for page, (words, unwanted) in enumerate(examples)]
+    return frame(spark, urls, LABELLED_URLS)
+
+
+def rules_by_loop(examples, min_count=10):
+    tokenised = [({f"path:{word}" for word in words}, unwanted) for words, unwanted in examples]
+    return brute_force.token_rules(tokenised, 0.8, min_count)
+
+
+@pytest.mark.parametrize("apart", [False, True], ids=["others always together", "others also apart"])
+def test_a_rule_of_the_eleventh_and_twelfth_most_telling_tokens_is_mined(spark, apart):
+    others = list("abcdefghij")
+    examples = [(["win", "bonus", *others], True), (others, False)] * 30
+    examples += [(["win"], False)] * 40 + [(["bonus"], False)] * 50 + [([word], False) for word in others if apart]
+    rules = mine_token_rules(labelled_paths(spark, examples))
+    judged = filter_urls(frame(spark, [("http://new.test/win/bonus",)], "url string"), (), rules)
+    assert tuples(judged.select("verdict", "token_rule", "confidence")) == [("block", "path:win path:bonus", 1.0)]
+    assert sorted(tuples(rules)) == rules_by_loop(examples)
+
+
+@pytest.mark.parametrize("max_tokens", [0, 5, 20])
+def test_rules_equal_a_loop_whichever_urls_count_as_long(as_if_huge, max_tokens):
+    draw, examples = random.Random(1), []
+    for _ in range(300):
+        words = draw.sample("abcdefgh", draw.randint(1, 7))
+        twins = [word * 2 for word in words if word in "ad"]
+        telling = {*"ab"} <= {*words} or {*"cde"} <= {*words}
+        examples.append((["everywhere", *words, *twins], draw.random() < (0.85 if telling else 0.2)))
+    rules = mine_token_rules(labelled_paths(as_if_huge, examples), min_count=3, max_tokens=max_tokens)
+    expected = rules_by_loop(examples, min_count=3)
+    assert len(expected) > 20
+    assert sorted(tuples(rules)) == expected
+
+
+def test_long_urls_are_mined_without_trying_all_their_combinations(spark):
+    words = [first + second for first in "xy" for second in ascii_lowercase]
+    examples = [(["win", *words], True), (words, False), (["win"], False)] * 12 + [([word], False) for word in words]
+    rules = mine_token_rules(labelled_paths(spark, examples))
+    assert sorted(tuples(rules)) == [(["path:win", f"path:{word}"], 1.0, 12 / len(examples)) for word in words]
+
+
 def test_every_sample_page_is_judged(spark, data_dir):
     verdicts = queries.url_verdicts(spark, data_dir)
     assert_rows(verdicts.select("page_id"), tuples(spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id")))
