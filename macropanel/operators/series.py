@@ -14,6 +14,7 @@ from macropanel.functions.scores import growth_pct, percent_change
 from macropanel.operators.groups import LargeGroups, Order
 from macropanel.operators.reshape import complete_cases, unpivot_measures
 from macropanel.operators.skew import Rows, by_group_size, per_group
+from macropanel.sizes import small_task_count
 
 
 def _add_growth(rows: DataFrame, series: WindowSpec, growth: Mapping[str, str]) -> DataFrame:
@@ -71,9 +72,19 @@ def yearly_means(
     """``(keys..., year, indicator, value)``: one point per year, the mean of that year's figures."""
     grain = [*keys, "year"]
     means = [exact.unrounded_mean(measure).alias(measure) for measure in measures]
-    points = complete_cases(wide, grain).groupBy(*grain).agg(*means)
+    rows = complete_cases(wide, grain)
+    if not keys:
+        return unpivot_measures(rows.groupBy(*grain).agg(*means), grain, measures, keep_nulls)
     # Gathering each entity's years while they are still wide spares later windows a shuffle of the long form.
-    return unpivot_measures(points.repartition(*keys) if keys else points, grain, measures, keep_nulls)
+    # The count is given because Spark would size the tasks by those few bytes, not by what the windows sort.
+    tasks = small_task_count(rows)
+    points = by_group_size(
+        rows,
+        keys,
+        small=lambda part: part.repartition(tasks, *keys).groupBy(*grain).agg(*means),
+        large=lambda part: part.groupBy(*grain).agg(*means).repartition(tasks, *keys),
+    )
+    return unpivot_measures(points, grain, measures, keep_nulls)
 
 
 def with_pct_change(points: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,16 +1,21 @@
 """Properties of the physical plans, and options of the models that the named queries leave at their defaults."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from macropanel import sizes
+from macropanel.config import CONTROLLED_MEASURES
 from macropanel.functions import labels
-from macropanel.plans import briefing, kpis, marts
+from macropanel.plans import briefing, kpis, marts, process_control
 from macropanel.queries import analytics, dashboards, feed, statistics, warehouse, warehouse_sql
 from macropanel.sources import responses
 from macropanel.sources.tables import Tables
-from tests.helpers import assert_matches_sql, column, physical_plan, settings
+from tests.helpers import assert_matches_sql, assert_rows, column, physical_plan, settings, tuples
+
+PER_COUNTRY_SERIES = [process_control.country_control_signals, briefing.pct_change_series]
 
 
 def shuffles(plan):
@@ -49,6 +54,40 @@ def test_the_country_mart_shuffles_the_panel_once(spark, data_dir):
     assert of_the_panel == of_the_cohort_list == "country_code"
 
 
+@pytest.fixture(scope="module")
+def even_panel(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("even") / "panel")
+    keys = ["string(id div 20) AS country_code", "string(id div 20) AS country_name", "int(2000 + id % 20) AS year"]
+    figures = [f"pmod(hash(id, '{name}'), 10000) / 100 AS {name}" for name in CONTROLLED_MEASURES]
+    spark.range(20_000).selectExpr(*keys, *figures).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def largest_share_of_a_task(rows):
+    tasks = Counter(task for *_, task in tuples(rows.withColumn("task", F.spark_partition_id())))
+    return max(tasks.values()) / tasks.total()
+
+
+@pytest.mark.parametrize("plan", PER_COUNTRY_SERIES, ids=lambda plan: plan.__name__)
+def test_country_series_get_more_tasks_as_the_input_outgrows_them(even_panel, monkeypatch, plan):
+    assert largest_share_of_a_task(plan(even_panel)) < 0.2
+    monkeypatch.setattr(sizes, "_MAX_INPUT_BYTES_PER_TASK", sizes.input_bytes(even_panel) // 40)
+    assert largest_share_of_a_task(plan(even_panel)) < 0.05
+
+
+@pytest.mark.parametrize("plan", PER_COUNTRY_SERIES, ids=lambda plan: plan.__name__)
+def test_an_oversized_country_changes_neither_the_series_nor_their_spread(spark, even_panel, plan):
+    repeats = even_panel.where("country_code = '7'").crossJoin(spark.range(3_000)).drop("id")
+    found = plan(even_panel.unionByName(repeats))
+    assert_rows(found, tuples(plan(even_panel)))
+    assert largest_share_of_a_task(found) < 0.2
+
+
+def test_a_source_of_unknown_size_gets_the_partitions_of_the_session(spark):
+    rows = spark.createDataFrame(spark.sparkContext.emptyRDD(), "year int")
+    assert sizes.small_task_count(rows) == sizes.shuffle_partitions(rows)
+
+
 def test_the_country_list_is_not_broadcast_beyond_the_size_check(spark, data_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 100}):
         assert "Broadcast" not in physical_plan(warehouse.country_metrics(spark, data_dir))
